@@ -33,10 +33,14 @@ def cluster_regions(raw: DataFrame, groups: int = 6) -> DataFrame:
     """Each region's weather profile and ``cluster_id``, from k-means on the standardized profiles."""
     means = [F.avg(column).alias(name) for name, column in PROFILE.items()]
     profiles = materialize(stage_weather(raw).groupBy("region_id").agg(*means).dropna())
-    if profiles.isEmpty():
+    scaled = _standardized(profiles)
+    # MLlib fails if it draws fewer different starting points than groups. So there are no more groups than
+    # different profiles, and enough draws to find them even if each yields just one outlier.
+    groups = len(profiles.select(scaled).distinct().take(groups))
+    if groups < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
-    points = profiles.withColumn("features", array_to_vector(_standardized(profiles)))
-    starts = [KMeans(k=groups, seed=seed, predictionCol="cluster_id") for seed in KMEANS_SEEDS]
+    points = profiles.withColumn("features", array_to_vector(scaled))
+    starts = [KMeans(k=groups, initSteps=groups - 1, seed=seed, predictionCol="cluster_id") for seed in KMEANS_SEEDS]
     fits = map_concurrently(raw.sparkSession, lambda start: start.fit(points), starts)
     return min(fits, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
 
@@ -46,7 +50,7 @@ def _standardized(profiles: DataFrame) -> Column:
     moments = profiles.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in PROFILE)).first()
     return F.array(
         *(
-            (F.col(name) - mean) / spread if spread > 1e-12 * abs(mean) else F.lit(0.0)
+            (F.col(name) - mean) / spread if spread and spread > 1e-12 * abs(mean) else F.lit(0.0)
             for name, (mean, spread) in zip(PROFILE, moments)
         )
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **totals: Column) -> DataFrame:
     """Per key, the ``order`` columns of the row that sorts last by them, with null lowest.
 
     ``totals`` are further aggregates over all rows of the key. Every task reduces its rows to one per key
@@ -17,7 +17,7 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **t
     return _pick(rows, keys, F.max(F.struct(*order)), totals)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **totals: Column) -> DataFrame:
     """Like ``last_per_key``, for the row that sorts first."""
     return _pick(rows, keys, F.min(F.struct(*order)), totals)
 

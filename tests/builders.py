@@ -119,7 +119,7 @@ def reading(on: date | None, **fields) -> dict:
 
 
 WATCH_LISTS = {
-    schemas.TRACKED_COUNTRIES: [{"country_code": "HOT", "is_hotspot": True}, {"country_code": "CLM", "is_hotspot": False}],
+    schemas.TRACKED_COUNTRIES: [{"country_code": code, "is_hotspot": code == "HOT"} for code in ("HOT", "CLM")],
     schemas.TRACKED_SERIES: [
         {"series_id": "OIL", "source": "FRED", "series_name": "light_crude", "frequency": "daily"},
         {"series_id": "STOCKS", "source": "EIA", "series_name": "depot_stocks", "frequency": "weekly"},

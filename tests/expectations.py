@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-import json
 import math
-import re
-from collections.abc import Iterable, Iterator
-from datetime import datetime, timedelta, timezone
+from collections.abc import Iterable
+from datetime import datetime, timezone
 from functools import cache
-from xml.dom import expatbuilder
-from xml.parsers.expat import ExpatError
 
 import duckdb
 import pyarrow as pa
 
 from tremorline import schemas
-from tremorline.catalog import expand_sql
+from tremorline.catalog import sql_for
 
 INPUT_TABLES = (
     schemas.WORLD_EVENTS,
@@ -28,69 +24,6 @@ INPUT_TABLES = (
 
 TESTS_STARTED = datetime.now(timezone.utc)
 
-_NEW_ROWS = """
-    SELECT 'conflicts' AS task, 'raw_conflict_events' AS table_name, NULL AS source, pipeline_date
-    FROM (${feed_conflicts})
-    UNION ALL SELECT 'prices', 'raw_commodity_prices', source, pipeline_date FROM (${decoded_prices})
-    UNION ALL SELECT 'disasters', 'raw_disaster_events', source, pipeline_date FROM parsed_disasters
-    UNION ALL SELECT 'weather', 'raw_weather_data', 'OPEN_METEO', pipeline_date
-    FROM (${decoded_weather}) WHERE position = 0
-    UNION ALL SELECT 'energy', 'raw_energy_data', 'EIA', pipeline_date FROM (${decoded_energy})
-"""
-
-_TASKS = """
-    VALUES ('conflicts', 'raw_conflict_events'), ('prices', 'raw_commodity_prices'),
-           ('disasters', 'raw_disaster_events'), ('weather', 'raw_weather_data'), ('energy', 'raw_energy_data')
-"""
-
-_QUARANTINE = """
-    SELECT response_id, source, request_key, ds, status,
-           CASE WHEN status IS NULL THEN 'timeout'
-                WHEN status <> 200 THEN 'http_error'
-                WHEN coalesce(${trimmed:payload}, '') = '' THEN 'empty_body'
-                WHEN response_id NOT IN (FROM well_formed_responses) THEN 'malformed'
-                WHEN source IN ('FRED', 'EIA', 'OPEN_METEO')
-                     AND (source, request_key) NOT IN (${configured_keys}) THEN 'unknown_key' END AS reason,
-           payload
-    FROM api_responses
-    WHERE reason IS NOT NULL
-"""
-
-# SQL cannot parse XML, so these statements read two tables that Python's own parsers fill.
-SQL_OVER_PARSED_RESPONSES = {
-    "disaster_load": "FROM raw_disaster_events UNION ALL FROM parsed_disasters",
-    "response_quarantine": _QUARANTINE,
-    "daily_run": f"""
-        WITH kept AS (
-            SELECT table_name, sum(row_count) AS kept FROM (${{load_metrics}})
-            WHERE (table_name, pipeline_date) <> ('raw_conflict_events', DATE '2025-07-01') GROUP BY ALL)
-        SELECT task, if(count(pipeline_date) > 0 OR task = 'conflicts', 'success', 'no_data') AS status,
-               count(pipeline_date) AS records, (records + coalesce(kept, 0))::BIGINT AS table_rows
-        FROM ({_TASKS}) AS tasks(task, table_name)
-        LEFT JOIN (FROM ({_NEW_ROWS}) WHERE pipeline_date = DATE '2025-07-01') USING (task, table_name)
-        LEFT JOIN kept USING (table_name)
-        GROUP BY task, kept""",
-    "daily_run_restart": f"""
-        SELECT table_name, pipeline_date, count(task) AS row_count
-        FROM (SELECT table_name, DATE '2025-06-28' + unnest(range(21))::INT AS pipeline_date
-              FROM ({_TASKS}) AS tasks(task, table_name))
-        LEFT JOIN ({_NEW_ROWS}) USING (table_name, pipeline_date)
-        GROUP BY ALL""",
-    "stream_response_loads": f"""
-        SELECT table_name, source, pipeline_date AS ds, count(*) AS row_count FROM ({_NEW_ROWS})
-        WHERE task IN ('prices', 'disasters', 'weather') GROUP BY ALL
-        UNION ALL
-        SELECT 'quarantine', source, ds, count(*) FROM ({_QUARANTINE})
-        WHERE source IN ('FRED', 'FRANKFURTER', 'GDACS', 'USGS', 'OPEN_METEO') GROUP BY ALL""",
-    "stream_alert_escalations": """
-        WITH days AS (
-            SELECT event_id, pipeline_date AS ds, max(${alert_score:alert_level}) AS score,
-                   lag(score) OVER (PARTITION BY event_id ORDER BY ds) AS previous_score
-            FROM parsed_disasters WHERE source = 'GDACS' AND event_id <> 'UNKNOWN' GROUP BY event_id, ds)
-        SELECT event_id, ds, if(previous_score IS NULL, 'new', 'escalated') AS notice, score, previous_score
-        FROM days WHERE previous_score IS NULL OR score > previous_score""",
-}
-
 
 @cache
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -99,80 +32,12 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection.execute("SET TimeZone = 'UTC'")
     for spec in INPUT_TABLES:
         connection.read_parquet(f"{data_dir}/{spec.name}.parquet").create_view(spec.name)
-    documents = [
-        (response, _parse(response)) for response in connection.table("api_responses").to_arrow_table().to_pylist()
-    ]
-    usable = [(response, parsed[0]) for response, parsed in documents if parsed and response["status"] == 200]
-    disasters = [row for response, document in usable for row in _disaster_rows(response, document)]
-    layout = connection.table("raw_disaster_events").limit(0).to_arrow_table().schema
-    ids = pa.array([response["response_id"] for response, _ in usable], pa.int64())
-    connection.register("parsed_disasters", pa.Table.from_pylist(disasters, layout))
-    connection.register("well_formed_responses", pa.table({"response_id": ids}))
     return connection
 
 
-def run_sql(data_dir: str, statement: str) -> pa.Table:
-    return database(data_dir).sql(expand_sql(statement)).to_arrow_table()
-
-
-def _parse(response: dict) -> list:
-    """A list of the one parsed document, or an empty one if the body is not well-formed."""
-    try:
-        if response["source"] == "GDACS":
-            return [expatbuilder.parseString(response["payload"] or "", namespaces=False)]
-        return [json.loads(response["payload"] or "")]
-    except (ExpatError, ValueError):
-        return []
-
-
-def _disaster_rows(response: dict, document) -> Iterator[dict]:
-    stamp = {"source": response["source"], "ingested_at": response["fetched_at"], "pipeline_date": response["ds"]}
-    if response["source"] == "GDACS":
-        yield from (_alert(item) | stamp for item in document.getElementsByTagName("item"))
-    elif response["source"] == "USGS":
-        yield from (_quake(feature) | stamp for feature in document.get("features") or [])
-
-
-def _number(text: str | None) -> float | None:
-    return float(text) if text and re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", text) else None
-
-
-def _alert(item) -> dict:
-    children = {
-        child.nodeName: "".join(node.nodeValue or "" for node in child.childNodes).strip() or None
-        for child in reversed(item.childNodes)
-    }
-    text = children.get
-    return {
-        "event_id": text("gdacs:eventid") or "UNKNOWN",
-        "event_type": text("gdacs:eventtype") or "UNKNOWN",
-        "alert_level": text("gdacs:alertlevel") or "GREEN",
-        "severity_value": text("gdacs:severity"),
-        "event_name": text("title") or "Unknown Event",
-        "description": text("description"),
-        "pub_date": text("pubDate"),
-        "latitude": _number(text("geo:lat")),
-        "longitude": _number(text("geo:long")),
-        "country": text("gdacs:country") or "UNKNOWN",
-    }
-
-
-def _quake(feature: dict) -> dict:
-    given = {name: value for name, value in feature["properties"].items() if value is not None}
-    longitude, latitude, *_ = [*feature["geometry"]["coordinates"], None, None]
-    moment = datetime(1970, 1, 1) + timedelta(milliseconds=given.get("time", 0))
-    return {
-        "event_id": "USGS_" + given.get("code", "UNKNOWN"),
-        "event_type": "EARTHQUAKE",
-        "alert_level": given.get("alert", "").upper() or "GREEN",
-        "severity_value": str(given.get("mag", 0)),
-        "event_name": given.get("title", "Unknown Earthquake"),
-        "description": f"Magnitude {given.get('mag', '?')} earthquake",
-        "pub_date": moment.isoformat() if given.get("time") else None,
-        "latitude": latitude,
-        "longitude": longitude,
-        "country": given.get("place", "UNKNOWN"),
-    }
+def expected_table(data_dir: str, name: str) -> pa.Table:
+    """The result of the library's SQL statement of that name."""
+    return database(data_dir).sql(sql_for(name)).to_arrow_table()
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table, loaded_after: datetime = TESTS_STARTED) -> None:

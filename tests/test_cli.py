@@ -35,8 +35,9 @@ def test_a_new_installation_loads_a_day_and_answers_sql(spark, tmp_path, capsys)
     assert main(["init", "--inputs", inputs]) == 0
     assert "created: nothing" in capsys.readouterr().out
 
-    for run in ("daily", "weekly"):
-        assert main([run, "--inputs", inputs, "--warehouse", warehouse, "--date", str(day()), "--retry-minutes", "0"]) == 0
+    options = ["--inputs", inputs, "--warehouse", warehouse, "--date", str(day()), "--retry-minutes", "0"]
+    assert main(["daily", *options]) == 0
+    assert main(["weekly", *options]) == 0
     printed = capsys.readouterr().out
     assert printed.count("success; 1 records") == 5 and "success; 33 records" in printed
 

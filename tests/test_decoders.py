@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from tests.builders import (
@@ -111,10 +113,11 @@ def test_quake_features_keep_the_magnitude_as_written(landed):
         {"properties": {"code": "b", "alert": "", "mag": 6, "time": 0}, "geometry": {"coordinates": [7]}},
         {"properties": None, "geometry": "unknown"},
     ]
-    rows = accepted(disasters.decode_quakes(landed(response("USGS", "zone", {"features": features}))))
+    body = json.dumps({"features": features}).replace("5.0", "5.10")
+    rows = accepted(disasters.decode_quakes(landed(response("USGS", "zone", body))))
     assert values(rows, "event_id", "alert_level", "severity_value", "description", "pub_date") == [
         ("USGS_UNKNOWN", "GREEN", "0", "Magnitude ? earthquake", None),
-        ("USGS_a", "RED", "5.0", "Magnitude 5.0 earthquake", "2025-07-01T00:00:00.120000"),
+        ("USGS_a", "RED", "5.10", "Magnitude 5.10 earthquake", "2025-07-01T00:00:00.120000"),
         ("USGS_b", "GREEN", "6", "Magnitude 6 earthquake", None),
     ]
     assert values(rows, "latitude", "longitude", "event_name", "country") == [
@@ -165,7 +168,7 @@ def test_any_success_of_the_preferred_version_blocks_the_fallback(landed, series
 
 def test_fallback_pairs_come_from_the_first_series(landed, series):
     body = {"series": [{"data": [[20250627, "1"], [None, 2], ["x", None], ["short"], 5]}, {"data": [["202505", 9]]}]}
-    rows = accepted(energy.decode_fallback(landed(response("EIA", "STOCKS", body, api_version="v1")), series))
+    rows = accepted(energy.decode_energy(landed(response("EIA", "STOCKS", body, api_version="v1")), series))
     assert values(rows, "period", "value") == [("", 2.0), ("20250627", 1.0)]
 
 

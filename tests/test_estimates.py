@@ -9,13 +9,13 @@ import pytest
 
 from tests import brute_force
 from tests.builders import conflict, day, feed_event, frame, records, values
-from tests.expectations import run_sql
+from tests.expectations import expected_table
 from tremorline.reports import queries, sketches
 from tremorline.schemas import RAW_CONFLICTS, WORLD_EVENTS
 
 
-def exact_rows(data_dir: str, statement: str) -> list[tuple]:
-    return sorted(tuple(row.values()) for row in run_sql(data_dir, statement).to_pylist())
+def exact_rows(data_dir: str, name: str) -> list[tuple]:
+    return sorted(tuple(row.values()) for row in expected_table(data_dir, name).to_pylist())
 
 
 def roughly(count: int):
@@ -23,13 +23,7 @@ def roughly(count: int):
 
 
 def test_country_reach(spark, large_data_dir):
-    exact = exact_rows(
-        large_data_dir,
-        """SELECT area, count(*), count(DISTINCT sourceurl), count(DISTINCT actor1name), count(DISTINCT actiongeo_fullname)
-           FROM (SELECT *, unnest([coalesce(nullif(${clean_code:actiongeo_countrycode}, ''), 'Unknown'), 'World']) AS area
-                 FROM world_events)
-           GROUP BY area""",
-    )
+    exact = exact_rows(large_data_dir, "exact_country_reach")
     expected = [(area, rows, *map(roughly, counts)) for area, rows, *counts in exact]
     assert values(queries.approx_country_reach(spark, large_data_dir)) == expected
 
@@ -40,15 +34,7 @@ def test_empty_text_is_a_value_and_null_is_none(spark):
 
 
 def test_rolling_locations(spark, large_data_dir):
-    exact = exact_rows(
-        large_data_dir,
-        """WITH events AS (${conflict_events})
-           SELECT country_code, days.event_date, count(*), count(DISTINCT location_name)
-           FROM (SELECT DISTINCT country_code, event_date FROM events) days
-           JOIN events USING (country_code)
-           WHERE days.event_date - events.event_date BETWEEN 0 AND 27
-           GROUP BY ALL""",
-    )
+    exact = exact_rows(large_data_dir, "exact_rolling_locations")
     expected = [(*row[:3], roughly(row[3])) for row in exact]
     assert values(queries.approx_rolling_locations(spark, large_data_dir)) == expected
 
@@ -60,15 +46,7 @@ def test_a_place_leaves_the_rolling_window_after_four_weeks(spark):
 
 
 def test_tone_quantiles(spark, large_data_dir):
-    exact = exact_rows(
-        large_data_dir,
-        """SELECT ${clean_code:actiongeo_countrycode} AS country_code, eventrootcode, count(*),
-                  list(avgtone ORDER BY avgtone) FILTER (avgtone IS NOT NULL),
-                  list(nummentions ORDER BY nummentions) FILTER (nummentions IS NOT NULL)
-           FROM (SELECT DISTINCT * FROM world_events)
-           WHERE country_code <> '' AND eventrootcode IS NOT NULL
-           GROUP BY ALL""",
-    )
+    exact = exact_rows(large_data_dir, "sorted_tones_and_mentions")
 
     def is_quantile(estimate, share: float, ordered: list | None) -> bool:
         if not ordered:
@@ -83,15 +61,7 @@ def test_tone_quantiles(spark, large_data_dir):
 
 
 def test_frequent_actors(spark, large_data_dir):
-    exact = exact_rows(
-        large_data_dir,
-        """SELECT arrival_date, actor, count(*), (sum(count(*)) OVER (PARTITION BY arrival_date))::BIGINT
-           FROM (SELECT ${utc_date:dateadded} AS arrival_date,
-                        unnest([${clean_code:actor1name}, ${clean_code:actor2name}]) AS actor
-                 FROM world_events)
-           WHERE actor <> ''
-           GROUP BY arrival_date, actor""",
-    )
+    exact = exact_rows(large_data_dir, "exact_actor_appearances")
     found = {row[:2]: row[2:] for row in values(queries.approx_frequent_actors(spark, large_data_dir))}
     assert found and set(found) <= {row[:2] for row in exact}
     for arrival_date, actor, count, day_total in exact:
@@ -109,11 +79,7 @@ def test_frequent_actors_among_more_names_than_the_sketch_holds(spark):
 
 
 def test_actor_influence(spark, data_dir):
-    links = exact_rows(
-        data_dir,
-        """SELECT ${clean_code:actor1name} AS one, ${clean_code:actor2name} AS other, count(DISTINCT globaleventid)
-           FROM world_events WHERE one <> '' AND other <> '' AND one <> other GROUP BY ALL""",
-    )
+    links = exact_rows(data_dir, "actor_links")
     outgoing, incoming = Counter(), Counter()
     for one, other, events in links:
         outgoing[one] += events
@@ -121,4 +87,5 @@ def test_actor_influence(spark, data_dir):
     scores = brute_force.page_rank({(one, other): events for one, other, events in links})
     found = records(queries.actor_influence_rank(spark, data_dir))
     assert {row["actor"]: row["score"] for row in found} == pytest.approx(scores, rel=1e-3)
-    assert all((row["events_out"], row["events_in"]) == (outgoing[row["actor"]], incoming[row["actor"]]) for row in found)
+    for row in found:
+        assert (row["events_out"], row["events_in"]) == (outgoing[row["actor"]], incoming[row["actor"]])

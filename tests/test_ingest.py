@@ -55,6 +55,14 @@ def test_event_records_survive_exactly_and_faulty_ones_are_set_aside(spark, ware
     ]
 
 
+def test_an_empty_folder_gives_empty_tables(warehouse, tmp_path):
+    folder = tmp_path / "nothing"
+    folder.mkdir()
+    ingest.ingest_landing_files(str(folder), warehouse)
+    ingest.ingest_event_files(str(folder), warehouse)
+    assert ingest.landing_summary(warehouse).isEmpty() and ingest.event_ingest_summary(warehouse).isEmpty()
+
+
 def test_the_quarantine_follows_the_landed_responses_on_every_run(inputs, warehouse):
     for status, quarantined in [(500, [1]), (500, [1]), (200, [])]:
         provide(inputs, responses=[observation(1, response_id=1, status=status)])

@@ -57,8 +57,8 @@ def test_a_load_reports_and_lists_what_it_skipped(inputs, warehouse):
 
     assert loads.PRICES.append(inputs, warehouse, TODAY).table_rows() == 4
     assert loads.PRICES.replace(inputs, warehouse, TODAY).table_rows() == 2
-    skipped = warehouse.read(loads.skipped_table(RAW_PRICES))
-    assert values(skipped, "response_id", "request_key", "problem") == [(1, "OIL", "bad_value"), (2, "OIL", "http_error")]
+    skipped = values(warehouse.read(loads.skipped_table(RAW_PRICES)), "response_id", "request_key", "problem")
+    assert skipped == [(1, "OIL", "bad_value"), (2, "OIL", "http_error")]
 
 
 def test_a_load_without_data_does_not_write_its_table(inputs, warehouse):
@@ -94,6 +94,7 @@ def test_weekly_run_keeps_the_last_snapshot_when_the_country_list_failed(spark,
 def test_a_daily_task_is_retried_twice_and_never_stops_the_others(inputs, warehouse, failures, status, complete):
     provide(inputs, events=[feed_event(1)], responses=[daily_weather(20)])
     conflicts, _, _, weather, _ = runs.DAILY_TASKS
+    runs.RunLog(warehouse).record(["prices", "disasters", "energy"], TODAY)
     attempts = []
 
     def unreliable(*arguments):

@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import conflict, country, day, disaster, energy, feed_event, frame, moment, price, reading, values
-from tests.expectations import assert_same_rows, assert_same_table, run_sql
-from tremorline.models import climate, conflict_forecast, coverage, price_response, queries
+from tests.expectations import assert_same_rows, assert_same_table, expected_table
+from tremorline.models import climate, coverage, price_response, queries
+from tremorline.models.conflict_forecast import forecast_conflict_counts
 from tremorline.reports import overview
 from tremorline.schemas import (
     DAILY_RAW_TABLES,
@@ -29,9 +30,7 @@ MID_JUNE = date(2025, 6, 17)
 
 def test_coverage_model_ranks_and_is_calibrated(spark, data_dir):
     scored = queries.event_coverage_model(spark, data_dir).toArrow()
-    later = """SELECT DISTINCT globaleventid, nummentions >= 10 AS widely_covered
-               FROM world_events WHERE dateadded >= TIMESTAMPTZ '2025-07-12 00:00:00+00'"""
-    assert_same_table(scored.drop_columns("probability"), run_sql(data_dir, later))
+    assert_same_table(scored.drop_columns("probability"), expected_table(data_dir, "held_out_events"))
     assert scored.to_pandas().probability.between(0, 1).all()
 
     known = scored.to_pandas().dropna()
@@ -44,7 +43,8 @@ def test_coverage_model_ranks_and_is_calibrated(spark, data_dir):
 def test_coverage_model_ignores_the_coverage_of_the_events_it_scores(spark):
     earlier = [feed_event(n, nummentions=n, goldsteinscale=10.0 - n, dateadded=moment(-1)) for n in range(20)]
     later = [feed_event(100 + n, nummentions=n, numsources=n, numarticles=n, eventrootcode="??") for n in (1, 50)]
-    first, second = values(coverage.score_coverage(frame(spark, WORLD_EVENTS, earlier + later), moment()), "probability")
+    scored = coverage.score_coverage(frame(spark, WORLD_EVENTS, earlier + later), moment())
+    first, second = values(scored, "probability")
     assert first == second
 
 
@@ -55,13 +55,8 @@ def test_coverage_model_without_both_outcomes_gives_a_smoothed_share(spark):
 
 def test_conflict_forecast_beats_the_training_mean(spark, large_data_dir):
     forecast = queries.conflict_count_forecast(spark, large_data_dir).toArrow()
-    counts = """
-        SELECT country_code, forecast_date, count(*) FILTER (event_date = forecast_date) AS actual_events,
-               count(*) FILTER (event_date BETWEEN '2025-01-01' AND '2025-05-31') / 151 AS baseline
-        FROM (SELECT *, DATE '2025-06-01' + unnest(range(30))::INT AS forecast_date FROM tracked_countries)
-        LEFT JOIN (${conflict_events}) USING (country_code)
-        WHERE is_hotspot GROUP BY ALL"""
-    assert_same_table(forecast.drop_columns("predicted_events"), run_sql(large_data_dir, counts))
+    held_out = expected_table(large_data_dir, "held_out_conflict_counts")
+    assert_same_table(forecast.drop_columns("predicted_events"), held_out)
     days = forecast.to_pandas()
     assert (days.predicted_events >= 0).all()
     errors = days[["predicted_events", "baseline"]].sub(days.actual_events, axis=0).abs().mean()
@@ -72,7 +67,7 @@ def test_conflict_forecast_does_not_look_ahead(spark, data_dir):
     raw, countries = read_tables(spark, data_dir, RAW_CONFLICTS, TRACKED_COUNTRIES)
 
     def until_mid_june(known):
-        forecast = conflict_forecast.forecast_conflict_counts(known, countries, queries.TRAINING_DATES, queries.TEST_DATES)
+        forecast = forecast_conflict_counts(known, countries, queries.TRAINING_DATES, queries.TEST_DATES)
         return values(forecast.where(F.col("forecast_date") <= MID_JUNE).drop("actual_events"))
 
     assert_same_rows(until_mid_june(raw.where(F.col("event_date") < MID_JUNE)), until_mid_june(raw))
@@ -80,9 +75,7 @@ def test_conflict_forecast_does_not_look_ahead(spark, data_dir):
 
 def test_price_forecast_beats_predicting_no_change(spark, large_data_dir):
     forecast = queries.price_move_forecast(spark, large_data_dir).toArrow()
-    returns = """SELECT series_id, price_date, price_return AS actual_return FROM (${daily_prices})
-                 WHERE price_date >= '2025-06-01' AND price_return IS NOT NULL AND series_id NOT LIKE 'FX%'"""
-    assert_same_table(forecast.drop_columns("predicted_return"), run_sql(large_data_dir, returns))
+    assert_same_table(forecast.drop_columns("predicted_return"), expected_table(large_data_dir, "held_out_returns"))
     moves = forecast.to_pandas()
     assert np.isfinite(moves.predicted_return).all()
     assert ((moves.actual_return - moves.predicted_return) ** 2).mean() < 0.9 * (moves.actual_return**2).mean()
@@ -98,20 +91,15 @@ def test_price_forecast_does_not_look_ahead_and_covers_new_series(spark, data_di
         return values(forecast.where(F.col("price_date") <= MID_JUNE).drop("actual_return"))
 
     expected = until_mid_june(prices, conflicts)
-    changed = until_mid_june(prices.withColumn("price_value", doubled_later), conflicts.where(F.col("event_date") < MID_JUNE))
-    assert_same_rows(changed, expected)
+    earlier_conflicts = conflicts.where(F.col("event_date") < MID_JUNE)
+    assert_same_rows(until_mid_june(prices.withColumn("price_value", doubled_later), earlier_conflicts), expected)
     assert [np.isfinite(predicted) for series_id, _, predicted in expected if series_id == "NEW"] == [True]
 
 
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_weather_groups_explain_most_of_the_variance(spark, data_root, size):
     groups = queries.weather_region_clusters(spark, f"{data_root}/{size}").toArrow()
-    profiles = """
-        FROM (SELECT region_id, avg(temp_mean_c) AS avg_temp, avg(temp_range_c) AS avg_range,
-                     avg(precipitation_mm) AS avg_rain, avg(wind_max_kmh) AS avg_wind
-              FROM (${stg_weather_data}) GROUP BY ALL)
-        WHERE COLUMNS(*) IS NOT NULL"""
-    assert_same_table(groups.drop_columns("cluster_id"), run_sql(f"{data_root}/{size}", profiles))
+    assert_same_table(groups.drop_columns("cluster_id"), expected_table(f"{data_root}/{size}", "weather_profiles"))
     regions = groups.to_pandas()
     figures = regions[list(climate.PROFILE)]
     scaled = (figures - figures.mean()) / figures.std()
@@ -123,7 +111,8 @@ def test_weather_groups_explain_most_of_the_variance(spark, data_root, size):
 def test_fewer_regions_than_groups_with_constant_figures(spark):
     same = {"temp_max_c": 9.0, "temp_min_c": 1.0, "precipitation_mm": 0.0, "wind_max_kmh": 0.1}
     means = {"a": 5.0, "b": 5.0, "c": 8.0, "incomplete": None}
-    raw = frame(spark, RAW_WEATHER, [reading(day(), region_id=name, temp_mean_c=c, **same) for name, c in means.items()])
+    readings = [reading(day(), region_id=name, temp_mean_c=mean, **same) for name, mean in means.items()]
+    raw = frame(spark, RAW_WEATHER, readings)
     groups = dict(values(climate.cluster_regions(raw), "region_id", "cluster_id"))
     assert set(groups) == {"a", "b", "c"} and groups["a"] == groups["b"] != groups["c"]
     assert values(climate.cluster_regions(raw.where("region_id != 'c'")), "cluster_id") == [0, 0]
@@ -131,13 +120,7 @@ def test_fewer_regions_than_groups_with_constant_figures(spark):
 
 def test_imputation_beats_the_midpoint(spark, data_dir):
     filled = queries.weather_gap_imputation(spark, data_dir).toArrow()
-    held_out = """
-        FROM (SELECT DISTINCT ON (region_id, observation_date)
-                     region_id, observation_date, temp_max_c, temp_min_c, temp_mean_c
-              FROM (${stg_weather_data}) WHERE temp_range_c IS NOT NULL
-              ORDER BY ingested_at DESC, temp_max_c DESC, temp_min_c DESC, temp_mean_c DESC NULLS LAST)
-        WHERE observation_date >= '2025-06-01' OR temp_mean_c IS NULL"""
-    assert_same_table(filled.drop_columns("estimated_mean_c"), run_sql(data_dir, held_out))
+    assert_same_table(filled.drop_columns("estimated_mean_c"), expected_table(data_dir, "held_out_readings"))
     days = filled.to_pandas()
     assert days.estimated_mean_c.notna().all()
     midpoint_error = ((days.temp_max_c + days.temp_min_c) / 2 - days.temp_mean_c).abs().mean()

@@ -25,12 +25,21 @@ from tests.builders import (
     values,
     write_tables,
 )
-from tests.expectations import assert_same_table, run_sql
+from tests.expectations import assert_same_table, expected_table
 from tremorline import catalog, schemas
 from tremorline.reports import queries
 
 CODES = ["HOT", "HOT", "HOT", " hot\xa0", "CLM", "FAR", "ISL", "XX", "", " ", None]
-POSITIONS = [(0.1, 179.9), (0.3, -180.0), (-0.3, 180.0), (90.0, 0.0), (90.5, 0.0), (89.9, 170.0), (None, 1.0), (5.0, 1e30)]
+POSITIONS = [
+    (0.1, 179.9),
+    (0.3, -180.0),
+    (-0.3, 180.0),
+    (90.0, 0.0),
+    (90.5, 0.0),
+    (89.9, 170.0),
+    (None, 1.0),
+    (5.0, 1e30),
+]
 ACTORS = [f"guild {number}" for number in range(300)] + [" Guild 1\t", "ÉLITE", "élite"] + ["", None] * 100
 
 COMPARED = """
@@ -40,7 +49,8 @@ COMPARED = """
     price_calendar_fill price_monthly_summary commodity_local_prices price_shock_study conflict_price_correlation
     energy_latest_period energy_weekly_change weather_dry_spells weather_anomalies commodity_weather_stress
     disaster_latest_state disaster_alert_history disaster_nearest_region quake_cross_feed_match
-    conflict_around_disasters country_daily_conflict
+    conflict_around_disasters country_daily_conflict country_daily_disasters commodity_conflict_exposure
+    late_event_profile price_revisions missed_run_dates
 """.split()
 
 
@@ -81,7 +91,7 @@ def odd_prices(rng: random.Random) -> list[dict]:
         for _ in range(120)
     ]
     flat = [price("FLAT", day(offset), 2.0) for offset in range(30)]
-    return rows + flat + [price("NEGATIVE", day(3), -4.0), price("EMPTY", day(90), None)]
+    return rows + flat + [price("NEGATIVE", day(3), -4.0, pipeline_date=day(-4)), price("EMPTY", day(90), None)]
 
 
 def odd_weather(rng: random.Random) -> list[dict]:
@@ -113,6 +123,7 @@ def odd_disasters(rng: random.Random) -> list[dict]:
                 event_type=rng.choice(["EQ", " eq", "FL", None]),
                 alert_level=rng.choice(["Red ", "orange", "GREEN", "yellow", None]),
                 event_name=rng.choice(["a", "B", None]),
+                country=rng.choice(["Hotland", "5 km from Port, hotland ", "Isles, The", "Unknown", None]),
                 pub_date=rng.choice([f"{published:%a, %d %b %Y %H:%M:%S} GMT", published.isoformat(), "soon", None]),
                 latitude=latitude,
                 longitude=longitude,
@@ -126,8 +137,8 @@ def odd_energy(rng: random.Random) -> list[dict]:
     weeks = [day(offset) for offset in (-60, 0, 7, 13, 14, 27, 28)]
     periods = [*map(str, weeks), *(f"{week:%Y%m%d}" for week in weeks), "", "202507", " 20250701", "20250631", None]
     return [
-        energy(rng.choice(periods), rng.choice([1.0, 2.5, None]), series_id=series_id, ingested_at=moment(rng.randrange(2)))
-        for series_id in ["STOCKS"] * 60 + ["RARE"] * 5
+        energy(rng.choice(periods), rng.choice([1.0, 2.5, None]), series_id=name, ingested_at=moment(rng.randrange(2)))
+        for name in ["STOCKS"] * 60 + ["RARE"] * 5
     ]
 
 
@@ -150,10 +161,10 @@ def odd_feed(rng: random.Random) -> list[dict]:
 def odd_dir(tmp_path_factory) -> str:
     rng, folder = random.Random(7), tmp_path_factory.mktemp("odd")
     countries = [
-        country("HOT", borders="CLM, clm,,HOT,FAR", region="East", population=2_000, gdp_usd=1.005e9),
+        country("HOT", country_name="Hotland", borders="CLM, clm,,HOT,FAR", region="East", population=2_000),
         country("CLM", region="East", subregion="Coast", population=0, trade_pct_of_gdp=60.0, gdp_usd=-2.675e9),
-        country("END", borders=" far"),
-        country("ISL"),
+        country("END", country_name="Unknown", borders=" far", gdp_usd=2.125e9),
+        country("ISL", country_name="Isles, The", gdp_usd=1.005e9),
     ]
     regions = [region(name, latitude=0.0, longitude=-179.0) for name in ("b", "a")] + [region("pole", latitude=88.0)]
     tables = {
@@ -174,16 +185,16 @@ def odd_dir(tmp_path_factory) -> str:
 
 @pytest.mark.parametrize("name", COMPARED)
 def test_query_matches_its_statement(spark, odd_dir, name):
-    expected = run_sql(odd_dir, catalog.sql_for(name))
+    expected = expected_table(odd_dir, name)
     assert expected.num_rows > 0
     assert_same_table(catalog.all_queries()[name](spark, odd_dir).toArrow(), expected)
 
 
 def test_spread_clusters_match_comparing_every_pair_of_events(spark, odd_dir):
-    located = "SELECT * FROM (${conflict_events}) WHERE abs(action_lat) <= 90 AND abs(action_lon) <= 180"
     events = {
         row["global_event_id"]: (floor(row["action_lat"] * 4), floor(row["action_lon"] * 4), row["event_date"])
-        for row in run_sql(odd_dir, located).to_pylist()
+        for row in expected_table(odd_dir, "conflict_events").to_pylist()
+        if row["action_lat"] is not None and abs(row["action_lat"]) <= 90 and abs(row["action_lon"]) <= 180
     }
 
     def touch(one: tuple, other: tuple) -> bool:
@@ -199,7 +210,7 @@ def test_spread_clusters_match_comparing_every_pair_of_events(spark, odd_dir):
 
 
 def test_actor_networks_match_a_plain_search(spark, odd_dir):
-    named = run_sql(odd_dir, "SELECT actor1_name, actor2_name FROM (${conflict_events})").to_pylist()
+    named = expected_table(odd_dir, "conflict_events").select(["actor1_name", "actor2_name"]).to_pylist()
     parties = [{(name or "").strip().upper() for name in row.values()} - {""} for row in named]
     events = Counter(actor for party in parties for actor in party)
     networks = brute_force.components((min(party), max(party)) for party in parties if party)

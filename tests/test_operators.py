@@ -135,7 +135,8 @@ def test_nearest_site_by_time(spark, sites_per_cell):
     sites.append((500, -50.0, 0.0, moment(1)))
     columns = "name int, latitude double, longitude double, at timestamp"
     hour = timedelta(hours=1)
-    found = nearest_site(tuples(spark, columns, points), ["name"], tuples(spark, columns, sites), 100, hour, sites_per_cell)
+    point_rows, site_rows = tuples(spark, columns, points), tuples(spark, columns, sites)
+    found = nearest_site(point_rows, ["name"], site_rows, reach_km=100, window=hour, sites_per_cell=sites_per_cell)
 
     def closest(point: tuple) -> int | None:
         near = [site for site in sites if brute_force.distance_km(*point[1:3], *site[1:3]) <= 100]
@@ -150,7 +151,8 @@ def test_ridge_regression_per_group(spark):
     rng = np.random.default_rng(5)
     samples = {"many": rng.normal(size=(50, 4)), "fewer rows than features": rng.normal(size=(2, 4))}
     rows = [(group, *map(float, row)) for group, sample in samples.items() for row in sample]
-    frame = tuples(spark, "group string, a double, b double, c double, y double", [*rows, ("many", 9.0, None, 9.0, 9.0)])
+    incomplete = ("many", 9.0, None, 9.0, 9.0)
+    frame = tuples(spark, "group string, a double, b double, c double, y double", [*rows, incomplete])
     for group, weights in values(fit_ridge(frame, ["group"], ["a", "b", "c"], "y", penalty=0.5)):
         features, target = samples[group][:, :3], samples[group][:, 3]
         assert weights == pytest.approx(np.linalg.solve(features.T @ features + 0.5 * np.eye(3), features.T @ target))

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from tests.expectations import SQL_OVER_PARSED_RESPONSES, assert_same_table, run_sql
+from tests.expectations import assert_same_table, expected_table
 from tremorline import catalog
 
 QUERIES = catalog.all_queries()
-STATEMENTS = {name: catalog.sql_for(name) for name in QUERIES if catalog.has_sql(name)} | SQL_OVER_PARSED_RESPONSES
 
 UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
@@ -18,10 +17,10 @@ def plan_of(rows, capsys) -> str:
     return capsys.readouterr().out
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("name", [name for name in QUERIES if catalog.has_sql(name)])
 def test_query_matches_its_statement(spark, data_dir, capsys, name):
     result = QUERIES[name](spark, data_dir)
-    expected = run_sql(data_dir, STATEMENTS[name])
+    expected = expected_table(data_dir, name)
     assert expected.num_rows > 0
     assert_same_table(result.toArrow(), expected)
     plan = plan_of(result, capsys)
@@ -53,4 +52,4 @@ def test_headlines_are_cut_before_they_are_shuffled_by_country(spark, data_dir,
 @pytest.mark.parametrize("name", ["significant_quakes", "quake_cross_feed_match", "price_calendar_fill"])
 def test_results_do_not_depend_on_the_session_time_zone(spark, data_dir, configure, name):
     configure({"spark.sql.session.timeZone": "America/Santiago"})
-    assert_same_table(QUERIES[name](spark, data_dir).toArrow(), run_sql(data_dir, STATEMENTS[name]))
+    assert_same_table(QUERIES[name](spark, data_dir).toArrow(), expected_table(data_dir, name))

@@ -78,7 +78,8 @@ def test_late_events_correct_windows_across_midnight(deliver, warehouse):
 def test_a_repeated_batch_does_not_double_routed_rows(deliver, warehouse):
     job = responses.RESPONSE_LOADS
     deliver(job, observation(1), preferred_figure(1, status=500))
-    deliver(job, observation(1), alert_feed(alert("1", "Red")), daily_weather(9), observation(2, status=429), crash=True)
+    later = [observation(1), alert_feed(alert("1", "Red")), daily_weather(9), observation(2, status=429)]
+    deliver(job, *later, crash=True)
     counts = {spec.name: warehouse.read(spec).count() for spec in job.tables}
     assert counts == {"raw_commodity_prices": 2, "raw_disaster_events": 1, "raw_weather_data": 1, "quarantine": 1}
 

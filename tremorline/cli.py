@@ -41,6 +41,7 @@ ARGUMENTS = {
     "--date": {"type": date.fromisoformat, "help": "the run date; yesterday in UTC by default"},
     "--first": {"type": date.fromisoformat, "required": True, "help": "the first date"},
     "--last": {"type": date.fromisoformat, "required": True, "help": "the last date"},
+    "--task": {"action": "append", "choices": [task.name for task in runs.DAILY_TASKS], "help": "run only these"},
     "--retry-minutes": {"type": float, "default": 5, "help": "pause before a failed task is tried again"},
     "--interval": {"help": 'keep looking for files, such as "5 minutes"; by default stop when done'},
     "--sql": {"help": "a statement to run over the raw tables and staging views"},
@@ -118,7 +119,8 @@ def ingest_events(call: Call) -> None:
 
 def daily(call: Call) -> None:
     """Run the five daily loads for one run date."""
-    _report(runs.run_daily(call.inputs, call.warehouse, call.run_date, call.retry).values())
+    tasks = [task for task in runs.DAILY_TASKS if not call.args.task or task.name in call.args.task]
+    _report(runs.run_daily(call.inputs, call.warehouse, call.run_date, call.retry, tasks).values())
 
 
 def weekly(call: Call) -> None:
@@ -192,7 +194,7 @@ COMMANDS: dict[Callable[[Call], None], tuple[str, ...]] = {
     init: ("--inputs",),
     ingest_responses: ("--files", "--inputs", *_RANGE),
     ingest_events: ("--files", "--inputs", *_RANGE),
-    daily: (*_FOLDERS, "--date", "--retry-minutes"),
+    daily: (*_FOLDERS, "--date", "--task", "--retry-minutes"),
     weekly: (*_FOLDERS, "--date", "--retry-minutes"),
     catch_up: (*_FOLDERS, *_RANGE, "--retry-minutes"),
     reload_conflicts: (*_FOLDERS, *_RANGE),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tremorline.functions import as_column
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "end of document"
+_END_MARK = '{"end_mark":true}'
 
 _XML_OPTIONS = {
     "excludeAttribute": "true",
@@ -30,21 +30,20 @@ _CONTENT_AFTER_XML_ROOT = r"""(?sx)
 """
 
 
-def compact_json(text: Column | str) -> Column:
-    """An array that holds the text's one JSON value without padding, or null if the text is anything else.
+def is_json(text: Column | str) -> Column:
+    """Whether the whole text is one well-formed JSON value.
 
-    The text is parsed as the first element of a list that ends with a mark. The mark is the second and last
-    element only if exactly one complete value comes before it.
+    The text is parsed as the start of a list that ends with a mark. The mark is the second and last element
+    only if exactly one complete value comes before it. An object, the usual case, is skipped without a copy.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
-    parsed = F.array(F.from_json(wrapped, "array<string>", _STRICT_JSON))
-    complete = F.filter(parsed, lambda values: (F.size(values) == 2) & (F.get(values, 1) == _END_MARK))
-    return F.slice(F.get(complete, 0), 1, 1)
+    wrapped = F.concat(F.lit("["), text, F.lit(f",{_END_MARK}]"))
 
+    def ends_with(elements: Column, mark: object) -> Column:
+        return F.slice(elements, 2, 2).eqNullSafe(F.lit([mark]))
 
-def is_json(text: Column | str) -> Column:
-    """Whether the whole text is one well-formed JSON value."""
-    return compact_json(text).isNotNull()
+    as_object = ends_with(F.from_json(wrapped, "array<struct<end_mark: boolean>>", _STRICT_JSON)["end_mark"], True)
+    as_any_value = ends_with(F.from_json(wrapped, "array<string>", _STRICT_JSON), _END_MARK)
+    return F.when(as_column(text).startswith("{"), as_object).otherwise(as_any_value)
 
 
 def json_records(elements: Column, schema: str) -> Column:
@@ -55,6 +54,11 @@ def json_records(elements: Column, schema: str) -> Column:
     return F.transform(elements, lambda element: F.from_json(element, schema))
 
 
+def quote_numbers(text: Column | str, key: str) -> Column:
+    """JSON text with the numbers under ``key`` in quotes, so that parsing keeps ``5.10`` as it was written."""
+    return F.regexp_replace(text, rf'("{key}"\s*:\s*)(-?[0-9][0-9.eE+-]*)', '$1"$2"')
+
+
 def parse_xml(text: Column | str, schema: str) -> Column:
     """The children of the root element, by their prefixed names, without attributes."""
     return F.from_xml(text, schema, _XML_OPTIONS)

@@ -1,20 +1,27 @@
-"""How the outside services behave: failures, gaps and changes in what they send."""
+"""How the feeds behave: failures, gaps, late arrivals and changes in what they send."""
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tremorline.functions.dates import DateRange
-from tremorline.functions.documents import compact_json
+from tremorline.functions.dates import SECONDS_PER_DAY, DateRange
+from tremorline.functions.documents import is_json
+from tremorline.functions.numbers import total
 from tremorline.operators.pick import first_per_key
 from tremorline.sources.energy import FALLBACK_VERSION, PREFERRED_VERSION, decode_energy
+from tremorline.sources.events import extract_arrivals
 from tremorline.sources.prices import decode_observations
 from tremorline.sources.responses import succeeded
 from tremorline.sources.services import REQUEST, daily_requests
 from tremorline.sources.weather import decode_weather
+from tremorline.storage.workspace import materialize
+
+# From the start of a run date to its daily run, at 07:00 UTC on the next day.
+DAILY_RUN_DELAY = timedelta(days=1, hours=7)
 
 
 def reliability(responses: DataFrame) -> DataFrame:
@@ -63,25 +70,50 @@ def missing_observations(responses: DataFrame, series: DataFrame, regions: DataF
     )
 
 
+def lateness(events: DataFrame, countries: DataFrame) -> DataFrame:
+    """The feed's hotspot conflict events by how many daily runs too late they arrived for their own day's run.
+
+    ``share_arrived`` is the part of all events that a reload reaching back that many days would have caught.
+    """
+    own_run = F.unix_date("event_date").cast("long") * SECONDS_PER_DAY + DAILY_RUN_DELAY.total_seconds()
+    days_after_run = (F.col("ingested_at").cast("double") - own_run) / SECONDS_PER_DAY
+    runs_late = F.greatest(F.ceil(days_after_run), F.lit(0)).cast("int")
+    # These windows run over one row per day of delay.
+    by_delay = Window.orderBy("runs_late")
+    all_delays = by_delay.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        extract_arrivals(events, countries)
+        .select("global_event_id", "num_mentions", runs_late.alias("runs_late"))
+        .distinct()
+        .groupBy("runs_late")
+        .agg(F.count("*").alias("events"), total("num_mentions").alias("mentions"))
+        .withColumn("share_arrived", F.sum("events").over(by_delay) / F.sum("events").over(all_delays))
+    )
+
+
 def field_drift(responses: DataFrame) -> DataFrame:
     """Per service, the top two levels of JSON fields it sends: how often, and from when to when."""
-    objects = responses.where(succeeded() & F.col("payload").rlike(r"\A\s*\{"))
-    documents = objects.select("source", "ds", F.explode(compact_json("payload")).alias("document"))
+    objects = responses.where(succeeded() & F.col("payload").rlike(r"\A\s*\{") & is_json("payload"))
     # Every response also counts under a null path, which gives each service's total in the same pass.
-    paths = F.array_append(_field_paths(F.col("document")), F.lit(None).cast("string"))
-    counts = (
-        documents.select("source", "ds", F.explode(paths).alias("field_path"))
+    paths = F.array_append(_field_paths(F.col("payload")), F.lit(None).cast("string"))
+    counts = materialize(
+        objects.select("source", "ds", F.explode(paths).alias("field_path"))
         .groupBy("source", "field_path")
         .agg(F.count("*").alias("responses"), F.min("ds").alias("first_ds"), F.max("ds").alias("last_ds"))
     )
-    shares = counts.withColumn("share", F.col("responses") / F.max("responses").over(Window.partitionBy("source")))
-    return shares.where(F.isnotnull("field_path"))
+    totals = counts.where(F.isnull("field_path")).select("source", F.col("responses").alias("used"))
+    fields = counts.where(F.isnotnull("field_path")).join(totals, "source")
+    return fields.withColumn("share", F.col("responses") / F.col("used")).drop("used")
 
 
 def _field_paths(document: Column) -> Column:
+    # Objects and strings are both parsed to text. A string that looks like an object has escaped quotes in the
+    # document, so only a real object is found there as it is.
+    def is_object(value: Column) -> Column:
+        return value.startswith("{") & (~document.contains("\\") | F.get_json_object(document, "$").contains(value))
+
     def paths(field: Column) -> Column:
-        # Objects and strings both arrive as text, but only an object occurs unescaped in the document.
-        inner_keys = F.json_object_keys(F.when(document.contains(field["value"]), field["value"]))
+        inner_keys = F.when(is_object(field["value"]), F.json_object_keys(field["value"]))
         inner = F.transform(F.coalesce(inner_keys, F.array()), lambda key: F.concat_ws(".", field["key"], key))
         return F.array_append(inner, field["key"])
 

@@ -10,6 +10,7 @@ from tremorline.functions.dates import DateRange
 from tremorline.monitoring import feeds, raw_layer
 from tremorline.schemas import (
     API_RESPONSES,
+    DAILY_RAW_TABLES,
     MONITORED_REGIONS,
     RAW_CONFLICTS,
     RAW_ENERGY,
@@ -65,3 +66,19 @@ def conflict_reconciliation(
     """Loaded conflict events that differ from the feed as it is now."""
     tables = read_tables(spark, data_dir, RAW_CONFLICTS, WORLD_EVENTS, TRACKED_COUNTRIES)
     return raw_layer.reconcile_conflicts(*tables, dates)
+
+
+def missed_run_dates(spark: SparkSession, data_dir: str, as_of: date = LAST_LOADED_DATE) -> DataFrame:
+    """The ranges of run dates that each daily raw table lacks, for a catch-up to fill."""
+    tables = dict(zip(DAILY_RAW_TABLES, read_tables(spark, data_dir, *DAILY_RAW_TABLES)))
+    return raw_layer.missed_run_dates(tables, as_of)
+
+
+def late_event_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late conflict events arrive, which tells how far back reloads must reach."""
+    return feeds.lateness(*read_tables(spark, data_dir, WORLD_EVENTS, TRACKED_COUNTRIES))
+
+
+def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices that changed between loads, and by how much."""
+    return raw_layer.price_revisions(*read_tables(spark, data_dir, RAW_PRICES))

@@ -1,4 +1,4 @@
-"""What the raw tables hold: load sizes, faulty rows, stale series and differences from the feed."""
+"""What the raw tables hold: load sizes, missed runs, faulty rows, stale series and differences from the feed."""
 
 from __future__ import annotations
 
@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from tremorline.functions.dates import DateRange, period_date
 from tremorline.functions.geo import on_globe
-from tremorline.operators.timeline import days_since_previous
+from tremorline.functions.numbers import relative_change
+from tremorline.operators.timeline import days_since_previous, in_date_order
+from tremorline.reports import facts
 from tremorline.schemas import (
     RAW_CONFLICTS,
     RAW_COUNTRIES,
@@ -53,6 +55,42 @@ def load_metrics(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, metrics)
 
 
+def missed_run_dates(tables: Mapping[TableSpec, DataFrame], as_of: date) -> DataFrame:
+    """Per table, the stretches of run dates without any row, from the first run of any table up to ``as_of``."""
+    stored = [rows.select(F.lit(spec.name).alias("table_name"), "pipeline_date") for spec, rows in tables.items()]
+    loaded = reduce(DataFrame.unionByName, stored).where(F.col("pipeline_date") <= as_of).distinct()
+    # With a mark just outside either end, a late start, an early stop and an empty table are gaps like any other.
+    ends = F.array(F.date_sub(F.min("pipeline_date"), 1), F.date_add(F.lit(as_of), 1))
+    names = F.explode(F.lit([spec.name for spec in tables]))
+    marks = loaded.select(F.explode(ends).alias("pipeline_date")).withColumn("table_name", names)
+    following = F.lead("pipeline_date").over(in_date_order(["table_name"], "pipeline_date"))
+    gaps = loaded.unionByName(marks).select(
+        "table_name",
+        F.date_add("pipeline_date", 1).alias("first_date"),
+        F.date_sub(following, 1).alias("last_date"),
+        (F.datediff(following, "pipeline_date") - 1).alias("days"),
+    )
+    return gaps.where(F.col("days") > 0)
+
+
+def price_revisions(raw: DataFrame) -> DataFrame:
+    """The prices that were loaded with more than one value, and how far the final one lies from the first."""
+    load = F.struct("ingested_at", "price_value")
+    first, final = F.min(load)["price_value"], F.max(load)["price_value"]
+    return (
+        facts.price_rows(raw)
+        .groupBy("series_id", "price_date")
+        .agg(
+            F.count_distinct("price_value").alias("versions"),
+            first.alias("first_price"),
+            final.alias("final_price"),
+            relative_change(final, first).alias("revision"),
+            F.max("ingested_at").alias("last_ingested_at"),
+        )
+        .where(F.col("versions") > 1)
+    )
+
+
 def _with_null(*columns: str) -> Column:
     return F.count_if(reduce(operator.or_, map(F.isnull, columns)))
 

@@ -108,7 +108,7 @@ def _cell_outlines(sites: DataFrame, grid: _Grid, level: int) -> DataFrame:
     return sites.groupBy(grid.cell(level - 1).alias("cell"), grid.cell(level).alias("child")).agg(
         F.struct(*(F.min(axis).alias(axis) for axis in grid.axes)).alias("low"),
         F.struct(*(F.max(axis).alias(axis) for axis in grid.axes)).alias("high"),
-        F.min(F.struct(*grid.axes)).alias("member"),
+        F.min_by(F.struct(*grid.axes), F.xxhash64(*grid.axes)).alias("member"),
     )
 
 

@@ -92,7 +92,7 @@ def run_daily(
     """Run the daily loads side by side and return each task's report.
 
     A task that still fails after its retries is reported as failed and does not stop the others. The run date
-    is logged as complete only if no task failed.
+    is logged as complete once all five tasks have succeeded, so a failed one can be run again on its own.
     """
     dates = DateRange.single(run_date)
 
@@ -105,10 +105,11 @@ def run_daily(
 
     reports = dict(zip((task.name for task in tasks), map_concurrently(warehouse.spark, run_task, tasks)))
     finished = [name for name, report in reports.items() if report.status != loads.FAILED]
-    if len(finished) == len(reports):
-        finished.append(RUN_COMPLETE)
     if finished:
-        RunLog(warehouse).record(finished, dates)
+        log = RunLog(warehouse)
+        others = {(task.name, run_date) for task in DAILY_TASKS if task.name not in finished}
+        complete = not others or others <= log.finished(dates)
+        log.record([*finished, RUN_COMPLETE] if complete else finished, dates)
     return reports
 
 

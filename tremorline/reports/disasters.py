@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tremorline.functions.dates import iso_time, rss_time
 from tremorline.functions.geo import on_globe
-from tremorline.functions.grades import alert_score
+from tremorline.functions.grades import ALERT_SCORES, alert_score
 from tremorline.functions.text import clean_code
 from tremorline.operators.nearest import nearest_site
 from tremorline.operators.pick import first_per_key, last_per_key
@@ -17,11 +17,12 @@ from tremorline.operators.skew import SaltedRows
 from tremorline.operators.timeline import days_around, in_date_order, with_run_start
 from tremorline.plans.staging import stage_disasters
 from tremorline.reports import facts
+from tremorline.reports.regions import with_nearest_region
 from tremorline.sources import services
+from tremorline.sources.countries import UNKNOWN_NAME
 from tremorline.sources.disasters import UNKNOWN
 from tremorline.storage.workspace import materialize
 
-REGION_REACH_KM = 300.0
 SAME_QUAKE_KM = 100.0
 SAME_QUAKE_TIME = timedelta(minutes=60)
 COMPARED_DAYS = 7
@@ -73,12 +74,32 @@ def alert_history(raw: DataFrame) -> DataFrame:
     )
 
 
+def country_days(raw: DataFrame, countries: DataFrame) -> DataFrame:
+    """Per country and run date: open disasters, red alerts, and the sum of their scores, each at least 1.
+
+    The feeds have no country codes. An alert lists the names of its countries, and a quake's place ends with one.
+    """
+    named = countries.where(F.col("country_name") != UNKNOWN_NAME)
+    parts = F.array_union(F.array(clean_code("country")), F.transform(F.split("country", ","), clean_code))
+    return (
+        stage_disasters(facts.identified_disasters(raw))
+        .withColumn("name", F.explode(parts))
+        .join(named.select("country_code", clean_code("country_name").alias("name")), "name")
+        .groupBy("country_code", "pipeline_date", *_EVENT)
+        .agg(F.max("alert_severity_score").alias("score"))
+        .groupBy("country_code", "pipeline_date")
+        .agg(
+            F.count("*").alias("open_disasters"),
+            F.count_if(F.col("score") == ALERT_SCORES["RED"]).alias("red_alerts"),
+            F.sum(F.greatest("score", F.lit(1))).alias("alert_points"),
+        )
+    )
+
+
 def nearest_region(raw: DataFrame, regions: DataFrame) -> DataFrame:
     """Each disaster's last position with the nearest producing region within reach and its commodities."""
     latest = last_per_key(_located(raw), _EVENT, ["pipeline_date", "ingested_at", *_POSITION])
-    sites = regions.select("region_id", "commodities_affected", *_POSITION)
-    matched = nearest_site(latest.select(*_EVENT, *_POSITION), _EVENT, sites, REGION_REACH_KM)
-    return matched.select(*_EVENT, *_POSITION, "site.region_id", "site.commodities_affected", "distance_km")
+    return with_nearest_region(latest.select(*_EVENT, *_POSITION), _EVENT, regions)
 
 
 def cross_feed_quakes(raw: DataFrame) -> DataFrame:

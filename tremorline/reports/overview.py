@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 
 from tremorline.functions.geo import on_globe
 from tremorline.functions.grades import ALERT_SCORES
-from tremorline.functions.text import clean_code, or_default
+from tremorline.functions.text import or_default
 from tremorline.operators.nearest import nearest_site
 from tremorline.operators.pick import last_per_key
 from tremorline.operators.timeline import days_around
 from tremorline.plans.staging import stage_conflicts, stage_disasters, stage_energy, stage_prices, stage_weather
 from tremorline.reports import facts
+from tremorline.reports.disasters import country_days as disaster_country_days
 from tremorline.reports.energy import weekly_moves
 from tremorline.reports.weather import region_days
 from tremorline.sources import services
-from tremorline.sources.countries import UNKNOWN_NAME
 from tremorline.storage.workspace import materialize
 
 # The most points that each part can add to the disruption score.
@@ -140,19 +140,8 @@ def _conflict_pressure(raw: DataFrame) -> DataFrame:
 
 
 def _disaster_pressure(raw: DataFrame, countries: DataFrame) -> DataFrame:
-    """The feeds name countries in text: an alert lists them, and a quake's place ends with one."""
-    named = countries.where(F.col("country_name") != UNKNOWN_NAME)
-    names = named.select("country_code", clean_code("country_name").alias("name"))
-    parts = F.array_union(F.array(clean_code("country")), F.transform(F.split("country", ","), clean_code))
-    return (
-        stage_disasters(raw)
-        .withColumn("name", F.explode(parts))
-        .join(names, "name")
-        .groupBy(F.col("pipeline_date").alias("index_date"), "country_code", "source", "event_id")
-        .agg(F.greatest(F.max("alert_severity_score"), F.lit(1)).alias("score"))
-        .groupBy("index_date", "country_code")
-        .agg(F.sum("score").alias("disaster"))
-    )
+    days = disaster_country_days(raw, countries).withColumnRenamed("pipeline_date", "index_date")
+    return days.select("index_date", "country_code", F.col("alert_points").alias("disaster"))
 
 
 def _weather_pressure(raw: DataFrame, countries: DataFrame) -> DataFrame:

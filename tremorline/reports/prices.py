@@ -110,11 +110,10 @@ def shock_study(conflicts: DataFrame, countries: DataFrame, prices: DataFrame) -
     )
 
     def latest_price(side: Column) -> Column:
-        """The latest day and its latest revision are found in one step."""
-        return F.max(F.when(side, F.struct("price_date", "ingested_at", "price_value")))["price_value"]
+        return F.max_by("price_value", F.when(side, F.col("price_date")))
 
     return (
-        facts.price_rows(prices)
+        facts.daily_prices(prices)
         .join(nearby_days, "price_date")
         .groupBy("country_code", "shock_date", "series_id", "extreme_events")
         .agg(

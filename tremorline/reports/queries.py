@@ -15,6 +15,7 @@ from tremorline.reports import (
     overview,
     prices,
     publishing,
+    regions,
     sketches,
     unrest,
     weather,
@@ -180,6 +181,16 @@ def commodity_weather_stress(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.commodity_stress(*read_tables(spark, data_dir, RAW_WEATHER))
 
 
+def commodity_conflict_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly conflict near the regions that produce each commodity."""
+    return regions.conflict_exposure(*read_tables(spark, data_dir, RAW_CONFLICTS, MONITORED_REGIONS))
+
+
+def country_daily_disasters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open disasters and their alert levels per tracked country and run date."""
+    return disasters.country_days(*read_tables(spark, data_dir, RAW_DISASTERS, RAW_COUNTRIES))
+
+
 def disaster_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current record of each disaster."""
     return disasters.latest_state(*read_tables(spark, data_dir, RAW_DISASTERS))

@@ -35,7 +35,8 @@ def _distinct_sketch(column: str) -> Column:
 def country_reach(events: DataFrame) -> DataFrame:
     """Per country and for the world, the feed's rows and about how many articles, actors and places they name."""
     counted = {"articles": "sourceurl", "actors": "actor1name", "places": "actiongeo_fullname"}
-    located = events.withColumn("country_code", or_default(non_empty(clean_code("actiongeo_countrycode")), UNKNOWN_NAME))
+    country = non_empty(clean_code("actiongeo_countrycode"))
+    located = events.withColumn("country_code", or_default(country, UNKNOWN_NAME))
     countries = located.groupBy("country_code").agg(
         F.count("*").alias("row_count"), *(_distinct_sketch(column).alias(name) for name, column in counted.items())
     )

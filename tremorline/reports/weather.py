@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tremorline.functions.dates import week_start
 from tremorline.functions.grades import HEAVY_RAIN_MM, HIGH_WIND_KMH
-from tremorline.functions.text import list_entries
 from tremorline.operators.timeline import days_around, days_since_previous, in_date_order, with_run_start
 from tremorline.reports import facts
+from tremorline.reports.regions import commodities
 
 MIN_DRY_DAYS = 5
 BASELINE_DAYS = 30
@@ -77,7 +77,7 @@ def commodity_stress(raw: DataFrame) -> DataFrame:
     )
     # A region's list may change within a week, so a commodity can meet the same region twice.
     return (
-        region_weeks.withColumn("commodity", F.explode(list_entries(F.lower("commodities_affected"))))
+        region_weeks.withColumn("commodity", F.explode(commodities()))
         .groupBy("commodity", "week_start", "region_id")
         .agg(F.bool_or("rain").alias("rain"), F.bool_or("wind").alias("wind"))
         .groupBy("commodity", "week_start")

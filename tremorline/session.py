@@ -26,6 +26,8 @@ LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # On a local disk, listing folders directly is faster than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    # Small inputs still spread the writing of their many daily files over all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # No checksum file beside every data file.
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 }

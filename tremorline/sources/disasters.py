@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorline.functions.dates import from_epoch_millis, iso_time_text, utc_date
-from tremorline.functions.documents import json_records, parse_xml
+from tremorline.functions.documents import json_records, parse_xml, quote_numbers
 from tremorline.functions.numbers import decimal_number, whole_number
 from tremorline.functions.text import non_empty, or_default, trimmed
 from tremorline.sources import services
@@ -65,7 +65,8 @@ def decode_alerts(responses: DataFrame) -> DataFrame:
 
 
 def _features(responses: DataFrame) -> DataFrame:
-    features = json_records(F.from_json("payload", FEATURES_SCHEMA)["features"], FEATURE_SCHEMA)
+    payload = quote_numbers("payload", "mag")
+    features = json_records(F.from_json(payload, FEATURES_SCHEMA)["features"], FEATURE_SCHEMA)
     columns = {
         "event_id": F.concat(F.lit(QUAKE_ID_PREFIX), or_default("entry.properties.code", UNKNOWN)),
         "occurred_at": from_epoch_millis(F.nullifzero(whole_number("entry.properties.time"))),

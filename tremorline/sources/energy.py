@@ -42,7 +42,7 @@ def _figures(entries: DataFrame, period: Column, value: Column) -> DataFrame:
     return flag(figures, "bad_value", F.isnull("value"))
 
 
-def decode_preferred(responses: DataFrame, series: DataFrame) -> DataFrame:
+def _preferred_entries(responses: DataFrame, series: DataFrame) -> DataFrame:
     """One entry per figure of a v2 response. A response of no known version gives no data."""
     screened = _screen(responses.where(~_is_version(FALLBACK_VERSION)), series)
     screened = flag(screened, "unknown_version", ~_is_version(PREFERRED_VERSION))
@@ -50,23 +50,27 @@ def decode_preferred(responses: DataFrame, series: DataFrame) -> DataFrame:
     return _figures(explode_entries(screened, figures), F.col("entry.period"), F.col("entry.value"))
 
 
-def decode_fallback(responses: DataFrame, series: DataFrame) -> DataFrame:
+def _fallback_entries(screened: DataFrame) -> DataFrame:
     """One entry per [period, value] pair in the first series of a v1 response."""
-    screened = _screen(responses.where(_is_version(FALLBACK_VERSION)), series)
     first_series = F.get(F.from_json("payload", FALLBACK_SCHEMA)["series"], 0)
     pairs = json_records(F.from_json(first_series, FALLBACK_SERIES_SCHEMA)["data"], PAIR_SCHEMA)
     return _figures(explode_entries(screened, pairs), F.get("entry", 0), F.get("entry", 1))
 
 
-def flag_superseded(entries: DataFrame, responses: DataFrame) -> DataFrame:
-    """Flag the v1 entries of requests for which ``responses`` hold a v2 success, even one without data."""
+def flag_superseded(rows: DataFrame, responses: DataFrame) -> DataFrame:
+    """Flag the v1 rows of requests for which ``responses`` hold a v2 success, even one without data."""
     preferred = (F.col("source") == services.ENERGY) & _is_version(PREFERRED_VERSION) & succeeded()
     answered = responses.where(preferred).select(*services.REQUEST).distinct().withColumn("answered", F.lit(True))
-    joined = SaltedRows(entries, services.REQUEST, "response_id").join(answered, keep_unmatched=True)
+    joined = SaltedRows(rows, services.REQUEST, "response_id").join(answered, keep_unmatched=True)
     return flag(joined, "superseded", _is_version(FALLBACK_VERSION) & F.col("answered")).drop("answered")
 
 
-def decode_energy(responses: DataFrame, series: DataFrame) -> DataFrame:
-    """Entries for the raw energy table: v2 figures, and v1 figures where v2 never succeeded."""
-    fallback = flag_superseded(decode_fallback(responses, series), responses)
-    return union_entries(decode_preferred(responses, series), fallback)
+def decode_energy(responses: DataFrame, series: DataFrame, supersede: bool = True) -> DataFrame:
+    """Entries for the raw energy table: v2 figures, and v1 figures where v2 never succeeded.
+
+    A caller that has only some of a request's responses turns ``supersede`` off and flags entries later.
+    """
+    fallbacks = _screen(responses.where(_is_version(FALLBACK_VERSION)), series)
+    if supersede:
+        fallbacks = flag_superseded(fallbacks, responses)
+    return union_entries(_preferred_entries(responses, series), _fallback_entries(fallbacks))

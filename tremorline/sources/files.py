@@ -9,6 +9,7 @@ from tremorline.functions.dates import date_from_number
 from tremorline.functions.documents import is_json
 from tremorline.functions.geo import on_globe
 from tremorline.schemas import API_RESPONSES, DATE, STRING, WORLD_EVENTS
+from tremorline.storage.folders import Location
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -28,6 +29,8 @@ EVENT_EXPORT_OPTIONS = {
 ROOT_CODES = [f"{code:02d}" for code in range(1, 21)]
 ACCEPTED = "accepted"
 
+_LINE_SCHEMA = "line string, source string, ds date"
+
 
 def read_landing_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per line of the files in ``<folder>/source=<service>/ds=<run date>/``.
@@ -35,17 +38,18 @@ def read_landing_files(spark: SparkSession, folder: str) -> DataFrame:
     Rows have the landing table's columns, the ``line`` and its ``file``, and ``sound``: whether the line is one
     JSON object with fields of the declared types, among them an id, a request key and a fetch time.
     """
-    lines = spark.read.schema("value string, source string, ds date").text(folder)
-    in_line = [name for name in API_RESPONSES.columns if name not in ("source", "ds")]
+    if any(name.startswith("source=") for name in Location(spark, folder).names()):
+        lines = spark.read.schema(_LINE_SCHEMA).text(folder).withColumn("file", F.col("_metadata.file_path"))
+    else:
+        # The text reader needs at least one subfolder to take the two folder columns from.
+        lines = spark.createDataFrame([], f"{_LINE_SCHEMA}, file string")
     schema = API_RESPONSES.schema.add("unparsed", STRING)
-    record = F.from_json("value", schema, {"columnNameOfCorruptRecord": "unparsed"})
-    parsed = lines.select(
-        "source", "ds", F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"), record.alias("record")
-    )
+    parsed = lines.withColumn("record", F.from_json("line", schema, {"columnNameOfCorruptRecord": "unparsed"}))
     sound = is_json("line") & F.isnull("record.unparsed")
     for required in ("response_id", "request_key", "fetched_at"):
         sound &= F.isnotnull(f"record.{required}")
-    return parsed.select("source", "ds", "line", "file", sound.alias("sound"), *(f"record.{n}" for n in in_line))
+    fields = [f"record.{name}" for name in API_RESPONSES.columns if name not in lines.columns]
+    return parsed.select(*lines.columns, sound.alias("sound"), *fields)
 
 
 def read_event_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,9 +18,6 @@ from tremorline.sources import services
 
 HTTP_OK = 200
 
-# Problems of a whole response, in the order in which they are tested. They send it to the quarantine.
-RESPONSE_FAULTS = ("timeout", "http_error", "empty_body", "malformed", "unknown_key")
-
 
 def succeeded() -> Column:
     """Whether the service answered with success, whatever the body; never null."""

@@ -26,9 +26,9 @@ from tremorline.schemas import (
 )
 from tremorline.sources import services
 from tremorline.sources.disasters import decode_alerts
-from tremorline.sources.energy import decode_fallback, decode_preferred, flag_superseded
+from tremorline.sources.energy import decode_energy, flag_superseded
 from tremorline.sources.prices import PRICE_SOURCES
-from tremorline.sources.responses import accepted, rejected_responses, succeeded, union_entries
+from tremorline.sources.responses import accepted, rejected_responses, succeeded
 from tremorline.storage.warehouse import distinct_values
 from tremorline.storage.workspace import cached
 from tremorline.streaming.runner import Batch, StreamJob, by_batch
@@ -146,7 +146,7 @@ def update_energy_figures(batch: Batch) -> None:
         days = distinct_values(answers, "ds")
         if not days:
             return
-        batch.add_to(ENERGY_ENTRIES, union_entries(decode_preferred(answers, series), decode_fallback(answers, series)))
+        batch.add_to(ENERGY_ENTRIES, decode_energy(answers, series, supersede=False))
     log = batch.warehouse.open(ENERGY_ENTRIES).read(days)
     figures = accepted(flag_superseded(accepted(log), log), ENERGY_FIGURES.columns)
     batch.warehouse.open(ENERGY_FIGURES).replace(figures, days)

@@ -54,6 +54,14 @@ def test_a_refused_load_and_a_missing_table_end_with_an_error(inputs, warehouse,
     assert "table raw_energy_data is missing" in caplog.text
 
 
+def test_a_query_takes_its_dates_from_the_command_line(inputs, tmp_path):
+    provide(inputs)
+    command = ["query", "request_manifest", "--tables", inputs.root.path, "--output", str(tmp_path / "output")]
+    assert main([*command, "--set", f"as_of={day()}"]) == 1
+    assert main([*command, "--set", f"dates={day()}..{day(1)}"]) == 0
+    assert set(pq.read_table(tmp_path / "output")["ds"].to_pylist()) == {day(), day(1)}
+
+
 def test_every_query_is_listed_with_a_description(capsys):
     assert main(["queries"]) == 0
     listed = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]

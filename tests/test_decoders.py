@@ -208,6 +208,21 @@ def test_a_rejected_response_gets_the_first_reason_that_applies(landed, series,
     assert values(rejected_responses(responses, series, regions), "response_id", "reason") == expected
 
 
+def test_a_hot_request_key_is_split_when_the_watch_list_is_too_large_to_broadcast(landed, series, configure, capsys):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    rows = accepted(prices.decode_observations(landed(*map(observation, range(2_000))).repartition(4), series))
+    assert len(rows.collect()) == 2_000
+    rows.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_field_drift_enters_objects_only_and_counts_a_response_once(landed):
     bodies = ['{"a": {"b": null, "B": {"c": 1}}, "a.b": 1, "text": "{\\"x\\":1}", "list": [{"y": 1}]}', {}, [], "{"]
     drift = feeds.field_drift(landed(*(response("FRED", "OIL", body) for body in bodies)))

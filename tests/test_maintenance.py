@@ -79,6 +79,13 @@ def test_compaction_loses_nothing_when_it_is_stopped_and_repeated(spark, warehou
     assert data_files(warehouse, RAW_WEATHER, day(2)) == untouched
 
 
+def test_a_first_refresh_builds_the_whole_report(spark, inputs, warehouse):
+    warehouse.open(RAW_CONFLICTS).append(frame(spark, RAW_CONFLICTS, [conflict(1, day(-9))]))
+    provide(inputs, events=[feed_event(2)])
+    publishing.reload_and_refresh(inputs, warehouse, DateRange.single(day()))
+    assert values(warehouse.read(publishing.COUNTRY_DAYS), "event_date") == [day(-9), day()]
+
+
 def test_refresh_equals_a_rebuild_even_after_a_stop_behind_the_reload(spark, inputs, warehouse, monkeypatch):
     stored = [
         conflict(1, day(-20), pipeline_date=day()),

@@ -45,14 +45,15 @@ ARGUMENTS = {
     "--retry-minutes": {"type": float, "default": 5, "help": "pause before a failed task is tried again"},
     "--interval": {"help": 'keep looking for files, such as "5 minutes"; by default stop when done'},
     "--sql": {"help": "a statement to run over the raw tables and staging views"},
+    "--set": {"action": "append", "metavar": "NAME=VALUE", "help": "a date, a time, or a range as FIRST..LAST"},
     "--output": {"help": "new folder for the whole result as Parquet; by default its first rows are shown"},
     "stream": {"choices": STREAMS},
     "query": {"choices": catalog.all_queries(), "metavar": "NAME"},
 }
 
 
-class JobFailed(Exception):
-    """A job ran to its end but did not do all of its work."""
+class CommandError(Exception):
+    """A command could not do all that it was asked to."""
 
 
 class Call:
@@ -99,7 +100,7 @@ def _report(reports: Iterable[loads.LoadReport]) -> None:
         if report.status in (loads.FAILED, loads.REFUSED):
             unfinished.append(report.table.spec.name)
     if unfinished:
-        raise JobFailed(f"not loaded: {', '.join(unfinished)}")
+        raise CommandError(f"not loaded: {', '.join(unfinished)}")
 
 
 def init(call: Call) -> None:
@@ -179,12 +180,25 @@ def stream(call: Call) -> None:
 def queries(call: Call) -> None:
     """List the queries."""
     for name, function in catalog.all_queries().items():
-        print(f"{name:28}{inspect.getdoc(function).splitlines()[0]}")
+        settable = "".join(f" [--set {option}=...]" for option in _options(function))
+        print(f"{name:30}{inspect.getdoc(function).splitlines()[0]}{settable}")
 
 
 def query(call: Call) -> None:
     """Run a query by name, without changing any table."""
-    call.deliver(catalog.all_queries()[call.args.query](call.spark, call.args.tables))
+    function = catalog.all_queries()[call.args.query]
+    options, chosen = _options(function), {}
+    for name, _, text in (setting.partition("=") for setting in call.args.set or ()):
+        if name not in options:
+            raise CommandError(f"{call.args.query} has no option {name}")
+        chosen[name] = options[name].fromisoformat(text)
+    call.deliver(function(call.spark, call.args.tables, **chosen))
+
+
+def _options(function: Callable[..., DataFrame]) -> dict[str, type]:
+    """A query's further arguments with the types of their defaults."""
+    parameters = inspect.signature(function).parameters.values()
+    return {option.name: type(option.default) for option in parameters if option.default is not option.empty}
 
 
 _FOLDERS = ("--inputs", "--warehouse")
@@ -206,7 +220,7 @@ COMMANDS: dict[Callable[[Call], None], tuple[str, ...]] = {
     staging: ("--warehouse", "--sql", "--output"),
     stream: ("stream", "--files", *_FOLDERS, "--interval"),
     queries: (),
-    query: ("query", "--tables", "--output"),
+    query: ("query", "--tables", "--set", "--output"),
 }
 
 
@@ -229,7 +243,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     try:
         args.command(Call(args))
-    except (JobFailed, TableError) as error:
+    except (CommandError, TableError) as error:
         logging.getLogger(__name__).error("%s", error)
         return 1
     return 0

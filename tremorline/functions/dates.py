@@ -35,6 +35,12 @@ class DateRange:
     def single(cls, day: date) -> DateRange:
         return cls(day, day)
 
+    @classmethod
+    def fromisoformat(cls, text: str) -> DateRange:
+        """A range written as ``2025-07-01..2025-07-07``, or a single day."""
+        first, _, last = text.partition("..")
+        return cls(date.fromisoformat(first), date.fromisoformat(last or first))
+
     def days(self) -> list[date]:
         return [self.first + timedelta(offset) for offset in range((self.last - self.first).days + 1)]
 

@@ -53,25 +53,29 @@ def is_extreme(goldstein_scale: Column | str) -> Column:
 
 
 def conflict_type(root_code: Column | str) -> Column:
+    """The event type of a root code."""
     return _first_match(root_code, operator.eq, CONFLICT_TYPES, "OTHER")
 
 
 def severity_level(goldstein_scale: Column | str) -> Column:
+    """An event's grade by the highest impact score that earns it; the scale runs from -10, the worst, to 10."""
     at_most = {EXTREME_IMPACT: "EXTREME", -5: "HIGH", -2: "MODERATE"}
     return _first_match(goldstein_scale, operator.le, at_most, "LOW")
 
 
 def alert_score(clean_level: Column | str) -> Column:
+    """The score of a trimmed, upper-case alert level."""
     return _first_match(clean_level, operator.eq, ALERT_SCORES, 0)
 
 
 def price_category(series_name: Column | str) -> Column:
-    """Patterns are case-sensitive, and the underscore in the last one stands for any character."""
+    """A price's category by case-sensitive name patterns. The underscore in the last stands for any character."""
     patterns = {"%crude%": "OIL", "%oil%": "OIL", "%gas%": "GAS", "%usd_to%": "CURRENCY"}
     return _first_match(series_name, _like, patterns, "OTHER")
 
 
 def metric_category(series_name: Column | str) -> Column:
+    """An energy figure's category by case-sensitive name patterns."""
     patterns = {
         "%stocks%": "INVENTORY",
         "%production%": "PRODUCTION",
@@ -82,13 +86,16 @@ def metric_category(series_name: Column | str) -> Column:
 
 
 def precipitation_level(millimetres: Column | str) -> Column:
+    """A day's grade by the rainfall that it stays below."""
     wet = _first_match(millimetres, operator.lt, {5: "LIGHT", HEAVY_RAIN_MM: "MODERATE"}, "HEAVY")
     return F.when(as_column(millimetres) == 0, "DRY").otherwise(wet)
 
 
 def wind_severity(speed_kmh: Column | str) -> Column:
+    """A day's grade by the wind speed that it exceeds."""
     return _first_match(speed_kmh, operator.gt, {90: "EXTREME", HIGH_WIND_KMH: "HIGH", 30: "MODERATE"}, "LOW")
 
 
 def trade_vulnerability(trade_pct_of_gdp: Column | str) -> Column:
+    """A country's grade by the share of trade in its output that it exceeds."""
     return _first_match(trade_pct_of_gdp, operator.gt, {100: "EXTREME", 60: "HIGH", 30: "MODERATE"}, "LOW")

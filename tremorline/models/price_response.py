@@ -41,8 +41,8 @@ def _commodity_returns(prices: DataFrame) -> DataFrame:
 def _with_surprises(returns: DataFrame, signals: dict[str, DataFrame], usual_days: Column) -> DataFrame:
     """Add a column per daily signal: the sum of its z-scores from the previous price to the day before.
 
-    Each signal is a table of (day, level). Its mean and spread are taken over ``usual_days``, and a day on
-    which it has no row counts as usual.
+    Each signal is a small table with one row of (day, level) per day. Its mean and spread are taken over
+    ``usual_days``, and a day on which it has no row counts as usual.
     """
     levels = reduce(
         DataFrame.unionByName,

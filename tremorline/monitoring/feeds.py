@@ -71,21 +71,20 @@ def missing_observations(responses: DataFrame, series: DataFrame, regions: DataF
 
 
 def lateness(events: DataFrame, countries: DataFrame) -> DataFrame:
-    """The feed's hotspot conflict events by how many daily runs too late they arrived for their own day's run.
+    """Hotspot conflict events per type, by how many daily runs too late they arrived for their own day's run.
 
-    ``share_arrived`` is the part of all events that a reload reaching back that many days would have caught.
+    ``share_arrived`` is the part of a type's events that a reload reaching back that many days would have caught.
     """
     own_run = F.unix_date("event_date").cast("long") * SECONDS_PER_DAY + DAILY_RUN_DELAY.total_seconds()
     days_after_run = (F.col("ingested_at").cast("double") - own_run) / SECONDS_PER_DAY
     runs_late = F.greatest(F.ceil(days_after_run), F.lit(0)).cast("int")
-    # These windows run over one row per day of delay.
-    by_delay = Window.orderBy("runs_late")
-    all_delays = by_delay.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    all_delays = Window.partitionBy("event_type")
+    by_delay = all_delays.orderBy("runs_late")
     return (
         extract_arrivals(events, countries)
-        .select("global_event_id", "num_mentions", runs_late.alias("runs_late"))
+        .select("global_event_id", "event_type", "num_mentions", runs_late.alias("runs_late"))
         .distinct()
-        .groupBy("runs_late")
+        .groupBy("event_type", "runs_late")
         .agg(F.count("*").alias("events"), total("num_mentions").alias("mentions"))
         .withColumn("share_arrived", F.sum("events").over(by_delay) / F.sum("events").over(all_delays))
     )

@@ -80,23 +80,25 @@ def page_rank(
     e * c, each rank is within the share e of that solution. Scaling to a sum of 1 at most doubles that error.
     """
     links = materialize(links)
-    nodes = materialize(_node_weights(links))
-    moves = SaltedRows(materialize(_moves(links, nodes)), ["node"], "target", rows_per_task)
-    ranks = nodes.withColumns({"rank": F.lit(1.0), "previous": F.lit(0.0)})
+    # Steps join on numbers, which is several times cheaper than on names. Writing the numbers fixes them.
+    nodes = materialize(_node_weights(links).withColumn("id", F.monotonically_increasing_id()))
+    moves = SaltedRows(materialize(_moves(links, nodes)), ["id"], "target_id", rows_per_task)
+    ranks = nodes.select("id", (F.col("weight_out") > 0).alias("has_links"), F.lit(1.0).alias("rank"))
+    ranks = ranks.withColumn("previous", F.lit(0.0))
     while True:
         count, mass, moving, change = ranks.agg(
             F.count("*"),
             F.sum("rank"),
-            total(F.when(F.col("weight_out") > 0, F.col("rank"))),
+            total(F.when(F.col("has_links"), F.col("rank"))),
             F.max(F.abs(F.col("rank") - F.col("previous"))),
         ).first()
         # All rank that does not follow a link is shared evenly, which keeps the total steady.
         even_share = (mass - damping * moving) / count if count else None
         if not count or change <= even_share * tolerance / (2 + tolerance):
-            return ranks.select("node", "weight_out", "weight_in", (F.col("rank") / mass).alias("score"))
+            return nodes.join(ranks.select("id", (F.col("rank") / mass).alias("score")), "id").drop("id")
         step = _rank_step(even_share, damping)
         for _ in range(STEPS_PER_WRITE):
-            ranks = moves.join(ranks).groupBy(F.col("target").alias("node")).agg(*step)
+            ranks = moves.join(ranks).groupBy(F.col("target_id").alias("id")).agg(*step)
         ranks = materialize(ranks)
 
 
@@ -109,25 +111,28 @@ def _node_weights(links: DataFrame) -> DataFrame:
 
 
 def _moves(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The share of a node's rank that goes to each target.
+    """The ``share`` of the rank of node ``id`` that goes to ``target_id``.
 
     Every node also gets a move to itself without a share. It carries the node's own columns through a step,
     which saves a second join.
     """
-    outgoing = links.withColumnRenamed("source", "node").join(nodes, "node")
-    shares = outgoing.select("node", "target", (F.col("weight") / F.col("weight_out")).alias("share"))
-    return shares.unionByName(nodes.select("node", F.col("node").alias("target")), allowMissingColumns=True)
+    shares = (
+        links.join(nodes.withColumnRenamed("node", "source"), "source")
+        .join(nodes.select(F.col("node").alias("target"), F.col("id").alias("target_id")), "target")
+        .select("id", "target_id", (F.col("weight") / F.col("weight_out")).alias("share"))
+    )
+    return shares.unionByName(nodes.select("id", F.col("id").alias("target_id")), allowMissingColumns=True)
 
 
 def _rank_step(even_share: float, damping: float) -> list[Column]:
     def own(column: str) -> Column:
         return F.max(F.when(F.isnull("share"), F.col(column)))
 
+    inflow = total(F.col("rank") * F.col("share"))
     return [
-        (even_share + damping * total(F.col("rank") * F.col("share"))).alias("rank"),
+        (even_share + damping * inflow).alias("rank"),
         own("rank").alias("previous"),
-        own("weight_out").alias("weight_out"),
-        own("weight_in").alias("weight_in"),
+        own("has_links").alias("has_links"),
     ]
 
 

@@ -32,6 +32,8 @@ _SLACK = 1e-6
 
 @dataclass(frozen=True)
 class _Grid:
+    """The geometry of one search."""
+
     reach_km: float
     window: timedelta | None
 
@@ -87,16 +89,18 @@ def nearest_site(
         level += 1
         candidates = _narrow(candidates, keys, materialize(_cell_outlines(placed, grid, level)), grid)
 
-    pairs = candidates.join(placed.select("site", grid.cell(level).alias("cell")), "cell")
+    members = placed.select("site", F.struct(*grid.axes).alias("member"), grid.cell(level).alias("cell"))
+    pairs = candidates.join(members, "cell").where(_may_win(grid, "member", "member"))
     return points.join(_best_pairs(pairs, keys, grid), list(keys), "left")
 
 
 def _cells_in_reach(points: DataFrame, grid: _Grid) -> DataFrame:
+    """Each point with each top ``cell`` around it. The distance ``to_beat`` starts at the search limit."""
     indexes = [f"cell_{axis}" for axis in grid.axes]
     for axis, index in zip(grid.axes, indexes):
         low, high = (F.floor((F.col(axis) + side * (1 + _SLACK)) / _TOP_CELL_EDGE) for side in (-1, 1))
         points = points.withColumn(index, F.explode(F.sequence(low, high)))
-    return points.withColumn("cell", F.struct(*indexes)).drop(*indexes)
+    return points.withColumns({"cell": F.struct(*indexes), "to_beat": F.lit(1.0)}).drop(*indexes)
 
 
 def _is_crowded(sites: DataFrame, cell: Column, limit: int) -> bool:
@@ -113,19 +117,25 @@ def _cell_outlines(sites: DataFrame, grid: _Grid, level: int) -> DataFrame:
 
 
 def _distance_to_box(axes: Sequence[str], low: str, high: str) -> Column:
+    """From the row's point to the box between the corners ``low`` and ``high``, which may be one position."""
     gaps = [F.greatest(F.col(low)[a] - F.col(a), F.col(a) - F.col(high)[a], F.lit(0.0)) for a in axes]
     return F.sqrt(sum(gap * gap for gap in gaps))
 
 
+def _may_win(grid: _Grid, low: str, high: str) -> Column:
+    return _distance_to_box(grid.ranked_axes, low, high) <= F.col("to_beat") + _SLACK
+
+
 def _narrow(candidates: DataFrame, keys: Sequence[str], outlines: DataFrame, grid: _Grid) -> DataFrame:
     """Replace each candidate cell by those of its children that may hold the point's nearest site."""
     member_in_reach = _distance_to_box(_SPACE, "member", "member") <= 1 - _SLACK
     member_distance = F.when(member_in_reach, _distance_to_box(grid.ranked_axes, "member", "member"))
+    may_win = _may_win(grid, "low", "high")
     return (
         candidates.join(outlines, "cell")
-        .where(_distance_to_box(_SPACE, "low", "high") <= 1 + _SLACK)
-        .withColumn("to_beat", F.least(F.min(member_distance).over(Window.partitionBy(*keys)), F.lit(1.0)))
-        .where(_distance_to_box(grid.ranked_axes, "low", "high") <= F.col("to_beat") + _SLACK)
+        .where(may_win & (_distance_to_box(_SPACE, "low", "high") <= 1 + _SLACK))
+        .withColumn("to_beat", F.least(F.min(member_distance).over(Window.partitionBy(*keys)), "to_beat"))
+        .where(may_win)
         .withColumn("cell", F.col("child"))
         .select(*candidates.columns)
     )

@@ -1,4 +1,5 @@
 -- The staging view over the given table of raw conflict rows.
+-- The listed values are the impact scores up to which each severity applies.
 SELECT global_event_id::VARCHAR AS event_id, event_date, event_code, event_root_code, event_type,
        ${clean_code:actor1_country} AS actor1_country, ${title_case:actor1_name} AS actor1_name,
        ${clean_code:actor2_country} AS actor2_country, ${title_case:actor2_name} AS actor2_name,

@@ -1,3 +1,4 @@
+-- The listed values are the words that decide a category, in the order in which they are tried.
 SELECT series_id, series_name, frequency, period, value AS metric_value,
        coalesce((SELECT arg_min(category, priority)
                  FROM (VALUES (1, 'stocks', 'INVENTORY'), (2, 'production', 'PRODUCTION'),

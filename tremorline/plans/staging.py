@@ -166,7 +166,10 @@ VIEWS = (
 
 
 def build_staging(warehouse: Warehouse) -> DataFrame:
-    """Publish all views, replacing earlier ones. The result says, when it is run, what each view keeps."""
+    """Publish all views, replacing earlier ones. The result says, when it is run, what each view keeps.
+
+    A view reads the files that its table has now, so a session builds the views again after later loads.
+    """
     figures = [F.count("*").alias("view_rows"), F.max("pipeline_date").alias("latest_run")]
     tallies = []
     for view in VIEWS:

@@ -56,9 +56,12 @@ def reload_and_refresh(inputs: Warehouse, warehouse: Warehouse, dates: DateRange
     """Reload run dates of the conflict table, and rebuild only the country-days that this can change.
 
     The event dates about to be removed are noted in a table first. If the job stops after the reload, a rerun
-    still knows that they are stale.
+    still knows that they are stale. A country-day table that does not exist yet is built in full.
     """
-    raw = warehouse.open(RAW_CONFLICTS)
+    raw, report = warehouse.open(RAW_CONFLICTS), warehouse.open(COUNTRY_DAYS)
+    raw.create()
+    if not report.partitions():
+        publish_country_days(warehouse, warehouse)
     replaced = warehouse.open(REPLACED_EVENT_DATES)
     replaced.append(raw.read(dates.days()).select(*REPLACED_EVENT_DATES.columns).distinct())
     load_conflicts(inputs, warehouse, dates)
@@ -66,7 +69,7 @@ def reload_and_refresh(inputs: Warehouse, warehouse: Warehouse, dates: DateRange
     removed = distinct_values(replaced.read().where(dates.contains("pipeline_date")), "event_date")
     stale = sorted({*removed, *dates.days()})
     with cached(countries.country_days_after_reload(raw.read().where(F.col("event_date").isin(stale)))) as days:
-        warehouse.open(COUNTRY_DAYS).replace(days, stale)
+        report.replace(days, stale)
 
 
 def publish_daily_panel(raw_layer: Warehouse, warehouse: Warehouse) -> None:

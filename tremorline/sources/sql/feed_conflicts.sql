@@ -1,4 +1,5 @@
 -- The feed's hotspot conflict events of all days as raw rows. Null stands for the time of loading.
+-- The listed values are the root codes of conflict with their event types.
 WITH hotspots AS (SELECT country_code FROM tracked_countries WHERE is_hotspot)
 SELECT globaleventid AS global_event_id, ${date_from_number:sqldate} AS event_date,
        actor1countrycode AS actor1_country, actor1name AS actor1_name,

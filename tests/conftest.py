@@ -1,9 +1,11 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
+from tremorline.catalog import all_queries
 from tremorline.session import build_session
 from tremorline.storage.warehouse import Warehouse
 
@@ -13,7 +15,7 @@ pytest.register_assert_rewrite("tests.expectations")
 @pytest.fixture(scope="session")
 def spark():
     # The tests run many tiny jobs, for which the JVM's quick compiler alone is faster.
-    java_options = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    java_options = "-XX:+UseParallelGC -Xmn512m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     settings = {"spark.driver.memory": "3g", "spark.driver.extraJavaOptions": java_options}
     session = build_session(min(os.cpu_count(), 8), settings)
     session.sparkContext.setLogLevel("OFF")
@@ -37,6 +39,26 @@ def large_data_dir(data_root) -> str:
     return f"{data_root}/sf0.1"
 
 
+@pytest.fixture(scope="module")
+def run_queries(spark, request):
+    """Run the queries that the module's selected tests name in ``query``, side by side to save time.
+
+    Each name maps to a future of the query's DataFrame and its rows, so an error fails only its own test.
+    """
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = [item.callspec.params["query"] for item in selected if "query" in item.fixturenames]
+
+    def run_one(name: str, folder: str):
+        result = all_queries()[name](spark.newSession(), folder)
+        return result, result.toArrow()
+
+    def run_all(folder: str) -> dict[str, Future]:
+        with ThreadPoolExecutor(6) as pool:
+            return {name: pool.submit(run_one, name, folder) for name in names}
+
+    return run_all
+
+
 @pytest.fixture
 def inputs(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, tmp_path / "inputs")

@@ -26,7 +26,7 @@ from tests.builders import (
     write_tables,
 )
 from tests.expectations import assert_same_table, expected_table
-from tremorline import catalog, schemas
+from tremorline import schemas
 from tremorline.reports import queries
 
 CODES = ["HOT", "HOT", "HOT", " hot\xa0", "CLM", "FAR", "ISL", "XX", "", " ", None]
@@ -183,11 +183,17 @@ def odd_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("name", COMPARED)
-def test_query_matches_its_statement(spark, odd_dir, name):
-    expected = expected_table(odd_dir, name)
+@pytest.fixture(scope="module")
+def outcomes(run_queries, odd_dir):
+    return run_queries(odd_dir)
+
+
+@pytest.mark.parametrize("query", COMPARED)
+def test_query_matches_its_statement(outcomes, odd_dir, query):
+    _, rows = outcomes[query].result()
+    expected = expected_table(odd_dir, query)
     assert expected.num_rows > 0
-    assert_same_table(catalog.all_queries()[name](spark, odd_dir).toArrow(), expected)
+    assert_same_table(rows, expected)
 
 
 def test_spread_clusters_match_comparing_every_pair_of_events(spark, odd_dir):

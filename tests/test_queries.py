@@ -17,12 +17,17 @@ def plan_of(rows, capsys) -> str:
     return capsys.readouterr().out
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if catalog.has_sql(name)])
-def test_query_matches_its_statement(spark, data_dir, capsys, name):
-    result = QUERIES[name](spark, data_dir)
-    expected = expected_table(data_dir, name)
+@pytest.fixture(scope="module")
+def outcomes(run_queries, data_dir):
+    return run_queries(data_dir)
+
+
+@pytest.mark.parametrize("query", [name for name in QUERIES if catalog.has_sql(name)])
+def test_query_matches_its_statement(outcomes, data_dir, capsys, query):
+    result, rows = outcomes[query].result()
+    expected = expected_table(data_dir, query)
     assert expected.num_rows > 0
-    assert_same_table(result.toArrow(), expected)
+    assert_same_table(rows, expected)
     plan = plan_of(result, capsys)
     assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
 

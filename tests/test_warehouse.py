@@ -6,6 +6,7 @@ import math
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,6 +74,13 @@ def test_a_failed_write_leaves_the_old_rows(table, rows, write):
     assert values(table.read(), "number") == [1, 2, 3]
 
 
+def test_files_are_sorted_as_declared(warehouse, rows):
+    spec = TableSpec("sorted", SPEC.columns, partition_by=("day",), sort_by=("number",))
+    warehouse.open(spec).overwrite_partitions(rows((0, 3), (1, 9), (0, 1), (0, 2)))
+    (file,) = data_files(warehouse, spec, day(0))
+    assert pq.ParquetFile(file).read()["number"].to_pylist() == [1, 2, 3]
+
+
 def test_append_missing_adds_each_key_in_one_run_only(table, rows):
     for _ in range(2):
         table.append_missing(rows((0, 1), (0, 4)), ["number"], [day(0)])

@@ -60,7 +60,7 @@ def impute_mean_temperature(raw: DataFrame, cutoff: date) -> DataFrame:
     """Estimated mean temperatures for the readings that lack one, and for all from ``cutoff`` on as a test.
 
     A day's mean lies off the midpoint of its extremes by an amount that grows with their distance. That offset
-    is fitted on the complete readings before ``cutoff``; without any, the estimate is the midpoint.
+    is fitted on the plausible readings before ``cutoff``; without any, the estimate is the midpoint.
     """
     high, low, mean = F.col("temp_max_c"), F.col("temp_min_c"), F.col("temp_mean_c")
     midpoint = (high + low) / 2
@@ -68,7 +68,8 @@ def impute_mean_temperature(raw: DataFrame, cutoff: date) -> DataFrame:
     readings = facts.daily_readings(raw, ["temp_max_c", "temp_min_c"], optional=["temp_mean_c"])
     prepared = readings.withColumns({**features, "offset": mean - midpoint})
     in_training = (F.col("observation_date") < cutoff) & mean.isNotNull()
-    weights = fit_ridge(prepared.where(in_training), [], list(features), "offset", IMPUTATION_PENALTY)
+    plausible = prepared.where(in_training & mean.between(low, high))
+    weights = fit_ridge(plausible, [], list(features), "offset", IMPUTATION_PENALTY)
     return (
         prepared.where(~in_training)
         .withColumn("weights", weights.scalar())

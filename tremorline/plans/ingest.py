@@ -17,7 +17,12 @@ from tremorline.storage.workspace import cached
 DAMAGED_LINES = TableSpec("damaged_lines", {"source": STRING, "ds": DATE, "file": STRING, "line": STRING}, ("ds",))
 
 # The event feed as the file ingest stores it. Other jobs read it by its declared columns alone.
-EVENTS_BY_ARRIVAL = TableSpec(WORLD_EVENTS.name, {**WORLD_EVENTS.columns, "arrival_date": DATE}, ("arrival_date",))
+EVENTS_BY_ARRIVAL = TableSpec(
+    WORLD_EVENTS.name,
+    {**WORLD_EVENTS.columns, "arrival_date": DATE},
+    partition_by=("arrival_date",),
+    sort_by=("sqldate", "eventrootcode"),
+)
 
 EVENT_QUARANTINE = TableSpec(
     "event_quarantine", {**EVENTS_BY_ARRIVAL.columns, "outcome": STRING, "unparsed": STRING}, ("arrival_date",)

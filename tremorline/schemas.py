@@ -18,11 +18,16 @@ TIMESTAMP = T.TimestampType()
 
 @dataclass(frozen=True, eq=False)
 class TableSpec:
-    """A table's name, its columns in order, and the columns that its folders are split by."""
+    """A table's name and its columns in order.
+
+    Its folders are split by ``partition_by``. Within them rows are sorted by ``sort_by``, so that a reader who
+    filters on those columns can skip most of each file.
+    """
 
     name: str
     columns: Mapping[str, T.DataType]
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
 
     @property
     def schema(self) -> T.StructType:
@@ -73,7 +78,8 @@ API_RESPONSES = TableSpec(
         "payload": STRING,
         "fetched_at": TIMESTAMP,
     },
-    ("ds",),
+    partition_by=("ds",),
+    sort_by=("source", "api_version"),
 )
 
 TRACKED_COUNTRIES = TableSpec("tracked_countries", {"country_code": STRING, "is_hotspot": BOOLEAN})

@@ -90,6 +90,8 @@ class Table:
 
         Returns the number of new rows. They are counted before they are written, so cache costly ones.
         """
+        if len(self.spec.partition_by) != 1:
+            raise TableError(f"{self.spec.name}: only a table with one partition column can be replaced by parts")
         counts = {str(value): count for value, count in rows.groupBy(self._partition).count().collect()}
         self.create()
         if counts:
@@ -145,6 +147,8 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing merges small partitions into few files and splits a large one over many tasks.
         balanced = conform(rows, self.spec).hint("rebalance", *self.spec.partition_by)
+        if self.spec.sort_by:
+            balanced = balanced.sortWithinPartitions(*self.spec.partition_by, *self.spec.sort_by)
         return balanced.write.partitionBy(*self.spec.partition_by)
 
 

@@ -18,6 +18,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches are kept per country or per day; so many fit in memory without sorting the input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Micro-batches and iterations repeat the same plans. These two let them reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -26,10 +29,12 @@ LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # On a local disk, listing folders directly is faster than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
-    # Small inputs still spread the writing of their many daily files over all cores.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # No checksum file beside every data file.
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    # The default writer of stream progress starts several processes for each file on a local disk.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 

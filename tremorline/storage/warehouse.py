@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorline.concurrency import map_concurrently
@@ -16,6 +16,8 @@ from tremorline.schemas import DOUBLE, TableSpec
 from tremorline.storage.folders import Location, ScratchFolder
 from tremorline.storage.workspace import work_folder
 
+SMALL_WRITE_ROWS = 200_000
+
 
 class TableError(Exception):
     """A table is missing, or rows do not fit its declared layout."""
@@ -73,7 +75,7 @@ class Table:
                 raise TableError(f"table {self.spec.name} lacks the columns {sorted(missing)}")
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").parquet(self.location.path)
+        self._write(rows, "append")
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str], partitions: Collection | None = None) -> None:
         """Append the rows whose keys are not yet stored (in ``partitions``), so that a rerun adds nothing."""
@@ -82,10 +84,9 @@ class Table:
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` has data. A failed job leaves them as they were."""
-        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.location.path)
+        self._write(rows, "overwrite")
 
-    def replace(self, rows: DataFrame, partitions: Collection) -> int:
+    def replace(self, rows: DataFrame, partitions: Collection = ()) -> int:
         """Like ``overwrite_partitions``, but also empty those of ``partitions`` that get no rows.
 
         Returns the number of new rows. They are counted before they are written, so cache costly ones.
@@ -93,15 +94,16 @@ class Table:
         if len(self.spec.partition_by) != 1:
             raise TableError(f"{self.spec.name}: only a table with one partition column can be replaced by parts")
         counts = {str(value): count for value, count in rows.groupBy(self._partition).count().collect()}
+        row_count = sum(counts.values())
         self.create()
         if counts:
-            self.overwrite_partitions(rows)
+            self._write(rows, "overwrite", small=row_count <= SMALL_WRITE_ROWS)
         for value in sorted(set(map(str, partitions)) - set(counts)):
             folder = self.location / f"{self._partition}={value}"
             if folder.exists():
                 nothing = conform(rows, self.spec).drop(self._partition).limit(0)
                 nothing.write.mode("overwrite").parquet(folder.path)
-        return sum(counts.values())
+        return row_count
 
     def rewrite(self, rows: DataFrame, partitions: Collection = ()) -> None:
         """Replace ``partitions``, or an unpartitioned table whole, by rows that a rerun could not rebuild.
@@ -133,7 +135,7 @@ class Table:
         if self.spec.partition_by:
             self.replace(rows, partitions)
         else:
-            self._writer(rows).mode("overwrite").parquet(self.location.path)
+            self._write(rows, "overwrite")
         (staged / "PUBLISHED").write_text()
 
     @property
@@ -144,12 +146,18 @@ class Table:
         if not self.location.exists():
             raise TableError(f"table {self.spec.name} is missing at {self.location.path}")
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing merges small partitions into few files and splits a large one over many tasks.
-        balanced = conform(rows, self.spec).hint("rebalance", *self.spec.partition_by)
+    def _write(self, rows: DataFrame, mode: str, small: bool = False) -> None:
+        rows, folders = conform(rows, self.spec), self.spec.partition_by
+        if small:
+            # Opening the files is most of the work here, and going by size would leave it all to one task.
+            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *folders)
+        else:
+            # Rebalancing merges small partitions into few files and splits a large one over many tasks.
+            rows = rows.hint("rebalance", *folders)
         if self.spec.sort_by:
-            balanced = balanced.sortWithinPartitions(*self.spec.partition_by, *self.spec.sort_by)
-        return balanced.write.partitionBy(*self.spec.partition_by)
+            rows = rows.sortWithinPartitions(*folders, *self.spec.sort_by)
+        writer = rows.write.mode(mode).partitionBy(*folders).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.location.path)
 
 
 class Warehouse:
@@ -173,9 +181,16 @@ class Warehouse:
 
     def sandbox(self, *specs: TableSpec) -> Warehouse:
         """A new warehouse in the shared work folder with copies of the given tables, to try a job on."""
-        copy = Warehouse(self.spark, work_folder(self.spark, "sandbox").path)
-        map_concurrently(self.spark, lambda spec: copy.open(spec).append(self.read(spec)), specs)
-        return copy
+        sandbox = Warehouse(self.spark, work_folder(self.spark, "sandbox").path)
+
+        def copy(spec: TableSpec) -> None:
+            if spec.partition_by:
+                sandbox.open(spec).replace(self.read(spec))
+            else:
+                sandbox.open(spec).append(self.read(spec))
+
+        map_concurrently(self.spark, copy, specs)
+        return sandbox
 
 
 def read_tables(spark: SparkSession, folder: str, *specs: TableSpec) -> list[DataFrame]:

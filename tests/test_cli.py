@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pyarrow.parquet as pq
+import pytest
 
 from tests.builders import (
     alert,
@@ -46,6 +47,21 @@ def test_a_new_installation_loads_a_day_and_answers_sql(spark, tmp_path, capsys)
     assert pq.read_table(output).to_pylist() == [{"price_category": "OIL", "price_value": 70.5}]
 
 
+def test_ingesting_a_hand_written_export_shows_its_outcomes(spark, tmp_path, capsys):
+    fields = ["1", "20250701", *[r"\N"] * 5, "19", *[r"\N"] * 10]
+    times = ["2025-07-01T12:00:00Z", "2025-07-01T14:00:00.5+02:00", "noon"]
+    folder = tmp_path / "exports" / f"arrival_date={day()}"
+    folder.mkdir(parents=True)
+    (folder / "events.tsv").write_text("".join("\t".join([*fields, time]) + "\n" for time in times))
+
+    command = ["ingest-events", "--files", str(folder.parent), "--inputs", str(tmp_path / "lake")]
+    assert main([*command, "--first", str(day()), "--last", str(day())]) == 0
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "|accepted|2|" in printed and "|bad_record|1|" in printed
+    with pytest.raises(SystemExit):
+        main([*command, "--first", str(day(1)), "--last", str(day())])
+
+
 def test_a_refused_load_and_a_missing_table_end_with_an_error(inputs, warehouse, caplog):
     provide(inputs)
     assert main(["weekly", "--inputs", inputs.root.path, "--warehouse", warehouse.root.path]) == 1

@@ -103,6 +103,10 @@ def _report(reports: Iterable[loads.LoadReport]) -> None:
         raise CommandError(f"not loaded: {', '.join(unfinished)}")
 
 
+def _show_totals(summary: DataFrame, key: str) -> None:
+    summary.groupBy(key).sum().orderBy(key).show()
+
+
 def init(call: Call) -> None:
     """Write the default watch lists where there are none."""
     print("created:", ", ".join(create_watch_lists(call.inputs)) or "nothing")
@@ -111,11 +115,13 @@ def init(call: Call) -> None:
 def ingest_responses(call: Call) -> None:
     """Load landed response files into the landing table."""
     ingest.ingest_landing_files(call.args.files, call.inputs, call.dates)
+    _show_totals(ingest.landing_summary(call.inputs).where(call.dates.contains("ds")), "source")
 
 
 def ingest_events(call: Call) -> None:
     """Load event export files into the feed table."""
     ingest.ingest_event_files(call.args.files, call.inputs, call.dates)
+    _show_totals(ingest.event_ingest_summary(call.inputs).where(call.dates.contains("arrival_date")), "outcome")
 
 
 def daily(call: Call) -> None:
@@ -239,7 +245,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit code is 1 if a table is missing or a load failed or was refused."""
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    if "first" in args and args.last < args.first:
+        parser.error("--last lies before --first")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     try:
         args.command(Call(args))

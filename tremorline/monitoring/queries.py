@@ -24,8 +24,9 @@ from tremorline.schemas import (
 from tremorline.sources.queries import LANDED_DATES
 from tremorline.storage.warehouse import read_tables
 
-LAST_LOADED_DATE = date(2025, 6, 30)
-LANDED_AND_LOADED_DATES = DateRange(LANDED_DATES.first, LAST_LOADED_DATE)
+# The run dates that the raw tables are expected to hold, unless a query is given others.
+LOADED_DATES = DateRange(date(2025, 1, 1), date(2025, 6, 30))
+LANDED_AND_LOADED_DATES = DateRange(LANDED_DATES.first, LOADED_DATES.last)
 
 
 def feed_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +55,7 @@ def raw_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_layer.quality_checks(dict(zip(RAW_TABLES, read_tables(spark, data_dir, *RAW_TABLES))))
 
 
-def series_freshness(spark: SparkSession, data_dir: str, as_of: date = LAST_LOADED_DATE) -> DataFrame:
+def series_freshness(spark: SparkSession, data_dir: str, as_of: date = LOADED_DATES.last) -> DataFrame:
     """How far each watched series and region lags behind, and its longest gap."""
     tables = read_tables(spark, data_dir, TRACKED_SERIES, MONITORED_REGIONS, RAW_PRICES, RAW_ENERGY, RAW_WEATHER)
     return raw_layer.freshness(*tables, as_of)
@@ -68,10 +69,10 @@ def conflict_reconciliation(
     return raw_layer.reconcile_conflicts(*tables, dates)
 
 
-def missed_run_dates(spark: SparkSession, data_dir: str, as_of: date = LAST_LOADED_DATE) -> DataFrame:
+def missed_run_dates(spark: SparkSession, data_dir: str, dates: DateRange = LOADED_DATES) -> DataFrame:
     """The ranges of run dates that each daily raw table lacks, for a catch-up to fill."""
     tables = dict(zip(DAILY_RAW_TABLES, read_tables(spark, data_dir, *DAILY_RAW_TABLES)))
-    return raw_layer.missed_run_dates(tables, as_of)
+    return raw_layer.missed_run_dates(tables, dates)
 
 
 def late_event_profile(spark: SparkSession, data_dir: str) -> DataFrame:

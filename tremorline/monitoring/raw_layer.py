@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Mapping
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -55,14 +55,13 @@ def load_metrics(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, metrics)
 
 
-def missed_run_dates(tables: Mapping[TableSpec, DataFrame], as_of: date) -> DataFrame:
-    """Per table, the stretches of run dates without any row, from the first run of any table up to ``as_of``."""
+def missed_run_dates(tables: Mapping[TableSpec, DataFrame], dates: DateRange) -> DataFrame:
+    """Per table, the stretches of run dates within ``dates`` for which it has no row."""
     stored = [rows.select(F.lit(spec.name).alias("table_name"), "pipeline_date") for spec, rows in tables.items()]
-    loaded = reduce(DataFrame.unionByName, stored).where(F.col("pipeline_date") <= as_of).distinct()
+    loaded = reduce(DataFrame.unionByName, stored).where(dates.contains("pipeline_date")).distinct()
     # With a mark just outside either end, a late start, an early stop and an empty table are gaps like any other.
-    ends = F.array(F.date_sub(F.min("pipeline_date"), 1), F.date_add(F.lit(as_of), 1))
-    names = F.explode(F.lit([spec.name for spec in tables]))
-    marks = loaded.select(F.explode(ends).alias("pipeline_date")).withColumn("table_name", names)
+    ends = (dates.first - timedelta(1), dates.last + timedelta(1))
+    marks = loaded.sparkSession.createDataFrame([(spec.name, end) for spec in tables for end in ends], loaded.schema)
     following = F.lead("pipeline_date").over(in_date_order(["table_name"], "pipeline_date"))
     gaps = loaded.unionByName(marks).select(
         "table_name",

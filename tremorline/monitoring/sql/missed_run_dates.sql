@@ -2,8 +2,7 @@ WITH loaded AS (
     SELECT DISTINCT table_name, pipeline_date FROM (${load_metrics}) JOIN (${daily_tasks}) USING (table_name)
 ),
 calendar AS (
-    SELECT unnest(generate_series(min(pipeline_date), DATE '2025-06-30', INTERVAL 1 DAY))::DATE AS pipeline_date
-    FROM loaded
+    SELECT unnest(generate_series(DATE '2025-01-01', DATE '2025-06-30', INTERVAL 1 DAY))::DATE AS pipeline_date
 ),
 missed AS (
     SELECT *, pipeline_date - row_number() OVER (PARTITION BY table_name ORDER BY pipeline_date)::INT AS gap

@@ -11,7 +11,8 @@ from tremorline.functions.geo import on_globe
 from tremorline.schemas import API_RESPONSES, DATE, STRING, WORLD_EVENTS
 from tremorline.storage.folders import Location
 
-TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# ISO time with an offset or Z, and with or without a fraction.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
 # The export format: no header, \N for null, and quotes around values with tabs, quotes or line breaks.
 EVENT_EXPORT_OPTIONS = {

@@ -101,12 +101,25 @@ def _store_new_events(table: Table, events: DataFrame, id_column: str) -> list[d
     return days
 
 
+def _conflict_rows(feed: DataFrame) -> DataFrame:
+    return feed.where(is_conflict("eventrootcode"))
+
+
 def ingest_conflicts(batch: Batch) -> None:
     """Store each hotspot conflict event once, in staged form."""
     events = stage_conflicts(extract_arrivals(batch.rows, batch.inputs.read(TRACKED_COUNTRIES)))
     _store_new_events(batch.warehouse.open(STAGED_CONFLICTS), events, "event_id")
 
 
+def _arrival_columns(feed: DataFrame) -> DataFrame:
+    columns = {
+        "country_code": clean_code("actiongeo_countrycode"),
+        "is_conflict": is_conflict("eventrootcode"),
+        "arrival_date": utc_date("dateadded"),
+    }
+    return feed.withColumns(columns).select(*HOTSPOT_ARRIVALS.columns)
+
+
 def count_windows(arrivals: DataFrame) -> DataFrame:
     """Counts per country and sliding window. Events are summed per hour first, and only those sums slide."""
     figures = {
@@ -125,13 +138,7 @@ def count_windows(arrivals: DataFrame) -> DataFrame:
 
 def update_hotspot_windows(batch: Batch) -> None:
     """Store the batch's hotspot events once each, and recount the windows that they can lie in."""
-    columns = {
-        "country_code": clean_code("actiongeo_countrycode"),
-        "is_conflict": is_conflict("eventrootcode"),
-        "arrival_date": utc_date("dateadded"),
-    }
-    events = batch.rows.withColumns(columns).select(*HOTSPOT_ARRIVALS.columns)
-    in_hotspots = events.join(hotspots(batch.inputs.read(TRACKED_COUNTRIES)), "country_code", "left_semi")
+    in_hotspots = batch.rows.join(hotspots(batch.inputs.read(TRACKED_COUNTRIES)), "country_code", "left_semi")
     arrivals = batch.warehouse.open(HOTSPOT_ARRIVALS)
     arrival_days = _store_new_events(arrivals, in_hotspots, "globaleventid")
     if arrival_days:
@@ -142,5 +149,7 @@ def update_hotspot_windows(batch: Batch) -> None:
         batch.warehouse.open(HOTSPOT_WINDOWS).overwrite_partitions(windows)
 
 
-CONFLICT_INGEST = StreamJob("conflict-ingest", WORLD_EVENTS, (STAGED_CONFLICTS,), ingest_conflicts)
-WINDOW_COUNTS = StreamJob("hotspot-windows", WORLD_EVENTS, (HOTSPOT_ARRIVALS, HOTSPOT_WINDOWS), update_hotspot_windows)
+CONFLICT_INGEST = StreamJob("conflict-ingest", WORLD_EVENTS, (STAGED_CONFLICTS,), _conflict_rows, ingest_conflicts)
+WINDOW_COUNTS = StreamJob(
+    "hotspot-windows", WORLD_EVENTS, (HOTSPOT_ARRIVALS, HOTSPOT_WINDOWS), _arrival_columns, update_hotspot_windows
+)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,16 +74,15 @@ ENERGY_ENTRIES = by_batch(TableSpec("energy_entries", {**ENERGY_FIGURES.columns,
 
 def route_responses(batch: Batch) -> None:
     """Add the batch's prices, disasters and weather to their tables, and its bad responses to the quarantine."""
-    responses = batch.rows.where(F.col("source").isin(*ROUTED_SOURCES))
 
     def route(spec: TableSpec) -> None:
         if spec is QUARANTINE:
-            rows = rejected_responses(responses, *map(batch.inputs.read, (TRACKED_SERIES, MONITORED_REGIONS)))
+            rows = rejected_responses(batch.rows, *map(batch.inputs.read, (TRACKED_SERIES, MONITORED_REGIONS)))
         else:
-            rows = accepted(ROUTES[spec].decode(responses, batch.inputs))
+            rows = accepted(ROUTES[spec].decode(batch.rows, batch.inputs))
         batch.add_to(spec, rows)
 
-    with cached(responses):
+    with cached(batch.rows):
         map_concurrently(batch.warehouse.spark, route, [*ROUTES, QUARANTINE])
 
 
@@ -142,7 +143,7 @@ def update_alert_notices(batch: Batch) -> None:
 def update_energy_figures(batch: Batch) -> None:
     """Log the batch's energy entries, and rebuild their run dates without the superseded fallback rows."""
     series = batch.inputs.read(TRACKED_SERIES)
-    with cached(batch.rows.where((F.col("source") == services.ENERGY) & succeeded())) as answers:
+    with cached(batch.rows.where(succeeded())) as answers:
         days = distinct_values(answers, "ds")
         if not days:
             return
@@ -152,7 +153,17 @@ def update_energy_figures(batch: Batch) -> None:
     batch.warehouse.open(ENERGY_FIGURES).replace(figures, days)
 
 
-RESPONSE_LOADS = StreamJob("response-loads", API_RESPONSES, (*ROUTES, QUARANTINE), route_responses)
-PRICE_UPSERTS = StreamJob("latest-prices", API_RESPONSES, (LATEST_PRICES,), upsert_latest_prices)
-ALERT_ESCALATIONS = StreamJob("alert-escalations", API_RESPONSES, (ALERT_SCORES, ALERT_NOTICES), update_alert_notices)
-ENERGY_FALLBACK = StreamJob("energy-fallback", API_RESPONSES, (ENERGY_ENTRIES, ENERGY_FIGURES), update_energy_figures)
+def _response_job(
+    name: str, sources: Sequence[str], tables: Sequence[TableSpec], apply: Callable[[Batch], None]
+) -> StreamJob:
+    return StreamJob(name, API_RESPONSES, tuple(tables), lambda feed: feed.where(F.col("source").isin(*sources)), apply)
+
+
+RESPONSE_LOADS = _response_job("response-loads", ROUTED_SOURCES, [*ROUTES, QUARANTINE], route_responses)
+PRICE_UPSERTS = _response_job("latest-prices", PRICE_SOURCES, [LATEST_PRICES], upsert_latest_prices)
+ALERT_ESCALATIONS = _response_job(
+    "alert-escalations", [services.ALERTS], [ALERT_SCORES, ALERT_NOTICES], update_alert_notices
+)
+ENERGY_FALLBACK = _response_job(
+    "energy-fallback", [services.ENERGY], [ENERGY_ENTRIES, ENERGY_FIGURES], update_energy_figures
+)

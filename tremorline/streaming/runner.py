@@ -41,11 +41,16 @@ class Batch:
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A job that applies each micro-batch of a feed to its tables."""
+    """A job that applies each micro-batch of a feed to its tables.
+
+    ``narrow`` picks the rows and columns that the job needs. It runs on the stream, where it reaches the file
+    scan; a filter inside ``apply`` would come after every column of every row has been read.
+    """
 
     name: str
     feed: TableSpec
     tables: tuple[TableSpec, ...]
+    narrow: Callable[[DataFrame], DataFrame]
     apply: Callable[[Batch], None]
 
     def start(
@@ -65,7 +70,7 @@ class StreamJob:
             warehouse.open(spec).create()
         reader = warehouse.spark.readStream.schema(self.feed.schema).option("maxFilesPerTrigger", files_per_batch)
         return (
-            reader.parquet(folder)
+            self.narrow(reader.parquet(folder))
             .writeStream.foreachBatch(lambda rows, number: self.apply(Batch(rows, number, inputs, warehouse)))
             .option("checkpointLocation", (warehouse.root / "_streams" / self.name).path)
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))

@@ -33,7 +33,8 @@ def utc(*parts: int) -> datetime:
 
 
 def test_codes_lose_all_unicode_padding(check):
-    check(text.clean_code, {"\t\xa0irn　\n": "IRN", " a b ": "A B", " ": "", "é": "É", None: None})
+    padded = {"\t\xa0irn\N{IDEOGRAPHIC SPACE}\n": "IRN", " a b ": "A B", "a\x85": "A", "\N{EM SPACE}": ""}
+    check(text.clean_code, padded | {"é": "É", "": "", None: None})
 
 
 def test_title_case_breaks_at_punctuation_but_not_at_apostrophes_or_digits(check):
@@ -141,6 +142,7 @@ def test_json_is_well_formed_only_as_a_whole(check):
 def test_xml_is_well_formed_only_as_a_whole(check):
     whole = '<?xml version="1.0"?><rss a="1"><item><![CDATA[</rss>]]><x/></item></rss>'
     sound = [whole, f"{whole}\n<!-- end -->\n", "<rss/>", "<div><div/></div>", f"<rss>{'<a>b</a>' * 20_000}</rss>"]
+    sound += ["\N{BYTE ORDER MARK}" + whole, '<rss a="/>"><b/></rss>']
     cut_off = [whole[:length] for length in range(len(whole))]
     spoiled = [f"{whole}x", f"{whole}<rss></rss>", "<rss/><x/>", "<html><br></html>", "<a>&nbsp;</a>", "{}"]
     check(documents.is_xml, dict.fromkeys(sound, True) | dict.fromkeys(cut_off + spoiled, False))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import conflict, country, day, disaster, energy, feed_event, frame, moment, price, reading, values
 from tests.expectations import assert_same_rows, assert_same_table, expected_table
+from tremorline.default_dates import EARLIER_MONTHS, LAST_MONTH
 from tremorline.models import climate, coverage, price_response, queries
 from tremorline.models.conflict_forecast import forecast_conflict_counts
 from tremorline.reports import overview
@@ -67,7 +68,7 @@ def test_conflict_forecast_does_not_look_ahead(spark, data_dir):
     raw, countries = read_tables(spark, data_dir, RAW_CONFLICTS, TRACKED_COUNTRIES)
 
     def until_mid_june(known):
-        forecast = forecast_conflict_counts(known, countries, queries.TRAINING_DATES, queries.TEST_DATES)
+        forecast = forecast_conflict_counts(known, countries, EARLIER_MONTHS, LAST_MONTH)
         return values(forecast.where(F.col("forecast_date") <= MID_JUNE).drop("actual_events"))
 
     assert_same_rows(until_mid_june(raw.where(F.col("event_date") < MID_JUNE)), until_mid_june(raw))
@@ -87,7 +88,7 @@ def test_price_forecast_does_not_look_ahead_and_covers_new_series(spark, data_di
     doubled_later = F.when(F.col("price_date") >= MID_JUNE, 2).otherwise(1) * F.col("price_value")
 
     def until_mid_june(known_prices, known_conflicts):
-        forecast = price_response.forecast_returns(known_prices, known_conflicts, queries.TEST_DATES.first)
+        forecast = price_response.forecast_returns(known_prices, known_conflicts, LAST_MONTH.first)
         return values(forecast.where(F.col("price_date") <= MID_JUNE).drop("actual_return"))
 
     expected = until_mid_june(prices, conflicts)

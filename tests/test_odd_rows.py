@@ -50,7 +50,7 @@ COMPARED = """
     energy_latest_period energy_weekly_change weather_dry_spells weather_anomalies commodity_weather_stress
     disaster_latest_state disaster_alert_history disaster_nearest_region quake_cross_feed_match
     conflict_around_disasters country_daily_conflict country_daily_disasters commodity_conflict_exposure
-    late_event_profile price_revisions missed_run_dates
+    late_event_profile price_revisions missed_run_dates category_price_index news_outlet_profile
 """.split()
 
 
@@ -151,6 +151,8 @@ def odd_feed(rng: random.Random) -> list[dict]:
             actor2countrycode=rng.choice(CODES),
             eventrootcode=rng.choice(["14", "01", " 14", None]),
             goldsteinscale=rng.choice([-3.0, 7.0, None]),
+            avgtone=rng.choice([-4.0, 0.5, None]),
+            sourceurl=rng.choice(["HTTP://WWW.A.example/x", "https://a.example:80", "https://b.example", "wire", None]),
         )
         for number in range(300)
     ]

@@ -14,16 +14,19 @@ from tremorline.functions import as_column
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = '{"end_mark":true}'
 
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _XML_OPTIONS = {
     "excludeAttribute": "true",
     "ignoreSurroundingSpaces": "false",
     "columnNameOfCorruptRecord": "unparsed",
 }
 
+# Line by line: the prolog, the root's name, an empty root or one with content, the comments that may follow it,
+# and one character too many.
 _CONTENT_AFTER_XML_ROOT = r"""(?sx)
-    \A (?: \s | <\?.*?\?> | <!--.*?--> | <!DOCTYPE[^>]*+> )*+
+    \A \x{FEFF}? (?: \s | <\?.*?\?> | <!--.*?--> | <!DOCTYPE[^>]*+> )*+
     < ([^\s/>]++)
-    (?: [^>]*+ (?<=/) >
+    (?: (?: [^>"']++ | "[^"]*+" | '[^']*+' )*+ (?<=/) >
       | (?: [^<]++ | <!\[CDATA\[.*?\]\]> | <!--.*?--> | <(?!/?\1[\s>]) )*+ </\1\s*> )
     (?: \s | <\?.*?\?> | <!--.*?--> )*+
     .
@@ -61,7 +64,7 @@ def quote_numbers(text: Column | str, key: str) -> Column:
 
 def parse_xml(text: Column | str, schema: str) -> Column:
     """The children of the root element, by their prefixed names, without attributes."""
-    return F.from_xml(text, schema, _XML_OPTIONS)
+    return F.from_xml(F.ltrim(text, F.lit(_BYTE_ORDER_MARK)), schema, _XML_OPTIONS)
 
 
 def is_xml(text: Column | str) -> Column:

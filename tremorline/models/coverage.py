@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tremorline.functions.numbers import clamp
 from tremorline.functions.text import clean_code, non_empty, or_default, trimmed
 from tremorline.reports import facts
-from tremorline.sources.files import ROOT_CODES
+from tremorline.sources.events import ROOT_CODES
 from tremorline.storage.workspace import materialize
 
 WIDE_COVERAGE_MENTIONS = 10

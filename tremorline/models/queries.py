@@ -2,35 +2,36 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tremorline import default_dates
 from tremorline.functions.dates import DateRange
 from tremorline.models import climate, conflict_forecast, coverage, price_response
 from tremorline.schemas import DAILY_RAW_TABLES, RAW_CONFLICTS, RAW_PRICES, RAW_WEATHER, TRACKED_COUNTRIES, WORLD_EVENTS
 from tremorline.storage.warehouse import read_tables
 
-# The periods that models learn from and are tested on unless they are given others.
-TRAINING_DATES = DateRange(date(2025, 1, 1), date(2025, 5, 31))
-TEST_DATES = DateRange(date(2025, 6, 1), date(2025, 6, 30))
-FEED_CUTOFF = datetime(2025, 7, 12, tzinfo=timezone.utc)
 
-
-def event_coverage_model(spark: SparkSession, data_dir: str, cutoff: datetime = FEED_CUTOFF) -> DataFrame:
+def event_coverage_model(
+    spark: SparkSession, data_dir: str, cutoff: datetime = default_dates.LAST_FEED_WEEK_START
+) -> DataFrame:
     """Each later event's chance of drawing wide coverage."""
     return coverage.score_coverage(*read_tables(spark, data_dir, WORLD_EVENTS), cutoff)
 
 
 def conflict_count_forecast(
-    spark: SparkSession, data_dir: str, training: DateRange = TRAINING_DATES, dates: DateRange = TEST_DATES
+    spark: SparkSession,
+    data_dir: str,
+    training: DateRange = default_dates.EARLIER_MONTHS,
+    dates: DateRange = default_dates.LAST_MONTH,
 ) -> DataFrame:
     """Each hotspot's conflict count, forecast one day ahead."""
     tables = read_tables(spark, data_dir, RAW_CONFLICTS, TRACKED_COUNTRIES)
     return conflict_forecast.forecast_conflict_counts(*tables, training, dates)
 
 
-def price_move_forecast(spark: SparkSession, data_dir: str, cutoff: date = TEST_DATES.first) -> DataFrame:
+def price_move_forecast(spark: SparkSession, data_dir: str, cutoff: date = default_dates.LAST_MONTH.first) -> DataFrame:
     """Each commodity's next price change, predicted from recent conflict."""
     return price_response.forecast_returns(*read_tables(spark, data_dir, RAW_PRICES, RAW_CONFLICTS), cutoff)
 
@@ -45,6 +46,8 @@ def weather_region_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate.cluster_regions(*read_tables(spark, data_dir, RAW_WEATHER))
 
 
-def weather_gap_imputation(spark: SparkSession, data_dir: str, cutoff: date = TEST_DATES.first) -> DataFrame:
+def weather_gap_imputation(
+    spark: SparkSession, data_dir: str, cutoff: date = default_dates.LAST_MONTH.first
+) -> DataFrame:
     """Estimated mean temperatures for gaps and for a held-out period."""
     return climate.impute_mean_temperature(*read_tables(spark, data_dir, RAW_WEATHER), cutoff)

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tremorline import default_dates
 from tremorline.functions.dates import DateRange
 from tremorline.monitoring import feeds, raw_layer
 from tremorline.schemas import (
@@ -21,20 +22,15 @@ from tremorline.schemas import (
     TRACKED_SERIES,
     WORLD_EVENTS,
 )
-from tremorline.sources.queries import LANDED_DATES
 from tremorline.storage.warehouse import read_tables
 
-# The run dates that the raw tables are expected to hold, unless a query is given others.
-LOADED_DATES = DateRange(date(2025, 1, 1), date(2025, 6, 30))
-LANDED_AND_LOADED_DATES = DateRange(LANDED_DATES.first, LOADED_DATES.last)
-
 
 def feed_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per service and run date, the requests that worked at once, later or never."""
     return feeds.reliability(*read_tables(spark, data_dir, API_RESPONSES))
 
 
-def missing_observations(spark: SparkSession, data_dir: str, dates: DateRange = LANDED_DATES) -> DataFrame:
+def missing_observations(spark: SparkSession, data_dir: str, dates: DateRange = default_dates.LANDED) -> DataFrame:
     """Watched series and regions that give no row on a run date, with the reason."""
     tables = read_tables(spark, data_dir, API_RESPONSES, TRACKED_SERIES, MONITORED_REGIONS)
     return feeds.missing_observations(*tables, dates)
@@ -55,21 +51,21 @@ def raw_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_layer.quality_checks(dict(zip(RAW_TABLES, read_tables(spark, data_dir, *RAW_TABLES))))
 
 
-def series_freshness(spark: SparkSession, data_dir: str, as_of: date = LOADED_DATES.last) -> DataFrame:
+def series_freshness(spark: SparkSession, data_dir: str, as_of: date = default_dates.LOADED.last) -> DataFrame:
     """How far each watched series and region lags behind, and its longest gap."""
     tables = read_tables(spark, data_dir, TRACKED_SERIES, MONITORED_REGIONS, RAW_PRICES, RAW_ENERGY, RAW_WEATHER)
     return raw_layer.freshness(*tables, as_of)
 
 
 def conflict_reconciliation(
-    spark: SparkSession, data_dir: str, dates: DateRange = LANDED_AND_LOADED_DATES
+    spark: SparkSession, data_dir: str, dates: DateRange = default_dates.LANDED_AND_LOADED
 ) -> DataFrame:
     """Loaded conflict events that differ from the feed as it is now."""
     tables = read_tables(spark, data_dir, RAW_CONFLICTS, WORLD_EVENTS, TRACKED_COUNTRIES)
     return raw_layer.reconcile_conflicts(*tables, dates)
 
 
-def missed_run_dates(spark: SparkSession, data_dir: str, dates: DateRange = LOADED_DATES) -> DataFrame:
+def missed_run_dates(spark: SparkSession, data_dir: str, dates: DateRange = default_dates.LOADED) -> DataFrame:
     """The ranges of run dates that each daily raw table lacks, for a catch-up to fill."""
     tables = dict(zip(DAILY_RAW_TABLES, read_tables(spark, data_dir, *DAILY_RAW_TABLES)))
     return raw_layer.missed_run_dates(tables, dates)

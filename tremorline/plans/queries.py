@@ -14,14 +14,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorline import schemas
+from tremorline import default_dates, schemas
 from tremorline.concurrency import map_concurrently
 from tremorline.functions.dates import DateRange
 from tremorline.plans import ingest, loads, maintenance, runs, staging
 from tremorline.schemas import DAILY_RAW_TABLES, RAW_CONFLICTS, RAW_COUNTRIES, RAW_PRICES, RAW_WEATHER
 from tremorline.sources import services
 from tremorline.sources.countries import UNKNOWN_NAME
-from tremorline.sources.queries import LANDED_DATES
 from tremorline.storage.warehouse import Warehouse, distinct_values, read_tables
 
 logger = logging.getLogger(__name__)
@@ -72,7 +71,7 @@ def conflict_feed_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.CONFLICTS_VIEW.publish(sandbox)
 
 
-def conflict_load(spark: SparkSession, data_dir: str, run_date: date = date(2025, 6, 30)) -> DataFrame:
+def conflict_load(spark: SparkSession, data_dir: str, run_date: date = default_dates.LOADED.last) -> DataFrame:
     """The conflict table after one run date has been replaced from the feed."""
     inputs = Warehouse(spark, data_dir)
     report = loads.load_conflicts(inputs, inputs.sandbox(RAW_CONFLICTS), DateRange.single(run_date))
@@ -80,7 +79,7 @@ def conflict_load(spark: SparkSession, data_dir: str, run_date: date = date(2025
     return report.table.read()
 
 
-def conflict_backfill(spark: SparkSession, data_dir: str, dates: DateRange = LANDED_DATES) -> DataFrame:
+def conflict_backfill(spark: SparkSession, data_dir: str, dates: DateRange = default_dates.LANDED) -> DataFrame:
     """The conflict table after a range of run dates has been replaced in one job."""
     inputs = Warehouse(spark, data_dir)
     return loads.load_conflicts(inputs, inputs.sandbox(RAW_CONFLICTS), dates).table.read()
@@ -110,13 +109,15 @@ def energy_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _after_append(loads.ENERGY, Warehouse(spark, data_dir))
 
 
-def country_reference_load(spark: SparkSession, data_dir: str, run_date: date = date(2025, 7, 6)) -> DataFrame:
+def country_reference_load(
+    spark: SparkSession, data_dir: str, run_date: date = default_dates.NEXT_WEEKLY_RUN
+) -> DataFrame:
     """The country table after it has been replaced by one run date's snapshot, complete or not."""
     inputs = Warehouse(spark, data_dir)
     return loads.load_countries(inputs, inputs.sandbox(RAW_COUNTRIES), run_date, force=True).table.read()
 
 
-def daily_run(spark: SparkSession, data_dir: str, run_date: date = date(2025, 7, 1)) -> DataFrame:
+def daily_run(spark: SparkSession, data_dir: str, run_date: date = default_dates.NEXT_DAILY_RUN) -> DataFrame:
     """The outcome of each of the five daily tasks for one run date."""
     inputs = Warehouse(spark, data_dir)
     reports = runs.run_daily(inputs, inputs.sandbox(*DAILY_RAW_TABLES), run_date, _RETRY_AT_ONCE)
@@ -125,7 +126,7 @@ def daily_run(spark: SparkSession, data_dir: str, run_date: date = date(2025, 7,
     return spark.createDataFrame(outcomes, "task string, status string, records long, table_rows long")
 
 
-def daily_run_restart(spark: SparkSession, data_dir: str, dates: DateRange = LANDED_DATES) -> DataFrame:
+def daily_run_restart(spark: SparkSession, data_dir: str, dates: DateRange = default_dates.LANDED) -> DataFrame:
     """A recovery drill: rows per table and run date after a catch-up was stopped and started again.
 
     The stop comes at the worst moment, when prices are written but not yet logged.

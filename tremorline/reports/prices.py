@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorline.functions.dates import month_start
-from tremorline.functions.numbers import relative_change
-from tremorline.operators.pick import top_per_key
+from tremorline.functions.numbers import relative_change, total
+from tremorline.operators.pick import last_per_key, top_per_key
 from tremorline.operators.timeline import carry_forward, in_date_order, lagged_values
+from tremorline.plans.staging import stage_prices
 from tremorline.reports import facts
 from tremorline.sources import services
 from tremorline.sources.events import hotspots
@@ -18,6 +19,7 @@ from tremorline.sources.prices import RATE_ID_PREFIX
 from tremorline.storage.workspace import materialize
 
 ROLLING_PRICES = 20
+INDEX_BASE = 100
 SHOCK_DAYS_PER_COUNTRY = 3
 SHOCK_WINDOW_DAYS = 7
 CORRELATION_LAGS = range(8)
@@ -69,6 +71,35 @@ def monthly_summary(raw: DataFrame) -> DataFrame:
     )
 
 
+def category_index(raw: DataFrame) -> DataFrame:
+    """Per category and day with prices, an index that starts at 100 and weighs all its series alike.
+
+    Series come in different units, so the index chains their returns. ``members`` counts the series that have
+    started by that day and ``priced`` those with a price on it; the others stand still, as a weekly series does.
+    """
+    # The staging category takes a commodity priced in "usd/tonne" for a currency; the type does not.
+    category = (
+        F.when(F.col("price_type") == "CURRENCY", "CURRENCY")
+        .when(F.col("price_category") == "CURRENCY", "OTHER")
+        .otherwise(F.col("price_category"))
+    )
+    staged = stage_prices(raw).withColumn("category", category)
+    so_far = in_date_order(["category"], "price_date")
+    return (
+        facts.price_returns(raw)
+        .join(last_per_key(staged, ["series_id"], ["ingested_at", "category"]), "series_id")
+        .groupBy("category", "price_date")
+        .agg(
+            F.count("*").alias("priced"),
+            F.count_if(F.isnull("gap_days")).alias("started"),
+            total(F.log1p("price_return")).alias("log_moves"),
+        )
+        .withColumn("members", F.sum("started").over(so_far))
+        .withColumn("index_level", INDEX_BASE * F.exp(F.sum(F.col("log_moves") / F.col("members")).over(so_far)))
+        .select("category", "price_date", "members", "priced", "index_level")
+    )
+
+
 def local_prices(raw: DataFrame, currencies: Sequence[str] = services.CURRENCIES) -> DataFrame:
     """Every commodity price in each currency, at the latest rate on or before its day."""
     commodities = raw.where(F.col("source") == services.COMMODITIES)

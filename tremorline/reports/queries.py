@@ -6,12 +6,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tremorline import default_dates
 from tremorline.functions.dates import DateRange
 from tremorline.reports import (
     actors,
     countries,
     disasters,
     energy,
+    outlets,
     overview,
     prices,
     publishing,
@@ -32,7 +34,6 @@ from tremorline.schemas import (
     TRACKED_COUNTRIES,
     WORLD_EVENTS,
 )
-from tremorline.sources.queries import LANDED_DATES
 from tremorline.storage.warehouse import Warehouse, read_tables
 
 
@@ -44,7 +45,7 @@ def country_daily_conflict(spark: SparkSession, data_dir: str) -> DataFrame:
     return sandbox.read(publishing.COUNTRY_DAYS)
 
 
-def country_daily_refresh(spark: SparkSession, data_dir: str, dates: DateRange = LANDED_DATES) -> DataFrame:
+def country_daily_refresh(spark: SparkSession, data_dir: str, dates: DateRange = default_dates.LANDED) -> DataFrame:
     """The country-day table after a reload, with only the changed days rebuilt."""
     inputs = Warehouse(spark, data_dir)
     sandbox = inputs.sandbox(RAW_CONFLICTS)
@@ -126,6 +127,11 @@ def actor_conflict_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     return actors.conflict_networks(*read_tables(spark, data_dir, RAW_CONFLICTS))
 
 
+def news_outlet_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each news site's share of conflict and its tone against that of other sites."""
+    return outlets.outlet_profile(*read_tables(spark, data_dir, WORLD_EVENTS))
+
+
 def price_returns_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return, moving average and volatility of every price."""
     return prices.returns_and_volatility(*read_tables(spark, data_dir, RAW_PRICES))
@@ -141,6 +147,11 @@ def price_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.monthly_summary(*read_tables(spark, data_dir, RAW_PRICES))
 
 
+def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One daily index each for oil, gas, other commodities and currencies."""
+    return prices.category_index(*read_tables(spark, data_dir, RAW_PRICES))
+
+
 def commodity_local_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commodity prices in the ten followed currencies."""
     return prices.local_prices(*read_tables(spark, data_dir, RAW_PRICES))
@@ -156,7 +167,9 @@ def conflict_price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.conflict_correlation(*read_tables(spark, data_dir, RAW_CONFLICTS, RAW_PRICES))
 
 
-def energy_latest_period(spark: SparkSession, data_dir: str, start_date: date = date(2025, 6, 1)) -> DataFrame:
+def energy_latest_period(
+    spark: SparkSession, data_dir: str, start_date: date = default_dates.LAST_MONTH.first
+) -> DataFrame:
     """The newest figure of each energy series, and whether it is recent enough."""
     return energy.latest_period(*read_tables(spark, data_dir, RAW_ENERGY), start_date)
 

@@ -30,6 +30,9 @@ RAW_NAMES = {
     "sourceurl": "source_url",
 }
 
+# The twenty kinds of action that the feed knows.
+ROOT_CODES = [f"{code:02d}" for code in range(1, 21)]
+
 # A hotspot list up to this length becomes a filter on the scan; a longer one is joined.
 MAX_INLINE_HOTSPOTS = 1_000
 

@@ -9,7 +9,9 @@ from tremorline.functions.dates import date_from_number
 from tremorline.functions.documents import is_json
 from tremorline.functions.geo import on_globe
 from tremorline.schemas import API_RESPONSES, DATE, STRING, WORLD_EVENTS
+from tremorline.sources.events import ROOT_CODES
 from tremorline.storage.folders import Location
+from tremorline.storage.warehouse import empty_frame
 
 # ISO time with an offset or Z, and with or without a fraction.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
@@ -27,7 +29,6 @@ EVENT_EXPORT_OPTIONS = {
     "timestampFormat": TIMESTAMP_FORMAT,
 }
 
-ROOT_CODES = [f"{code:02d}" for code in range(1, 21)]
 ACCEPTED = "accepted"
 
 _LINE_SCHEMA = "line string, source string, ds date"
@@ -43,7 +44,7 @@ def read_landing_files(spark: SparkSession, folder: str) -> DataFrame:
         lines = spark.read.schema(_LINE_SCHEMA).text(folder).withColumn("file", F.col("_metadata.file_path"))
     else:
         # The text reader needs at least one subfolder to take the two folder columns from.
-        lines = spark.createDataFrame([], f"{_LINE_SCHEMA}, file string")
+        lines = empty_frame(spark, f"{_LINE_SCHEMA}, file string")
     schema = API_RESPONSES.schema.add("unparsed", STRING)
     parsed = lines.withColumn("record", F.from_json("line", schema, {"columnNameOfCorruptRecord": "unparsed"}))
     sound = is_json("line") & F.isnull("record.unparsed")

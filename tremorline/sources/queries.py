@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
+from tremorline import default_dates
 from tremorline.functions.dates import DateRange
 from tremorline.schemas import API_RESPONSES, MONITORED_REGIONS, TRACKED_SERIES
 from tremorline.sources import countries, disasters, services, weather
 from tremorline.storage.warehouse import read_tables
 
-# The run dates that queries work on unless they are given others.
-LANDED_DATES = DateRange(date(2025, 6, 28), date(2025, 7, 18))
-
 
-def request_manifest(spark: SparkSession, data_dir: str, dates: DateRange = LANDED_DATES) -> DataFrame:
+def request_manifest(spark: SparkSession, data_dir: str, dates: DateRange = default_dates.LANDED) -> DataFrame:
     """Every keyed request that the loads need for a range of run dates."""
     return services.request_manifest(*read_tables(spark, data_dir, TRACKED_SERIES, MONITORED_REGIONS), dates)
 

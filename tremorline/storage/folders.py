@@ -21,6 +21,11 @@ class Location:
         files, path = self._resolve()
         return files.exists(path)
 
+    def has_matches(self) -> bool:
+        """Whether anything matches this location, read as a glob pattern."""
+        files, pattern = self._resolve()
+        return bool(files.globStatus(pattern))
+
     def make_folder(self) -> None:
         files, path = self._resolve()
         files.mkdirs(path)

@@ -10,6 +10,7 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tremorline.concurrency import map_concurrently
 from tremorline.schemas import DOUBLE, TableSpec
@@ -37,6 +38,11 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.to(spec.schema).withColumns(checked)
 
 
+def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """No rows. The limit lets the optimizer see that, and remove the joins and unions that they take part in."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def distinct_values(rows: DataFrame, column: str) -> list:
     """The non-null values of a date or bucket column, of which there are only as many as partitions."""
     return sorted(value for (value,) in rows.select(column).dropna().distinct().collect())
@@ -56,10 +62,16 @@ class Table:
         self.location.make_folder()
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
-        """The stored rows under the declared schema, optionally of some partitions only."""
+        """The stored rows under the declared schema. With ``partitions``, no other files are even listed."""
         self._require()
-        rows = self.spark.read.schema(self.spec.schema).parquet(self.location.path).to(self.spec.schema)
-        return rows if partitions is None else rows.where(F.col(self._partition).isin(list(partitions)))
+        schema, location = self.spec.schema, self.location
+        reader = self.spark.read.schema(schema)
+        if partitions is not None:
+            reader = reader.option("basePath", location.path)
+            location /= self._partition + "={" + ",".join(map(str, partitions)) + "}"
+            if not location.has_matches():
+                return empty_frame(self.spark, schema)
+        return reader.parquet(location.path).to(schema)
 
     def partitions(self) -> list[str]:
         """The partitions that have a folder."""
@@ -97,7 +109,9 @@ class Table:
         row_count = sum(counts.values())
         self.create()
         if counts:
-            self._write(rows, "overwrite", small=row_count <= SMALL_WRITE_ROWS)
+            # A small write is mostly the opening of files, and going by size would leave them all to one task.
+            tasks = min(len(counts), self.spark.sparkContext.defaultParallelism)
+            self._write(rows, "overwrite", tasks if row_count <= SMALL_WRITE_ROWS else None)
         for value in sorted(set(map(str, partitions)) - set(counts)):
             folder = self.location / f"{self._partition}={value}"
             if folder.exists():
@@ -146,14 +160,10 @@ class Table:
         if not self.location.exists():
             raise TableError(f"table {self.spec.name} is missing at {self.location.path}")
 
-    def _write(self, rows: DataFrame, mode: str, small: bool = False) -> None:
+    def _write(self, rows: DataFrame, mode: str, tasks: int | None = None) -> None:
         rows, folders = conform(rows, self.spec), self.spec.partition_by
-        if small:
-            # Opening the files is most of the work here, and going by size would leave it all to one task.
-            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *folders)
-        else:
-            # Rebalancing merges small partitions into few files and splits a large one over many tasks.
-            rows = rows.hint("rebalance", *folders)
+        # Rebalancing merges small partitions into few files and splits a large one over many tasks.
+        rows = rows.repartition(tasks, *folders) if tasks else rows.hint("rebalance", *folders)
         if self.spec.sort_by:
             rows = rows.sortWithinPartitions(*folders, *self.spec.sort_by)
         writer = rows.write.mode(mode).partitionBy(*folders).option("partitionOverwriteMode", "dynamic")

@@ -53,7 +53,7 @@ def test_list_entries(check):
 
 
 def test_decimal_numbers(check):
-    readable = {"5": 5.0, " -1.50\xa0": -1.5, "+.5": 0.5, "5.": 5.0, "1.2e+3": 1200.0, "1E-2": 0.01}
+    readable = {"5": 5.0, " -1.50\xa0": -1.5, "+.5": 0.5, "5.": 5.0, "1.2e+3": 1200.0, "1E-2": 0.01, "1e308": 1e308}
     unreadable = [".", "", "n/a", "5d", "5f", "1,204.5", "NaN", "Infinity", "0x1p3", "1e999", "1 2", "٣", "1e", None]
     check(numbers.decimal_number, readable | dict.fromkeys(unreadable))
 

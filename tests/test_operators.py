@@ -133,6 +133,9 @@ def test_nearest_site_by_time(spark, sites_per_cell):
     points, sites = timed(300), timed(500)
     points.append((300, -50.0, 0.0, moment(0)))
     sites.append((500, -50.0, 0.0, moment(1)))
+    # A swarm that only names can decide: two moments, equally far from that of the points.
+    points += [(400 + n, rng.uniform(-22, -19), rng.uniform(59, 62), moment(5)) for n in range(60)]
+    sites += [(600 + n, rng.uniform(-21, -20), rng.uniform(60, 61), moment(rng.choice([4.5, 5.5]))) for n in range(99)]
     columns = "name int, latitude double, longitude double, at timestamp"
     hour = timedelta(hours=1)
     point_rows, site_rows = tuples(spark, columns, points), tuples(spark, columns, sites)

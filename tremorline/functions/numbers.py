@@ -18,7 +18,8 @@ def decimal_number(text: Column | str) -> Column:
     A bare cast would also accept ``5d``, ``0x1p3``, ``NaN`` and ``Infinity``.
     """
     number = F.regexp_extract(text, _DECIMAL, 1).try_cast("double")
-    return F.when(F.abs(number) < math.inf, number)
+    # This remainder keeps a finite number and turns an overflow into NaN. A comparison would parse the text twice.
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def whole_number(text: Column | str) -> Column:

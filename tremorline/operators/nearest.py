@@ -24,9 +24,15 @@ SITES_PER_CELL = 64
 
 _SPACE = ("x", "y", "z")
 _TOP_CELL_EDGE = 4.0
-# Cells of the last level are metres or microseconds wide; whatever shares one is compared directly.
-_MAX_LEVEL = 8
-# Keeps floating-point error from pruning a site on the very edge.
+
+# After this many splits a cell is metres wide or a microsecond long, and its sites are compared directly.
+_MAX_SPLITS = 8
+
+# A search by time first splits time alone. Sites that this does not separate happened at almost the same
+# moment, so from then on space is split as well.
+_TIME_ONLY_LEVELS = 4
+
+# Keeps floating-point error in a distance from pruning a site on the very edge.
 _SLACK = 1e-6
 
 
@@ -41,26 +47,32 @@ class _Grid:
     def axes(self) -> tuple[str, ...]:
         return (*_SPACE, "t") if self.window else _SPACE
 
-    @property
-    def ranked_axes(self) -> tuple[str, ...]:
-        """The axes along which nearness is measured. Only these are split further."""
-        return ("t",) if self.window else _SPACE
-
     @property
     def window_micros(self) -> int:
         return self.window // timedelta(microseconds=1)
 
+    def space_splits(self, level: int) -> int:
+        return max(0, level - _TIME_ONLY_LEVELS) if self.window else level
+
     def coordinates(self) -> dict[str, Column]:
-        """The position of a row on each axis, scaled so that the search limit is a distance of 1."""
+        """The position of a row on each axis, scaled so that the search ends within a distance of 1."""
         chord_km = 2 * EARTH_RADIUS_KM * math.sin(min(self.reach_km / EARTH_RADIUS_KM, math.pi) / 2)
         scaled = {axis: km / chord_km for axis, km in zip(_SPACE, cartesian_km("latitude", "longitude"))}
-        return {**scaled, "t": F.unix_micros("at") / self.window_micros} if self.window else scaled
+        if self.window:
+            # Dividing by a power of two is exact, so equal gaps in time stay equal.
+            scaled["t"] = F.unix_micros("at") / float(2 ** self.window_micros.bit_length())
+        return scaled
 
     def cell(self, level: int) -> Column:
-        """The cell of a row. Each level cuts a cell into about 16: in time, or 4 by 4 on the surface."""
-        fine_edge = _TOP_CELL_EDGE / (16 if self.window else 4) ** level
-        edges = {axis: fine_edge if axis in self.ranked_axes else _TOP_CELL_EDGE for axis in self.axes}
-        return F.struct(*(F.floor(F.col(axis) / edge).alias(f"cell_{axis}") for axis, edge in edges.items()))
+        """The cell of a row. A split cuts a cell into about 16: in time, or 4 by 4 on the surface."""
+        parts = dict.fromkeys(_SPACE, 4 ** self.space_splits(level)) | {"t": 16 ** min(level, _MAX_SPLITS)}
+        return F.struct(*(F.floor(F.col(a) * (parts[a] / _TOP_CELL_EDGE)).alias(f"cell_{a}") for a in self.axes))
+
+    def rank(self, low: str, high: str, name: str, slack: float = 0.0) -> Column:
+        """The best (distance, name) that a site in the box could have; null if the box is out of reach."""
+        away = _distance_to_box(_SPACE, low, high) - slack
+        distance = _distance_to_box(["t"], low, high) if self.window else away
+        return F.when((away <= 1) & (distance <= 1), F.struct(distance.alias("distance"), F.col(name).alias("name")))
 
 
 def nearest_site(
@@ -73,34 +85,36 @@ def nearest_site(
 ) -> DataFrame:
     """Each point with ``site``, a struct of its nearest site's columns, and ``distance_km``; null if none.
 
-    Both sides have ``latitude`` and ``longitude``; points are unique by ``keys``. Only sites within
-    ``reach_km`` count. With a ``window``, both sides also have the timestamp ``at``, only sites within that
-    time count, and nearest means closest in time. Ties go to the site whose first column is smallest.
+    Both sides have ``latitude`` and ``longitude``; points are unique by ``keys``, and a site's first column is
+    its unique name. Only sites within ``reach_km`` count. With a ``window``, both sides also have the timestamp
+    ``at``, only sites within that time count, and nearest means closest in time. Ties go to the smallest name.
     """
     grid = _Grid(reach_km, window)
     position = ["latitude", "longitude", "at"] if window else ["latitude", "longitude"]
     unique_sites = first_per_key(sites.withColumn("site", F.struct("*")), position, ["site"])
     placed = materialize(unique_sites.withColumns(grid.coordinates()).select("site", *grid.axes))
+    placed = placed.withColumn("member", F.struct(F.col("site")[sites.columns[0]].alias("name"), *grid.axes))
     points = materialize(points)
 
     level = 0
     candidates = _cells_in_reach(points.select(*keys, *position).withColumns(grid.coordinates()), grid)
-    while level < _MAX_LEVEL and _is_crowded(placed, grid.cell(level), sites_per_cell):
+    while grid.space_splits(level) < _MAX_SPLITS and _is_crowded(placed, grid.cell(level), sites_per_cell):
         level += 1
         candidates = _narrow(candidates, keys, materialize(_cell_outlines(placed, grid, level)), grid)
 
-    members = placed.select("site", F.struct(*grid.axes).alias("member"), grid.cell(level).alias("cell"))
-    pairs = candidates.join(members, "cell").where(_may_win(grid, "member", "member"))
+    pairs = candidates.join(placed.select("site", "member", grid.cell(level).alias("cell")), "cell")
+    if level:
+        pairs = pairs.where(_may_win(grid.rank("member", "member", "member.name", _SLACK)))
     return points.join(_best_pairs(pairs, keys, grid), list(keys), "left")
 
 
 def _cells_in_reach(points: DataFrame, grid: _Grid) -> DataFrame:
-    """Each point with each top ``cell`` around it. The distance ``to_beat`` starts at the search limit."""
+    """Each point with each top ``cell`` around it, and as yet no rank ``to_beat``."""
     indexes = [f"cell_{axis}" for axis in grid.axes]
     for axis, index in zip(grid.axes, indexes):
         low, high = (F.floor((F.col(axis) + side * (1 + _SLACK)) / _TOP_CELL_EDGE) for side in (-1, 1))
         points = points.withColumn(index, F.explode(F.sequence(low, high)))
-    return points.withColumns({"cell": F.struct(*indexes), "to_beat": F.lit(1.0)}).drop(*indexes)
+    return points.withColumns({"cell": F.struct(*indexes), "to_beat": F.lit(None)}).drop(*indexes)
 
 
 def _is_crowded(sites: DataFrame, cell: Column, limit: int) -> bool:
@@ -108,35 +122,35 @@ def _is_crowded(sites: DataFrame, cell: Column, limit: int) -> bool:
 
 
 def _cell_outlines(sites: DataFrame, grid: _Grid, level: int) -> DataFrame:
-    """Per ``child`` cell of a level: its parent ``cell``, the box that holds its sites, and one of them."""
+    """Per ``child`` cell of a level: its parent ``cell``, the box that holds its sites, and two of them."""
     return sites.groupBy(grid.cell(level - 1).alias("cell"), grid.cell(level).alias("child")).agg(
         F.struct(*(F.min(axis).alias(axis) for axis in grid.axes)).alias("low"),
         F.struct(*(F.max(axis).alias(axis) for axis in grid.axes)).alias("high"),
-        F.min_by(F.struct(*grid.axes), F.xxhash64(*grid.axes)).alias("member"),
+        F.min("member").alias("first_member"),
+        F.min_by("member", F.xxhash64(*grid.axes)).alias("any_member"),
     )
 
 
 def _distance_to_box(axes: Sequence[str], low: str, high: str) -> Column:
     """From the row's point to the box between the corners ``low`` and ``high``, which may be one position."""
-    gaps = [F.greatest(F.col(low)[a] - F.col(a), F.col(a) - F.col(high)[a], F.lit(0.0)) for a in axes]
-    return F.sqrt(sum(gap * gap for gap in gaps))
+    gaps = (f"pow(greatest({low}.{axis} - {axis}, {axis} - {high}.{axis}, 0), 2)" for axis in axes)
+    return F.sqrt(F.expr(" + ".join(gaps)))
 
 
-def _may_win(grid: _Grid, low: str, high: str) -> Column:
-    return _distance_to_box(grid.ranked_axes, low, high) <= F.col("to_beat") + _SLACK
+def _may_win(best_case: Column) -> Column:
+    return best_case <= F.coalesce("to_beat", best_case)
 
 
 def _narrow(candidates: DataFrame, keys: Sequence[str], outlines: DataFrame, grid: _Grid) -> DataFrame:
     """Replace each candidate cell by those of its children that may hold the point's nearest site."""
-    member_in_reach = _distance_to_box(_SPACE, "member", "member") <= 1 - _SLACK
-    member_distance = F.when(member_in_reach, _distance_to_box(grid.ranked_axes, "member", "member"))
-    may_win = _may_win(grid, "low", "high")
+    known = F.least(*(grid.rank(site, site, f"{site}.name", -_SLACK) for site in ("first_member", "any_member")))
     return (
         candidates.join(outlines, "cell")
-        .where(may_win & (_distance_to_box(_SPACE, "low", "high") <= 1 + _SLACK))
-        .withColumn("to_beat", F.least(F.min(member_distance).over(Window.partitionBy(*keys)), "to_beat"))
-        .where(may_win)
-        .withColumn("cell", F.col("child"))
+        .withColumn("best_case", grid.rank("low", "high", "first_member.name", _SLACK))
+        .where(_may_win(F.col("best_case")))
+        .withColumns({"cell": F.col("child"), "to_beat": F.least(known, "to_beat")})
+        .withColumn("to_beat", F.min("to_beat").over(Window.partitionBy(*keys)))
+        .where(_may_win(F.col("best_case")))
         .select(*candidates.columns)
     )
 

@@ -14,6 +14,8 @@ from tremorline.operators.pick import top_per_key
 from tremorline.operators.timeline import days_around
 from tremorline.reports import facts
 from tremorline.sources.countries import UNKNOWN_NAME
+from tremorline.storage.warehouse import distinct_values
+from tremorline.storage.workspace import materialize
 
 BASELINE_DAYS = 28
 SPIKE_FACTOR = 3
@@ -45,13 +47,12 @@ def country_days_after_reload(raw: DataFrame) -> DataFrame:
 
 def spike_days(raw: DataFrame) -> DataFrame:
     """The days on which a country has at least three times its mean count of the four weeks before."""
-    first_date = facts.conflict_rows(raw).where(F.isnotnull("country_code")).agg(F.min("event_date")).scalar()
+    days = materialize(facts.country_events(raw).groupBy("country_code", "event_date").count())
+    first_date = days.agg(F.min("event_date")).scalar()
     before = F.sum("events").over(days_around(["country_code"], "event_date", -BASELINE_DAYS, -1))
     events, baseline = F.col("events"), F.col("before") / BASELINE_DAYS
     return (
-        facts.country_events(raw)
-        .groupBy("country_code", "event_date")
-        .agg(F.count("*").alias("events"))
+        days.withColumnRenamed("count", "events")
         .withColumn("before", F.zeroifnull(before))
         .where((events >= SPIKE_MIN_EVENTS) & (events * BASELINE_DAYS >= F.col("before") * SPIKE_FACTOR))
         .where(F.datediff("event_date", first_date) >= BASELINE_DAYS)
@@ -105,14 +106,14 @@ def _neighbors() -> Column:
 
 def trade_exposure(raw: DataFrame, countries: DataFrame) -> DataFrame:
     """Per country and month, its dependence on trade beside the conflict at home and next door."""
-    month = month_start("event_date")
-    months = facts.conflict_rows(raw).select(month.alias("month")).distinct().agg(F.collect_list("month")).scalar()
-    counts = facts.country_events(raw).groupBy(F.col("country_code").alias("area"), month.alias("month_start")).count()
+    area_month = [F.col("country_code").alias("area"), month_start("event_date").alias("month_start")]
+    counts = materialize(facts.conflict_events(raw, "country_code").groupBy(area_month).count())
+    months = F.lit(distinct_values(counts, "month_start")).cast("array<date>")
     at_home = F.col("area") == F.col("country_code")
     own_events = total(F.when(at_home, F.col("count")))
     return (
-        countries.withColumns({"months": months, "trade_vulnerability": trade_vulnerability("trade_pct_of_gdp")})
-        .withColumn("month_start", F.explode("months"))
+        countries.withColumn("trade_vulnerability", trade_vulnerability("trade_pct_of_gdp"))
+        .withColumn("month_start", F.explode(months))
         .withColumn("area", F.explode(F.array_union(F.array("country_code"), _neighbors())))
         .join(counts, ["area", "month_start"], "left")
         .groupBy("country_code", "month_start", "trade_vulnerability", "population")

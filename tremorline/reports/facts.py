@@ -39,7 +39,7 @@ def conflict_events(raw: DataFrame, *columns: Column | str, where: Column | None
 
 def country_events(raw: DataFrame, *columns: Column | str) -> DataFrame:
     """The conflict events that have a ``country_code``."""
-    return conflict_events(raw, "country_code", *columns, where=F.isnotnull("country_code"))
+    return conflict_events(raw, "country_code", *columns, where=clean_code("action_country") != "")
 
 
 def extreme_country_days(raw: DataFrame) -> DataFrame:

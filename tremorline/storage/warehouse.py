@@ -44,7 +44,7 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 def distinct_values(rows: DataFrame, column: str) -> list:
-    """The non-null values of a date or bucket column, of which there are only as many as partitions."""
+    """The non-null values of a date or bucket column. The calendar or the table layout keeps them few."""
     return sorted(value for (value,) in rows.select(column).dropna().distinct().collect())
 
 

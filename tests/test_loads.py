@@ -20,12 +20,14 @@ from tests.builders import (
     observation,
     preferred_figure,
     provide,
+    region,
     response,
     values,
+    write_tables,
 )
 from tremorline.functions.dates import DateRange
 from tremorline.plans import loads, runs
-from tremorline.schemas import DAILY_RAW_TABLES, RAW_CONFLICTS, RAW_COUNTRIES, RAW_PRICES
+from tremorline.schemas import DAILY_RAW_TABLES, MONITORED_REGIONS, RAW_CONFLICTS, RAW_COUNTRIES, RAW_PRICES
 
 TODAY = DateRange.single(day())
 AT_ONCE = runs.RetryPolicy(delay=timedelta(0))
@@ -68,6 +70,14 @@ def test_a_load_without_data_does_not_write_its_table(inputs, warehouse):
     assert not report.table.location.exists()
 
 
+def test_a_response_is_no_longer_listed_as_skipped_once_its_region_is_watched(inputs, warehouse):
+    provide(inputs, responses=[daily_weather(20, request_key="coast")])
+    assert loads.WEATHER.append(inputs, warehouse, TODAY).skipped == {("OPEN_METEO", "unknown_key"): 1}
+    write_tables(inputs.root.path, {MONITORED_REGIONS: [region("coast")]})
+    assert loads.WEATHER.append(inputs, warehouse, TODAY).records == 1
+    assert warehouse.read(loads.skipped_table(loads.WEATHER.target)).isEmpty()
+
+
 def test_weekly_run_keeps_the_last_snapshot_when_the_country_list_failed(spark, inputs, warehouse):
     gdp = [{}, [{"countryiso3code": "HOT", "date": "2023", "value": 5}]]
     responses = [

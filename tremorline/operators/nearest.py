@@ -68,11 +68,19 @@ class _Grid:
         parts = dict.fromkeys(_SPACE, 4 ** self.space_splits(level)) | {"t": 16 ** min(level, _MAX_SPLITS)}
         return F.struct(*(F.floor(F.col(a) * (parts[a] / _TOP_CELL_EDGE)).alias(f"cell_{a}") for a in self.axes))
 
-    def rank(self, low: str, high: str, name: str, slack: float = 0.0) -> Column:
-        """The best (distance, name) that a site in the box could have; null if the box is out of reach."""
-        away = _distance_to_box(_SPACE, low, high) - slack
-        distance = _distance_to_box(["t"], low, high) if self.window else away
-        return F.when((away <= 1) & (distance <= 1), F.struct(distance.alias("distance"), F.col(name).alias("name")))
+    def may_win(self, low: str, high: str, first_name: str) -> Column:
+        """Whether a site in the box, named ``first_name`` or later, could rank as well as ``to_beat``."""
+        away, best = _distance_to_box(low, high), F.col("to_beat.distance")
+        if not self.window:
+            return away <= best + _SLACK
+        gap = _gap("t", low, high)
+        return (gap <= best) & ((gap < best) | (F.col(first_name) <= F.col("to_beat.name"))) & (away <= 1 + _SLACK)
+
+    def rank(self, site: str) -> Column:
+        """The (distance, name) by which a site competes; null unless it is surely within reach."""
+        away = _distance_to_box(site, site)
+        distance = _gap("t", site, site) if self.window else away
+        return F.when(away <= 1 - _SLACK, F.struct(distance.alias("distance"), f"{site}.name"))
 
 
 def nearest_site(
@@ -103,18 +111,18 @@ def nearest_site(
         candidates = _narrow(candidates, keys, materialize(_cell_outlines(placed, grid, level)), grid)
 
     pairs = candidates.join(placed.select("site", "member", grid.cell(level).alias("cell")), "cell")
-    if level:
-        pairs = pairs.where(_may_win(grid.rank("member", "member", "member.name", _SLACK)))
-    return points.join(_best_pairs(pairs, keys, grid), list(keys), "left")
+    contenders = pairs.where(grid.may_win("member", "member", "member.name"))
+    return points.join(_best_pairs(contenders, keys, grid), list(keys), "left")
 
 
 def _cells_in_reach(points: DataFrame, grid: _Grid) -> DataFrame:
-    """Each point with each top ``cell`` around it, and as yet no rank ``to_beat``."""
+    """Each point with each top ``cell`` around it. The rank ``to_beat`` starts at the search limit."""
     indexes = [f"cell_{axis}" for axis in grid.axes]
     for axis, index in zip(grid.axes, indexes):
         low, high = (F.floor((F.col(axis) + side * (1 + _SLACK)) / _TOP_CELL_EDGE) for side in (-1, 1))
         points = points.withColumn(index, F.explode(F.sequence(low, high)))
-    return points.withColumns({"cell": F.struct(*indexes), "to_beat": F.lit(None)}).drop(*indexes)
+    limit = F.struct(F.lit(1.0).alias("distance"), F.lit(None).alias("name"))
+    return points.withColumns({"cell": F.struct(*indexes), "to_beat": limit}).drop(*indexes)
 
 
 def _is_crowded(sites: DataFrame, cell: Column, limit: int) -> bool:
@@ -131,26 +139,26 @@ def _cell_outlines(sites: DataFrame, grid: _Grid, level: int) -> DataFrame:
     )
 
 
-def _distance_to_box(axes: Sequence[str], low: str, high: str) -> Column:
-    """From the row's point to the box between the corners ``low`` and ``high``, which may be one position."""
-    gaps = (f"pow(greatest({low}.{axis} - {axis}, {axis} - {high}.{axis}, 0), 2)" for axis in axes)
-    return F.sqrt(F.expr(" + ".join(gaps)))
+def _gap(axis: str, low: str, high: str) -> Column:
+    return F.expr(f"greatest({low}.{axis} - {axis}, {axis} - {high}.{axis}, 0)")
 
 
-def _may_win(best_case: Column) -> Column:
-    return best_case <= F.coalesce("to_beat", best_case)
+def _distance_to_box(low: str, high: str) -> Column:
+    """From the row's point to the box between the corners ``low`` and ``high``, which may be one position."""
+    gaps = [_gap(axis, low, high) for axis in _SPACE]
+    return F.sqrt(sum(gap * gap for gap in gaps))
 
 
 def _narrow(candidates: DataFrame, keys: Sequence[str], outlines: DataFrame, grid: _Grid) -> DataFrame:
     """Replace each candidate cell by those of its children that may hold the point's nearest site."""
-    known = F.least(*(grid.rank(site, site, f"{site}.name", -_SLACK) for site in ("first_member", "any_member")))
+    may_win = grid.may_win("low", "high", "first_member.name")
+    best_known = F.least(grid.rank("first_member"), grid.rank("any_member"), "to_beat")
     return (
         candidates.join(outlines, "cell")
-        .withColumn("best_case", grid.rank("low", "high", "first_member.name", _SLACK))
-        .where(_may_win(F.col("best_case")))
-        .withColumns({"cell": F.col("child"), "to_beat": F.least(known, "to_beat")})
-        .withColumn("to_beat", F.min("to_beat").over(Window.partitionBy(*keys)))
-        .where(_may_win(F.col("best_case")))
+        .where(may_win)
+        .withColumn("to_beat", F.min(best_known).over(Window.partitionBy(*keys)))
+        .where(may_win)
+        .withColumn("cell", F.col("child"))
         .select(*candidates.columns)
     )
 

@@ -83,7 +83,7 @@ class ResponseLoad:
         """Append the rows of the responses for ``dates``, or of all responses. A rerun repeats them."""
         table = warehouse.open(self.target)
         with cached(self._entries(inputs, dates)) as entries:
-            report = self._account_for(entries, table, warehouse)
+            report = self._account_for(entries, table, warehouse, dates)
             # The append comes last, so that a retry after a failure does not double rows.
             if report.records:
                 table.append(accepted(entries, self.target.columns))
@@ -93,7 +93,7 @@ class ResponseLoad:
         """Replace the run dates by the rows of their responses. A rerun changes nothing."""
         table = warehouse.open(self.target)
         with cached(self._entries(inputs, dates)) as entries:
-            report = self._account_for(entries, table, warehouse)
+            report = self._account_for(entries, table, warehouse, dates)
             table.replace(accepted(entries, self.target.columns), dates.days())
         return _logged(report)
 
@@ -102,11 +102,14 @@ class ResponseLoad:
         entries = self.decode(responses.where(dates.contains("ds")) if dates else responses, inputs)
         return entries.select(*{**self.target.columns, **skipped_table(self.target).columns})
 
-    def _account_for(self, entries: DataFrame, table: Table, warehouse: Warehouse) -> LoadReport:
+    def _account_for(
+        self, entries: DataFrame, table: Table, warehouse: Warehouse, dates: DateRange | None
+    ) -> LoadReport:
+        """Count the entries, and list the skipped ones in place of what an earlier run listed for these dates."""
         found, skipped = _tally(entries.groupBy("source", "problem").count())
-        if skipped:
-            spec = skipped_table(self.target)
-            warehouse.open(spec).overwrite_partitions(entries.where(F.isnotnull("problem")).select(*spec.columns))
+        listing = warehouse.open(skipped_table(self.target))
+        problems = entries.where(F.isnotnull("problem")).select(*listing.spec.columns)
+        listing.replace(problems, dates.days() if dates else listing.partitions())
         records = sum(found.values())
         return LoadReport(table, SUCCESS if records else NO_DATA, records, found, skipped)
 

@@ -24,7 +24,16 @@ WITH verdicts(table_name, checks) AS (
     UNION ALL
     SELECT 'raw_country_reference', MAP {'dropped': country_code IS NULL, 'default_grade': trade_pct_of_gdp IS NULL}
     FROM raw_country_reference
+),
+planned(table_name, check_names) AS (
+    VALUES ('raw_conflict_events', ['dropped', 'repeated', 'default_grade', 'implausible']),
+           ('raw_commodity_prices', ['dropped', 'repeated']),
+           ('raw_disaster_events', ['dropped']),
+           ('raw_weather_data', ['dropped', 'repeated', 'default_grade', 'implausible']),
+           ('raw_energy_data', ['dropped']),
+           ('raw_country_reference', ['dropped', 'default_grade'])
 )
-SELECT table_name, verdict.key AS check_name, count(*) FILTER (verdict.value) AS failing_rows, count(*) AS total_rows
-FROM (SELECT table_name, unnest(map_entries(checks)) AS verdict FROM verdicts)
-GROUP BY ALL
+SELECT table_name, check_name, count(*) FILTER (checks[check_name]) AS failing_rows, count(checks) AS total_rows
+FROM (SELECT table_name, unnest(check_names) AS check_name FROM planned)
+LEFT JOIN verdicts USING (table_name)
+GROUP BY table_name, check_name

@@ -37,10 +37,13 @@ class Location:
         return sorted(entry.getPath().getName() for entry in entries)
 
     def write_text(self, text: str = "") -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         files, path = self._resolve()
         stream = files.create(path)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

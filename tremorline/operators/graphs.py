@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tremorline.functions.numbers import total
 from tremorline.operators.pick import first_per_key
 from tremorline.operators.skew import ROWS_PER_TASK, SaltedRows
-from tremorline.storage.workspace import materialize
+from tremorline.storage.workspace import materialize, release
 
 # Steps chained in one job. They share one shuffle of the links, and the plan stays short.
 STEPS_PER_WRITE = 5
@@ -42,11 +42,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not remaining.isEmpty():
         merges.append(_choose_leaders(remaining))
         contracted = _relabel(_relabel(remaining, "source", merges[-1]), "target", merges[-1])
-        remaining = materialize(_undirected(contracted))
-    labels = merges.pop() if merges else remaining.toDF("node", "leader")
-    for earlier in reversed(merges):
+        remaining = _supersede(_undirected(contracted), remaining)
+    labels = merges[-1] if merges else remaining.toDF("node", "leader")
+    for earlier in reversed(merges[:-1]):
         labels = _relabel(earlier, "leader", labels)
-    return labels.select("node", F.col("leader").alias("component"))
+    return _supersede(labels.select("node", F.col("leader").alias("component")), remaining, *merges)
+
+
+def _supersede(rows: DataFrame, *earlier_steps: DataFrame) -> DataFrame:
+    """Write the next step of a loop, then free the steps that it was computed from."""
+    written = materialize(rows)
+    release(*earlier_steps)
+    return written
 
 
 def _undirected(links: DataFrame) -> DataFrame:
@@ -61,7 +68,7 @@ def _choose_leaders(links: DataFrame) -> DataFrame:
     leaders = nearest
     for _ in range(LEADER_JUMPS):
         leaders = _relabel(leaders, "leader", nearest)
-    return materialize(leaders)
+    return _supersede(leaders, nearest)
 
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -84,7 +91,7 @@ def page_rank(
     nodes = materialize(_node_weights(links).withColumn("id", F.monotonically_increasing_id()))
     moves = SaltedRows(materialize(_moves(links, nodes)), ["id"], "target_id", rows_per_task)
     ranks = nodes.select("id", (F.col("weight_out") > 0).alias("has_links"), F.lit(1.0).alias("rank"))
-    ranks = ranks.withColumn("previous", F.lit(0.0))
+    ranks, written = ranks.withColumn("previous", F.lit(0.0)), []
     while True:
         count, mass, moving, change = ranks.agg(
             F.count("*"),
@@ -99,7 +106,8 @@ def page_rank(
         step = _rank_step(even_share, damping)
         for _ in range(STEPS_PER_WRITE):
             ranks = moves.join(ranks).groupBy(F.col("target_id").alias("id")).agg(*step)
-        ranks = materialize(ranks)
+        ranks = _supersede(ranks, *written)
+        written = [ranks]
 
 
 def _node_weights(links: DataFrame) -> DataFrame:
@@ -149,12 +157,13 @@ def nearest_origin(links: DataFrame, origins: DataFrame, keys: Sequence[str]) ->
     hops = F.col("hops") + (F.col("node") != F.col("target")).cast("int")
 
     reached = origins.select(*keys, "node", F.lit(0).alias("hops"), F.col("node").alias("origin"))
-    steps = 0
+    steps, written = 0, []
     while True:
         for _ in range(STEPS_PER_WRITE):
             arrivals = reached.join(moves, "node").withColumns({"hops": hops, "node": F.col("target")})
             reached = first_per_key(arrivals, [*keys, "node"], ["hops", "origin"])
-        reached = materialize(reached)
+        reached = _supersede(reached, *written)
+        written = [reached]
         steps += STEPS_PER_WRITE
         if reached.where(F.col("hops") == steps).isEmpty():
             return reached

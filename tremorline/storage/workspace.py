@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import weakref
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -13,6 +14,8 @@ from tremorline.storage.folders import Location, ScratchFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_step_folders: weakref.WeakKeyDictionary[DataFrame, ScratchFolder] = weakref.WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single-machine session may go without naming one."""
@@ -38,9 +41,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     broadcasts them only if they are small and can split oversized partitions in joins with them.
     """
     spark = rows.sparkSession
-    path = (work_folder(spark, "step") / "rows").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = work_folder(spark, "step")
+    rows.write.parquet((folder / "rows").path)
+    stored = spark.read.schema(rows.schema).parquet((folder / "rows").path)
+    _step_folders[stored] = folder
+    return stored
+
+
+def release(*steps: DataFrame) -> None:
+    """Remove the files behind results of ``materialize``. Nothing that is still to be computed may read them."""
+    for step in steps:
+        _step_folders.pop(step).remove()
 
 
 @contextmanager

@@ -93,8 +93,3 @@ def unpack(packed: bytes) -> np.ndarray:
     for index, plane in enumerate(planes):
         distances[:, index] = plane
     return distances.view("<i8").ravel() + int.from_bytes(packed[1:9], "little", signed=True)
-
-
-def unpack_column(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    """The integers of all packed values of a column, end to end."""
-    return np.concatenate([np.empty(0, np.int64), *map(unpack, column.to_pylist())])

@@ -45,7 +45,7 @@ def page_texts(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", host.alias("host"), extract("html").alias("text"))
 
 
-def drop_boilerplate(pages: DataFrame, max_ratio: float = 0.1, min_pages: int = 3) -> DataFrame:
+def drop_boilerplate(pages: DataFrame, max_ratio: float = 0.02, min_pages: int = 3) -> DataFrame:
     """Remove from ``page_id``, ``host`` and ``text`` each line found on more than ``max_ratio`` of its host's pages.
 
     Returns ``page_id``, ``host``, ``n_lines``, ``n_dropped`` and the remaining ``text``. A line must also be on

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import cached_property
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -22,9 +23,6 @@ from tremorline.llm.words import text_blocks
 # Cuts a text into the pieces that are encoded separately: contractions, words, numbers, symbols and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-REMEMBERED_PIECES = 300_000
-_LONGEST_REMEMBERED = 64
-
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """The tokens of a rank file, whose lines hold a token in base64 and its rank, which is also its id."""
@@ -32,30 +30,23 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-class _EncodedPieces(dict):
-    """The transducer's output for recent pieces, as most of any text is a few frequent words."""
-
-    def __init__(self, transducer: MergeTransducer):
-        self._transducer = transducer
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = self._transducer.encode(piece.encode())
-        if len(piece) <= _LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED_PIECES:
-                self.clear()
-            self[piece] = ids
-        return ids
-
-
 class Vocabulary:
-    """Encodes and decodes single texts, without special tokens. Each worker builds its tables on first use."""
+    """Encodes and decodes texts, without special tokens. Each worker builds its tables on first use.
+
+    The split ``pattern`` may neither capture groups nor match the empty text.
+    """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         self._ranks, self._pattern = ranks, regex.compile(pattern)
 
-    def encode(self, text: str) -> np.ndarray:
-        pieces = self._pattern.findall(text, concurrent=False)
-        return np.frombuffer(b"".join(map(self._pieces.__getitem__, pieces)), "<i4")
+    def encode(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of all texts end to end, and each text's bounds in them."""
+        split = [self._pattern.findall(text or "", concurrent=False) for text in texts]
+        data = np.frombuffer("".join(map("".join, split)).encode(), np.uint8)
+        character_starts = np.append(np.flatnonzero(data >> 6 != 2), len(data))
+        piece_bounds = character_starts[bounds_of(np.fromiter(map(len, chain.from_iterable(split)), np.int64))]
+        ids, bounds = self._transducer.encode(data, piece_bounds)
+        return ids, bounds[bounds_of([len(pieces) for pieces in split])]
 
     def decode(self, ids: Sequence[int]) -> str:
         return "".join(self.decode_stream([ids]))
@@ -69,8 +60,8 @@ class Vocabulary:
         yield stream.close()
 
     @cached_property
-    def _pieces(self) -> _EncodedPieces:
-        return _EncodedPieces(MergeTransducer(self._ranks))
+    def _transducer(self) -> MergeTransducer:
+        return MergeTransducer(self._ranks)
 
     @cached_property
     def _tokens(self) -> pa.BinaryArray:
@@ -94,10 +85,9 @@ class Tokenizer:
         def encode(batches):
             vocabulary = shared.value
             for block in text_blocks(batches):
-                rows = [vocabulary.encode(text or "") for text in block["text"].to_pylist()]
-                ids = as_lists(np.concatenate(rows), bounds_of([len(row) for row in rows]))
-                decoded = {"decoded": list(map(vocabulary.decode, rows))} if round_trip else {}
-                yield {"doc_id": block["doc_id"], "ids": ids, **decoded}
+                ids, bounds = vocabulary.encode(block["text"].to_pylist())
+                decoded = {"decoded": list(map(vocabulary.decode, np.split(ids, bounds[1:-1])))} if round_trip else {}
+                yield {"doc_id": block["doc_id"], "ids": as_lists(ids, bounds), **decoded}
 
         schema = "doc_id long, ids array<int>" + (", decoded string" if round_trip else "")
         return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), encode, schema)

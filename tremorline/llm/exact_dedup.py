@@ -18,6 +18,7 @@ from tremorline.llm.arrays import by_shard
 from tremorline.llm.quotient_filter import FILTER_COLUMNS, QuotientFilter
 from tremorline.llm.steps import identified_texts, join_by_id, map_batches, save_step
 from tremorline.llm.words import WHITE_SPACE
+from tremorline.storage.workspace import release
 
 MAX_FINGERPRINT_BITS = 60
 
@@ -112,4 +113,7 @@ def _compare_bytes(suspects: DataFrame) -> DataFrame:
     keeper = F.min_by("doc_id", F.struct(-F.col("length"), "doc_id"))
     groups = save_step(suspects.groupBy("content").agg(keeper.alias("keep_id"), F.count("*").alias("group_size")))
     members = suspects.join(groups, "content")
-    return members.select("doc_id", "keep_id", "group_size", F.sha2("content", 256).alias("text_sha256")).distinct()
+    digest = F.sha2("content", 256).alias("text_sha256")
+    verified = save_step(members.select("doc_id", "keep_id", "group_size", digest).distinct())
+    release(suspects, groups)
+    return verified

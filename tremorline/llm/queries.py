@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorline.llm import boilerplate, byte_pairs, exact_dedup, mixing, secret_scan, vector_search
+from tremorline.llm import (
+    boilerplate,
+    byte_pairs,
+    exact_dedup,
+    jaccard_join,
+    mixing,
+    passages,
+    quality,
+    secret_scan,
+    toxicity,
+    vector_search,
+)
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -27,6 +38,11 @@ def widening_weights(sources: list[str | None]) -> list[tuple[float, float]]:
     return [(2.0, 2.0 * (number % 3)) for number in range(len(sources))]
 
 
+def trusted_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The ids of the documents that are labelled as good."""
+    return read_table(spark, folder, "labels").where(F.col("quality") == 1).select("doc_id")
+
+
 def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, the number of BPE tokens, and digests of their ids and of the text that they decode to."""
     tokenizer = multilingual_tokenizer(spark, tokenizer_dir)
@@ -63,12 +79,27 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its class of texts that are linked by sharing 85% of their four-word shingles."""
+    return jaccard_join.jaccard_join(read_table(spark, folder, "documents"), width=4, percent=85).classes()
+
+
 def top_inner_products(spark: SparkSession, folder: str) -> DataFrame:
     """For every embedding whose id is divisible by 100, the ten others with the highest inner product."""
     embeddings = read_table(spark, folder, "embeddings")
     return vector_search.build_index(embeddings, scale=1024).search(embeddings.where("vec_id % 100 = 0"), k=10)
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how likely it is toxic. The labels of a quarter of the ids are held out from training."""
+    docs, held_out = read_table(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = toxicity.train_toxicity(docs, read_table(spark, folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.3).cast("int")
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
 def pages_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """The visible text of every web page, without the lines that its site repeats."""
     return boilerplate.drop_boilerplate(boilerplate.page_texts(read_table(spark, folder, "pages")))
@@ -77,3 +108,13 @@ def pages_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the one that stays of all that have the same text apart from white space."""
     return exact_dedup.duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier one has, and where they came from."""
+    return passages.drop_repeated_passages(read_table(spark, folder, "documents"))
+
+
+def perplexity_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its perplexity under a model of the trusted texts, and whether that passes in its language."""
+    return quality.judge_quality(read_table(spark, folder, "documents"), trusted_ids(spark, folder))

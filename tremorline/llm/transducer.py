@@ -9,15 +9,20 @@ emitted once all guesses agree on them, after a lookahead that depends on the vo
 from __future__ import annotations
 
 import math
-import struct
+from array import array
 from collections.abc import Mapping
 from os.path import commonprefix
 
+import numpy as np
+
+from tremorline.llm.arrays import bounds_of, spread
+
 # A guess: the tokens closed but not yet emitted, and the bytes read of the next token.
 Guess = tuple[tuple[bytes, ...], bytes]
 
 _BYTES = [bytes([value]) for value in range(256)]
-_START = (((), b""),)
+_TABLE_SLOTS = 2_097_143
+_FEWEST_IN_LOCKSTEP = 32
 
 
 class MergeTransducer:
@@ -26,41 +31,66 @@ class MergeTransducer:
     Transitions are built on first use. Beyond ``max_transitions`` they are forgotten and built again as needed.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], max_transitions: int = 400_000):
+    def __init__(self, ranks: Mapping[bytes, int], max_transitions: int = 500_000):
         if not all(byte in ranks for byte in _BYTES):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         self._ranks, self._max_transitions = ranks, max_transitions
-        self._packed = {token: struct.pack("<i", rank) for token, rank in ranks.items()}
-        self._unfinished = {token[:end]: token[:end] for token in ranks for end in range(1, len(token))}
+        self._unfinished = {prefix: prefix for prefix in {t[:end] for t in ranks for end in range(1, len(t))}}
         self._histories = {}
-        self._states, self._numbers, self._endings, self._transitions = [], {}, [], {}
-        self._number(_START)
-
-    def encode(self, piece: bytes) -> bytes:
-        """The token ids of one piece of text, as little-endian 32-bit integers. A whole token is never split."""
-        if piece in self._packed:
-            return self._packed[piece]
-        transition, state, output = self._transitions.get, 0, []
-        for byte in piece:
-            state, emitted = transition(state << 8 | byte) or self.step(state, byte)
-            output.append(emitted)
-        output.append(self._endings[state])
-        return b"".join(output)
-
-    def step(self, state: int, byte: int) -> tuple[int, bytes]:
-        """Build the transition from ``state``, 0 at the start: the next state, and the ids that are now certain."""
-        guesses = self._states[state]
-        if len(self._transitions) >= self._max_transitions:
-            for table in (self._states, self._numbers, self._endings, self._transitions):
-                table.clear()
-            self._number(_START)
-            state = self._number(guesses)
-        guesses = self._advance(guesses, _BYTES[byte])
-        agreed = commonprefix([tokens for tokens, _ in guesses])
-        if agreed:
-            guesses = [(tokens[len(agreed) :], begun) for tokens, begun in guesses]
-        transition = self._transitions[state << 8 | byte] = self._number(tuple(guesses)), self._ids(agreed)
-        return transition
+        self._reset()
+
+    def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of the non-empty pieces ``data[bounds[i]:bounds[i + 1]]``, and each piece's bounds in them.
+
+        A piece that is itself a token is never split.
+        """
+        if len(self._targets) > self._max_transitions:
+            self._reset()
+        taken = self._walk(data, bounds)
+        first, certain, pending = np.frombuffer(self._outputs, np.int32).reshape(-1, 3).T
+        counts, last_bytes = certain[taken], bounds[1:] - 1
+        counts[last_bytes] += pending[taken[last_bytes]]
+        byte, place = spread(counts)
+        return np.frombuffer(self._ids, np.int32)[first[taken[byte]] + place], bounds_of(counts)[bounds]
+
+    def _walk(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The transition taken on each byte. All pieces advance together, until only a few long ones are left."""
+        taken = np.empty(len(data), np.int32)
+        places, ends, states = bounds[:-1], bounds[1:], np.zeros(len(bounds) - 1, np.int64)
+        while len(places) >= _FEWEST_IN_LOCKSTEP:
+            taken[places] = transitions = self._look_up(states << 8 | data[places])
+            going_on = np.flatnonzero(places + 1 < ends)
+            places, ends = places[going_on] + 1, ends[going_on]
+            states = np.frombuffer(self._targets, np.int64)[transitions[going_on]]
+        for start, end, state in zip(places.tolist(), ends.tolist(), states.tolist()):
+            for place, byte in enumerate(data[start:end].tobytes(), start):
+                taken[place] = transition = self._transition(state << 8 | byte)
+                state = self._targets[transition]
+        return taken
+
+    def _look_up(self, keys: np.ndarray) -> np.ndarray:
+        """Many transitions at once, through a table of fixed size in which the latest key of a slot wins."""
+        entries = self._table[keys % _TABLE_SLOTS]
+        missed = np.flatnonzero(entries >> 28 != keys)
+        new_keys, which = np.unique(keys[missed], return_inverse=True)
+        new_entries = new_keys << 28 | np.fromiter(map(self._transition, new_keys.tolist()), np.int64)
+        self._table[new_keys % _TABLE_SLOTS], entries[missed] = new_entries, new_entries[which]
+        return entries & (1 << 28) - 1
+
+    def _transition(self, key: int) -> int:
+        """The number of the transition for ``state << 8 | byte``."""
+        number = self._transitions.setdefault(key, len(self._targets))
+        if number == len(self._targets):
+            nothing_emitted, guesses = self._states[key >> 8]
+            guesses = self._advance(guesses, _BYTES[key & 255])
+            at_end, agreed = guesses[-1][0], len(commonprefix([tokens for tokens, _ in guesses]))
+            if nothing_emitted and b"".join(at_end) in self._ranks:
+                at_end, agreed = [b"".join(at_end)], 0
+            guesses = tuple((tokens[agreed:], begun) for tokens, begun in guesses)
+            self._targets.append(self._state(nothing_emitted and not agreed, guesses))
+            self._outputs.extend((len(self._ids), agreed, len(at_end) - agreed))
+            self._ids.extend(map(self._ranks.__getitem__, at_end))
+        return number
 
     def _advance(self, guesses: tuple[Guess, ...], byte: bytes) -> list[Guess]:
         """The guesses after one more byte. Exactly one closes a token here, and it comes last."""
@@ -106,12 +136,17 @@ class MergeTransducer:
             else:
                 return True
 
-    def _number(self, guesses: tuple[Guess, ...]) -> int:
-        number = self._numbers.setdefault(guesses, len(self._states))
+    def _state(self, nothing_emitted: bool, guesses: tuple[Guess, ...]) -> int:
+        state = nothing_emitted, guesses
+        number = self._state_numbers.setdefault(state, len(self._states))
         if number == len(self._states):
-            self._states.append(guesses)
-            self._endings.append(self._ids(guesses[-1][0]))
+            self._states.append(state)
         return number
 
-    def _ids(self, tokens: tuple[bytes, ...]) -> bytes:
-        return b"".join(map(self._packed.__getitem__, tokens))
+    def _reset(self) -> None:
+        self._states, self._state_numbers, self._transitions = [], {}, {}
+        self._table = np.full(_TABLE_SLOTS, -1, np.int64)
+        # Per transition: its target state, and as its output a place in the ids, how many of them are certain, and
+        # how many more follow if the piece ends here.
+        self._targets, self._outputs, self._ids = array("q"), array("i"), array("i")
+        self._state(True, (((), b""),))

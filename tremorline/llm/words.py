@@ -17,10 +17,12 @@ BLOCK_BYTES = 1 << 20
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into blocks of about ``block_bytes`` of ``text``, which bounds a task's memory. Rows stay whole."""
+def text_blocks(
+    batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches into blocks of about ``block_bytes`` of a column, which bounds a task's memory. Rows stay whole."""
     for batch in batches:
-        offsets = bounds_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy() + 1)
+        offsets = bounds_of(pc.binary_length(batch[column]).fill_null(0).to_numpy() + 1)
         starts = np.unique(offsets[:-1] // block_bytes, return_index=True)[1]
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)

@@ -7,7 +7,7 @@ and its side of a join is salted or, between written tables, split by adaptive e
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,9 @@ STEPS_PER_WRITE = 5
 # How many more times a node follows its leader's leader before the graph is contracted.
 LEADER_JUMPS = 2
 
+# ``materialize``, or a function that ends by calling it.
+Store = Callable[[DataFrame], DataFrame]
+
 
 def both_directions(links: DataFrame) -> DataFrame:
     """Each link and its reverse, from one pass over the links."""
@@ -30,7 +33,7 @@ def both_directions(links: DataFrame) -> DataFrame:
     return links.select(F.inline(F.array(F.struct("source", "target"), reverse)))
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, store: Store = materialize) -> DataFrame:
     """``node`` and ``component`` for every node with a link to another; direction is ignored.
 
     ``component`` is one of the component's nodes. In each pass every node merges into the neighbour with the
@@ -38,20 +41,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     constant factor, so the number of passes is logarithmic and each is cheaper than the last.
     """
     merges = []
-    remaining = materialize(_undirected(links))
+    remaining = store(_undirected(links))
     while not remaining.isEmpty():
-        merges.append(_choose_leaders(remaining))
+        merges.append(_choose_leaders(remaining, store))
         contracted = _relabel(_relabel(remaining, "source", merges[-1]), "target", merges[-1])
-        remaining = _supersede(_undirected(contracted), remaining)
+        remaining = _superseding(store(_undirected(contracted)), remaining)
     labels = merges[-1] if merges else remaining.toDF("node", "leader")
     for earlier in reversed(merges[:-1]):
         labels = _relabel(earlier, "leader", labels)
-    return _supersede(labels.select("node", F.col("leader").alias("component")), remaining, *merges)
+    return _superseding(store(labels.select("node", F.col("leader").alias("component"))), remaining, *merges)
 
 
-def _supersede(rows: DataFrame, *earlier_steps: DataFrame) -> DataFrame:
-    """Write the next step of a loop, then free the steps that it was computed from."""
-    written = materialize(rows)
+def _superseding(written: DataFrame, *earlier_steps: DataFrame) -> DataFrame:
+    """A step that has just been written, after freeing the steps that it was computed from."""
     release(*earlier_steps)
     return written
 
@@ -61,14 +63,14 @@ def _undirected(links: DataFrame) -> DataFrame:
     return links.where(F.col("source") != F.col("target")).select(*ends).distinct()
 
 
-def _choose_leaders(links: DataFrame) -> DataFrame:
+def _choose_leaders(links: DataFrame, store: Store) -> DataFrame:
     lower_end = F.when(F.xxhash64("source") <= F.xxhash64("target"), F.col("source")).otherwise(F.col("target"))
     offers = links.select(F.explode(F.array("source", "target")).alias("node"), lower_end.alias("leader"))
-    nearest = materialize(offers.groupBy("node").agg(F.min_by("leader", F.xxhash64("leader")).alias("leader")))
+    nearest = store(offers.groupBy("node").agg(F.min_by("leader", F.xxhash64("leader")).alias("leader")))
     leaders = nearest
     for _ in range(LEADER_JUMPS):
         leaders = _relabel(leaders, "leader", nearest)
-    return _supersede(leaders, nearest)
+    return _superseding(store(leaders), nearest)
 
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -106,7 +108,7 @@ def page_rank(
         step = _rank_step(even_share, damping)
         for _ in range(STEPS_PER_WRITE):
             ranks = moves.join(ranks).groupBy(F.col("target_id").alias("id")).agg(*step)
-        ranks = _supersede(ranks, *written)
+        ranks = _superseding(materialize(ranks), *written)
         written = [ranks]
 
 
@@ -162,7 +164,7 @@ def nearest_origin(links: DataFrame, origins: DataFrame, keys: Sequence[str]) ->
         for _ in range(STEPS_PER_WRITE):
             arrivals = reached.join(moves, "node").withColumns({"hops": hops, "node": F.col("target")})
             reached = first_per_key(arrivals, [*keys, "node"], ["hops", "origin"])
-        reached = _supersede(reached, *written)
+        reached = _superseding(materialize(reached), *written)
         written = [reached]
         steps += STEPS_PER_WRITE
         if reached.where(F.col("hops") == steps).isEmpty():

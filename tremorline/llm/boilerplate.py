@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorline.llm.steps import save_step, ship_library
+from tremorline.llm.steps import save_narrow, save_step, ship_library
 from tremorline.llm.words import WHITE_SPACE
 
 # The HTML elements that start a line of their own.
@@ -60,8 +60,8 @@ def drop_boilerplate(pages: DataFrame, max_ratio: float = 0.02, min_pages: int =
     pages = save_step(pages).select("page_id", "host", lines.alias("lines"))
 
     hashed = pages.where(F.col("host").isNotNull()).select("page_id", "host", F.transform("lines", _hash).alias("keys"))
-    hashed = save_step(hashed.distinct())
-    frequent = save_step(_frequent_lines(hashed, max_ratio, min_pages))
+    hashed = save_narrow(hashed.distinct())
+    frequent = save_narrow(_frequent_lines(hashed, max_ratio, min_pages))
     occurrences = hashed.select("page_id", "host", F.posexplode("keys").alias("number", "key"))
     dropped = occurrences.join(frequent, ["host", "key"], "left_semi").groupBy("page_id")
     pages = pages.join(dropped.agg(F.collect_set("number").alias("dropped")), "page_id", "left")
@@ -84,7 +84,7 @@ def _hash(line: Column) -> Column:
 
 def _frequent_lines(hashed: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
     """``host`` and ``key`` of the boilerplate. Both counts are summed within each task before they are shuffled."""
-    totals = save_step(hashed.groupBy("host").agg(F.count("*").alias("host_pages")))
+    totals = save_narrow(hashed.groupBy("host").agg(F.count("*").alias("host_pages")))
     lines = hashed.select("host", F.explode(F.array_distinct("keys")).alias("key")).dropna()
     counts = lines.groupBy("host", "key").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
     return counts.join(totals, "host").where(F.col("pages") / F.col("host_pages") > max_ratio).select("host", "key")

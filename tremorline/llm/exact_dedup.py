@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tremorline.llm.arrays import by_shard
 from tremorline.llm.quotient_filter import FILTER_COLUMNS, QuotientFilter
-from tremorline.llm.steps import identified_texts, join_by_id, map_batches, save_step
+from tremorline.llm.steps import identified_texts, join_by_id, map_batches, save_narrow, save_step
 from tremorline.llm.words import WHITE_SPACE
 from tremorline.storage.workspace import release
 
@@ -42,12 +42,12 @@ def duplicate_groups(
         raise ValueError(f"fingerprint_bits must be between 1 and {MAX_FINGERPRINT_BITS}")
     texts = identified_texts(docs)
     content = _without(F.col("text"), ignored)
-    digests = save_step(texts.select("doc_id", F.sha2(content, 256).alias("text_sha256")))
+    digests = save_narrow(texts.select("doc_id", F.sha2(content, 256).alias("text_sha256")))
     leading_bits = F.conv(F.substring("text_sha256", 1, MAX_FINGERPRINT_BITS // 4), 16, 10).cast("long")
     digests = digests.withColumn("fingerprint", F.shiftright(leading_bits, MAX_FINGERPRINT_BITS - fingerprint_bits))
 
-    repeated = save_step(_repeated_fingerprints(digests.select("fingerprint"), fingerprint_bits, filter_slots))
-    suspects = save_step(digests.join(repeated, "fingerprint", "left_semi").select("doc_id"))
+    repeated = save_narrow(_repeated_fingerprints(digests.select("fingerprint"), fingerprint_bits, filter_slots))
+    suspects = save_narrow(digests.join(repeated, "fingerprint", "left_semi").select("doc_id"))
     compared = join_by_id(texts, suspects, "left_semi")
     verified = _compare_bytes(compared.select("doc_id", F.length("text").alias("length"), content.alias("content")))
     alone = digests.join(suspects, "doc_id", "left_anti").select(
@@ -59,7 +59,7 @@ def duplicate_groups(
 
 def drop_exact_duplicates(docs: DataFrame, ignored: str = WHITE_SPACE) -> DataFrame:
     """The one row that stays of each group of ``duplicate_groups``, with all its columns."""
-    keepers = save_step(duplicate_groups(docs, ignored).where("kept").select("doc_id", "group_size"))
+    keepers = save_narrow(duplicate_groups(docs, ignored).where("kept").select("doc_id", "group_size"))
     single = join_by_id(docs, keepers.where("group_size = 1"), "left_semi")
     # The keeper of a larger group may itself be a repeated row.
     chosen = join_by_id(docs, keepers.where("group_size > 1"), "left_semi").dropDuplicates(["doc_id"])
@@ -114,6 +114,6 @@ def _compare_bytes(suspects: DataFrame) -> DataFrame:
     groups = save_step(suspects.groupBy("content").agg(keeper.alias("keep_id"), F.count("*").alias("group_size")))
     members = suspects.join(groups, "content")
     digest = F.sha2("content", 256).alias("text_sha256")
-    verified = save_step(members.select("doc_id", "keep_id", "group_size", digest).distinct())
+    verified = save_narrow(members.select("doc_id", "keep_id", "group_size", digest).distinct())
     release(suspects, groups)
     return verified

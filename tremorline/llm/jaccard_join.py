@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorline.llm.arrays import as_lists, run_starts, spread
-from tremorline.llm.steps import identified_texts, join_by_id, map_batches, save_step
+from tremorline.llm.steps import identified_texts, join_by_id, map_batches, save_narrow, save_step
 from tremorline.llm.words import Words, text_blocks, window_hashes
 from tremorline.operators.graphs import connected_components
 from tremorline.storage.workspace import release
@@ -56,15 +56,15 @@ class JaccardJoin:
         """
         centre = F.max_by(F.struct("id", "size", "rest"), F.struct(_slack(self.percent), F.bitwise_not("id")))
         fit = self.postings.where(_slack(self.percent) >= self.percent * F.col("size"))
-        centres = save_step(fit.groupBy("signature").agg(centre.alias("a")))
-        listed = save_step(_side(self.postings, "b", "signature").join(centres, "signature"))
-        components = connected_components(self._verify(listed))
+        centres = save_narrow(fit.groupBy("signature").agg(centre.alias("a")))
+        listed = save_narrow(_side(self.postings, "b", "signature").join(centres, "signature"))
+        components = connected_components(self._verify(listed), save_narrow)
 
-        missing = save_step(self._verify(self._unconnected(listed, components)).drop("similarity"))
+        missing = save_narrow(self._verify(self._unconnected(listed, components)).drop("similarity"))
         if not missing.isEmpty():
-            components = connected_components(missing.union(components))
-        smallest = save_step(components.groupBy("component").agg(F.min("node").alias("smallest")))
-        labels = save_step(components.join(smallest, "component").select(F.col("node").alias("id"), "smallest"))
+            components = connected_components(missing.union(components), save_narrow)
+        smallest = save_narrow(components.groupBy("component").agg(F.min("node").alias("smallest")))
+        labels = save_narrow(components.join(smallest, "component").select(F.col("node").alias("id"), "smallest"))
         release(centres, listed, missing, smallest)
         labelled = self.sizes.join(self.members.join(labels, "id", "left"), "doc_id", "left")
         return labelled.select("doc_id", "n_shingles", F.coalesce("smallest", "id", "doc_id").alias("component_id"))
@@ -122,7 +122,7 @@ def jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80, boundary: i
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The rows whose id is the smallest of their class under ``jaccard_join``, with all their columns."""
     classes = jaccard_join(docs, width, percent).classes()
-    return join_by_id(docs, save_step(classes.where("doc_id != component_id").select("doc_id")), "left_anti")
+    return join_by_id(docs, save_narrow(classes.where("doc_id != component_id").select("doc_id")), "left_anti")
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -161,7 +161,7 @@ def _screen(texts: DataFrame, width: int, percent: int) -> DataFrame:
     tallies = found.drop("witnesses").unionByName(private.drop("shingle"), allowMissingColumns=True)
     size = F.max("n_shingles")
     may_link = (size > 0) & (F.count("private") * 100 <= (100 - percent) * size)
-    sizes = save_step(tallies.groupBy("doc_id").agg(size.alias("n_shingles"), may_link.alias("may_link")))
+    sizes = save_narrow(tallies.groupBy("doc_id").agg(size.alias("n_shingles"), may_link.alias("may_link")))
     release(found)
     return sizes
 
@@ -177,7 +177,7 @@ def _distinct_sets(texts: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
 
     found = save_step(map_batches(texts, sets_of, "doc_id long, digest binary, shingles array<long>"))
     sets = save_step(found.groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("shingles").alias("shingles")))
-    members = save_step(found.join(sets, "digest").select("doc_id", "id").dropDuplicates(["doc_id"]))
+    members = save_narrow(found.join(sets, "digest").select("doc_id", "id").dropDuplicates(["doc_id"]))
     release(found)
     return members, sets.select("id", "shingles")
 
@@ -186,10 +186,10 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """The postings of each set's prefix and one shingle more, without the shingles that only it holds."""
     elements = sets.select("id", F.size("shingles").cast("long").alias("size"), "shingles")
     elements = elements.select("id", "size", F.explode("shingles").alias("signature"))
-    shared = save_step(elements.groupBy("signature").agg(F.count("*").alias("holders")).where("holders > 1"))
+    shared = save_narrow(elements.groupBy("signature").agg(F.count("*").alias("holders")).where("holders > 1"))
     from_the_end = Window.partitionBy("id").orderBy(F.desc("holders"), "signature")
     ranked = elements.join(shared, "signature").withColumn("rest", F.row_number().over(from_the_end).cast("long"))
-    prefixes = save_step(ranked.where((F.col("rest") + 1) * 100 >= percent * F.col("size")))
+    prefixes = save_narrow(ranked.where((F.col("rest") + 1) * 100 >= percent * F.col("size")))
     release(shared)
     return prefixes
 

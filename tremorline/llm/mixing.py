@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tremorline.llm.steps import map_batches, save_step
+from tremorline.llm.steps import map_batches, save_narrow
 from tremorline.llm.words import Words, text_blocks
 
 # Every source has a schedule, so sources are configuration; a column with more values than this is refused.
@@ -88,7 +88,7 @@ def plan_mix(
     ``schedules`` gets the sources by code point, with null as a last source of its own. Null and empty texts have
     size 0 and are never drawn. Rows with one id count once, rows without an id not at all.
     """
-    sizes = save_step(_sizes(docs))
+    sizes = save_narrow(_sizes(docs))
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
     sources = totals.limit(MAX_SOURCES + 1).toArrow().sort_by("source")
     if len(sources) > MAX_SOURCES:
@@ -105,7 +105,7 @@ def plan_mix(
     for name, curve in (("rates", rates), ("demand", _integral(rates))):
         sources = sources.append_column(name, pa.array(curve.tolist(), pa.list_(pa.float64())))
     plans = F.broadcast(docs.sparkSession.createDataFrame(sources).withColumnRenamed("source", "planned"))
-    streams = save_step(_with_offsets(sizes.join(plans, F.col("source").eqNullSafe(F.col("planned"))), seed))
+    streams = save_narrow(_with_offsets(sizes.join(plans, F.col("source").eqNullSafe(F.col("planned"))), seed))
     return Mix(streams, _draws(streams, rates.sum(axis=0), max_epochs, whole_documents))
 
 

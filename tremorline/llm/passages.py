@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tremorline.llm.arrays import as_lists, run_starts, spread
 from tremorline.llm.chaining import MAX_GAP_WORDS, align_chain, collinear_chains
-from tremorline.llm.steps import identified_texts, join_by_id, map_batches, save_step
+from tremorline.llm.steps import identified_texts, join_by_id, map_batches, save_narrow, save_step
 from tremorline.llm.words import Words, text_blocks, window_hashes
 from tremorline.storage.workspace import release
 
@@ -59,14 +59,14 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
     """
     texts = identified_texts(docs)
     matches = _match_with_first(_minimizers(texts, rules))
-    chains, stretches = save_step(_chains(matches, rules)), save_step(_shared_stretches(matches, rules))
+    chains, stretches = save_narrow(_chains(matches, rules)), save_narrow(_shared_stretches(matches, rules))
     ends = chains.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id"))
-    involved = save_step(ends.union(stretches.select("doc_id")).distinct())
+    involved = save_narrow(ends.union(stretches.select("doc_id")).distinct())
     words = save_step(_word_hashes(join_by_id(texts, involved, "left_semi")))
 
-    aligned = save_step(_align(chains, words, rules))
+    aligned = save_narrow(_align(chains, words, rules))
     overlooked = _match_with_first(_remaining_runs(stretches, aligned, words, rules.min_words))
-    passages = save_step(aligned.unionByName(_join_runs(overlooked, rules.min_words)).distinct())
+    passages = save_narrow(aligned.unionByName(_join_runs(overlooked, rules.min_words)).distinct())
     release(matches, chains, stretches, involved, words, aligned, overlooked)
     return passages
 
@@ -161,8 +161,8 @@ def _match_with_first(seed_lists: DataFrame) -> DataFrame:
     firsts = seeds.where("is_first").groupBy("seed").agg(
         F.min("doc_id").alias("source_id"), F.min_by("place", "doc_id").alias("source_place"), F.max("doc_id").alias("last")
     )
-    shared = save_step(firsts.where("source_id < last").drop("last"))
-    matches = save_step(seeds.join(shared, "seed").select("doc_id", "place", "source_id", "source_place"))
+    shared = save_narrow(firsts.where("source_id < last").drop("last"))
+    matches = save_narrow(seeds.join(shared, "seed").select("doc_id", "place", "source_id", "source_place"))
     release(seed_lists, shared)
     return matches
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorline.llm.kneser_ney import train_trigram_model
-from tremorline.llm.steps import identified_texts, join_by_id, save_step
+from tremorline.llm.steps import identified_texts, join_by_id, save_narrow
 from tremorline.storage.workspace import release
 
 # The mean surprise of n words varies by chance, so a text may exceed its limit by this many nats divided by √n.
@@ -26,11 +26,11 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.5
     Null and blank texts have no perplexity and are not kept. A null language is one of its own, and a language with
     only trusted documents has no threshold. A repeated row is reported once, and rows without an id are left out.
     """
-    trusted_ids = save_step(trusted_ids.select("doc_id").distinct())
+    trusted_ids = save_narrow(trusted_ids.select("doc_id").distinct())
     model = train_trigram_model(join_by_id(identified_texts(docs), trusted_ids, "left_semi"))
     languages = docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("lang").alias("lang"))
-    scored = save_step(languages.join(model.perplexities(docs), "doc_id", "left").fillna(0, ["n_words"]))
-    typical = save_step(_quantiles(scored.join(trusted_ids, "doc_id", "left_anti"), quantile))
+    scored = save_narrow(languages.join(model.perplexities(docs), "doc_id", "left").fillna(0, ["n_words"]))
+    typical = save_narrow(_quantiles(scored.join(trusted_ids, "doc_id", "left_anti"), quantile))
     release(trusted_ids, model.counts)
 
     threshold = tolerance * F.col("typical") * F.exp(F.try_divide(F.lit(CHANCE_ALLOWANCE), F.sqrt("n_words")))
@@ -41,7 +41,7 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.5
 
 def drop_poor_documents(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """The rows that ``judge_quality`` does not reject, with all their columns."""
-    return join_by_id(docs, save_step(judge_quality(docs, trusted_ids).where("NOT kept").select("doc_id")), "left_anti")
+    return join_by_id(docs, save_narrow(judge_quality(docs, trusted_ids).where("NOT kept").select("doc_id")), "left_anti")
 
 
 def _quantiles(scored: DataFrame, quantile: float) -> DataFrame:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tremorline.llm.steps import identified_texts, join_by_id, save_step
+from tremorline.llm.steps import identified_texts, join_by_id, save_narrow
 from tremorline.llm.trigrams import ANY_TEXT, matching_documents, trigram_postings, trigram_query
 
 
@@ -63,7 +63,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, index:
     if queries:
         if index is None:
             index = trigram_postings(texts, set().union(*(query.trigrams() for query in queries.values())))
-        texts = join_by_id(texts, save_step(matching_documents(index, list(queries.values()))), "left")
+        texts = join_by_id(texts, save_narrow(matching_documents(index, list(queries.values()))), "left")
     is_candidate = {rule: F.get("matches", number) for number, rule in enumerate(queries)}
     verified = (F.when(is_candidate.get(rule, F.lit(True)), _match_lengths(rule)) for rule in rules)
     numbered = F.transform(F.array(*verified), lambda lengths, rule: F.struct(rule.alias("rule"), lengths.alias("of")))

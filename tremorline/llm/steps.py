@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tremorline.session import session_settings
 from tremorline.storage.workspace import materialize, work_folder
 
 # Rows of a few numbers each, so that a broadcast stays near 100 MB.
 BROADCAST_ROWS = 2_000_000
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_PARTITIONS_PER_NARROW_FILE = 16
 _shipped_to = weakref.WeakSet()
 _shipping = threading.Lock()
 
@@ -60,13 +61,18 @@ def map_batches(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iter
 
 def save_step(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder, and release the shuffle files behind them, which no retry needs now."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with session_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         return materialize(rows)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+
+
+def save_narrow(rows: DataFrame) -> DataFrame:
+    """``save_step`` for ids, counts and hashes.
+
+    They are far smaller than the texts for which the shuffle partitions are sized, so that a file per task would
+    fill the shared folder with tiny ones.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return save_step(rows.repartition(partitions // _PARTITIONS_PER_NARROW_FILE + 1))
 
 
 def identified_texts(docs: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorline.llm.arrays import as_lists
-from tremorline.llm.steps import identified_texts, map_batches, save_step
+from tremorline.llm.steps import identified_texts, map_batches, save_narrow, save_step
 from tremorline.llm.subwords import Bags, SubwordClassifier, count_subwords, word_subwords
 from tremorline.llm.words import text_blocks
 from tremorline.storage.workspace import release
@@ -35,7 +35,7 @@ def train_toxicity(
     """
     texts = identified_texts(docs)
     labels = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)").distinct()
-    labels = save_step(labels.join(texts, "doc_id", "left_semi"))
+    labels = save_narrow(labels.join(texts, "doc_id", "left_semi"))
     by_chance = (F.xxhash64("doc_id"), "doc_id")
     chosen = [labels.where(F.col("toxic") == value).orderBy(*by_chance).limit(examples_per_class) for value in (0, 1)]
     examples = texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorline.llm.arrays import run_starts, spread
-from tremorline.llm.steps import map_batches, save_step
+from tremorline.llm.steps import map_batches, save_narrow, save_step
 
 # Pivots are fitted on at most so many components in all. They affect only the cost of a search.
 SAMPLE_COMPONENTS = 1_000_000
@@ -76,9 +76,9 @@ class PivotIndex:
 
         gap = F.struct(F.abs(F.col("near") + F.col("far") - F.col("low") - F.col("high")), "shard")
         nearest = own.join(directory, "pivot").groupBy("block", "pivot").agg(F.min_by("shard", gap).alias("shard"))
-        home = save_step(nearest.select("block", "shard").distinct())
+        home = save_narrow(nearest.select("block", "shard").distinct())
         unbounded = blocks.withColumn("floors", F.lit(None).cast("array<struct<query_id:long,score:long>>"))
-        first = save_step(_best(self._visit(home, unbounded, k), k))
+        first = save_narrow(_best(self._visit(home, unbounded, k), k))
 
         floors = first.where(F.col("rank") == k).groupBy("block")
         floors = floors.agg(F.collect_list(F.struct("query_id", "score")).alias("floors"))

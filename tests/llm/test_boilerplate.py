@@ -11,7 +11,8 @@ from tremorline.llm.boilerplate import drop_boilerplate, page_texts, visible_tex
 
 
 def test_only_visible_text_is_read():
-    page = '<!DOCTYPE html><script>t="</p>"</script><!-- <p>ad --><P class="a">1 < 2 &amp; <b>bold</b><br> next <style>x'
+    page = '<!DOCTYPE html><script>t="</p>"</script><!-- <p>ad -->'
+    page += '<P class="a">1 < 2 &amp; <b>bold</b><br> next <style>x'
     assert visible_text(page) == "1 < 2 & bold\nnext"
 
 

@@ -76,7 +76,8 @@ def test_a_character_appears_with_its_last_token(ranks, vocabulary):
 
 def test_odd_rows_make_the_round_trip(spark, ranks):
     tokenizer, docs = Tokenizer(spark, ranks), with_odd_rows(documents(spark, [*ODD_TEXTS, "<|endoftext|>"]), 3)
-    assert tokenizer.decode(tokenizer.encode(docs)).collect() == [(row.doc_id, row.text or "") for row in docs.collect()]
+    decoded = tokenizer.decode(tokenizer.encode(docs))
+    assert decoded.collect() == [(row.doc_id, row.text or "") for row in docs.collect()]
     assert tokenizer.encode(docs.limit(0)).isEmpty()
     damaged = spark.createDataFrame([(1, None), (2, [None, -5, 10**6, ranks[b"a"]])], "doc_id long, ids array<int>")
     assert tokenizer.decode(damaged).collect() == [(1, ""), (2, "���a")]

@@ -32,7 +32,8 @@ def drifting_texts(generator: random.Random) -> list[str]:
         for _ in range(25):
             words, edited = list(generator.choice(family)), 1 + length // 15
             at = generator.randrange(len(words) + 1)
-            words[at : at + generator.randint(0, edited)] = generator.choices(vocabulary, k=generator.randint(0, edited))
+            end = at + generator.randint(0, edited)
+            words[at:end] = generator.choices(vocabulary, k=generator.randint(0, edited))
             family.append(words)
         texts += map(" ".join, family)
     generator.shuffle(texts)

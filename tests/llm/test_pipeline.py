@@ -45,7 +45,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, data_dir):
     assert sorted(row.doc_id for row in dissimilar) == sorted({label for _, _, label in classes.values()})
     assert len(dissimilar) < len(distinct) < len(good)
     assert set(mixed) < set(dissimilar) and 1 < max(Counter(mixed).values()) <= 3
-    assert sorted((row.doc_id, row.decoded_sha256) for row in tokens) == sorted((r.doc_id, digest(r.text)) for r in mixed)
+    decoded = sorted((row.doc_id, row.decoded_sha256) for row in tokens)
+    assert decoded == sorted((row.doc_id, digest(row.text)) for row in mixed)
 
 
 def test_empty_tables_give_empty_results(spark, data_dir, tmp_path):

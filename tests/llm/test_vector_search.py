@@ -14,7 +14,7 @@ def embeddings(spark, vectors):
 
 
 def all_scores(vectors, query_ids, k):
-    usable = {i: v for i, v in enumerate(vectors) if v is not None and all(x is not None and math.isfinite(x) for x in v)}
+    usable = {i: v for i, v in enumerate(vectors) if v is not None and None not in v and all(map(math.isfinite, v))}
     whole = {i: [math.floor(1024 * x) for x in vector] for i, vector in usable.items()}
     for query in (query for query in query_ids if query in whole):
         scores = {i: sum(x * y for x, y in zip(whole[query], vector)) for i, vector in whole.items() if i != query}

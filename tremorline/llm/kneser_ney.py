@@ -100,7 +100,8 @@ def train_trigram_model(trusted: DataFrame, task_bytes: int = 32 << 20) -> Trigr
     counts = save_step(_merge_counts(partial.union(every_shard).withColumn("slice", F.lit(0))))
     tally, continuations = _continuations(counts)
     unigrams = _interpolate((continuations > 0).sum(axis=0, keepdims=True), np.float32(1 / TOKENS))
-    return TrigramModel(lexicon, shards, counts, discounts_from(tally), _interpolate(continuations, unigrams), task_bytes)
+    bigrams = _interpolate(continuations, unigrams)
+    return TrigramModel(lexicon, shards, counts, discounts_from(tally), bigrams, task_bytes)
 
 
 class _Shard:

@@ -93,7 +93,8 @@ def drop_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
                 row["passages"] = row["passages"] or []
                 if row["passages"]:
                     removed = _covered(row["passages"], last - first)
-                    row.update(removed_words=removed.sum(), text=_without(row["text"], words.starts[first:last], removed))
+                    row["removed_words"] = removed.sum()
+                    row["text"] = _without(row["text"], words.starts[first:last], removed)
             yield rows
 
     schema = (
@@ -159,7 +160,9 @@ def _match_with_first(seed_lists: DataFrame) -> DataFrame:
     seed_lists = save_step(seed_lists)
     seeds = seed_lists.select("doc_id", F.inline(F.arrays_zip("seed", "place", "is_first")))
     firsts = seeds.where("is_first").groupBy("seed").agg(
-        F.min("doc_id").alias("source_id"), F.min_by("place", "doc_id").alias("source_place"), F.max("doc_id").alias("last")
+        F.min("doc_id").alias("source_id"),
+        F.min_by("place", "doc_id").alias("source_place"),
+        F.max("doc_id").alias("last"),
     )
     shared = save_narrow(firsts.where("source_id < last").drop("last"))
     matches = save_narrow(seeds.join(shared, "seed").select("doc_id", "place", "source_id", "source_place"))

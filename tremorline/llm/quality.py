@@ -41,7 +41,8 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.5
 
 def drop_poor_documents(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """The rows that ``judge_quality`` does not reject, with all their columns."""
-    return join_by_id(docs, save_narrow(judge_quality(docs, trusted_ids).where("NOT kept").select("doc_id")), "left_anti")
+    rejected = judge_quality(docs, trusted_ids).where("NOT kept").select("doc_id")
+    return join_by_id(docs, save_narrow(rejected), "left_anti")
 
 
 def _quantiles(scored: DataFrame, quantile: float) -> DataFrame:

@@ -31,7 +31,12 @@ class Rule:
 
 # Values assigned to a telling name, cloud access key ids, and long hexadecimal strings.
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=6,
+    ),
     Rule("access", r"AKIA[A-Z0-9]+", min_length=20),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
@@ -43,8 +48,8 @@ FORMAT_RULES = (
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("stripe", r"[sr]k_live_[A-Za-z0-9]{16,}"),
     Rule("jwt", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
-    Rule("bearer", r"(?i)bearer ([A-Za-z0-9+/_.=~-]+)", 1, 20),
-    Rule("url_password", r"://[^\s:/@]+:([^\s:/@]+)(?=@)", 1, 4),
+    Rule("bearer", r"(?i)bearer ([A-Za-z0-9+/_.=~-]+)", group=1, min_length=20),
+    Rule("url_password", r"://[^\s:/@]+:([^\s:/@]+)(?=@)", group=1, min_length=4),
 )
 
 DEFAULT_RULES = BASE_RULES + FORMAT_RULES

@@ -30,7 +30,7 @@ def text_blocks(
 
 @dataclass(frozen=True)
 class Words:
-    """Word ``i`` is ``data[starts[i]:ends[i]]``, and text ``t`` has the words from ``bounds[t]`` to ``bounds[t + 1]``."""
+    """Word ``i`` is ``data[starts[i]:ends[i]]``, and text ``t`` has those from ``bounds[t]`` to ``bounds[t + 1]``."""
 
     data: np.ndarray
     starts: np.ndarray

@@ -5,6 +5,8 @@ The jobs give the same results in any session; these settings only affect speed.
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -38,6 +40,9 @@ LOCAL_SETTINGS = {
     ),
 }
 
+_settings_lock = threading.Lock()
+_settings_before, _settings_users = {}, Counter()
+
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session on ``local_cores`` cores of this machine, or else wherever spark-submit points."""
@@ -53,12 +58,18 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings of a running session for the length of a block."""
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
+    """Change settings of a running session for a block. Of several threads in such blocks, the last restores them."""
+    with _settings_lock:
         for name, value in settings.items():
+            _settings_before.setdefault((spark, name), spark.conf.get(name))
+            _settings_users[spark, name] += 1
             spark.conf.set(name, value)
+    try:
         yield
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        with _settings_lock:
+            for name in settings:
+                _settings_users[spark, name] -= 1
+                if not _settings_users[spark, name]:
+                    del _settings_users[spark, name]
+                    spark.conf.set(name, _settings_before.pop((spark, name)))

@@ -17,6 +17,11 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def qualified(self) -> str:
+        """The absolute path with its file system."""
+        files, path = self._resolve()
+        return files.makeQualified(path).toString()
+
     def exists(self) -> bool:
         files, path = self._resolve()
         return files.exists(path)

@@ -8,16 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tremorline.concurrency import map_concurrently
 from tremorline.schemas import DOUBLE, TableSpec
+from tremorline.session import session_settings
 from tremorline.storage.folders import Location, ScratchFolder
 from tremorline.storage.workspace import work_folder
 
-SMALL_WRITE_ROWS = 200_000
+# A small write is mostly the opening of files, so merging its partitions by size would leave them all to one task.
+_WHILE_WRITING = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
 class TableError(Exception):
@@ -51,8 +53,9 @@ def distinct_values(rows: DataFrame, column: str) -> list:
 class Table:
     """One table. Where a method takes ``partitions``, they are values of the first partition column."""
 
-    def __init__(self, root: Location, spec: TableSpec):
+    def __init__(self, root: Location, spec: TableSpec, catalog_name: str | None = None):
         self.spark = root.spark
+        self.catalog_name = catalog_name
         self.spec = spec
         self.location = root / f"{spec.name}.parquet"
         self._staging = root / "_staged" / spec.name
@@ -86,6 +89,17 @@ class Table:
             if missing:
                 raise TableError(f"table {self.spec.name} lacks the columns {sorted(missing)}")
 
+    def verify_folders(self) -> None:
+        """Fail if the stored files are split by other columns, as a write would then make the table unreadable."""
+        folder, stored = self.location, []
+        while first := next((name for name in folder.names() if not name.startswith(("_", "."))), None):
+            if "=" not in first:
+                break
+            stored.append(first.partition("=")[0])
+            folder /= first
+        if first and tuple(stored) != self.spec.partition_by:
+            raise TableError(f"table {self.spec.name} is split by {stored}, not by {list(self.spec.partition_by)}")
+
     def append(self, rows: DataFrame) -> None:
         self._write(rows, "append")
 
@@ -94,6 +108,12 @@ class Table:
         self.create()
         self.append(rows.join(self.read(partitions).select(*keys), list(keys), "left_anti"))
 
+    def remove_matching(self, keys: DataFrame, partitions: Collection) -> None:
+        """Remove the rows of ``partitions`` that agree with a row of ``keys``. Partitions without any are untouched."""
+        affected = distinct_values(self.read(partitions).join(keys, keys.columns, "left_semi"), self._partition)
+        if affected:
+            self.rewrite(self.read(affected).join(keys, keys.columns, "left_anti"), affected)
+
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` has data. A failed job leaves them as they were."""
         self._write(rows, "overwrite")
@@ -101,23 +121,20 @@ class Table:
     def replace(self, rows: DataFrame, partitions: Collection = ()) -> int:
         """Like ``overwrite_partitions``, but also empty those of ``partitions`` that get no rows.
 
-        Returns the number of new rows. They are counted before they are written, so cache costly ones.
+        Returns the number of new rows.
         """
         if len(self.spec.partition_by) != 1:
             raise TableError(f"{self.spec.name}: only a table with one partition column can be replaced by parts")
-        counts = {str(value): count for value, count in rows.groupBy(self._partition).count().collect()}
-        row_count = sum(counts.values())
+        written = Observation()
         self.create()
-        if counts:
-            # A small write is mostly the opening of files, and going by size would leave them all to one task.
-            tasks = min(len(counts), self.spark.sparkContext.defaultParallelism)
-            self._write(rows, "overwrite", tasks if row_count <= SMALL_WRITE_ROWS else None)
-        for value in sorted(set(map(str, partitions)) - set(counts)):
+        self._write(rows, "overwrite", written)
+        for value in sorted(set(map(str, partitions)) - set(map(str, written.get["partitions"]))):
             folder = self.location / f"{self._partition}={value}"
             if folder.exists():
                 nothing = conform(rows, self.spec).drop(self._partition).limit(0)
                 nothing.write.mode("overwrite").parquet(folder.path)
-        return row_count
+        self._refresh()
+        return written.get["rows"]
 
     def rewrite(self, rows: DataFrame, partitions: Collection = ()) -> None:
         """Replace ``partitions``, or an unpartitioned table whole, by rows that a rerun could not rebuild.
@@ -160,46 +177,54 @@ class Table:
         if not self.location.exists():
             raise TableError(f"table {self.spec.name} is missing at {self.location.path}")
 
-    def _write(self, rows: DataFrame, mode: str, tasks: int | None = None) -> None:
-        rows, folders = conform(rows, self.spec), self.spec.partition_by
+    def _write(self, rows: DataFrame, mode: str, written: Observation | None = None) -> None:
+        folders = self.spec.partition_by
         # Rebalancing merges small partitions into few files and splits a large one over many tasks.
-        rows = rows.repartition(tasks, *folders) if tasks else rows.hint("rebalance", *folders)
+        rows = conform(rows, self.spec).hint("rebalance", *folders)
+        if written is not None:
+            rows = rows.observe(written, F.count("*").alias("rows"), F.collect_set(self._partition).alias("partitions"))
         if self.spec.sort_by:
             rows = rows.sortWithinPartitions(*folders, *self.spec.sort_by)
         writer = rows.write.mode(mode).partitionBy(*folders).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.location.path)
+        with session_settings(rows.sparkSession, _WHILE_WRITING if folders else {}):
+            writer.parquet(self.location.path)
+        self._refresh()
+
+    def _refresh(self) -> None:
+        if self.catalog_name:
+            self.spark.catalog.refreshTable(self.catalog_name)
 
 
 class Warehouse:
     """A folder of tables. Inputs, watch lists, raw tables and reports may share one or have their own."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, is_sandbox: bool = False):
         self.spark = spark
         self.root = Location(spark, str(folder))
+        self.is_sandbox = is_sandbox
+        self.catalog_names: dict[str, str] = {}
+
+    def table(self, spec: TableSpec) -> Table:
+        """The table for reading."""
+        return Table(self.root, spec, self.catalog_names.get(spec.name))
 
     def read(self, spec: TableSpec) -> DataFrame:
-        return Table(self.root, spec).read()
+        return self.table(spec).read()
 
     def verify(self, spec: TableSpec) -> None:
-        Table(self.root, spec).verify()
+        self.table(spec).verify()
 
     def open(self, spec: TableSpec) -> Table:
-        """The table for writing, after finishing a rewrite of it that was interrupted."""
-        table = Table(self.root, spec)
+        """The table for writing, after checking its folders and finishing a rewrite of it that was interrupted."""
+        table = self.table(spec)
+        table.verify_folders()
         table.finish_rewrites()
         return table
 
     def sandbox(self, *specs: TableSpec) -> Warehouse:
         """A new warehouse in the shared work folder with copies of the given tables, to try a job on."""
-        sandbox = Warehouse(self.spark, work_folder(self.spark, "sandbox").path)
-
-        def copy(spec: TableSpec) -> None:
-            if spec.partition_by:
-                sandbox.open(spec).replace(self.read(spec))
-            else:
-                sandbox.open(spec).append(self.read(spec))
-
-        map_concurrently(self.spark, copy, specs)
+        sandbox = Warehouse(self.spark, work_folder(self.spark, "sandbox").path, is_sandbox=True)
+        map_concurrently(self.spark, lambda spec: sandbox.open(spec).append(self.read(spec)), specs)
         return sandbox
 
 

@@ -156,7 +156,27 @@ def test_ridge_regression_per_group(spark):
     rows = [(group, *map(float, row)) for group, sample in samples.items() for row in sample]
     incomplete = ("many", 9.0, None, 9.0, 9.0)
     frame = tuples(spark, "group string, a double, b double, c double, y double", [*rows, incomplete])
-    for group, weights in values(fit_ridge(frame, ["group"], ["a", "b", "c"], "y", penalty=0.5)):
+    for group, weights, errors in values(fit_ridge(frame, ["group"], ["a", "b", "c"], "y", penalty=0.5)):
         features, target = samples[group][:, :3], samples[group][:, 3]
         assert weights == pytest.approx(np.linalg.solve(features.T @ features + 0.5 * np.eye(3), features.T @ target))
+        variance = ((target - features @ weights) ** 2).sum() / max(len(target) - 3, 1)
+        expected = np.sqrt(variance * np.linalg.inv(features.T @ features + 0.5 * np.eye(3)).diagonal())
+        assert errors == (pytest.approx(expected) if group == "many" else [None] * 3)
     assert values(fit_ridge(frame.where("a > 99"), [], ["a", "b"], "y", penalty=0.5), "weights") == [[0.0, 0.0]]
+
+
+def test_every_one_of_many_hot_keys_is_split(spark, configure):
+    configure(SHUFFLE_JOINS_ONLY)
+    rows = spark.range(60_000).withColumn("key", F.col("id") % 1_500)
+    joined = SaltedRows(rows, ["key"], "id", rows_per_task=2).join(spark.range(1_500).toDF("key"))
+    tasks = joined.withColumn("task", F.spark_partition_id())
+    tasks = tasks.groupBy("key").agg(F.count_distinct("task").alias("tasks"))
+    assert joined.count() == 60_000 and min(values(tasks, "tasks")) > 1
+
+
+def test_a_graph_loop_keeps_only_its_last_step(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tremorline.storage.workspace.shared_folder", lambda _: str(tmp_path))
+    chain = spark.range(40).select(F.col("id").alias("node"), F.nullif(F.col("id") - 1, F.lit(-1)).alias("parent"))
+    assert values(graphs.tree_roots(chain), "root") == [0] * 40
+    assert len(set(values(graphs.connected_components(chain.toDF("source", "target")), "component"))) == 1
+    assert len(list(tmp_path.iterdir())) == 2

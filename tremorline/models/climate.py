@@ -72,6 +72,6 @@ def impute_mean_temperature(raw: DataFrame, cutoff: date) -> DataFrame:
     weights = fit_ridge(plausible, [], list(features), "offset", IMPUTATION_PENALTY)
     return (
         prepared.where(~in_training)
-        .withColumn("weights", weights.scalar())
+        .withColumn("weights", weights.select("weights").scalar())
         .select(*readings.columns, (midpoint + predict("weights", list(features))).alias("estimated_mean_c"))
     )

@@ -47,7 +47,7 @@ def forecast_conflict_counts(
     prediction = F.greatest(baseline + noise * predict("weights", list(features)), F.lit(0.0))
     return (
         days.where(forecast.contains("event_date"))
-        .withColumn("weights", weights.scalar())
+        .withColumn("weights", weights.select("weights").scalar())
         .select(
             "country_code",
             F.col("event_date").alias("forecast_date"),

@@ -169,3 +169,16 @@ def nearest_origin(links: DataFrame, origins: DataFrame, keys: Sequence[str]) ->
         steps += STEPS_PER_WRITE
         if reached.where(F.col("hops") == steps).isEmpty():
             return reached
+
+
+def tree_roots(parents: DataFrame) -> DataFrame:
+    """``node`` and ``root`` for a forest given as ``node`` and ``parent``, which is null for a root.
+
+    Every node takes over its ancestor's ancestor, so the passes grow with the logarithm of the depth.
+    """
+    start = (F.coalesce("parent", "node").alias("root"), F.isnull("parent").alias("arrived"))
+    known = materialize(parents.select("node", *start))
+    while not known.where("NOT arrived").isEmpty():
+        onward = known.drop("arrived").join(known.toDF("root", "further", "arrived"), "root")
+        known = _superseding(materialize(onward.select("node", F.col("further").alias("root"), "arrived")), known)
+    return known.drop("arrived")

@@ -34,3 +34,8 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= size)
+
+
+def row_fingerprint(columns: Sequence[str]) -> Column:
+    """A hash that tells versions of a row apart, so that they can be compared without shuffling their columns."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))

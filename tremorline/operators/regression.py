@@ -20,18 +20,33 @@ def fit_ridge(
 ) -> DataFrame:
     """Per key, ``weights``: one coefficient per feature, without intercept, shrunk towards 0 by ``penalty``.
 
+    ``errors`` are their standard errors, null for a key with no more rows than features.
     Rows with a null are ignored. Without keys there is exactly one row, all zeros if there is no data.
     """
     if penalty <= 0:
         raise ValueError("the penalty must be positive, so that every group has a solution")
 
-    def product_sum(left: str, right: str) -> Column:
-        return total(F.col(left) * F.col(right)) + (penalty if left == right else 0.0)
+    size = len(features)
 
-    equations = F.array(*(F.array(*(product_sum(a, b) for b in (*features, target))) for a in features))
-    sums = rows.dropna(subset=[*features, target]).groupBy(*keys).agg(equations.alias("equations"))
-    solved = F.aggregate(F.lit(list(range(len(features)))), "equations", _eliminate)
-    return sums.select(*keys, F.transform(solved, lambda row: row[len(features)]).alias("weights"))
+    def product_sum(left: str, right: str) -> Column:
+        return total(F.col(left) * F.col(right))
+
+    def equation(feature: str) -> Column:
+        """A row of the normal equations, then of the unit matrix, which elimination turns into the inverse."""
+        matrix = (product_sum(feature, other) + penalty * (feature == other) for other in features)
+        return F.array(*matrix, product_sum(feature, target), *(F.lit(float(feature == other)) for other in features))
+
+    sums = rows.dropna(subset=[*features, target]).groupBy(*keys).agg(
+        F.array(*map(equation, features)).alias("equations"),
+        product_sum(target, target).alias("squares"),
+        F.greatest(F.count("*") - size, F.lit(0)).alias("freedom"),
+    )
+    solved = sums.withColumn("solved", F.aggregate(F.lit(list(range(size))), "equations", _eliminate))
+    weights = [F.col("solved")[index][size] for index in range(size)]
+    explained = sum(w * (F.col("equations")[index][size] + penalty * w) for index, w in enumerate(weights))
+    variance = F.try_divide(F.greatest(F.col("squares") - explained, F.lit(0.0)), "freedom")
+    errors = [F.sqrt(variance * F.col("solved")[index][size + 1 + index]) for index in range(size)]
+    return solved.select(*keys, F.array(*weights).alias("weights"), F.array(*errors).alias("errors"))
 
 
 def _eliminate(equations: Column, pivot: Column) -> Column:

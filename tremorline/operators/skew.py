@@ -11,11 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_TASK = 1_000_000
+from tremorline.storage.workspace import materialize
 
-# Bounds the broadcast list of hot keys. A key that misses the list holds under a thousandth of the rows and
-# is joined unsalted, with the same result.
-MAX_HOT_KEYS = 1_000
+ROWS_PER_TASK = 1_000_000
 
 
 class SaltedRows:
@@ -24,15 +22,9 @@ class SaltedRows:
     def __init__(self, rows: DataFrame, keys: Sequence[str], spread_by: str, rows_per_task: int = ROWS_PER_TASK):
         """``spread_by`` names a column that varies within a key; hashing it keeps task retries repeatable."""
         self._rows, self._keys, self._spread_by = rows, list(keys), spread_by
-        largest = (
-            rows.groupBy(*keys)
-            .agg(F.ceil(F.count("*") / rows_per_task).alias("salts"))
-            .where(F.col("salts") > 1)
-            .orderBy(F.desc("salts"))
-            .limit(MAX_HOT_KEYS)
-        )
-        found = largest.collect()
-        self._hot_keys = rows.sparkSession.createDataFrame(found, largest.schema) if found else None
+        sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_task).alias("salts"))
+        hot_keys = materialize(sizes.where(F.col("salts") > 1))
+        self._hot_keys = None if hot_keys.isEmpty() else hot_keys
 
     def join(self, lookup: DataFrame, keep_unmatched: bool = False) -> DataFrame:
         """The inner join with ``lookup`` on the keys, or the left join if ``keep_unmatched``."""
@@ -45,4 +37,4 @@ class SaltedRows:
         return spread.join(repeated, [*self._keys, "salt"], how).drop("salt")
 
     def _salted(self, side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(F.broadcast(self._hot_keys), self._keys, "left").withColumn("salt", salt).drop("salts")
+        return side.join(self._hot_keys, self._keys, "left").withColumn("salt", salt).drop("salts")

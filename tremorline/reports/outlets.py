@@ -26,7 +26,7 @@ def outlet_profile(events: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("events"), F.count("avgtone").alias("toned"), F.sum("avgtone").alias("tone"))
     ).where(F.col("outlet") != "")
     mean_tone = F.try_divide(F.sum("tone"), F.sum("toned"))
-    usual = by_kind.groupBy("kind").agg(mean_tone.alias("usual_tone"))
+    usual = materialize(by_kind.groupBy("kind").agg(mean_tone.alias("usual_tone")))
     return (
         by_kind.join(usual, "kind")
         .groupBy("outlet")

@@ -26,6 +26,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> str:
     """The folder that holds the sample tables in three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -69,6 +71,16 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, tmp_path / "warehouse")
 
 
+@pytest.fixture
+def clean_catalog(spark):
+    """Unregister what a test has put into the catalog."""
+    yield
+    for schema, kind in (("staging", "VIEW"), ("raw", "TABLE"), ("marts", "TABLE")):
+        if spark.catalog.databaseExists(schema):
+            for entry in spark.sql(f"SHOW TABLES IN {schema}").where("NOT isTemporary").collect():
+                spark.sql(f"DROP {kind} {schema}.{entry.tableName}")
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

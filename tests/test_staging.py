@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from tests.builders import day, energy, values, write_tables
-from tremorline.plans.staging import VIEWS, build_staging
+from tests.builders import day, energy, frame, values, write_tables
+from tests.expectations import assert_same_table
+from tremorline.plans.staging import VIEWS, build_staging, register_staging, stage_energy
 from tremorline.schemas import RAW_ENERGY, RAW_TABLES, STRING, TableSpec
-from tremorline.storage.warehouse import TableError
+from tremorline.storage.warehouse import TableError, Warehouse
 
 
 @pytest.fixture(autouse=True)
@@ -30,3 +31,26 @@ def test_a_source_without_a_needed_column_stops_the_build(warehouse):
     write_tables(warehouse.root.path, {TableSpec(RAW_ENERGY.name, {"series_id": STRING}): [{"series_id": "STOCKS"}]})
     with pytest.raises(TableError, match="raw_energy_data lacks the columns .*'value'"):
         build_staging(warehouse)
+
+
+def test_a_catalog_view_shows_later_loads_without_a_new_build(spark, tmp_path, clean_catalog):
+    lake = Warehouse(spark, tmp_path / "lake")
+    lake.open(RAW_ENERGY).create()
+    view = stage_energy.register(lake)
+    assert spark.table(view).isEmpty()
+    lake.open(RAW_ENERGY).append(frame(spark, RAW_ENERGY, [energy("", 1.0), energy("", 2.0, pipeline_date=day(1))]))
+    assert values(spark.table(view), "metric_value") == [1.0, 2.0]
+
+    other_job = spark.newSession()
+    Warehouse(other_job, tmp_path / "lake").open(RAW_ENERGY).replace(frame(other_job, RAW_ENERGY, [energy("", 3.0)]))
+    for _ in range(2):
+        assert values(spark.newSession().table(view), "metric_value", "pipeline_date") == [(2.0, day(1)), (3.0, day())]
+        stage_energy.register(lake)
+    with pytest.raises(TableError, match="raw.raw_energy_data is already in use"):
+        stage_energy.register(lake.sandbox(RAW_ENERGY))
+
+
+def test_catalog_views_return_what_the_jobs_see(spark, data_root, clean_catalog):
+    samples = Warehouse(spark, f"{data_root}/sf0.001")
+    for view, name in zip(VIEWS, register_staging(samples)):
+        assert_same_table(spark.newSession().table(name).toArrow(), view(samples.read(view.source)).toArrow())

@@ -7,13 +7,16 @@ HEAVY and a missing impact score LOW. The raw quality checks count how often tha
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Mapping
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tremorline.functions import as_column
+from tremorline.functions.text import sql_literal
 
 # Root codes of the event feed that count as conflict, with their event types.
 CONFLICT_TYPES = {"14": "PROTEST", "17": "COERCE", "18": "ASSAULT", "19": "FIGHT", "20": "MASS_VIOLENCE"}
@@ -27,21 +30,24 @@ EXTREME_IMPACT = -8
 HEAVY_RAIN_MM = 20
 HIGH_WIND_KMH = 60
 
+_COMPARISONS = {"=": operator.eq, "<": operator.lt, "<=": operator.le, ">": operator.gt, "LIKE": F.like}
 
-def _first_match(
-    value: Column | str, test: Callable[[Column, Any], Column], rules: Mapping[Any, Any], fallback: Any
-) -> Column:
-    """The label of the first rule whose key passes ``test(value, key)``."""
-    value = as_column(value)
-    (key, label), *others = rules.items()
-    case = F.when(test(value, key), label)
-    for key, label in others:
-        case = case.when(test(value, key), label)
-    return case.otherwise(fallback)
 
+@dataclass(frozen=True)
+class Grade:
+    """Labels a value by the first of its ``rules`` that holds. A rule is a comparison, a constant and a label."""
 
-def _like(text: Column, pattern: str) -> Column:
-    return text.like(pattern)
+    rules: Sequence[tuple[str, Any, Any]]
+    fallback: Any
+
+    def __call__(self, value: Column | str) -> Column:
+        first, *others = ((_COMPARISONS[test](as_column(value), F.lit(key)), label) for test, key, label in self.rules)
+        return reduce(lambda case, branch: case.when(*branch), others, F.when(*first)).otherwise(self.fallback)
+
+    def sql(self, value: str) -> str:
+        """The same as SQL, for a view in the catalog."""
+        cases = (f"WHEN {value} {test} {sql_literal(key)} THEN {sql_literal(label)}" for test, key, label in self.rules)
+        return f"CASE {' '.join(cases)} ELSE {sql_literal(self.fallback)} END"
 
 
 def is_conflict(root_code: Column | str) -> Column:
@@ -52,50 +58,37 @@ def is_extreme(goldstein_scale: Column | str) -> Column:
     return as_column(goldstein_scale) <= EXTREME_IMPACT
 
 
-def conflict_type(root_code: Column | str) -> Column:
-    """The event type of a root code."""
-    return _first_match(root_code, operator.eq, CONFLICT_TYPES, "OTHER")
-
-
-def severity_level(goldstein_scale: Column | str) -> Column:
-    """An event's grade by the highest impact score that earns it; the scale runs from -10, the worst, to 10."""
-    at_most = {EXTREME_IMPACT: "EXTREME", -5: "HIGH", -2: "MODERATE"}
-    return _first_match(goldstein_scale, operator.le, at_most, "LOW")
-
-
-def alert_score(clean_level: Column | str) -> Column:
-    """The score of a trimmed, upper-case alert level."""
-    return _first_match(clean_level, operator.eq, ALERT_SCORES, 0)
-
-
-def price_category(series_name: Column | str) -> Column:
-    """A price's category by case-sensitive name patterns. The underscore in the last stands for any character."""
-    patterns = {"%crude%": "OIL", "%oil%": "OIL", "%gas%": "GAS", "%usd_to%": "CURRENCY"}
-    return _first_match(series_name, _like, patterns, "OTHER")
-
+# The event type of a root code.
+conflict_type = Grade([("=", code, kind) for code, kind in CONFLICT_TYPES.items()], "OTHER")
 
-def metric_category(series_name: Column | str) -> Column:
-    """An energy figure's category by case-sensitive name patterns."""
-    patterns = {
-        "%stocks%": "INVENTORY",
-        "%production%": "PRODUCTION",
-        "%utilization%": "UTILIZATION",
-        "%imports%": "IMPORTS",
-    }
-    return _first_match(series_name, _like, patterns, "OTHER")
+# An event's grade by its impact, which runs from -10, the worst, to 10.
+severity_level = Grade([("<=", EXTREME_IMPACT, "EXTREME"), ("<=", -5, "HIGH"), ("<=", -2, "MODERATE")], "LOW")
 
+# The score of a trimmed, upper-case alert level.
+alert_score = Grade([("=", level, score) for level, score in ALERT_SCORES.items()], 0)
 
-def precipitation_level(millimetres: Column | str) -> Column:
-    """A day's grade by the rainfall that it stays below."""
-    wet = _first_match(millimetres, operator.lt, {5: "LIGHT", HEAVY_RAIN_MM: "MODERATE"}, "HEAVY")
-    return F.when(as_column(millimetres) == 0, "DRY").otherwise(wet)
+# A price's category by case-sensitive patterns of its name. The underscore in the last stands for any character.
+price_category = Grade(
+    [("LIKE", "%crude%", "OIL"), ("LIKE", "%oil%", "OIL"), ("LIKE", "%gas%", "GAS"), ("LIKE", "%usd_to%", "CURRENCY")],
+    "OTHER",
+)
 
+# An energy figure's category by case-sensitive patterns of its name.
+metric_category = Grade(
+    [
+        ("LIKE", "%stocks%", "INVENTORY"),
+        ("LIKE", "%production%", "PRODUCTION"),
+        ("LIKE", "%utilization%", "UTILIZATION"),
+        ("LIKE", "%imports%", "IMPORTS"),
+    ],
+    "OTHER",
+)
 
-def wind_severity(speed_kmh: Column | str) -> Column:
-    """A day's grade by the wind speed that it exceeds."""
-    return _first_match(speed_kmh, operator.gt, {90: "EXTREME", HIGH_WIND_KMH: "HIGH", 30: "MODERATE"}, "LOW")
+# A day's grade by its rainfall in millimetres.
+precipitation_level = Grade([("=", 0, "DRY"), ("<", 5, "LIGHT"), ("<", HEAVY_RAIN_MM, "MODERATE")], "HEAVY")
 
+# A day's grade by its top wind speed in kilometres per hour.
+wind_severity = Grade([(">", 90, "EXTREME"), (">", HIGH_WIND_KMH, "HIGH"), (">", 30, "MODERATE")], "LOW")
 
-def trade_vulnerability(trade_pct_of_gdp: Column | str) -> Column:
-    """A country's grade by the share of trade in its output that it exceeds."""
-    return _first_match(trade_pct_of_gdp, operator.gt, {100: "EXTREME", 60: "HIGH", 30: "MODERATE"}, "LOW")
+# A country's grade by its trade in percent of its output.
+trade_vulnerability = Grade([(">", 100, "EXTREME"), (">", 60, "HIGH"), (">", 30, "MODERATE")], "LOW")

@@ -43,14 +43,24 @@ def or_default(value: Column | str, default: object) -> Column:
     return F.coalesce(value, F.lit(default))
 
 
-def title_case(text: Column | str) -> Column:
-    """Each word with a capital first letter. Unlike Spark's initcap, punctuation also ends a word."""
-    words = F.split(text, rf"(?U)(?<=[\s{re.escape(WORD_BREAKS)}])")
-    return F.array_join(F.transform(words, _capitalized), "")
+def sql_literal(value: str | float) -> str:
+    """A constant as Spark SQL. Text is written in printable ASCII, which any catalog stores unchanged."""
+    if not isinstance(value, str):
+        return str(value)
+    return "'" + re.sub(r"[\x00-\x1f\x7f-\uffff'\\$]", lambda found: f"\\u{ord(found[0]):04x}", value) + "'"
 
 
-def _capitalized(word: Column) -> Column:
-    return F.concat(F.upper(F.substring(word, 1, 1)), F.lower(F.substr(word, F.lit(2))))
+def clean_code_sql(text: str) -> str:
+    """``clean_code`` as SQL, for a view in the catalog."""
+    unpadded = f"ascii({text}) BETWEEN 33 AND 126 AND ascii(right({text}, 1)) BETWEEN 33 AND 126"
+    return f"upper(if({unpadded}, {text}, btrim({text}, {sql_literal(WHITE_SPACE)})))"
+
+
+def title_case_sql(text: str) -> str:
+    """SQL for each word with a capital first letter. Unlike with Spark's initcap, punctuation also ends a word."""
+    word_start = sql_literal(rf"(?U)(?<=[\s{re.escape(WORD_BREAKS)}])")
+    words = f"transform(split({text}, {word_start}), word -> upper(left(word, 1)) || lower(substr(word, 2)))"
+    return f"if({text} RLIKE '[^A-Za-z ]', array_join({words}, ''), initcap({text}))"
 
 
 def list_entries(text: Column | str) -> Column:

@@ -1,12 +1,10 @@
 -- The staging view over the given table of raw conflict rows.
--- The listed values are the impact scores up to which each severity applies.
 SELECT global_event_id::VARCHAR AS event_id, event_date, event_code, event_root_code, event_type,
        ${clean_code:actor1_country} AS actor1_country, ${title_case:actor1_name} AS actor1_name,
        ${clean_code:actor2_country} AS actor2_country, ${title_case:actor2_name} AS actor2_name,
        goldstein_scale, abs(goldstein_scale) AS severity_abs,
-       coalesce((SELECT arg_min(grade, bound)
-                 FROM (VALUES (-8, 'EXTREME'), (-5, 'HIGH'), (-2, 'MODERATE')) AS grades(bound, grade)
-                 WHERE goldstein_scale <= bound), 'LOW') AS severity_level,
+       CASE WHEN goldstein_scale <= -8 THEN 'EXTREME' WHEN goldstein_scale <= -5 THEN 'HIGH'
+            WHEN goldstein_scale <= -2 THEN 'MODERATE' ELSE 'LOW' END AS severity_level,
        num_mentions, num_sources, num_articles, avg_tone, action_lat AS latitude, action_lon AS longitude,
        ${clean_code:action_country} AS country_code, action_location_name AS location_name,
        source_url, ingested_at, pipeline_date

@@ -1,10 +1,8 @@
--- The listed values are the words that decide a category, in the order in which they are tried.
 SELECT series_id, series_name, frequency, period, value AS metric_value,
-       coalesce((SELECT arg_min(category, priority)
-                 FROM (VALUES (1, 'stocks', 'INVENTORY'), (2, 'production', 'PRODUCTION'),
-                              (3, 'utilization', 'UTILIZATION'), (4, 'imports', 'IMPORTS'))
-                     AS categories(priority, word, category)
-                 WHERE contains(series_name, word)), 'OTHER') AS metric_category,
+       CASE WHEN contains(series_name, 'stocks') THEN 'INVENTORY'
+            WHEN contains(series_name, 'production') THEN 'PRODUCTION'
+            WHEN contains(series_name, 'utilization') THEN 'UTILIZATION'
+            WHEN contains(series_name, 'imports') THEN 'IMPORTS' ELSE 'OTHER' END AS metric_category,
        ingested_at, pipeline_date
 FROM raw_energy_data
 WHERE value IS NOT NULL

@@ -5,7 +5,7 @@ Each view is a filter and a projection. It needs no shuffle and keeps repeated r
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -14,63 +14,99 @@ from pyspark.sql import functions as F
 
 from tremorline import schemas
 from tremorline.functions import grades
-from tremorline.functions.text import clean_code, title_case
+from tremorline.functions.text import clean_code_sql, title_case_sql
 from tremorline.sources.services import EXCHANGE_RATES
+from tremorline.storage.registry import register_table, register_view
 from tremorline.storage.warehouse import Warehouse
 
 
-def stage_conflicts(raw: DataFrame) -> DataFrame:
-    """Dated, typed conflict events with clean codes, actor names in title case and a severity grade."""
-    return raw.where(F.isnotnull("event_date") & F.isnotnull("event_type")).select(
-        F.col("global_event_id").cast("string").alias("event_id"),
+@dataclass(frozen=True)
+class StagingView:
+    """A named view over one raw table. Its parts are SQL, so that jobs and the catalog share one definition."""
+
+    name: str
+    source: schemas.TableSpec
+    condition: str
+    columns: Sequence[str]
+
+    def __call__(self, raw: DataFrame) -> DataFrame:
+        return raw.where(self.condition).selectExpr(*self.columns)
+
+    def publish(self, warehouse: Warehouse) -> DataFrame:
+        """Check the raw table, then make it and this view queryable by name in the session."""
+        warehouse.verify(self.source)
+        raw = warehouse.read(self.source)
+        raw.createOrReplaceTempView(self.source.name)
+        self(raw).createOrReplaceTempView(self.name)
+        return warehouse.spark.table(self.name)
+
+    def register(self, warehouse: Warehouse) -> str:
+        """Put the raw table into the catalog's schema ``raw`` and this view into ``staging``; return its name."""
+        table = register_table(warehouse, self.source, "raw")
+        statement = f"SELECT {', '.join(self.columns)} FROM {table} WHERE {self.condition}"
+        return register_view(warehouse, self.name, "staging", statement)
+
+
+# Dated, typed conflict events with clean codes, actor names in title case and a severity grade.
+stage_conflicts = StagingView(
+    "stg_conflict_events",
+    schemas.RAW_CONFLICTS,
+    "event_date IS NOT NULL AND event_type IS NOT NULL",
+    [
+        "CAST(global_event_id AS STRING) AS event_id",
         "event_date",
         "event_code",
         "event_root_code",
         "event_type",
-        clean_code("actor1_country").alias("actor1_country"),
-        title_case("actor1_name").alias("actor1_name"),
-        clean_code("actor2_country").alias("actor2_country"),
-        title_case("actor2_name").alias("actor2_name"),
+        f"{clean_code_sql('actor1_country')} AS actor1_country",
+        f"{title_case_sql('actor1_name')} AS actor1_name",
+        f"{clean_code_sql('actor2_country')} AS actor2_country",
+        f"{title_case_sql('actor2_name')} AS actor2_name",
         "goldstein_scale",
-        F.abs("goldstein_scale").alias("severity_abs"),
-        grades.severity_level("goldstein_scale").alias("severity_level"),
+        "abs(goldstein_scale) AS severity_abs",
+        f"{grades.severity_level.sql('goldstein_scale')} AS severity_level",
         "num_mentions",
         "num_sources",
         "num_articles",
         "avg_tone",
-        F.col("action_lat").alias("latitude"),
-        F.col("action_lon").alias("longitude"),
-        clean_code("action_country").alias("country_code"),
-        F.col("action_location_name").alias("location_name"),
+        "action_lat AS latitude",
+        "action_lon AS longitude",
+        f"{clean_code_sql('action_country')} AS country_code",
+        "action_location_name AS location_name",
         "source_url",
         "ingested_at",
         "pipeline_date",
-    )
-
+    ],
+)
 
-def stage_prices(raw: DataFrame) -> DataFrame:
-    """Prices that have a date and a value, classified by what is priced."""
-    return raw.where(F.isnotnull("price_date") & F.isnotnull("price_value")).select(
+# Prices that have a date and a value, classified by what is priced.
+stage_prices = StagingView(
+    "stg_commodity_prices",
+    schemas.RAW_PRICES,
+    "price_date IS NOT NULL AND price_value IS NOT NULL",
+    [
         "price_date",
         "series_id",
         "series_name",
         "price_value",
-        F.col("source").alias("data_source"),
-        grades.price_category("series_name").alias("price_category"),
-        F.when(F.col("source") == EXCHANGE_RATES, "CURRENCY").otherwise("COMMODITY").alias("price_type"),
+        "source AS data_source",
+        f"{grades.price_category.sql('series_name')} AS price_category",
+        f"if(source = '{EXCHANGE_RATES}', 'CURRENCY', 'COMMODITY') AS price_type",
         "ingested_at",
         "pipeline_date",
-    )
-
+    ],
+)
 
-def stage_disasters(raw: DataFrame) -> DataFrame:
-    """Disasters that have an id, with type and alert level in one spelling and a score for the level."""
-    level = clean_code("alert_level")
-    return raw.where(F.isnotnull("event_id")).select(
+# Disasters that have an id, with type and alert level in one spelling and a score for the level.
+stage_disasters = StagingView(
+    "stg_disaster_events",
+    schemas.RAW_DISASTERS,
+    "event_id IS NOT NULL",
+    [
         "event_id",
-        clean_code("event_type").alias("event_type"),
-        level.alias("alert_level"),
-        grades.alert_score(level).alias("alert_severity_score"),
+        f"{clean_code_sql('event_type')} AS event_type",
+        f"{clean_code_sql('alert_level')} AS alert_level",
+        f"{grades.alert_score.sql(clean_code_sql('alert_level'))} AS alert_severity_score",
         "severity_value",
         "event_name",
         "description",
@@ -81,44 +117,53 @@ def stage_disasters(raw: DataFrame) -> DataFrame:
         "source",
         "ingested_at",
         "pipeline_date",
-    )
-
+    ],
+)
 
-def stage_weather(raw: DataFrame) -> DataFrame:
-    """Dated readings with their temperature range and grades for rain and wind."""
-    return raw.where(F.isnotnull("observation_date")).select(
+# Dated readings with their temperature range and grades for rain and wind.
+stage_weather = StagingView(
+    "stg_weather_data",
+    schemas.RAW_WEATHER,
+    "observation_date IS NOT NULL",
+    [
         *schemas.MONITORED_REGIONS.columns,
         "observation_date",
         "temp_max_c",
         "temp_min_c",
         "temp_mean_c",
-        (F.col("temp_max_c") - F.col("temp_min_c")).alias("temp_range_c"),
+        "temp_max_c - temp_min_c AS temp_range_c",
         "precipitation_mm",
-        grades.precipitation_level("precipitation_mm").alias("precipitation_level"),
+        f"{grades.precipitation_level.sql('precipitation_mm')} AS precipitation_level",
         "wind_max_kmh",
-        grades.wind_severity("wind_max_kmh").alias("wind_severity"),
+        f"{grades.wind_severity.sql('wind_max_kmh')} AS wind_severity",
         "ingested_at",
         "pipeline_date",
-    )
-
+    ],
+)
 
-def stage_energy(raw: DataFrame) -> DataFrame:
-    """Energy figures that have a value, classified by what is measured."""
-    return raw.where(F.isnotnull("value")).select(
+# Energy figures that have a value, classified by what is measured.
+stage_energy = StagingView(
+    "stg_energy_data",
+    schemas.RAW_ENERGY,
+    "value IS NOT NULL",
+    [
         "series_id",
         "series_name",
         "frequency",
         "period",
-        F.col("value").alias("metric_value"),
-        grades.metric_category("series_name").alias("metric_category"),
+        "value AS metric_value",
+        f"{grades.metric_category.sql('series_name')} AS metric_category",
         "ingested_at",
         "pipeline_date",
-    )
-
+    ],
+)
 
-def stage_countries(raw: DataFrame) -> DataFrame:
-    """Countries with their output in billions and a grade for their dependence on trade."""
-    return raw.where(F.isnotnull("country_code")).select(
+# Countries with their output in billions and a grade for their dependence on trade.
+stage_countries = StagingView(
+    "stg_country_reference",
+    schemas.RAW_COUNTRIES,
+    "country_code IS NOT NULL",
+    [
         "country_code",
         "country_name",
         "population",
@@ -128,41 +173,21 @@ def stage_countries(raw: DataFrame) -> DataFrame:
         "latitude",
         "longitude",
         "gdp_usd",
-        F.round(F.col("gdp_usd") / 1e9, 2).alias("gdp_billions_usd"),
+        "round(gdp_usd / 1e9, 2) AS gdp_billions_usd",
         "trade_pct_of_gdp",
         "imports_pct_of_gdp",
-        grades.trade_vulnerability("trade_pct_of_gdp").alias("trade_vulnerability"),
+        f"{grades.trade_vulnerability.sql('trade_pct_of_gdp')} AS trade_vulnerability",
         "ingested_at",
         "pipeline_date",
-    )
-
-
-@dataclass(frozen=True)
-class StagingView:
-    """A named view over one raw table."""
-
-    name: str
-    source: schemas.TableSpec
-    transform: Callable[[DataFrame], DataFrame]
+    ],
+)
 
-    def publish(self, warehouse: Warehouse) -> DataFrame:
-        """Check the raw table, then make it and this view queryable by name in the session."""
-        warehouse.verify(self.source)
-        raw = warehouse.read(self.source)
-        raw.createOrReplaceTempView(self.source.name)
-        self.transform(raw).createOrReplaceTempView(self.name)
-        return warehouse.spark.table(self.name)
+VIEWS = (stage_conflicts, stage_prices, stage_disasters, stage_weather, stage_energy, stage_countries)
 
 
-CONFLICTS_VIEW = StagingView("stg_conflict_events", schemas.RAW_CONFLICTS, stage_conflicts)
-VIEWS = (
-    CONFLICTS_VIEW,
-    StagingView("stg_commodity_prices", schemas.RAW_PRICES, stage_prices),
-    StagingView("stg_disaster_events", schemas.RAW_DISASTERS, stage_disasters),
-    StagingView("stg_weather_data", schemas.RAW_WEATHER, stage_weather),
-    StagingView("stg_energy_data", schemas.RAW_ENERGY, stage_energy),
-    StagingView("stg_country_reference", schemas.RAW_COUNTRIES, stage_countries),
-)
+def register_staging(warehouse: Warehouse) -> list[str]:
+    """Put all raw tables and views into the catalog, where they outlast the session and show every later load."""
+    return [view.register(warehouse) for view in VIEWS]
 
 
 def build_staging(warehouse: Warehouse) -> DataFrame:

@@ -5,10 +5,12 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import (
     alert,
     alert_feed,
+    daily_weather,
     day,
     fallback_figure,
     feed_event,
@@ -16,11 +18,13 @@ from tests.builders import (
     moment,
     observation,
     preferred_figure,
+    provide,
     response,
     values,
 )
 from tremorline.functions.dates import DateRange
 from tremorline.monitoring import feeds
+from tremorline.plans import loads
 from tremorline.schemas import (
     API_RESPONSES,
     MONITORED_REGIONS,
@@ -230,9 +234,7 @@ def test_field_drift_enters_objects_only_and_counts_a_response_once(landed):
     assert values(drift, "field_path", "responses", "share") == [(path, 1, 0.5) for path in paths]
 
 
-@pytest.mark.parametrize("inline_limit", [1_000, 0])
-def test_conflict_events_match_codes_exactly_in_any_role(spark, monkeypatch, inline_limit):
-    monkeypatch.setattr(events, "MAX_INLINE_HOTSPOTS", inline_limit)
+def test_conflict_events_match_codes_exactly_in_any_role(spark):
     feed = [
         feed_event(1, actor1countrycode="HOT", actor2countrycode="HOT"),
         *[feed_event(2, actor2countrycode="HOT", actiongeo_countrycode=None, eventrootcode="14")] * 2,
@@ -244,3 +246,24 @@ def test_conflict_events_match_codes_exactly_in_any_role(spark, monkeypatch, inl
     dates = DateRange(day(-1), day())
     rows = events.extract_conflicts(frame(spark, WORLD_EVENTS, feed), frame(spark, TRACKED_COUNTRIES), dates)
     assert values(rows, "global_event_id", "event_type") == [(1, "FIGHT"), (2, "PROTEST"), (2, "PROTEST")]
+
+
+def test_text_that_looks_like_an_object_has_no_inner_fields(landed):
+    bodies = [{"error": "{'code': 5}"}, {"note": '{"a": 1}', 'say "x": ': {"real": "{}"}}, r'{"hidden": "\u007b}"}']
+    drift = feeds.field_drift(landed(*(response("FRED", "OIL", body) for body in bodies)))
+    assert values(drift, "field_path") == ["error", "hidden", "note", 'say "x": ', 'say "x": .real']
+
+
+@pytest.mark.parametrize(
+    ("load", "feeds_read"), [(loads.PRICES, 2), (loads.DISASTERS, 2), (loads.WEATHER, 1), (loads.ENERGY, 1)]
+)
+def test_a_regular_body_is_scanned_once_and_needs_no_second_parse(inputs, monkeypatch, load, feeds_read):
+    for check in ("is_json", "is_xml"):
+        monkeypatch.setattr(f"tremorline.sources.responses.{check}", lambda body: F.raise_error(F.col(body)).isNull())
+    others = [response("FRANKFURTER", "EUR", {"rates": {"EUR": 0.9}}), response("USGS", "zone", {"features": [{}]})]
+    figures = [preferred_figure(1), fallback_figure(2, ds=day(1))]
+    provide(inputs, responses=[observation(1), alert_feed(alert("1", "Red")), daily_weather(9), *others, *figures])
+    rows = accepted(load.decode(inputs.read(API_RESPONSES), inputs), load.target.columns)
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert sum("FileScan" in line and "payload" in line for line in plan.splitlines()) == feeds_read
+    assert len(values(rows)) == (1 if load is loads.WEATHER else 2)

@@ -45,7 +45,8 @@ def test_title_case_breaks_at_punctuation_but_not_at_apostrophes_or_digits(check
         "": "",
         None: None,
     }
-    check(text.title_case, cases | {f"a{mark}b": f"A{mark}B" for mark in text.WORD_BREAKS})
+    cases |= {f"a{mark}b": f"A{mark}B" for mark in text.WORD_BREAKS} | {" pORT  GUARD": " Port  Guard"}
+    check(lambda _: F.expr(text.title_case_sql("given")), cases)
 
 
 def test_list_entries(check):
@@ -136,7 +137,10 @@ def test_json_is_well_formed_only_as_a_whole(check):
     sound = [whole, f" {whole}\n", "[]", "null", "5", '"text"', '{"a": 1, "a": 2}']
     cut_off = [whole[:length] for length in range(len(whole))]
     spoiled = [whole + tail for tail in ("x", "]", "}", ",1", whole)] + ["{'a': 1}", '{"a": NaN}', "[1,]", "01", None]
+    spoiled += ['{"a":1},{"end_mark":true}] junk', whole + '], "parts": [{}']
     check(documents.is_json, dict.fromkeys(sound, True) | dict.fromkeys(cut_off + spoiled, False))
+    regular = dict.fromkeys(sound[:2], True) | dict.fromkeys([*cut_off, *spoiled, '{"rates": 5}', "[]"], False)
+    check(lambda given: documents.regular_json(given, "rates map<string, string>").isNotNull(), regular)
 
 
 def test_xml_is_well_formed_only_as_a_whole(check):
@@ -145,7 +149,10 @@ def test_xml_is_well_formed_only_as_a_whole(check):
     sound += ["\N{BYTE ORDER MARK}" + whole, '<rss a="/>"><b/></rss>']
     cut_off = [whole[:length] for length in range(len(whole))]
     spoiled = [f"{whole}x", f"{whole}<rss></rss>", "<rss/><x/>", "<html><br></html>", "<a>&nbsp;</a>", "{}"]
+    spoiled += ["<rss><item>a & b</item></rss>", "<rss><item><b></item></rss>", "<feed></rss>"]
     check(documents.is_xml, dict.fromkeys(sound, True) | dict.fromkeys(cut_off + spoiled, False))
+    regular = {"<rss><item>a</item></rss>\n": True} | dict.fromkeys(cut_off + spoiled, False)
+    check(lambda given: documents.regular_xml(given, "rss", "item array<string>").isNotNull(), regular)
 
 
 def test_distances_across_the_date_line_and_the_pole(spark):

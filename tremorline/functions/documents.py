@@ -1,18 +1,24 @@
 """Strict checks and tolerant parsing of JSON and XML text.
 
 Spark's parsers stop at the end of the first value and keep what they read before an error. A cut-off or
-doubled body must not count as data, so well-formedness is checked on its own.
+doubled body must not count as data, so a mark is put behind it, which the parser reaches only if
+all before it was whole.
 """
 
 from __future__ import annotations
 
+import secrets
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tremorline.functions import as_column
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = '{"end_mark":true}'
+# Drawn at random, so that no body can contain it.
+_MARK_NAME = f"end_{secrets.token_hex(8)}"
+_END_MARK = f'{{"{_MARK_NAME}":true}}'
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _XML_OPTIONS = {
@@ -44,9 +50,34 @@ def is_json(text: Column | str) -> Column:
     def ends_with(elements: Column, mark: object) -> Column:
         return F.slice(elements, 2, 2).eqNullSafe(F.lit([mark]))
 
-    as_object = ends_with(F.from_json(wrapped, "array<struct<end_mark: boolean>>", _STRICT_JSON)["end_mark"], True)
+    marks = F.from_json(wrapped, f"array<struct<{_MARK_NAME}: boolean>>", _STRICT_JSON)[_MARK_NAME]
     as_any_value = ends_with(F.from_json(wrapped, "array<string>", _STRICT_JSON), _END_MARK)
-    return F.when(as_column(text).startswith("{"), as_object).otherwise(as_any_value)
+    return F.when(as_column(text).startswith("{"), ends_with(marks, True)).otherwise(as_any_value)
+
+
+def regular_json(text: Column | str, fields: str) -> Column:
+    """The ``fields`` of a text that is one JSON object of that very shape, in a single parse; else null."""
+    wrapped = F.concat(F.lit(f'{{"{_MARK_NAME}":['), text, F.lit(f",{_END_MARK}]}}"))
+    schema = f"{_MARK_NAME} array<struct<{fields}, {_MARK_NAME} boolean>>, unparsed string"
+
+    def checked(parsed: Column) -> Column:
+        parts = parsed[_MARK_NAME]
+        whole = (F.size(parts) == 2) & F.get(parts, 1)[_MARK_NAME] & parsed["unparsed"].isNull()
+        return F.when(whole, F.get(parts, 0))
+
+    return _apply_once(F.from_json(wrapped, schema, {**_STRICT_JSON, "columnNameOfCorruptRecord": "unparsed"}), checked)
+
+
+def regular_xml(text: Column | str, root: str, fields: str) -> Column:
+    """The ``fields`` of a well-formed text that ends by closing its ``root``, in a single parse; else null."""
+    marked = F.regexp_replace(text, rf"</{root}>[ \t\r\n]*+\z", f"<{_MARK_NAME}>true</{_MARK_NAME}></{root}>")
+    parsed = parse_xml(marked, f"{fields}, {_MARK_NAME} boolean, unparsed string")
+    return _apply_once(parsed, lambda document: F.when(document[_MARK_NAME] & document["unparsed"].isNull(), document))
+
+
+def _apply_once(value: Column, function: Callable[[Column], Column]) -> Column:
+    """``function(value)``, with the value computed once however often the function uses it."""
+    return F.transform(F.array(value), function)[0]
 
 
 def json_records(elements: Column, schema: str) -> Column:

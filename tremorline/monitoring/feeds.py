@@ -8,12 +8,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tremorline.functions.dates import SECONDS_PER_DAY, DateRange
+from tremorline.functions.dates import SECONDS_PER_DAY, DateRange, date_from_number
 from tremorline.functions.documents import is_json
+from tremorline.functions.grades import is_conflict, is_extreme
 from tremorline.functions.numbers import total
+from tremorline.functions.text import clean_code, non_empty, or_default
 from tremorline.operators.pick import first_per_key
+from tremorline.sources.countries import UNKNOWN_NAME
 from tremorline.sources.energy import FALLBACK_VERSION, PREFERRED_VERSION, decode_energy
-from tremorline.sources.events import extract_arrivals
+from tremorline.sources.events import COUNTRY_COLUMNS, extract_arrivals, hotspots, involves
 from tremorline.sources.prices import decode_observations
 from tremorline.sources.responses import succeeded
 from tremorline.sources.services import REQUEST, daily_requests
@@ -90,6 +93,32 @@ def lateness(events: DataFrame, countries: DataFrame) -> DataFrame:
     )
 
 
+def hotspot_coverage(events: DataFrame, countries: DataFrame) -> DataFrame:
+    """Per country of the place: the conflict events that the load selects, loses to untidy codes, or does not watch."""
+    outcome = (
+        F.when(involves(hotspots(countries)), "selected")
+        .when(involves(hotspots(countries), map(clean_code, COUNTRY_COLUMNS)), "lost_to_format")
+        .otherwise("unwatched")
+    )
+    place = or_default(non_empty(clean_code("actiongeo_countrycode")), UNKNOWN_NAME).alias("country_code")
+    figures = {
+        "events": F.count("*"),
+        **{name: F.count_if(F.col("outcome") == name) for name in ("selected", "lost_to_format", "unwatched")},
+        "missed_extreme": F.count_if(F.col("extreme") & (F.col("outcome") != "selected")),
+    }
+    status = F.when(F.col("is_hotspot"), "hotspot").when(~F.col("is_hotspot"), "tracked").otherwise("unlisted")
+    return (
+        events.where(is_conflict("eventrootcode") & date_from_number("sqldate").isNotNull())
+        .select("globaleventid", place, outcome.alias("outcome"), is_extreme("goldsteinscale").alias("extreme"))
+        .distinct()
+        .groupBy("country_code")
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .join(countries, "country_code", "full")
+        .select("country_code", status.alias("list_status"), *figures)
+        .fillna(0)
+    )
+
+
 def field_drift(responses: DataFrame) -> DataFrame:
     """Per service, the top two levels of JSON fields it sends: how often, and from when to when."""
     objects = responses.where(succeeded() & F.col("payload").rlike(r"\A\s*\{") & is_json("payload"))
@@ -106,13 +135,12 @@ def field_drift(responses: DataFrame) -> DataFrame:
 
 
 def _field_paths(document: Column) -> Column:
-    # Objects and strings are both parsed to text. A string that looks like an object has escaped quotes in the
-    # document, so only a real object is found there as it is.
-    def is_object(value: Column) -> Column:
-        return value.startswith("{") & (~document.contains("\\") | F.get_json_object(document, "$").contains(value))
+    # Objects and strings are both parsed to text. Once every string value is emptied, only an object has a brace.
+    rest_of_string = r'(?:[^"\\]++|\\.)*+"'
+    document = F.regexp_replace(document, rf'("{rest_of_string}\s*+:)|("){rest_of_string}', "$1$2$2")
 
     def paths(field: Column) -> Column:
-        inner_keys = F.when(is_object(field["value"]), F.json_object_keys(field["value"]))
+        inner_keys = F.when(field["value"].startswith("{"), F.json_object_keys(field["value"]))
         inner = F.transform(F.coalesce(inner_keys, F.array()), lambda key: F.concat_ws(".", field["key"], key))
         return F.array_append(inner, field["key"])
 

@@ -71,6 +71,11 @@ def missed_run_dates(spark: SparkSession, data_dir: str, dates: DateRange = defa
     return raw_layer.missed_run_dates(tables, dates)
 
 
+def hotspot_list_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country, how much conflict the hotspot list selects, loses to untidy codes or does not watch."""
+    return feeds.hotspot_coverage(*read_tables(spark, data_dir, WORLD_EVENTS, TRACKED_COUNTRIES))
+
+
 def late_event_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late conflict events arrive, which tells how far back reloads must reach."""
     return feeds.lateness(*read_tables(spark, data_dir, WORLD_EVENTS, TRACKED_COUNTRIES))

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorline.functions.dates import from_epoch_millis, iso_time_text, utc_date
-from tremorline.functions.documents import json_records, parse_xml, quote_numbers
+from tremorline.functions.documents import json_records, parse_xml, quote_numbers, regular_json, regular_xml
 from tremorline.functions.numbers import decimal_number, whole_number
 from tremorline.functions.text import non_empty, or_default, trimmed
 from tremorline.sources import services
-from tremorline.sources.responses import accepted, explode_entries, screen, union_entries
+from tremorline.sources.responses import accepted, explode_entries, regular_or, screen, union_entries
 
 UNKNOWN = "UNKNOWN"
 QUAKE_ID_PREFIX = "USGS_"
@@ -48,7 +48,9 @@ def _child_text(tag: str) -> Column:
 
 def decode_alerts(responses: DataFrame) -> DataFrame:
     """One entry per item of the alert feed, from the item's direct children; a blank child is missing."""
-    items = F.flatten(F.array_compact(parse_xml("payload", ALERT_FEED_SCHEMA)["channel"]["item"]))
+    screened = screen(responses, services.ALERTS, regular=regular_xml("payload", "rss", ALERT_FEED_SCHEMA))
+    channels = regular_or("document.channel", parse_xml("payload", ALERT_FEED_SCHEMA)["channel"])
+    items = F.flatten(F.array_compact(channels["item"]))
     columns = {
         "event_id": or_default(_child_text("gdacs:eventid"), UNKNOWN),
         "event_type": or_default(_child_text("gdacs:eventtype"), UNKNOWN),
@@ -61,19 +63,21 @@ def decode_alerts(responses: DataFrame) -> DataFrame:
         "longitude": decimal_number(_child_text("geo:long")),
         "country": or_default(_child_text("gdacs:country"), UNKNOWN),
     }
-    return explode_entries(screen(responses, services.ALERTS), items).withColumns(columns)
+    return explode_entries(screened, items).withColumns(columns)
 
 
 def _features(responses: DataFrame) -> DataFrame:
     payload = quote_numbers("payload", "mag")
-    features = json_records(F.from_json(payload, FEATURES_SCHEMA)["features"], FEATURE_SCHEMA)
+    regular = regular_json(payload, f"features array<struct<{FEATURE_SCHEMA}>>")
+    one_by_one = json_records(F.from_json(payload, FEATURES_SCHEMA)["features"], FEATURE_SCHEMA)
+    features = regular_or("document.features", one_by_one)
     columns = {
         "event_id": F.concat(F.lit(QUAKE_ID_PREFIX), or_default("entry.properties.code", UNKNOWN)),
         "occurred_at": from_epoch_millis(F.nullifzero(whole_number("entry.properties.time"))),
         "longitude": decimal_number(F.get("entry.geometry.coordinates", 0)),
         "latitude": decimal_number(F.get("entry.geometry.coordinates", 1)),
     }
-    return explode_entries(screen(responses, services.QUAKES), features).withColumns(columns)
+    return explode_entries(screen(responses, services.QUAKES, regular=regular), features).withColumns(columns)
 
 
 def decode_quakes(responses: DataFrame) -> DataFrame:

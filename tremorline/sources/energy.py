@@ -5,19 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorline.functions.documents import json_records
+from tremorline.functions.documents import json_records, regular_json
 from tremorline.functions.numbers import decimal_number
 from tremorline.functions.text import or_default
-from tremorline.operators.skew import SaltedRows
 from tremorline.sources import services
-from tremorline.sources.responses import (
-    explode_entries,
-    flag,
-    screen,
-    succeeded,
-    union_entries,
-    with_configuration,
-)
+from tremorline.sources.responses import explode_entries, flag, regular_or, screen, succeeded, with_configuration
+from tremorline.storage.workspace import materialize
 
 PREFERRED_VERSION = "v2"
 FALLBACK_VERSION = "v1"
@@ -27,50 +20,44 @@ FIGURE_SCHEMA = "period string, value string"
 FALLBACK_SCHEMA = "series array<string>"
 FALLBACK_SERIES_SCHEMA = "data array<string>"
 PAIR_SCHEMA = "array<string>"
+EITHER_VERSION_SCHEMA = f"""
+    response struct<data: array<struct<{FIGURE_SCHEMA}>>>, series array<struct<data: array<{PAIR_SCHEMA}>>>
+"""
 
 
 def _is_version(version: str) -> Column:
     return F.col("api_version").eqNullSafe(version)
 
 
-def _screen(responses: DataFrame, series: DataFrame) -> DataFrame:
-    return with_configuration(screen(responses, services.ENERGY), services.series_requests(series))
-
-
-def _figures(entries: DataFrame, period: Column, value: Column) -> DataFrame:
-    figures = entries.withColumns({"period": or_default(period, ""), "value": decimal_number(value)})
-    return flag(figures, "bad_value", F.isnull("value"))
-
-
-def _preferred_entries(responses: DataFrame, series: DataFrame) -> DataFrame:
-    """One entry per figure of a v2 response. A response of no known version gives no data."""
-    screened = _screen(responses.where(~_is_version(FALLBACK_VERSION)), series)
-    screened = flag(screened, "unknown_version", ~_is_version(PREFERRED_VERSION))
-    figures = json_records(F.from_json("payload", PREFERRED_SCHEMA)["response"]["data"], FIGURE_SCHEMA)
-    return _figures(explode_entries(screened, figures), F.col("entry.period"), F.col("entry.value"))
-
-
-def _fallback_entries(screened: DataFrame) -> DataFrame:
-    """One entry per [period, value] pair in the first series of a v1 response."""
+def _figures() -> Column:
+    """The figures of a v2 response, or the [period, value] pairs of the first series of a v1 response."""
+    records = json_records(F.from_json("payload", PREFERRED_SCHEMA)["response"]["data"], FIGURE_SCHEMA)
     first_series = F.get(F.from_json("payload", FALLBACK_SCHEMA)["series"], 0)
     pairs = json_records(F.from_json(first_series, FALLBACK_SERIES_SCHEMA)["data"], PAIR_SCHEMA)
-    return _figures(explode_entries(screened, pairs), F.get("entry", 0), F.get("entry", 1))
+    pairs = regular_or(F.get("document.series", 0)["data"], pairs)
+    named = F.transform(pairs, lambda pair: F.struct(F.get(pair, 0).alias("period"), F.get(pair, 1).alias("value")))
+    return F.when(_is_version(FALLBACK_VERSION), named).otherwise(regular_or("document.response.data", records))
 
 
-def flag_superseded(rows: DataFrame, responses: DataFrame) -> DataFrame:
-    """Flag the v1 rows of requests for which ``responses`` hold a v2 success, even one without data."""
+def preferred_answers(responses: DataFrame) -> DataFrame:
+    """The requests, each once, to which v2 has answered with success, even if without data."""
     preferred = (F.col("source") == services.ENERGY) & _is_version(PREFERRED_VERSION) & succeeded()
-    answered = responses.where(preferred).select(*services.REQUEST).distinct().withColumn("answered", F.lit(True))
-    joined = SaltedRows(rows, services.REQUEST, "response_id").join(answered, keep_unmatched=True)
-    return flag(joined, "superseded", _is_version(FALLBACK_VERSION) & F.col("answered")).drop("answered")
+    return responses.where(preferred).select(*services.REQUEST).distinct()
 
 
 def decode_energy(responses: DataFrame, series: DataFrame, supersede: bool = True) -> DataFrame:
     """Entries for the raw energy table: v2 figures, and v1 figures where v2 never succeeded.
 
-    A caller that has only some of a request's responses turns ``supersede`` off and flags entries later.
+    A caller that has only some of a request's responses turns ``supersede`` off and drops such entries later.
     """
-    fallbacks = _screen(responses.where(_is_version(FALLBACK_VERSION)), series)
+    screened = screen(responses, services.ENERGY, regular=regular_json("payload", EITHER_VERSION_SCHEMA))
+    screened = with_configuration(screened, services.series_requests(series))
+    screened = flag(screened, "unknown_version", ~_is_version(PREFERRED_VERSION) & ~_is_version(FALLBACK_VERSION))
     if supersede:
-        fallbacks = flag_superseded(fallbacks, responses)
-    return union_entries(_preferred_entries(responses, series), _fallback_entries(fallbacks))
+        # With the keys in a written table, Spark can split a request that has very many responses.
+        answered = materialize(preferred_answers(responses)).withColumn("answered", F.lit(True))
+        screened = screened.join(answered, list(services.REQUEST), "left")
+        screened = flag(screened, "superseded", _is_version(FALLBACK_VERSION) & F.col("answered")).drop("answered")
+    columns = {"period": or_default("entry.period", ""), "value": decimal_number("entry.value")}
+    entries = explode_entries(screened, _figures()).withColumns(columns).drop("entry")
+    return flag(entries, "bad_value", F.isnull("value"))

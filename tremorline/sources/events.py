@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tremorline.functions import as_column
 from tremorline.functions.dates import DateRange, date_as_number, date_from_number, utc_date
 from tremorline.functions.grades import conflict_type, is_conflict
 from tremorline.schemas import RAW_CONFLICTS
@@ -30,12 +35,11 @@ RAW_NAMES = {
     "sourceurl": "source_url",
 }
 
+COUNTRY_COLUMNS = ("actor1countrycode", "actor2countrycode", "actiongeo_countrycode")
+
 # The twenty kinds of action that the feed knows.
 ROOT_CODES = [f"{code:02d}" for code in range(1, 21)]
 
-# A hotspot list up to this length becomes a filter on the scan; a longer one is joined.
-MAX_INLINE_HOTSPOTS = 1_000
-
 
 def hotspots(countries: DataFrame) -> DataFrame:
     """``country_code`` of the tracked countries whose conflict events are loaded."""
@@ -60,7 +64,7 @@ def extract_arrivals(events: DataFrame, countries: DataFrame) -> DataFrame:
 
 def _conflict_rows(events: DataFrame, countries: DataFrame, loaded_at: Column, run_date: Column) -> DataFrame:
     return (
-        events.where(is_conflict("eventrootcode") & _involves(hotspots(countries)))
+        events.where(is_conflict("eventrootcode") & involves(hotspots(countries)))
         .withColumns({"event_date": date_from_number("sqldate"), "event_type": conflict_type("eventrootcode")})
         .where(F.isnotnull("event_date"))
         .withColumns({"ingested_at": loaded_at, "pipeline_date": run_date})
@@ -69,11 +73,7 @@ def _conflict_rows(events: DataFrame, countries: DataFrame, loaded_at: Column, r
     )
 
 
-def _involves(codes: DataFrame) -> Column:
-    listed = [code for (code,) in codes.take(MAX_INLINE_HOTSPOTS + 1)]
-    among = listed if len(listed) <= MAX_INLINE_HOTSPOTS else codes
-    return (
-        F.col("actor1countrycode").isin(among)
-        | F.col("actor2countrycode").isin(among)
-        | F.col("actiongeo_countrycode").isin(among)
-    )
+def involves(codes: DataFrame, roles: Iterable[Column | str] = COUNTRY_COLUMNS) -> Column:
+    """Whether any role has one of the codes. They are no more than the world has countries, and so reach the scan."""
+    listed = [code for (code,) in codes.collect()]
+    return reduce(operator.or_, (as_column(role).isin(listed) for role in roles))

@@ -17,6 +17,7 @@ from tremorline.storage.warehouse import empty_frame
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
 # The export format: no header, \N for null, and quotes around values with tabs, quotes or line breaks.
+# A text of nothing but backslashes and an N is written with one more backslash.
 EVENT_EXPORT_OPTIONS = {
     "sep": "\t",
     "lineSep": "\n",
@@ -70,4 +71,14 @@ def read_event_files(spark: SparkSession, folder: str) -> DataFrame:
         .when(~on_globe("actiongeo_lat", "actiongeo_long"), "bad_position")
         .otherwise(ACCEPTED)
     )
-    return reader.csv(folder).withColumn("outcome", outcome)
+    return _replace_in_texts(reader.csv(folder), r"\A\\(\\+N)\z", "$1").withColumn("outcome", outcome)
+
+
+def ready_for_export(events: DataFrame) -> DataFrame:
+    """The feed rows as they are to be written with ``EVENT_EXPORT_OPTIONS``, so that no text reads back as null."""
+    return _replace_in_texts(events, r"\A\\+N\z", r"\\$0")
+
+
+def _replace_in_texts(events: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    texts = [name for name, kind in WORLD_EVENTS.columns.items() if kind == STRING]
+    return events.withColumns({name: F.regexp_replace(name, pattern, replacement) for name in texts})

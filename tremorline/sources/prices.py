@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorline.functions.dates import iso_date
-from tremorline.functions.documents import json_records
+from tremorline.functions.documents import json_records, regular_json
 from tremorline.functions.numbers import decimal_number
 from tremorline.sources import services
-from tremorline.sources.responses import explode_entries, flag, screen, union_entries, with_configuration
+from tremorline.sources.responses import explode_entries, flag, regular_or, screen, union_entries, with_configuration
 
 PRICE_SOURCES = (services.COMMODITIES, services.EXCHANGE_RATES)
 
@@ -24,10 +24,11 @@ RATES_SCHEMA = "rates map<string, string>"
 
 def decode_observations(responses: DataFrame, series: DataFrame) -> DataFrame:
     """One entry per observation of a tracked commodity. The service sends a dot when the market was closed."""
-    screened = with_configuration(screen(responses, services.COMMODITIES), services.series_requests(series))
-    observations = F.from_json("payload", OBSERVATIONS_SCHEMA)["observations"]
+    regular = regular_json("payload", f"observations array<struct<{OBSERVATION_SCHEMA}>>")
+    one_by_one = json_records(F.from_json("payload", OBSERVATIONS_SCHEMA)["observations"], OBSERVATION_SCHEMA)
     return (
-        explode_entries(screened, json_records(observations, OBSERVATION_SCHEMA))
+        with_configuration(screen(responses, services.COMMODITIES, regular=regular), services.series_requests(series))
+        .transform(explode_entries, regular_or("document.observations", one_by_one))
         .withColumns({"price_date": iso_date("entry.date"), "price_value": decimal_number("entry.value")})
         .transform(flag, "market_closed", F.col("entry.value") == ".")
         .transform(flag, "bad_date", F.isnull("price_date"))
@@ -38,14 +39,15 @@ def decode_observations(responses: DataFrame, series: DataFrame) -> DataFrame:
 
 def decode_rates(responses: DataFrame) -> DataFrame:
     """One entry per currency, dated by the run date even if the service answered for an earlier market day."""
-    rates = F.map_entries(F.from_json("payload", RATES_SCHEMA)["rates"])
+    screened = screen(responses, services.EXCHANGE_RATES, regular=regular_json("payload", RATES_SCHEMA))
+    rates = F.map_entries(regular_or("document.rates", F.from_json("payload", RATES_SCHEMA)["rates"]))
     columns = {
         "price_date": F.col("ds"),
         "series_id": F.concat(F.lit(RATE_ID_PREFIX), "entry.key"),
         "series_name": F.concat(F.lit(RATE_NAME_PREFIX), F.lower("entry.key")),
         "price_value": decimal_number("entry.value"),
     }
-    entries = explode_entries(screen(responses, services.EXCHANGE_RATES), rates).withColumns(columns)
+    entries = explode_entries(screened, rates).withColumns(columns)
     return flag(entries, "bad_value", F.isnull("price_value"))
 
 

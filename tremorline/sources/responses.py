@@ -12,6 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tremorline.functions import as_column
 from tremorline.functions.documents import is_json, is_xml
 from tremorline.functions.text import trimmed
 from tremorline.sources import services
@@ -24,20 +25,32 @@ def succeeded() -> Column:
     return F.col("status").eqNullSafe(HTTP_OK)
 
 
-def screen(responses: DataFrame, *sources: str) -> DataFrame:
-    """The responses of ``sources`` (all, if none is named), with a ``problem`` if their body is unusable."""
+def screen(responses: DataFrame, *sources: str, regular: Column | None = None) -> DataFrame:
+    """The responses of ``sources`` (all, if none is named), with a ``problem`` if their body is unusable.
+
+    ``regular`` parses a body of the expected shape and is null for any other. It becomes the column ``document``, in
+    place of the ``payload``. Only the few other bodies are checked on their own and decoded element by element.
+    """
     if sources:
         responses = responses.where(F.col("source").isin(*sources))
     well_formed = is_json("payload")
     if not sources or services.ALERTS in sources:
         well_formed = F.when(F.col("source") == services.ALERTS, is_xml("payload")).otherwise(well_formed)
+    document = F.lit(None) if regular is None else F.when(succeeded(), regular)
     problem = (
-        F.when(F.isnull("status"), "timeout")
+        F.when(F.isnotnull("document"), None)
+        .when(F.isnull("status"), "timeout")
         .when(~succeeded(), "http_error")
         .when(F.isnull("payload") | (trimmed("payload") == ""), "empty_body")
         .when(~well_formed, "malformed")
     )
-    return responses.withColumn("problem", problem)
+    payload = F.when(F.isnull("document"), F.col("payload"))
+    return responses.withColumn("document", document).withColumns({"problem": problem, "payload": payload})
+
+
+def regular_or(field: Column | str, otherwise: Column) -> Column:
+    """A field of a regular ``document``, or for any other body what is taken from its ``payload``."""
+    return F.when(F.isnotnull("document"), as_column(field)).otherwise(otherwise)
 
 
 def flag(entries: DataFrame, problem: str, condition: Column) -> DataFrame:
@@ -63,7 +76,7 @@ def explode_entries(screened: DataFrame, elements: Column) -> DataFrame:
         F.col("fetched_at").alias("ingested_at"),
         F.col("ds").alias("pipeline_date"),
     )
-    return flag(exploded.drop("payload"), "no_data", F.isnull("position"))
+    return flag(exploded.drop("payload", "document"), "no_data", F.isnull("position"))
 
 
 def accepted(entries: DataFrame, columns: Iterable[str] = ("*",)) -> DataFrame:

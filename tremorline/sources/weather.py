@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorline.functions.dates import iso_date
+from tremorline.functions.documents import regular_json
 from tremorline.functions.numbers import decimal_number
 from tremorline.operators.pick import last_per_key
 from tremorline.schemas import WEATHER_MEASURES
 from tremorline.sources import services
-from tremorline.sources.responses import accepted, explode_entries, flag, screen, with_configuration
+from tremorline.sources.responses import accepted, explode_entries, flag, regular_or, screen, with_configuration
 
 # Each measure's column with the name of its list in the payload.
 MEASURE_LISTS = {
@@ -29,8 +30,9 @@ def decode_weather(responses: DataFrame, regions: DataFrame, every_day: bool = F
 
     A measure whose list is absent or too short, or whose value is unreadable, is null on its own.
     """
-    screened = with_configuration(screen(responses, services.WEATHER), services.region_requests(regions))
-    parsed = screened.withColumn("daily", F.from_json("payload", DAILY_SCHEMA)["daily"])
+    screened = screen(responses, services.WEATHER, regular=regular_json("payload", DAILY_SCHEMA))
+    daily = regular_or("document.daily", F.from_json("payload", DAILY_SCHEMA)["daily"])
+    parsed = with_configuration(screened, services.region_requests(regions)).withColumn("daily", daily)
     days = F.col("daily.time") if every_day else F.slice("daily.time", 1, 1)
     measures = {
         column: decimal_number(F.get(f"daily.{name}", F.col("position"))) for column, name in MEASURE_LISTS.items()

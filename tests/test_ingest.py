@@ -4,12 +4,28 @@ from __future__ import annotations
 
 import json
 
-from tests.builders import day, feed_event, frame, moment, observation, provide, response, values
-from tremorline.plans import ingest
-from tremorline.schemas import API_RESPONSES, WORLD_EVENTS
-from tremorline.sources.files import EVENT_EXPORT_OPTIONS
+from pyspark.sql import functions as F
+
+from tests.builders import (
+    WATCH_LISTS,
+    data_files,
+    day,
+    feed_event,
+    frame,
+    moment,
+    observation,
+    provide,
+    response,
+    values,
+    write_tables,
+)
+from tremorline.functions.dates import DateRange
+from tremorline.plans import ingest, loads, maintenance
+from tremorline.schemas import API_RESPONSES, RAW_CONFLICTS, WORLD_EVENTS
+from tremorline.sources.files import EVENT_EXPORT_OPTIONS, ready_for_export
 
 AWKWARD_TEXTS = [None, "", " padded\xa0 ", "a\tb", 'say "x"', '"', "two\nlines", "a\r\nb\r", "back\\", "#1 港湾 "]
+AWKWARD_TEXTS += [r"\N", r"\\N", r"a\N"]
 
 
 def test_response_lines_survive_exactly_and_damaged_ones_are_set_aside(spark, warehouse, tmp_path):
@@ -40,7 +56,7 @@ def test_event_records_survive_exactly_and_faulty_ones_are_set_aside(spark, ware
         *[feed_event(24, actiongeo_long=-180.5, nummentions=3)] * 2,
     ]
     folder = tmp_path / "export" / f"arrival_date={day()}"
-    frame(spark, WORLD_EVENTS, sound + faulty).write.options(**EVENT_EXPORT_OPTIONS).csv(str(folder))
+    ready_for_export(frame(spark, WORLD_EVENTS, sound + faulty)).write.options(**EVENT_EXPORT_OPTIONS).csv(str(folder))
     (folder / "short.csv").write_text("25\ttoo few fields\n")
 
     for _ in range(2):
@@ -68,3 +84,21 @@ def test_the_quarantine_follows_the_landed_responses_on_every_run(inputs, wareho
         provide(inputs, responses=[observation(1, response_id=1, status=status)])
         ingest.quarantine_responses(inputs, warehouse)
         assert values(warehouse.read(ingest.RESPONSE_QUARANTINE), "response_id") == quarantined
+
+
+def test_a_one_day_load_scans_just_the_arrivals_of_its_events_once(spark, warehouse, tmp_path, monkeypatch):
+    arrivals = {0: feed_event(1), 1: feed_event(2, sqldate=20250702), 365: feed_event(3)}
+    for offset, event in arrivals.items():
+        folder = tmp_path / "export" / f"arrival_date={day(offset)}"
+        frame(spark, WORLD_EVENTS, [event]).write.options(**EVENT_EXPORT_OPTIONS).csv(str(folder))
+    write_tables(warehouse.root.path, WATCH_LISTS)
+    ingest.ingest_event_files(str(tmp_path / "export"), warehouse)
+    for file in data_files(warehouse, WORLD_EVENTS, day(1)):
+        file.write_text("damaged on purpose, so that opening it fails")
+
+    seen, events_around = spark.sparkContext.accumulator(0), loads.events_around
+    counted = F.udf(lambda: seen.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(loads, "events_around", lambda *arguments: events_around(*arguments).where(counted()))
+    assert loads.load_conflicts(warehouse, warehouse, DateRange.single(day())).records == seen.value == 2
+    assert values(warehouse.read(RAW_CONFLICTS), "global_event_id") == [1, 3]
+    assert values(maintenance.merge_conflicts(warehouse, warehouse, DateRange(day(2), day(365)))) == [(3, "updated")]

@@ -35,10 +35,13 @@ def test_merge_moves_an_event_to_its_corrected_day(spark, inputs, warehouse):
     provide(inputs, events=[*[feed_event(1, nummentions=8)] * 2, feed_event(4, sqldate=20250601)])
     merged = [(1, day(), 8), (2, day(), None), (3, day(-9), None), (4, day(-30), None)]
 
+    files = []
     for action in ("inserted", "updated"):
         assert values(maintenance.merge_conflicts(inputs, warehouse)) == [(1, "updated"), (4, action)]
         assert values(warehouse.read(RAW_CONFLICTS), "global_event_id", "pipeline_date", "num_mentions") == merged
-    assert data_files(warehouse, RAW_CONFLICTS, day(-9)) == untouched
+        files.append(data_files(warehouse, RAW_CONFLICTS))
+    assert untouched < files[0] == files[1]
+    assert maintenance.merge_conflicts(inputs, warehouse, DateRange.single(day(1))).isEmpty()
 
 
 def test_only_the_last_successful_answer_replaces_its_own_feed(spark, inputs, warehouse):
@@ -97,10 +100,11 @@ def test_refresh_equals_a_rebuild_even_after_a_stop_behind_the_reload(spark, inp
     untouched = data_files(warehouse, publishing.COUNTRY_DAYS, day(-9))
     provide(inputs, events=[feed_event(2, nummentions=5)] * 2)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(countries, "country_days_after_reload", stop)
+        patch.setattr(countries, "country_days", stop)
         publishing.reload_and_refresh(inputs, warehouse, DateRange.single(day()))
 
     publishing.reload_and_refresh(inputs, warehouse, DateRange.single(day()))
     refreshed = warehouse.read(publishing.COUNTRY_DAYS)
     assert values(refreshed, "event_date", "events", "mentions") == [(day(-9), 1, 0), (day(), 2, 6)]
     assert data_files(warehouse, publishing.COUNTRY_DAYS, day(-9)) == untouched
+    assert values(refreshed) == values(countries.country_days(warehouse.read(RAW_CONFLICTS)))

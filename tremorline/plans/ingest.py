@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tremorline import schemas
 from tremorline.functions.dates import DateRange
 from tremorline.functions.numbers import total
-from tremorline.schemas import API_RESPONSES, DATE, INT, LONG, STRING, WORLD_EVENTS, TableSpec
+from tremorline.schemas import API_RESPONSES, DATE, INT, LONG, STRING, TableSpec
+from tremorline.sources.feed_store import EVENT_DAYS, EVENTS_BY_ARRIVAL
 from tremorline.sources.files import ACCEPTED, read_event_files, read_landing_files
 from tremorline.sources.responses import rejected_responses
 from tremorline.storage.warehouse import Warehouse, distinct_values
@@ -16,14 +17,6 @@ from tremorline.storage.workspace import cached
 
 DAMAGED_LINES = TableSpec("damaged_lines", {"source": STRING, "ds": DATE, "file": STRING, "line": STRING}, ("ds",))
 
-# The event feed as the file ingest stores it. Other jobs read it by its declared columns alone.
-EVENTS_BY_ARRIVAL = TableSpec(
-    WORLD_EVENTS.name,
-    {**WORLD_EVENTS.columns, "arrival_date": DATE},
-    partition_by=("arrival_date",),
-    sort_by=("sqldate", "eventrootcode"),
-)
-
 EVENT_QUARANTINE = TableSpec(
     "event_quarantine", {**EVENTS_BY_ARRIVAL.columns, "outcome": STRING, "unparsed": STRING}, ("arrival_date",)
 )
@@ -64,6 +57,7 @@ def ingest_event_files(folder: str, warehouse: Warehouse, dates: DateRange | Non
     with cached(_within(read_event_files(warehouse.spark, folder), "arrival_date", dates)) as records:
         days = distinct_values(records, "arrival_date")
         sound = F.col("outcome") == ACCEPTED
+        warehouse.open(EVENT_DAYS).append(records.where(sound).select(*EVENT_DAYS.columns).distinct())
         warehouse.open(EVENTS_BY_ARRIVAL).replace(records.where(sound).select(*EVENTS_BY_ARRIVAL.columns), days)
         warehouse.open(EVENT_QUARANTINE).replace(records.where(~sound), days)
 

@@ -18,6 +18,7 @@ from tremorline.sources.countries import country_snapshot, decode_country_list,
 from tremorline.sources.disasters import decode_disasters
 from tremorline.sources.energy import decode_energy
 from tremorline.sources.events import extract_conflicts
+from tremorline.sources.feed_store import events_around
 from tremorline.sources.prices import decode_prices
 from tremorline.sources.responses import accepted
 from tremorline.sources.weather import decode_weather
@@ -58,13 +59,21 @@ def skipped_table(raw: TableSpec) -> TableSpec:
     return TableSpec(f"{raw.name}_skipped", {**columns, "ds": DATE}, ("ds",))
 
 
+def landed_responses(inputs: Warehouse, dates: DateRange | None) -> DataFrame:
+    """The responses for ``dates``, or all. Where they are stored by run date, no other folder is listed."""
+    table = inputs.table(schemas.API_RESPONSES)
+    if dates is None:
+        return table.read()
+    return table.read(dates.days()) if table.partitions() else table.read().where(dates.contains("ds"))
+
+
 def load_conflicts(inputs: Warehouse, warehouse: Warehouse, dates: DateRange | None = None) -> LoadReport:
     """Replace the run dates of the conflict table by the feed's events of those days, even if there are none.
 
     Without ``dates``, every day that occurs in the feed is loaded. Other run dates are not touched.
     """
     table = warehouse.open(schemas.RAW_CONFLICTS)
-    rows = extract_conflicts(inputs.read(schemas.WORLD_EVENTS), inputs.read(schemas.TRACKED_COUNTRIES), dates)
+    rows = extract_conflicts(events_around(inputs, dates), inputs.read(schemas.TRACKED_COUNTRIES), dates)
     return _logged(LoadReport(table, SUCCESS, table.replace(rows, dates.days() if dates else ())))
 
 
@@ -90,16 +99,16 @@ class ResponseLoad:
         return _logged(report)
 
     def replace(self, inputs: Warehouse, warehouse: Warehouse, dates: DateRange) -> LoadReport:
-        """Replace the run dates by the rows of their responses. A rerun changes nothing."""
+        """Replace those of the run dates whose responses give rows; the others stay. A rerun changes nothing."""
         table = warehouse.open(self.target)
         with cached(self._entries(inputs, dates)) as entries:
             report = self._account_for(entries, table, warehouse, dates)
-            table.replace(accepted(entries, self.target.columns), dates.days())
+            if report.records:
+                table.overwrite_partitions(accepted(entries, self.target.columns))
         return _logged(report)
 
     def _entries(self, inputs: Warehouse, dates: DateRange | None) -> DataFrame:
-        responses = inputs.read(schemas.API_RESPONSES)
-        entries = self.decode(responses.where(dates.contains("ds")) if dates else responses, inputs)
+        entries = self.decode(landed_responses(inputs, dates), inputs)
         return entries.select(*{**self.target.columns, **skipped_table(self.target).columns})
 
     def _account_for(
@@ -126,7 +135,7 @@ def load_countries(inputs: Warehouse, warehouse: Warehouse, run_date: date, forc
     If the country list failed, every country would turn into "Unknown", so the load is refused unless forced.
     """
     table = warehouse.open(schemas.RAW_COUNTRIES)
-    responses = inputs.read(schemas.API_RESPONSES).where(F.col("ds") == run_date)
+    responses = landed_responses(inputs, DateRange.single(run_date))
     both_feeds = decode_country_list(responses).unionByName(decode_indicators(responses), allowMissingColumns=True)
     with cached(both_feeds) as entries:
         amount = F.when(F.isnull("problem"), F.count_distinct("country_code")).otherwise(F.count("*"))

@@ -7,37 +7,50 @@ from pyspark.sql import functions as F
 
 from tremorline import schemas
 from tremorline.functions.dates import DateRange
-from tremorline.operators.pick import last_per_key
+from tremorline.operators.pick import last_per_key, row_fingerprint
 from tremorline.plans import loads
 from tremorline.schemas import RAW_CONFLICTS, RAW_PRICES, RAW_WEATHER, TableSpec
 from tremorline.sources import services
 from tremorline.sources.events import extract_conflicts
+from tremorline.sources.feed_store import events_arrived
 from tremorline.sources.prices import PRICE_SOURCES
 from tremorline.sources.responses import accepted, succeeded
 from tremorline.storage.warehouse import Warehouse, distinct_values
-from tremorline.storage.workspace import cached, materialize
+from tremorline.storage.workspace import cached, materialize, release
 
 WEATHER_QUARANTINE = TableSpec("weather_quarantine", RAW_WEATHER.columns)
 
 
-def merge_conflicts(inputs: Warehouse, warehouse: Warehouse) -> DataFrame:
-    """Upsert the feed's conflict events by id, catching late events and refreshed counts.
+def merge_conflicts(inputs: Warehouse, warehouse: Warehouse, arrivals: DateRange | None = None) -> DataFrame:
+    """Upsert by id the conflict events that arrived on the given days, or all, catching late and refreshed ones.
 
-    Only run dates that gain or lose an event are rewritten. Returns ``global_event_id`` and ``merge_action``
-    (inserted or updated) for each incoming event.
+    Only run dates whose rows change are rewritten. Returns ``global_event_id`` and ``merge_action`` (inserted or
+    updated) for each incoming event.
     """
-    table = warehouse.open(RAW_CONFLICTS)
+    table, key = warehouse.open(RAW_CONFLICTS), "global_event_id"
     table.create()
-    incoming = extract_conflicts(inputs.read(schemas.WORLD_EVENTS), inputs.read(schemas.TRACKED_COUNTRIES))
-    stored = table.read().select("global_event_id", F.col("pipeline_date").alias("stored_date")).distinct()
-    changes = materialize(
-        incoming.select("global_event_id", "pipeline_date").distinct().join(stored, "global_event_id", "left")
+    feed = events_arrived(inputs, arrivals)
+    incoming = materialize(extract_conflicts(feed, inputs.read(schemas.TRACKED_COUNTRIES)).distinct())
+    # An event may be stored under any day. Ids rise with time, so their range lets the scan skip most files' rows.
+    in_range = F.col(key).between(*incoming.agg(F.min(key), F.max(key)).first())
+    holding = distinct_values(table.read().where(in_range).join(incoming, key, "left_semi"), "pipeline_date")
+
+    version = row_fingerprint([column for column in RAW_CONFLICTS.columns if column != "ingested_at"])
+    both = table.read(holding).withColumn("stored", F.lit(True)).unionByName(incoming, allowMissingColumns=True)
+    compared = both.groupBy(key).agg(
+        F.count("stored").alias("stored_rows"),
+        F.bool_or(F.isnull("stored")).alias("incoming"),
+        (F.min(version) != F.max(version)).alias("differs"),
+        F.collect_set("pipeline_date").alias("days"),
     )
-    dates = distinct_values(changes.select(F.explode(F.array("pipeline_date", "stored_date")).alias("day")), "day")
-    unchanged = table.read(dates).join(changes, "global_event_id", "left_anti")
-    table.rewrite(unchanged.unionByName(incoming.distinct()), dates)
-    action = F.when(F.count("stored_date") > 0, "updated").otherwise("inserted")
-    return changes.groupBy("global_event_id").agg(action.alias("merge_action"))
+    compared = materialize(compared.where("incoming"))
+    changed = compared.where("differs OR stored_rows != 1")
+    dates = distinct_values(changed.select(F.explode("days").alias("day")), "day")
+    if dates:
+        unchanged = table.read(dates).join(changed, key, "left_anti")
+        table.rewrite(unchanged.unionByName(incoming.join(changed, key, "left_semi")), dates)
+    release(incoming)
+    return compared.select(key, F.when(F.col("stored_rows") > 0, "updated").otherwise("inserted").alias("merge_action"))
 
 
 def replace_prices(inputs: Warehouse, warehouse: Warehouse, dates: DateRange | None = None) -> None:
@@ -47,9 +60,7 @@ def replace_prices(inputs: Warehouse, warehouse: Warehouse, dates: DateRange | N
     """
     table = warehouse.open(RAW_PRICES)
     table.create()
-    answers = inputs.read(schemas.API_RESPONSES).where(F.col("source").isin(*PRICE_SOURCES) & succeeded())
-    if dates:
-        answers = answers.where(dates.contains("ds"))
+    answers = loads.landed_responses(inputs, dates).where(F.col("source").isin(*PRICE_SOURCES) & succeeded())
     last = last_per_key(answers, services.REQUEST, ["fetched_at", "response_id", "api_version", "status", "payload"])
     with cached(answers.select("source", F.col("ds").alias("pipeline_date")).distinct()) as answered:
         run_dates = distinct_values(answered, "pipeline_date")

@@ -10,7 +10,7 @@ from tremorline.functions.grades import VIOLENT_TYPES, is_conflict, is_extreme,
 from tremorline.functions.numbers import total
 from tremorline.functions.text import clean_code, list_entries
 from tremorline.operators.graphs import nearest_origin
-from tremorline.operators.pick import top_per_key
+from tremorline.operators.pick import row_fingerprint, top_per_key
 from tremorline.operators.timeline import days_around
 from tremorline.reports import facts
 from tremorline.sources.countries import UNKNOWN_NAME
@@ -36,13 +36,12 @@ def _summarize_days(events: DataFrame) -> DataFrame:
 
 
 def country_days(raw: DataFrame) -> DataFrame:
-    """Per country and day: events by kind and severity, their mentions, and tone weighted by mentions."""
-    return _summarize_days(facts.country_events(raw, "event_type", "goldstein_scale", "num_mentions", "avg_tone"))
+    """Per country and day: events by kind and severity, their mentions, and tone weighted by mentions.
 
-
-def country_days_after_reload(raw: DataFrame) -> DataFrame:
-    """``country_days`` for a table in which a reload may have left two versions of an id; each counts."""
-    return _summarize_days(facts.conflict_rows(raw.distinct()).where(F.isnotnull("country_code")))
+    Copies of a row count once. Where a reload has left two versions of an id, each counts.
+    """
+    figures = ["event_type", "goldstein_scale", "num_mentions", "avg_tone"]
+    return _summarize_days(facts.country_events(raw, *figures, row_fingerprint(raw.columns)))
 
 
 def spike_days(raw: DataFrame) -> DataFrame:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from tremorline.concurrency import map_concurrently
 from tremorline.functions.dates import DateRange
 from tremorline.plans.loads import load_conflicts
 from tremorline.reports import countries, overview
-from tremorline.schemas import DAILY_RAW_TABLES, DATE, DOUBLE, LONG, RAW_CONFLICTS, STRING, TableSpec
+from tremorline.schemas import DAILY_RAW_TABLES, DATE, DOUBLE, LONG, RAW_CONFLICTS, RAW_COUNTRIES, STRING, TableSpec
+from tremorline.storage.registry import register_table
 from tremorline.storage.warehouse import Warehouse, distinct_values
-from tremorline.storage.workspace import cached
 
 COUNTRY_DAYS = TableSpec(
     "country_daily_conflict",
@@ -41,37 +42,64 @@ DAILY_PANEL = TableSpec(
     },
 )
 
-# The event dates that run dates held before they were reloaded.
-REPLACED_EVENT_DATES = TableSpec("replaced_event_dates", {"pipeline_date": DATE, "event_date": DATE})
+TRADE_EXPOSURE = TableSpec(
+    "country_trade_exposure",
+    {
+        "country_code": STRING,
+        "month_start": DATE,
+        "trade_vulnerability": STRING,
+        "own_events": LONG,
+        "neighbor_events": LONG,
+        "neighbors_in_conflict": LONG,
+        "events_per_million": DOUBLE,
+    },
+)
+
+# The run dates that hold, or once held, events of another day. The loads file every event under its own day, so
+# such rows come from older history, and a full build finds them all.
+MISFILED_DAYS = TableSpec("misfiled_event_dates", {"pipeline_date": DATE, "event_date": DATE})
 
 
 def publish_country_days(raw_layer: Warehouse, warehouse: Warehouse) -> None:
     """Build the country-day table anew from the whole conflict table."""
-    table = warehouse.open(COUNTRY_DAYS)
-    with cached(countries.country_days(raw_layer.read(RAW_CONFLICTS))) as days:
-        table.replace(days, table.partitions())
+    raw, table = raw_layer.read(RAW_CONFLICTS), warehouse.open(COUNTRY_DAYS)
+    misfiled = raw.where("event_date != pipeline_date").select(*MISFILED_DAYS.columns).distinct()
+    warehouse.open(MISFILED_DAYS).append_missing(misfiled, misfiled.columns)
+    table.replace(countries.country_days(raw), table.partitions())
 
 
 def reload_and_refresh(inputs: Warehouse, warehouse: Warehouse, dates: DateRange) -> None:
     """Reload run dates of the conflict table, and rebuild only the country-days that this can change.
 
-    The event dates about to be removed are noted in a table first. If the job stops after the reload, a rerun
-    still knows that they are stale. A country-day table that does not exist yet is built in full.
+    Only the run dates that hold those days are read. If the job stops after the reload, a rerun finds the same days
+    stale. A country-day table that does not exist yet is built in full.
     """
     raw, report = warehouse.open(RAW_CONFLICTS), warehouse.open(COUNTRY_DAYS)
     raw.create()
-    if not report.partitions():
+    if not report.partitions() or not warehouse.table(MISFILED_DAYS).location.exists():
         publish_country_days(warehouse, warehouse)
-    replaced = warehouse.open(REPLACED_EVENT_DATES)
-    replaced.append(raw.read(dates.days()).select(*REPLACED_EVENT_DATES.columns).distinct())
     load_conflicts(inputs, warehouse, dates)
 
-    removed = distinct_values(replaced.read().where(dates.contains("pipeline_date")), "event_date")
-    stale = sorted({*removed, *dates.days()})
-    with cached(countries.country_days_after_reload(raw.read().where(F.col("event_date").isin(stale)))) as days:
-        report.replace(days, stale)
+    misfiled = warehouse.read(MISFILED_DAYS)
+    stale = sorted({*dates.days(), *distinct_values(misfiled.where(dates.contains("pipeline_date")), "event_date")})
+    is_stale = F.col("event_date").isin(stale)
+    holding = {*stale, *distinct_values(misfiled.where(is_stale), "pipeline_date")}
+    report.replace(countries.country_days(raw.read(holding).where(is_stale)), stale)
 
 
 def publish_daily_panel(raw_layer: Warehouse, warehouse: Warehouse) -> None:
     """Build the dashboard panel anew from the five daily raw tables."""
     warehouse.open(DAILY_PANEL).rewrite(overview.daily_panel(*map(raw_layer.read, DAILY_RAW_TABLES)))
+
+
+def publish_trade_exposure(raw_layer: Warehouse, warehouse: Warehouse) -> None:
+    """Build the monthly table of trade dependence and conflict anew."""
+    exposure = countries.trade_exposure(raw_layer.read(RAW_CONFLICTS), raw_layer.read(RAW_COUNTRIES))
+    warehouse.open(TRADE_EXPOSURE).rewrite(exposure)
+
+
+def publish_marts(warehouse: Warehouse) -> list[str]:
+    """Build the three reporting tables side by side, and return their names in the catalog's schema ``marts``."""
+    builds = [publish_country_days, publish_trade_exposure, publish_daily_panel]
+    map_concurrently(warehouse.spark, lambda build: build(warehouse, warehouse), builds)
+    return [register_table(warehouse, spec, "marts") for spec in (COUNTRY_DAYS, TRADE_EXPOSURE, DAILY_PANEL)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -19,6 +20,7 @@ from tests.builders import (
     frame,
     observation,
     preferred_figure,
+    price,
     provide,
     region,
     response,
@@ -27,6 +29,7 @@ from tests.builders import (
 )
 from tremorline.functions.dates import DateRange
 from tremorline.plans import loads, runs
+from tremorline.plans.refresh import refresh_warehouse
 from tremorline.schemas import DAILY_RAW_TABLES, MONITORED_REGIONS, RAW_CONFLICTS, RAW_COUNTRIES, RAW_PRICES
 
 TODAY = DateRange.single(day())
@@ -131,7 +134,8 @@ def test_catch_up_resumes_after_a_stop_between_a_write_and_its_record(inputs, wa
 
     with pytest.raises(InterruptedError):
         runs.catch_up(inputs, warehouse, dates, AT_ONCE, on_written=stop_after_prices)
-    assert runs.RunLog(warehouse).finished(dates) == {("conflicts", day()), ("conflicts", day(1))}
+    marks = ("conflicts_started", "conflicts", "prices_started")
+    assert runs.RunLog(warehouse).finished(dates) == {(mark, run_date) for mark in marks for run_date in dates.days()}
     assert warehouse.read(RAW_PRICES).count() == 2
 
     resumed = runs.catch_up(inputs, warehouse, dates, AT_ONCE)
@@ -148,3 +152,44 @@ def test_catch_up_loads_only_the_gaps_in_jobs_of_limited_length(inputs, warehous
     reports = runs.catch_up(inputs, warehouse, dates, AT_ONCE, days_per_job=2)
     assert [report.records for report in reports] == [1, 2, 1]
     assert values(warehouse.read(RAW_CONFLICTS), "global_event_id") == [0, 2, 3, 4]
+
+
+def store_days_around_a_gap(spark, warehouse) -> dict:
+    """Store the day before and after ``day()`` without a run log, and return the files."""
+    tables = {
+        RAW_CONFLICTS: [conflict(n + 2, day(n)) for n in (-1, 1)],
+        RAW_PRICES: [price("OIL", day(n), 2.0 + n, pipeline_date=day(n)) for n in (-1, 1)],
+    }
+    for spec, rows in tables.items():
+        warehouse.open(spec).append(frame(spark, spec, rows))
+    return {spec: data_files(warehouse, spec) for spec in tables}
+
+
+def test_catch_up_fills_a_gap_and_leaves_unlogged_history_alone(spark, inputs, warehouse):
+    stored = store_days_around_a_gap(spark, warehouse)
+    provide(inputs, [feed_event(2), feed_event(9, sqldate=20250702)], [observation(2), observation(9, day(1))])
+    runs.catch_up(inputs, warehouse, DateRange(day(-1), day(1)), AT_ONCE)
+    assert loads.PRICES.replace(inputs, warehouse, DateRange.single(day(-1))).status == "no_data"
+    assert values(warehouse.read(RAW_CONFLICTS), "global_event_id") == [1, 2, 3]
+    assert values(warehouse.read(RAW_PRICES), "price_value") == [1.0, 2.0, 3.0]
+    assert all(files < data_files(warehouse, spec) for spec, files in stored.items())
+
+
+def test_a_refresh_goes_on_after_a_failing_load_and_makes_it_up_later(spark, inputs, warehouse, clean_catalog):
+    store_days_around_a_gap(spark, warehouse)
+    provide(inputs, [feed_event(2)], [observation(2), daily_weather(9), preferred_figure(5)])
+    regions = Path(inputs.table(MONITORED_REGIONS).location.path)
+    regions.write_text("damaged on purpose, so that the weather load fails")
+    dates = DateRange(day(-1), day(1))
+
+    reports = refresh_warehouse(inputs, warehouse, dates, runs.RetryPolicy(retries=0))
+    assert [report.status for report in reports] == ["success", "success", "no_data", "failed", "success"]
+    assert (runs.RUN_COMPLETE, day()) not in runs.RunLog(warehouse).finished(dates)
+    panel = values(spark.newSession().table("marts.daily_disruption_panel"), "conflict_events", "energy_series")
+    assert panel == [(1, 0), (1, 0), (1, 1)]
+
+    loaded = data_files(warehouse, RAW_PRICES)
+    write_tables(inputs.root.path, {MONITORED_REGIONS: [region()]})
+    # Every date that is still empty is tried again: one stretch of disasters, one of weather and two of energy.
+    assert [report.records for report in refresh_warehouse(inputs, warehouse, dates, AT_ONCE)] == [0, 1, 0, 0]
+    assert data_files(warehouse, RAW_PRICES) == loaded

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tremorline import catalog
 from tremorline.functions.dates import DateRange
 from tremorline.plans import ingest, loads, maintenance, runs
-from tremorline.plans.staging import build_staging
+from tremorline.plans.refresh import refresh_warehouse
+from tremorline.plans.staging import build_staging, register_staging
 from tremorline.plans.watch_lists import create_watch_lists
 from tremorline.reports import publishing
 from tremorline.session import build_session
@@ -41,6 +42,7 @@ ARGUMENTS = {
     "--date": {"type": date.fromisoformat, "help": "the run date; yesterday in UTC by default"},
     "--first": {"type": date.fromisoformat, "required": True, "help": "the first date"},
     "--last": {"type": date.fromisoformat, "required": True, "help": "the last date"},
+    "--arrived": {"type": DateRange.fromisoformat, "metavar": "FIRST..LAST", "help": "by default the whole feed"},
     "--task": {"action": "append", "choices": [task.name for task in runs.DAILY_TASKS], "help": "run only these"},
     "--retry-minutes": {"type": float, "default": 5, "help": "pause before a failed task is tried again"},
     "--interval": {"help": 'keep looking for files, such as "5 minutes"; by default stop when done'},
@@ -140,6 +142,11 @@ def catch_up(call: Call) -> None:
     _report(runs.catch_up(call.inputs, call.warehouse, call.dates, call.retry))
 
 
+def refresh(call: Call) -> None:
+    """Load every run date that the raw tables lack, then publish the staging views and the reporting tables."""
+    _report(refresh_warehouse(call.inputs, call.warehouse, call.dates, call.retry))
+
+
 def reload_conflicts(call: Call) -> None:
     """Reload run dates of the conflict table and refresh the country-days that they affect."""
     publishing.reload_and_refresh(call.inputs, call.warehouse, call.dates)
@@ -147,7 +154,7 @@ def reload_conflicts(call: Call) -> None:
 
 def merge_conflicts(call: Call) -> None:
     """Upsert late and refreshed events into the conflict table."""
-    maintenance.merge_conflicts(call.inputs, call.warehouse).groupBy("merge_action").count().show()
+    maintenance.merge_conflicts(call.inputs, call.warehouse, call.args.arrived).groupBy("merge_action").count().show()
 
 
 def replace_prices(call: Call) -> None:
@@ -166,9 +173,13 @@ def quarantine(call: Call) -> None:
 
 
 def publish(call: Call) -> None:
-    """Build the country-day table and the dashboard panel anew."""
-    publishing.publish_country_days(call.warehouse, call.warehouse)
-    publishing.publish_daily_panel(call.warehouse, call.warehouse)
+    """Build the three reporting tables anew."""
+    print("published:", ", ".join(publishing.publish_marts(call.warehouse)))
+
+
+def register(call: Call) -> None:
+    """Put the raw tables and staging views into Spark's catalog, where they show every later load."""
+    print("registered:", ", ".join(register_staging(call.warehouse)))
 
 
 def staging(call: Call) -> None:
@@ -217,12 +228,14 @@ COMMANDS: dict[Callable[[Call], None], tuple[str, ...]] = {
     daily: (*_FOLDERS, "--date", "--task", "--retry-minutes"),
     weekly: (*_FOLDERS, "--date", "--retry-minutes"),
     catch_up: (*_FOLDERS, *_RANGE, "--retry-minutes"),
+    refresh: (*_FOLDERS, *_RANGE, "--retry-minutes"),
     reload_conflicts: (*_FOLDERS, *_RANGE),
-    merge_conflicts: _FOLDERS,
+    merge_conflicts: (*_FOLDERS, "--arrived"),
     replace_prices: (*_FOLDERS, *_RANGE),
     compact_weather: ("--warehouse",),
     quarantine: (*_FOLDERS, *_RANGE),
     publish: ("--warehouse",),
+    register: ("--warehouse",),
     staging: ("--warehouse", "--sql", "--output"),
     stream: ("stream", "--files", *_FOLDERS, "--interval"),
     queries: (),

@@ -6,10 +6,11 @@ from datetime import date, datetime, timezone
 
 from tremorline.functions.dates import DateRange
 
-# Run dates that the raw tables hold, that wait in the feeds, and that are in both.
+# Run dates that the raw tables hold, that wait in the feeds, that are in both, and in either.
 LOADED = DateRange(date(2025, 1, 1), date(2025, 6, 30))
 LANDED = DateRange(date(2025, 6, 28), date(2025, 7, 18))
 LANDED_AND_LOADED = DateRange(LANDED.first, LOADED.last)
+ALL_RUNS = DateRange(LOADED.first, LANDED.last)
 
 NEXT_DAILY_RUN = date(2025, 7, 1)
 NEXT_WEEKLY_RUN = date(2025, 7, 6)

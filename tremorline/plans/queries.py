@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from tremorline import default_dates, schemas
 from tremorline.concurrency import map_concurrently
 from tremorline.functions.dates import DateRange
-from tremorline.plans import ingest, loads, maintenance, runs, staging
+from tremorline.plans import ingest, loads, maintenance, refresh, runs, staging
+from tremorline.reports.publishing import DAILY_PANEL
 from tremorline.schemas import DAILY_RAW_TABLES, RAW_CONFLICTS, RAW_COUNTRIES, RAW_PRICES, RAW_WEATHER
 from tremorline.sources import services
 from tremorline.sources.countries import UNKNOWN_NAME
-from tremorline.storage.warehouse import Warehouse, distinct_values, read_tables
+from tremorline.storage.registry import CATALOG_LOCK
+from tremorline.storage.warehouse import Warehouse, read_tables
 
 logger = logging.getLogger(__name__)
 
@@ -63,12 +65,46 @@ def staging_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.build_staging(Warehouse(spark, data_dir))
 
 
+def staging_catalog_views(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = default_dates.NEXT_DAILY_RUN,
+    weekly_date: date = default_dates.NEXT_WEEKLY_RUN,
+) -> DataFrame:
+    """What other sessions see in the catalog's staging views before and after a reload, a daily and a weekly run."""
+    inputs = Warehouse(spark, data_dir)
+    sandbox = inputs.sandbox(*schemas.RAW_TABLES)
+
+    def seen_by_new_session(view: str) -> tuple:
+        return spark.newSession().table(view).agg(F.count("*"), F.max("pipeline_date")).first()
+
+    with CATALOG_LOCK:
+        views = staging.register_staging(sandbox)
+        before = map_concurrently(spark, seen_by_new_session, views)
+        loads.load_conflicts(inputs, sandbox, DateRange.single(run_date - timedelta(1)))
+        runs.run_daily(inputs, sandbox, run_date, _RETRY_AT_ONCE)
+        loads.load_countries(inputs, sandbox, weekly_date, force=True)
+        after = map_concurrently(spark, seen_by_new_session, views)
+    return spark.createDataFrame(
+        [(view, old[0], new[0], old[1], new[1]) for view, old, new in zip(views, before, after)],
+        "view_name string, rows_before long, rows_after long, latest_before date, latest_after date",
+    )
+
+
+def warehouse_refresh(spark: SparkSession, data_dir: str, dates: DateRange = default_dates.ALL_RUNS) -> DataFrame:
+    """The dashboard panel after every missing run date has been loaded and the reporting layer rebuilt."""
+    inputs = Warehouse(spark, data_dir)
+    sandbox = inputs.sandbox(*schemas.RAW_TABLES)
+    refresh.refresh_warehouse(inputs, sandbox, dates, _RETRY_AT_ONCE)
+    return sandbox.read(DAILY_PANEL)
+
+
 def conflict_feed_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the whole event feed into a new raw table and return its staging view."""
     inputs = Warehouse(spark, data_dir)
     sandbox = inputs.sandbox()
     loads.load_conflicts(inputs, sandbox)
-    return staging.CONFLICTS_VIEW.publish(sandbox)
+    return staging.stage_conflicts.publish(sandbox)
 
 
 def conflict_load(spark: SparkSession, data_dir: str, run_date: date = default_dates.LOADED.last) -> DataFrame:
@@ -153,7 +189,6 @@ def weekly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state of the country table after each landed week's run, in date order."""
     inputs = Warehouse(spark, data_dir)
     sandbox = inputs.sandbox(RAW_COUNTRIES)
-    weekly = inputs.read(schemas.API_RESPONSES).where(F.col("source").isin(services.COUNTRY_LIST, services.INDICATORS))
     figures = [
         F.max("pipeline_date"),
         F.count("*"),
@@ -161,7 +196,7 @@ def weekly_run(spark: SparkSession, data_dir: str) -> DataFrame:
         *map(F.count, services.INDICATOR_COLUMNS.values()),
     ]
     states = []
-    for run_date in distinct_values(weekly, "ds"):
+    for run_date in runs.landed_weeks(inputs):
         report = runs.run_weekly(inputs, sandbox, run_date, _RETRY_AT_ONCE)
         states.append((run_date, report.status, *report.table.read().agg(*figures).first()))
     return spark.createDataFrame(

@@ -17,7 +17,8 @@ from tremorline.functions.dates import DateRange
 from tremorline.plans import loads
 from tremorline.plans.loads import LoadReport
 from tremorline.schemas import DATE, STRING, TIMESTAMP, TableSpec
-from tremorline.storage.warehouse import Table, Warehouse
+from tremorline.sources import services
+from tremorline.storage.warehouse import Table, Warehouse, distinct_values
 
 logger = logging.getLogger(__name__)
 
@@ -38,6 +39,11 @@ class DailyTask:
     load: Load
     reload: Load
 
+    @property
+    def start_mark(self) -> str:
+        """What the run log says of a run date before a catch-up writes it."""
+        return f"{self.name}_started"
+
 
 DAILY_TASKS = (
     DailyTask("conflicts", schemas.RAW_CONFLICTS, loads.load_conflicts, loads.load_conflicts),
@@ -97,11 +103,7 @@ def run_daily(
     dates = DateRange.single(run_date)
 
     def run_task(task: DailyTask) -> LoadReport:
-        try:
-            return retry.run(task.name, partial(task.load, inputs, warehouse, dates))
-        except Exception:
-            logger.exception("task %s failed for %s", task.name, run_date)
-            return LoadReport(Table(warehouse.root, task.target), loads.FAILED)
+        return _isolated(task.name, warehouse.table(task.target), partial(task.load, inputs, warehouse, dates), retry)
 
     reports = dict(zip((task.name for task in tasks), map_concurrently(warehouse.spark, run_task, tasks)))
     finished = [name for name, report in reports.items() if report.status != loads.FAILED]
@@ -127,30 +129,64 @@ def catch_up(
     retry: RetryPolicy = RetryPolicy(),
     days_per_job: int = 31,
     on_written: Callable[[LoadReport], None] | None = None,
+    repeat_empty: bool = False,
 ) -> list[LoadReport]:
-    """Do the daily loads that the run log lacks for ``dates``, many run dates per Spark job.
+    """Load the run dates that each daily table lacks, many per Spark job. Dates that it holds stay as they are.
 
-    Work is logged after it is written, and ``on_written`` is told in between. Every write replaces its run
-    dates, so if the job stops before logging one, starting it again repeats that write without doubling rows.
+    A write is logged before it starts and after it ends, and ``on_written`` is told just before the latter. Only a
+    date that was started but not finished is written again, so a restart neither doubles nor loses rows. A date that
+    was finished without rows is tried again only with ``repeat_empty``. A task that fails does not stop the others.
     """
     log = RunLog(warehouse)
-    finished = log.finished(dates)
-
-    def unfinished(name: str) -> Iterator[DateRange]:
-        return _spans((day for day in dates.days() if (name, day) not in finished), days_per_job)
-
-    reports = []
+    logged, reports, incomplete = log.finished(dates), [], set()
     for task in DAILY_TASKS:
-        for span in unfinished(task.name):
-            reports.append(retry.run(task.name, partial(task.reload, inputs, warehouse, span)))
+        table = warehouse.table(task.target)
+        table.create()
+        done, started = ({day for name, day in logged if name == mark} for mark in (task.name, task.start_mark))
+        open_days = set(dates.days()) if repeat_empty else set(dates.days()) - done
+        held = set(distinct_values(table.read(open_days), "pipeline_date")) - (started - done)
+        for span in _spans(sorted(open_days - held), days_per_job):
+            log.record([task.start_mark], span)
+            reports.append(_isolated(task.name, table, partial(task.reload, inputs, warehouse, span), retry))
+            if reports[-1].status == loads.FAILED:
+                incomplete.update(span.days())
+                continue
             if on_written:
                 on_written(reports[-1])
             log.record([task.name], span)
-    for span in unfinished(RUN_COMPLETE):
+    completed = (day for day in dates.days() if day not in incomplete and (RUN_COMPLETE, day) not in logged)
+    for span in _spans(completed, len(dates.days())):
         log.record([RUN_COMPLETE], span)
     return reports
 
 
+def landed_weeks(inputs: Warehouse, dates: DateRange | None = None) -> list[date]:
+    """The run dates, in order, for which one of the weekly services has answered."""
+    responses = loads.landed_responses(inputs, dates)
+    return distinct_values(responses.where(F.col("source").isin(services.COUNTRY_LIST, services.INDICATORS)), "ds")
+
+
+def catch_up_weekly(
+    inputs: Warehouse, warehouse: Warehouse, dates: DateRange, retry: RetryPolicy = RetryPolicy()
+) -> list[LoadReport]:
+    """Do the weekly run for each landed week of ``dates`` that is not older than the stored snapshot."""
+    table = warehouse.open(schemas.RAW_COUNTRIES)
+    table.create()
+    stored = max(distinct_values(table.read(), "pipeline_date"), default=date.min)
+    weeks = [day for day in landed_weeks(inputs, dates) if day >= stored]
+    attempts = (partial(loads.load_countries, inputs, warehouse, day) for day in weeks)
+    return [_isolated("countries", table, attempt, retry) for attempt in attempts]
+
+
+def _isolated(name: str, table: Table, attempt: Callable[[], LoadReport], retry: RetryPolicy) -> LoadReport:
+    """The attempt's report, or one of failure once the retries are used up."""
+    try:
+        return retry.run(name, attempt)
+    except Exception:
+        logger.exception("task %s failed", name)
+        return LoadReport(table, loads.FAILED)
+
+
 def _spans(days: Iterable[date], longest: int) -> Iterator[DateRange]:
     """Ascending days as ranges of at most ``longest`` consecutive ones."""
     span: list[date] = []

@@ -11,6 +11,7 @@ from tests.builders import (
     alert,
     alert_feed,
     daily_weather,
+    data_files,
     day,
     fallback_figure,
     feed_event,
@@ -18,9 +19,14 @@ from tests.builders import (
     observation,
     preferred_figure,
     provide,
+    response,
     values,
     write_file,
 )
+from tremorline.plans import loads
+from tremorline.schemas import RAW_PRICES
+from tremorline.storage import keyed
+from tremorline.storage.warehouse import TableError
 from tremorline.streaming import events, responses
 from tremorline.streaming.runner import StreamJob
 
@@ -113,3 +119,55 @@ def test_fallback_rows_are_withdrawn_whichever_answer_comes_first(deliver, wareh
     late = [preferred_figure(4, payload=""), fallback_figure(5, ds=day(1)), preferred_figure(6, ds=day(2), status=503)]
     deliver(job, *late, crash=True)
     assert values(warehouse.read(responses.ENERGY_FIGURES), "value", "api_version") == [(2.0, "v2"), (3.0, "v1")]
+
+
+@pytest.mark.parametrize("stream_first", [True, False])
+def test_a_daily_load_and_a_stream_cannot_spoil_each_others_tables(deliver, inputs, warehouse, stream_first):
+    provide(inputs, responses=[observation(1)])
+    jobs = [lambda: deliver(responses.RESPONSE_LOADS, observation(1)), lambda: loads.PRICES.append(inputs, warehouse)]
+    first, second = jobs if stream_first else jobs[::-1]
+    first()
+    with pytest.raises(TableError, match="raw_commodity_prices is split by"):
+        second()
+    assert values(warehouse.read(RAW_PRICES), "price_value") == [1.0]
+
+
+def test_one_new_price_rewrites_one_bucket_of_a_grown_table(deliver, warehouse, monkeypatch):
+    monkeypatch.setattr(keyed, "ROWS_PER_BUCKET", 20)
+
+    def rates(count: int, value: float, on) -> dict:
+        return response("FRANKFURTER", "all", {"rates": {f"C{n}": value for n in range(count)}}, ds=on)
+
+    deliver(responses.PRICE_UPSERTS, rates(10, 2.0, day(1)))
+    deliver(responses.PRICE_UPSERTS, rates(90, 1.0, day()), crash=True)
+    before = data_files(warehouse, responses.LATEST_PRICES)
+    deliver(responses.PRICE_UPSERTS, rates(1, 3.0, day(2)), rates(90, 0.5, day(-1)))
+    assert len(before) >= 8 and len(before - data_files(warehouse, responses.LATEST_PRICES)) == 1
+    assert values(warehouse.read(responses.LATEST_PRICES), "price_value") == [1.0] * 80 + [2.0] * 9 + [3.0]
+
+
+def test_one_alert_touches_only_its_own_history(deliver, warehouse, monkeypatch):
+    monkeypatch.setattr(keyed, "ROWS_PER_BUCKET", 20)
+    job = responses.ALERT_ESCALATIONS
+    deliver(job, *(alert_feed(*(alert(f"{n}-{m}", "Green") for m in range(9)), ds=day(n)) for n in range(10)))
+    before = [data_files(warehouse, spec) for spec in job.tables]
+    deliver(job, alert_feed(alert("0-0", "Red"), ds=day(9)))
+    assert [len(files - data_files(warehouse, spec)) for files, spec in zip(before, job.tables)] == [1, 0]
+    assert values(warehouse.read(responses.ALERT_NOTICES), "notice") == ["escalated"] + ["new"] * 90
+
+
+def test_one_event_is_summed_on_its_own(deliver, warehouse):
+    deliver(events.WINDOW_COUNTS, *(feed_event(number, dateadded=moment(number)) for number in range(120)))
+    untouched = data_files(warehouse, events.HOTSPOT_WINDOWS, day(1))
+    deliver(events.WINDOW_COUNTS, feed_event(500, dateadded=moment(110)))
+    assert values(warehouse.read(events.HOTSPOT_HOURS).where("batch_id = 1"), "events") == [1]
+    assert values(warehouse.read(events.HOTSPOT_WINDOWS), "events").count(7) == 6
+    assert data_files(warehouse, events.HOTSPOT_WINDOWS, day(1)) == untouched
+
+
+def test_a_figure_that_withdraws_nothing_is_only_appended(deliver, warehouse):
+    deliver(responses.ENERGY_FALLBACK, preferred_figure(1), fallback_figure(2, ds=day(1)))
+    before = data_files(warehouse, responses.ENERGY_FIGURES)
+    deliver(responses.ENERGY_FALLBACK, preferred_figure(3), crash=True)
+    assert before < data_files(warehouse, responses.ENERGY_FIGURES)
+    assert values(warehouse.read(responses.ENERGY_FIGURES), "value") == [1.0, 2.0, 3.0]

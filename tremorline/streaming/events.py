@@ -6,7 +6,7 @@ looked up in the one partition of its arrival day, however late the copy comes.
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,6 @@ from tremorline.functions.numbers import total
 from tremorline.functions.text import clean_code
 from tremorline.plans.staging import stage_conflicts
 from tremorline.schemas import (
-    BOOLEAN,
     DATE,
     DOUBLE,
     LONG,
@@ -28,9 +27,9 @@ from tremorline.schemas import (
     TableSpec,
 )
 from tremorline.sources.events import extract_arrivals, hotspots
-from tremorline.storage.warehouse import Table, distinct_values
+from tremorline.storage.warehouse import distinct_values
 from tremorline.storage.workspace import cached
-from tremorline.streaming.runner import Batch, StreamJob
+from tremorline.streaming.runner import Batch, StreamJob, by_batch
 
 WINDOW_LENGTH = "6 hours"
 WINDOW_STEP = "1 hour"
@@ -65,42 +64,27 @@ STAGED_CONFLICTS = TableSpec(
     ("pipeline_date",),
 )
 
-HOTSPOT_ARRIVALS = TableSpec(
-    "hotspot_arrivals",
-    {
-        "globaleventid": LONG,
-        "country_code": STRING,
-        "dateadded": TIMESTAMP,
-        "is_conflict": BOOLEAN,
-        "nummentions": LONG,
-        "arrival_date": DATE,
-    },
-    ("arrival_date",),
+_FIGURES = {"events": LONG, "conflict_events": LONG, "conflict_mentions": LONG}
+
+# The events already counted, and the hourly sums of those that each batch added.
+HOTSPOT_EVENT_IDS = by_batch(
+    TableSpec("hotspot_event_ids", {"globaleventid": LONG, "arrival_date": DATE}, ("arrival_date",))
+)
+HOTSPOT_HOURS = by_batch(
+    TableSpec(
+        "hotspot_hours",
+        {"country_code": STRING, "hour": TIMESTAMP, **_FIGURES, "arrival_date": DATE},
+        ("arrival_date",),
+    )
 )
 
 HOTSPOT_WINDOWS = TableSpec(
     "hotspot_windows",
-    {
-        "country_code": STRING,
-        "window_start": TIMESTAMP,
-        "events": LONG,
-        "conflict_events": LONG,
-        "conflict_mentions": LONG,
-        "window_date": DATE,
-    },
+    {"country_code": STRING, "window_start": TIMESTAMP, **_FIGURES, "window_date": DATE},
     ("window_date",),
 )
 
 
-def _store_new_events(table: Table, events: DataFrame, id_column: str) -> list[date]:
-    """Append each event that the table lacks once, and return the arrival days of all of ``events``."""
-    with cached(events):
-        days = distinct_values(events, table.spec.partition_by[0])
-        if days:
-            table.append_missing(events.distinct(), [id_column], days)
-    return days
-
-
 def _conflict_rows(feed: DataFrame) -> DataFrame:
     return feed.where(is_conflict("eventrootcode"))
 
@@ -108,7 +92,10 @@ def _conflict_rows(feed: DataFrame) -> DataFrame:
 def ingest_conflicts(batch: Batch) -> None:
     """Store each hotspot conflict event once, in staged form."""
     events = stage_conflicts(extract_arrivals(batch.rows, batch.inputs.read(TRACKED_COUNTRIES)))
-    _store_new_events(batch.warehouse.open(STAGED_CONFLICTS), events, "event_id")
+    with cached(events):
+        days = distinct_values(events, "pipeline_date")
+        if days:
+            batch.warehouse.open(STAGED_CONFLICTS).append_missing(events.distinct(), ["event_id"], days)
 
 
 def _arrival_columns(feed: DataFrame) -> DataFrame:
@@ -117,39 +104,49 @@ def _arrival_columns(feed: DataFrame) -> DataFrame:
         "is_conflict": is_conflict("eventrootcode"),
         "arrival_date": utc_date("dateadded"),
     }
-    return feed.withColumns(columns).select(*HOTSPOT_ARRIVALS.columns)
+    return feed.withColumns(columns).select("globaleventid", "dateadded", "nummentions", *columns)
 
 
-def count_windows(arrivals: DataFrame) -> DataFrame:
-    """Counts per country and sliding window. Events are summed per hour first, and only those sums slide."""
-    figures = {
-        "events": F.count("*"),
-        "conflict_events": F.count_if("is_conflict"),
-        "conflict_mentions": total(F.when(F.col("is_conflict"), F.col("nummentions"))),
-    }
+def _hourly_sums(events: DataFrame) -> DataFrame:
+    hour = F.window("dateadded", WINDOW_STEP)["start"].alias("hour")
+    return events.groupBy("arrival_date", "country_code", hour).agg(
+        F.count("*").alias("events"),
+        F.count_if("is_conflict").alias("conflict_events"),
+        total(F.when(F.col("is_conflict"), F.col("nummentions"))).alias("conflict_mentions"),
+    )
+
+
+def _sliding_sums(hours: DataFrame) -> DataFrame:
     return (
-        arrivals.groupBy("country_code", F.window("dateadded", WINDOW_STEP)["start"].alias("hour"))
-        .agg(*(figure.alias(name) for name, figure in figures.items()))
-        .groupBy("country_code", F.window("hour", WINDOW_LENGTH, WINDOW_STEP)["start"].alias("window_start"))
-        .agg(*(F.sum(name).alias(name) for name in figures))
+        hours.groupBy("country_code", F.window("hour", WINDOW_LENGTH, WINDOW_STEP)["start"].alias("window_start"))
+        .agg(*(F.sum(name).alias(name) for name in _FIGURES))
         .withColumn("window_date", utc_date("window_start"))
     )
 
 
 def update_hotspot_windows(batch: Batch) -> None:
-    """Store the batch's hotspot events once each, and recount the windows that they can lie in."""
+    """Sum the batch's new hotspot events by hour, and slide the windows over the stored sums of their days."""
     in_hotspots = batch.rows.join(hotspots(batch.inputs.read(TRACKED_COUNTRIES)), "country_code", "left_semi")
-    arrivals = batch.warehouse.open(HOTSPOT_ARRIVALS)
-    arrival_days = _store_new_events(arrivals, in_hotspots, "globaleventid")
-    if arrival_days:
-        # A window starts on the day of its events or on the day before.
-        window_days = {day - timedelta(back) for day in arrival_days for back in (0, 1)}
-        counted_days = {day + timedelta(ahead) for day in window_days for ahead in (0, 1)}
-        windows = count_windows(arrivals.read(counted_days)).where(F.col("window_date").isin(sorted(window_days)))
-        batch.warehouse.open(HOTSPOT_WINDOWS).overwrite_partitions(windows)
+    with cached(in_hotspots.distinct()) as events:
+        days = distinct_values(events, "arrival_date")
+        if not days:
+            return
+        counted = batch.warehouse.table(HOTSPOT_EVENT_IDS).read(days).where(F.col("batch_id") != batch.number)
+        new_events = events.join(counted, "globaleventid", "left_anti")
+        batch.add_to(HOTSPOT_HOURS, _hourly_sums(new_events))
+        batch.add_to(HOTSPOT_EVENT_IDS, new_events)
+    # A window starts on the day of its events or on the day before.
+    window_days = {day - timedelta(back) for day in days for back in (0, 1)}
+    hours = batch.warehouse.table(HOTSPOT_HOURS).read({day + timedelta(on) for day in window_days for on in (0, 1)})
+    windows = _sliding_sums(hours).where(F.col("window_date").isin(sorted(window_days)))
+    batch.warehouse.open(HOTSPOT_WINDOWS).overwrite_partitions(windows)
 
 
 CONFLICT_INGEST = StreamJob("conflict-ingest", WORLD_EVENTS, (STAGED_CONFLICTS,), _conflict_rows, ingest_conflicts)
 WINDOW_COUNTS = StreamJob(
-    "hotspot-windows", WORLD_EVENTS, (HOTSPOT_ARRIVALS, HOTSPOT_WINDOWS), _arrival_columns, update_hotspot_windows
+    "hotspot-windows",
+    WORLD_EVENTS,
+    (HOTSPOT_EVENT_IDS, HOTSPOT_HOURS, HOTSPOT_WINDOWS),
+    _arrival_columns,
+    update_hotspot_windows,
 )

@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from tremorline.concurrency import map_concurrently
 from tremorline.operators.pick import last_per_key
@@ -28,11 +29,12 @@ from tremorline.schemas import (
 )
 from tremorline.sources import services
 from tremorline.sources.disasters import decode_alerts
-from tremorline.sources.energy import decode_energy, flag_superseded
+from tremorline.sources.energy import FALLBACK_VERSION, decode_energy, preferred_answers
 from tremorline.sources.prices import PRICE_SOURCES
 from tremorline.sources.responses import accepted, rejected_responses, succeeded
+from tremorline.storage.keyed import KeyedTable
 from tremorline.storage.warehouse import distinct_values
-from tremorline.storage.workspace import cached
+from tremorline.storage.workspace import cached, materialize, release
 from tremorline.streaming.runner import Batch, StreamJob, by_batch
 
 ROUTED_SOURCES = (*PRICE_SOURCES, services.ALERTS, services.QUAKES, services.WEATHER)
@@ -51,13 +53,17 @@ LATEST_PRICES = TableSpec(
         "response_id": LONG,
         "bucket": INT,
     },
-    ("bucket",),
+    partition_by=("bucket",),
+    sort_by=("series_id",),
 )
 
-# Part of the stored layout of the latest prices: a batch rewrites only the buckets of its series.
-PRICE_BUCKETS = 16
-
-ALERT_SCORES = by_batch(TableSpec("alert_scores", {"event_id": STRING, "ds": DATE, "score": INT}, ("ds",)))
+# One row per alert, with every score that it has had on each of its days.
+ALERT_HISTORIES = TableSpec(
+    "alert_histories",
+    {"event_id": STRING, "scores": ArrayType(StructType().add("ds", DATE).add("score", INT)), "bucket": INT},
+    partition_by=("bucket",),
+    sort_by=("event_id",),
+)
 
 ALERT_NOTICES = TableSpec(
     "alert_notices", {"event_id": STRING, "ds": DATE, "notice": STRING, "score": INT, "previous_score": INT}, ("ds",)
@@ -67,9 +73,8 @@ ENERGY_FIGURES = TableSpec(
     "live_energy_data", {**RAW_ENERGY.columns, "response_id": LONG, "api_version": STRING}, ("pipeline_date",)
 )
 
-# Every entry of a successful energy response, also those without data, since they too supersede a fallback.
-_ENTRY_COLUMNS = {"source": STRING, "request_key": STRING, "ds": DATE, "status": INT, "problem": STRING}
-ENERGY_ENTRIES = by_batch(TableSpec("energy_entries", {**ENERGY_FIGURES.columns, **_ENTRY_COLUMNS}, ("ds",)))
+# The requests that the preferred version has answered. An answer without data supersedes a fallback too.
+ENERGY_ANSWERS = by_batch(TableSpec("energy_answers", {"request_key": STRING, "ds": DATE}, ("ds",)))
 
 
 def route_responses(batch: Batch) -> None:
@@ -88,69 +93,71 @@ def route_responses(batch: Batch) -> None:
 
 def _newest_prices(prices: DataFrame) -> DataFrame:
     order = ["price_date", "ingested_at", "response_id", "price_value", "series_name", "source"]
-    bucket = F.pmod(F.hash("series_id"), PRICE_BUCKETS)
-    return last_per_key(prices, ["series_id"], order).withColumn("bucket", bucket)
+    return last_per_key(prices, ["series_id"], order)
 
 
 def upsert_latest_prices(batch: Batch) -> None:
-    """Keep, for each series of the batch, the newer of its stored price and the batch's newest."""
-    table = batch.warehouse.open(LATEST_PRICES)
+    """Store the batch's newest price of each series, where it is newer than the stored one."""
+    table = KeyedTable(batch.warehouse.open(LATEST_PRICES))
     with cached(_newest_prices(accepted(loads.PRICES.decode(batch.rows, batch.inputs)))) as incoming:
-        buckets = distinct_values(incoming, "bucket")
-        if buckets:
-            table.rewrite(_newest_prices(table.read(buckets).unionByName(incoming)), buckets)
+        stored = table.fetch(incoming).select(incoming.columns)
+        table.put(_newest_prices(stored.union(incoming)).subtract(stored))
+
 
+def _with_notices(scores: DataFrame) -> DataFrame:
+    """Per alert and day: its ``notice``, if it is first seen or scores higher than on its previous day.
 
-def alert_notices(scores: DataFrame) -> DataFrame:
-    """The days on which an alert is first seen, or scores higher than on its previous day."""
-    previous = F.col("previous_score")
-    notice = F.when(previous.isNull(), "new").when(F.col("score") > previous, "escalated")
+    A score that ``is_new`` leaves its own day and its alert's next day ``in_doubt``.
+    """
+    previous, in_order = F.col("previous_score"), in_date_order(["event_id"], "ds")
     return (
         scores.groupBy("event_id", "ds")
-        .agg(F.max("score").alias("score"))
-        .withColumn("previous_score", F.lag("score").over(in_date_order(["event_id"], "ds")))
-        .withColumn("notice", notice)
-        .where(F.isnotnull("notice"))
+        .agg(F.max("score").alias("score"), F.bool_or("is_new").alias("is_new"))
+        .withColumn("previous_score", F.lag("score").over(in_order))
+        .withColumn("in_doubt", F.bool_or("is_new").over(in_order.rowsBetween(-1, 0)))
+        .withColumn("notice", F.when(previous.isNull(), "new").when(F.col("score") > previous, "escalated"))
     )
 
 
 def update_alert_notices(batch: Batch) -> None:
-    """Log the batch's alert scores, and work out again the notices of the days that they can change.
+    """Bring the notices of the batch's alerts up to date from their own histories.
 
-    A score changes the notices of its own day and of its alert's next day, so a late response corrects notices
-    that were already given.
+    New notices are appended. A day is rewritten only if a late response withdraws or corrects one of its notices.
     """
-    scores = daily_alert_scores(accepted(decode_alerts(batch.rows)))
-    batch.add_to(ALERT_SCORES, scores.withColumnRenamed("pipeline_date", "ds"))
-    log = batch.warehouse.read(ALERT_SCORES)
-    is_new = F.col("batch_id") == batch.number
-    with_day_before = in_date_order(["event_id"], "ds").rowsBetween(-1, 0)
-    changed = (
-        log.join(log.where(is_new).select("event_id"), "event_id", "left_semi")
-        .groupBy("event_id", "ds")
-        .agg(F.bool_or(is_new).alias("is_new"))
-        .withColumn("changed", F.bool_or("is_new").over(with_day_before))
-        .where("changed")
-    )
-    days = distinct_values(changed, "ds")
-    if days:
-        on_these_days = F.col("ds").isin(days)
-        histories = log.join(log.where(on_these_days).select("event_id"), "event_id", "left_semi")
-        with cached(alert_notices(histories).where(on_these_days)) as notices:
-            batch.warehouse.open(ALERT_NOTICES).replace(notices, days)
+    histories, notices = KeyedTable(batch.warehouse.open(ALERT_HISTORIES)), batch.warehouse.open(ALERT_NOTICES)
+    scores = daily_alert_scores(accepted(decode_alerts(batch.rows))).withColumnRenamed("pipeline_date", "ds")
+    with cached(scores.withColumn("is_new", F.lit(True))) as incoming:
+        stored = histories.fetch(incoming).select("event_id", F.inline("scores"))
+        known = materialize(incoming.unionByName(stored, allowMissingColumns=True))
+    keys = ["event_id", "ds"]
+    with cached(_with_notices(known).where("in_doubt").select(*ALERT_NOTICES.columns)) as revised:
+        days = distinct_values(revised, "ds")
+        given = notices.read(days).join(revised, keys, "left_semi")
+        notices.remove_matching(given.subtract(revised).select(keys), days)
+        notices.append_missing(revised.where(F.isnotnull("notice")), keys, days)
+    histories.put(known.groupBy("event_id").agg(F.sort_array(F.collect_set(F.struct("ds", "score"))).alias("scores")))
+    release(known)
 
 
 def update_energy_figures(batch: Batch) -> None:
-    """Log the batch's energy entries, and rebuild their run dates without the superseded fallback rows."""
-    series = batch.inputs.read(TRACKED_SERIES)
+    """Append the batch's energy figures. A run date is rewritten only if a stored fallback row is withdrawn."""
+    table = batch.warehouse.open(ENERGY_FIGURES)
     with cached(batch.rows.where(succeeded())) as answers:
         days = distinct_values(answers, "ds")
         if not days:
             return
-        batch.add_to(ENERGY_ENTRIES, decode_energy(answers, series, supersede=False))
-    log = batch.warehouse.open(ENERGY_ENTRIES).read(days)
-    figures = accepted(flag_superseded(accepted(log), log), ENERGY_FIGURES.columns)
-    batch.warehouse.open(ENERGY_FIGURES).replace(figures, days)
+        batch.add_to(ENERGY_ANSWERS, preferred_answers(answers))
+        superseded = (
+            batch.warehouse.table(ENERGY_ANSWERS)
+            .read(days)
+            .withColumnsRenamed({"request_key": "series_id", "ds": "pipeline_date"})
+            .withColumn("api_version", F.lit(FALLBACK_VERSION))
+        )
+        keys = ["series_id", "pipeline_date", "api_version"]
+        table.remove_matching(superseded.where(F.col("batch_id") == batch.number).select(keys), days)
+        entries = decode_energy(answers, batch.inputs.read(TRACKED_SERIES), supersede=False)
+        figures = accepted(entries, ENERGY_FIGURES.columns).join(superseded, keys, "left_anti")
+        table.append_missing(figures, ["response_id"], days)
 
 
 def _response_job(
@@ -162,8 +169,8 @@ def _response_job(
 RESPONSE_LOADS = _response_job("response-loads", ROUTED_SOURCES, [*ROUTES, QUARANTINE], route_responses)
 PRICE_UPSERTS = _response_job("latest-prices", PRICE_SOURCES, [LATEST_PRICES], upsert_latest_prices)
 ALERT_ESCALATIONS = _response_job(
-    "alert-escalations", [services.ALERTS], [ALERT_SCORES, ALERT_NOTICES], update_alert_notices
+    "alert-escalations", [services.ALERTS], [ALERT_HISTORIES, ALERT_NOTICES], update_alert_notices
 )
 ENERGY_FALLBACK = _response_job(
-    "energy-fallback", [services.ENERGY], [ENERGY_ENTRIES, ENERGY_FIGURES], update_energy_figures
+    "energy-fallback", [services.ENERGY], [ENERGY_ANSWERS, ENERGY_FIGURES], update_energy_figures
 )

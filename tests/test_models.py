@@ -9,7 +9,20 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import conflict, country, day, disaster, energy, feed_event, frame, moment, price, reading, values
+from tests.builders import (
+    conflict,
+    country,
+    day,
+    disaster,
+    energy,
+    feed_event,
+    frame,
+    moment,
+    price,
+    reading,
+    tuples,
+    values,
+)
 from tests.expectations import assert_same_rows, assert_same_table, expected_table
 from tremorline.default_dates import EARLIER_MONTHS, LAST_MONTH
 from tremorline.models import climate, coverage, price_response, queries
@@ -21,6 +34,7 @@ from tremorline.schemas import (
     RAW_PRICES,
     RAW_TABLES,
     RAW_WEATHER,
+    REGION_COUNTRIES,
     TRACKED_COUNTRIES,
     WORLD_EVENTS,
 )
@@ -154,23 +168,62 @@ def test_price_shocks_are_traced_to_their_planted_causes(spark):
     assert shocks[parts].sum(axis=1).tolist() == pytest.approx(shocks.price_return.tolist())
 
 
+def test_shifted_prices_are_rarely_given_a_cause(spark, large_data_dir):
+    conflicts, prices, *others = read_tables(spark, large_data_dir, *DAILY_RAW_TABLES)
+    shifted = prices.withColumn("price_date", F.date_add("price_date", 35))
+    causes = values(price_response.attribute_price_shocks(conflicts, shifted, *others), "main_cause")
+    assert causes.count(None) >= 0.9 * len(causes) > 0
+
+
+def test_a_huge_move_after_a_long_gap_is_measured_in_full(spark):
+    prices = frame(spark, RAW_PRICES, [price("OIL", day(), 100.0), price("OIL", day(20), 160.0)])
+    # The level is one deviation above its mean on each day of the gap, and one below on twenty other days.
+    signal = tuples(spark, "day date, level int", [(day(n), 3 if 0 <= n < 20 else 1) for n in range(-10, 30)])
+    moves = price_response.returns_with_surprises(prices, {"conflict": signal}, F.lit(True))
+    assert_same_rows(values(moves, "price_return", "conflict"), [(0.6, 20.0)])
+
+
+def index_of(spark, *tables):
+    homes = [{"region_id": "plain", "country_code": "HOT"}, {"region_id": "abroad", "country_code": "XXX"}]
+    specs = (*RAW_TABLES, REGION_COUNTRIES)
+    return overview.disruption_index(*(frame(spark, spec, rows) for spec, rows in zip(specs, (*tables, homes))))
+
+
 def test_disruption_index_by_hand(spark):
     countries = [
-        country("HOT", country_name="Hotland", latitude=11.0, longitude=20.0, trade_pct_of_gdp=180.0),
-        country("CLM", country_name="Calm Isles", latitude=-40.0, longitude=0.0, imports_pct_of_gdp=10.0),
+        country("HOT", country_name="Hotland", trade_pct_of_gdp=180.0),
+        country("CLM", country_name="Calm Isles", imports_pct_of_gdp=10.0),
     ]
     conflicts = [conflict(1, goldstein_scale=-9.0)] * 3 + [conflict(2, action_country=" clm"), conflict(3, day(1))]
     prices = [price("OIL", day(-1), 100.0), price("OIL", day(), 90.0)]
     disasters = [disaster("q", source="USGS", country="9 km from Port, calm isles", alert_level="Red")] * 2
-    weather = [reading(day(), precipitation_mm=25.0)]
+    # On the second day a storm hits one of two regions that lie in no ranked country.
+    far_away = [reading(day(n), region_id=name, wind_max_kmh=1.0) for n, name in ((0, "at sea"), (1, "abroad"))]
+    weather = [reading(day(), precipitation_mm=25.0), reading(day(1), region_id="at sea", wind_max_kmh=99.0), *far_away]
     figures = [energy("2025-06-18", 10.0), energy("20250625", 12.0)]
-    tables = zip(RAW_TABLES, [conflicts, prices, disasters, weather, figures, countries])
-    index = overview.disruption_index(*(frame(spark, spec, rows) for spec, rows in tables))
+    index = index_of(spark, conflicts, prices, disasters, weather, figures, countries)
 
     points = {
-        (day(), "HOT", 1): (40 * 9 / 14, 0.0, 10 / 1.5, 10 * 0.5 * 0.5, 20 * 0.75 * 0.5),
-        (day(), "CLM", 2): (40 * 1 / 6, 20 * 3 / 4.5, 0.0, 10 * 0.25 * 0.5, 20 * 0.5 * 0.5),
-        (day(1), "HOT", 1): (40 * 1 / 3.75, 0.0, 0.0, 0.0, 0.0),
-        (day(1), "CLM", 2): (0.0,) * 5,
+        (day(), "HOT", 1): (40 * 9 / 14, 0.0, 6 / 1.5, 0.0, 10 * 0.5 * 0.5, 20 * 0.75 * 0.5),
+        (day(), "CLM", 2): (40 * 1 / 6, 20 * 3 / 4.5, 0.0, 0.0, 10 * 0.25 * 0.5, 20 * 0.5 * 0.5),
+        (day(1), "HOT", 1): (40 * 1 / 3.75, 0.0, 6 / 1.5, 4 * 0.5 / 1.5, 10 * 0.5 * 0.5, 20 * 0.75 * 0.5),
+        (day(1), "CLM", 2): (0.0, 20 * 3 / 4.5, 0.0, 4 * 0.25 / 1.5, 10 * 0.25 * 0.5, 20 * 0.5 * 0.5),
     }
-    assert_same_rows(values(index), [(*key, sum(parts), *parts) for key, parts in points.items()])
+    observed = {day(): ",".join(overview.INDEX_WEIGHTS), day(1): "conflict,world_weather"}
+    assert_same_rows(values(index), [(*key, sum(parts), *parts, observed[key[0]]) for key, parts in points.items()])
+
+
+def test_a_weekend_or_a_missed_run_does_not_lower_a_steady_index(spark):
+    days = [day(n) for n in range(14) if n != 8]
+    trading_days = [day(-1), *(on for on in days if on.weekday() < 5)]
+    index = index_of(
+        spark,
+        [conflict(on=on) for on in days],
+        [price("OIL", on, 1.01**n) for n, on in enumerate(trading_days)],
+        [disaster("flood", country="Hotland", pipeline_date=on) for on in days],
+        [reading(on, region_id=name, wind_max_kmh=99.0) for on in days for name in ("plain", "abroad")],
+        [energy(str(day(7 * n)), 2.0**n) for n in (-1, 0, 1)],
+        [country("HOT", country_name="Hotland")],
+    )
+    assert values(index, "score") == pytest.approx([41.5] * 14)
+    assert values(index.where(F.col("index_date") == day(8)), "observed") == ["energy"]

@@ -8,8 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tremorline.functions.numbers import clamp
-from tremorline.operators.regression import fit_ridge, predict
+from tremorline.operators.regression import fit_ridge
+from tremorline.operators.timeline import days_around, in_date_order
 from tremorline.plans.staging import stage_disasters
 from tremorline.reports import facts
 from tremorline.reports.energy import weekly_moves
@@ -17,48 +17,41 @@ from tremorline.reports.weather import region_days
 from tremorline.sources import services
 from tremorline.storage.workspace import materialize
 
-# A price answers to what happened since the series' previous price, up to this many days back.
-MEMORY_DAYS = 7
-
 # Shrinks each series' response as much as ten ordinary days on which it did not respond.
 PENALTY = 10.0
 
-# A return counts as no larger than this in a fit, so that one misprinted price cannot decide it.
-MAX_FITTED_RETURN = 0.25
-
-# A move is large if it is this many times the series' root mean square return.
-LARGE_MOVE = 2.0
+# A response is credited with a move only if it is at least this many times its standard error.
+CLEAR_RESPONSE = 3.0
 
 CAUSES = ("conflict", "disaster", "weather", "supply")
 
 
-def _commodity_returns(prices: DataFrame) -> DataFrame:
-    returns = facts.price_returns(prices.where(F.col("source") == services.COMMODITIES))
-    fitted = clamp("price_return", -MAX_FITTED_RETURN, MAX_FITTED_RETURN)
-    return returns.where(F.isnotnull("price_return")).withColumn("fitted_return", fitted)
-
+def returns_with_surprises(prices: DataFrame, signals: dict[str, DataFrame], usual_days: Column) -> DataFrame:
+    """Commodity returns with a column per daily signal: its summed z-scores since the previous price.
 
-def _with_surprises(returns: DataFrame, signals: dict[str, DataFrame], usual_days: Column) -> DataFrame:
-    """Add a column per daily signal: the sum of its z-scores from the previous price to the day before.
-
-    Each signal is a small table with one row of (day, level) per day. Its mean and spread are taken over
-    ``usual_days``, and a day on which it has no row counts as usual.
+    Each signal has one row of (day, level) per day. Its mean and spread are taken over ``usual_days``, and a day on
+    which it has no row counts as usual. A sum ends on the day before its price. It is a difference of running
+    totals, and so covers a gap of any length.
     """
+    returns = materialize(facts.price_returns(prices.where(F.col("source") == services.COMMODITIES)))
     levels = reduce(
         DataFrame.unionByName,
         (daily.toDF("day", "level").withColumn("signal", F.lit(name)) for name, daily in signals.items()),
     )
+    price_days = returns.select(F.col("price_date").alias("day")).distinct()
+    asked = price_days.withColumn("signal", F.explode(F.lit(list(signals))))
     usual, history = F.when(usual_days, F.col("level")), Window.partitionBy("signal")
     z_score = F.try_divide(F.col("level") - F.avg(usual).over(history), F.stddev_pop(usual).over(history))
-    sums = (
-        levels.withColumn("z_score", z_score)
-        .withColumn("lag", F.explode(F.sequence(F.lit(1), F.lit(MEMORY_DAYS))))
-        .withColumn("span", F.explode(F.sequence("lag", F.lit(MEMORY_DAYS))))
-        .groupBy(F.date_add("day", "lag").alias("price_date"), "span")
-        .agg(*(F.sum(F.when(F.col("signal") == name, F.col("z_score"))).alias(name) for name in signals))
+    totals = materialize(
+        levels.unionByName(asked, allowMissingColumns=True)
+        .withColumn("z_score", z_score)
+        .withColumn("before", F.sum("z_score").over(days_around(["signal"], "day", Window.unboundedPreceding, -1)))
+        .groupBy(F.col("day").alias("price_date"))
+        .agg(*(F.zeroifnull(F.max(F.when(F.col("signal") == name, F.col("before")))).alias(name) for name in signals))
     )
-    spans = returns.withColumn("span", F.least("gap_days", F.lit(MEMORY_DAYS)))
-    return spans.join(materialize(sums), ["price_date", "span"], "left").fillna(0.0, list(signals))
+    series = in_date_order(["series_id"], "price_date")
+    since_previous = {name: F.col(name) - F.lag(name).over(series) for name in signals}
+    return returns.join(totals, "price_date").withColumns(since_previous).where(F.isnotnull("price_return"))
 
 
 def forecast_returns(prices: DataFrame, conflicts: DataFrame, cutoff: date) -> DataFrame:
@@ -68,9 +61,9 @@ def forecast_returns(prices: DataFrame, conflicts: DataFrame, cutoff: date) -> D
     mean response of the others.
     """
     signals = {"conflict": facts.daily_intensity(conflicts)}
-    returns = materialize(_with_surprises(_commodity_returns(prices), signals, F.col("day") < cutoff))
+    returns = materialize(returns_with_surprises(prices, signals, F.col("day") < cutoff))
     is_earlier = F.col("price_date") < cutoff
-    fits = fit_ridge(returns.where(is_earlier), ["series_id"], ["conflict"], "fitted_return", PENALTY)
+    fits = fit_ridge(returns.where(is_earlier), ["series_id"], ["conflict"], "price_return", PENALTY)
     responses = fits.select("series_id", F.col("weights")[0].alias("response"))
     response = F.coalesce("response", responses.agg(F.avg("response")).scalar(), F.lit(0.0))
     return (
@@ -91,9 +84,9 @@ def attribute_price_shocks(
     """Each large commodity move, split into four effects and an unexplained rest that add up to it.
 
     Every series' returns are regressed on how unusual conflict, disasters, weather and energy supply were since
-    its previous price. An effect is that response times the surprise before the move. ``main_cause`` is the
-    effect that pushes hardest in the move's direction, if any does, and ``main_share`` its part of the move.
-    The split shows association, not proof of cause.
+    its previous price. An effect is that response times the surprise before the move, or 0 if the response could
+    be chance. ``main_cause`` is the effect that pushes hardest in the move's direction, if any does, and
+    ``main_share`` its part of the move. The split shows association, not proof of cause.
     """
     signals = {
         "conflict": facts.daily_intensity(conflicts),
@@ -101,17 +94,19 @@ def attribute_price_shocks(
         "weather": region_days(weather).groupBy("observation_date").avg("stressed"),
         "supply": weekly_moves(energy).groupBy("period_date").avg("move"),
     }
-    returns = materialize(_with_surprises(_commodity_returns(prices), signals, F.lit(True)))
-    responses = fit_ridge(returns, ["series_id"], CAUSES, "fitted_return", PENALTY)
+    returns = materialize(returns_with_surprises(prices, signals, F.lit(True)))
+    responses = fit_ridge(returns, ["series_id"], CAUSES, "price_return", PENALTY)
+
+    def effect(index: int, cause: str) -> Column:
+        response, error = F.col("weights")[index], F.col("errors")[index]
+        return F.when(F.abs(response) >= CLEAR_RESPONSE * error, response * F.col(cause)).otherwise(0.0)
 
     move = F.col("price_return")
-    usual_size = F.sqrt(F.avg(F.pow("fitted_return", 2)).over(Window.partitionBy("series_id")))
-    effects = {f"{cause}_effect": F.col("weights")[index] * F.col(cause) for index, cause in enumerate(CAUSES)}
+    effects = {f"{cause}_effect": effect(index, cause) for index, cause in enumerate(CAUSES)}
     shares = [F.struct((F.col(f"{c}_effect") / move).alias("share"), F.lit(c).alias("cause")) for c in CAUSES]
     strongest = F.greatest(*shares)
     return (
-        returns.withColumn("move_size", F.try_divide(F.abs(move), usual_size))
-        .where(F.col("move_size") >= LARGE_MOVE)
+        facts.large_moves(returns)
         .join(responses, "series_id")
         .withColumns(effects)
         .withColumn("main", F.when(strongest["share"] > 0, strongest))
@@ -121,7 +116,7 @@ def attribute_price_shocks(
             "price_return",
             "move_size",
             *effects,
-            (move - predict("weights", CAUSES)).alias("unexplained"),
+            (move - sum(map(F.col, effects))).alias("unexplained"),
             F.col("main.cause").alias("main_cause"),
             F.col("main.share").alias("main_share"),
         )
@@ -130,5 +125,5 @@ def attribute_price_shocks(
 
 def _disaster_level(raw: DataFrame) -> DataFrame:
     """The sum of the alert scores of each day's open disasters."""
-    events = stage_disasters(raw).groupBy("pipeline_date", "source", "event_id")
+    events = stage_disasters(raw).groupBy("pipeline_date", facts.disaster_identity())
     return events.agg(F.max("alert_severity_score").alias("score")).groupBy("pipeline_date").sum("score")

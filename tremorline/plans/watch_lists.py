@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tremorline.schemas import MONITORED_REGIONS, TRACKED_COUNTRIES, TRACKED_SERIES
+from tremorline.schemas import MONITORED_REGIONS, REGION_COUNTRIES, TRACKED_COUNTRIES, TRACKED_SERIES
 from tremorline.sources.services import COMMODITIES, ENERGY
 from tremorline.storage.warehouse import Warehouse
 
@@ -34,12 +34,30 @@ REGIONS = [
     ("europe_west", "Western Europe (Industry)", "manufacturing, energy demand", 50.1, 8.7),
 ]
 
+# The country of each region's position.
+REGION_HOMES = [
+    ("us_midwest", "USA"),
+    ("us_gulf", "USA"),
+    ("ukraine", "UKR"),
+    ("brazil_south", "BRA"),
+    ("india_north", "IND"),
+    ("southeast_asia", "MYS"),
+    ("middle_east", "BHR"),
+    ("europe_west", "DEU"),
+]
+
 
 def create_watch_lists(inputs: Warehouse) -> list[str]:
-    """Write those of the three watch lists that are absent, and return their names."""
+    """Write those of the watch lists that are absent, and return their names."""
     countries = [(code, code in HOTSPOT_CODES) for code in HOTSPOT_CODES + TRADER_CODES]
+    lists = {
+        TRACKED_COUNTRIES: countries,
+        TRACKED_SERIES: SERIES,
+        MONITORED_REGIONS: REGIONS,
+        REGION_COUNTRIES: REGION_HOMES,
+    }
     created = []
-    for spec, rows in {TRACKED_COUNTRIES: countries, TRACKED_SERIES: SERIES, MONITORED_REGIONS: REGIONS}.items():
+    for spec, rows in lists.items():
         table = inputs.open(spec)
         if not table.location.exists():
             table.append(inputs.spark.createDataFrame(rows, spec.schema))

@@ -77,20 +77,23 @@ def alert_history(raw: DataFrame) -> DataFrame:
 def country_days(raw: DataFrame, countries: DataFrame) -> DataFrame:
     """Per country and run date: open disasters, red alerts, and the sum of their scores, each at least 1.
 
+    Reports without an id are counted in ``unidentified_alerts`` and in the sum, but in neither of the other counts.
     The feeds have no country codes. An alert lists the names of its countries, and a quake's place ends with one.
     """
     named = countries.where(F.col("country_name") != UNKNOWN_NAME)
     parts = F.array_union(F.array(clean_code("country")), F.transform(F.split("country", ","), clean_code))
+    identified = F.isnull("disaster.unidentified")
     return (
-        stage_disasters(facts.identified_disasters(raw))
+        stage_disasters(raw)
         .withColumn("name", F.explode(parts))
         .join(named.select("country_code", clean_code("country_name").alias("name")), "name")
-        .groupBy("country_code", "pipeline_date", *_EVENT)
+        .groupBy("country_code", "pipeline_date", facts.disaster_identity())
         .agg(F.max("alert_severity_score").alias("score"))
         .groupBy("country_code", "pipeline_date")
         .agg(
-            F.count("*").alias("open_disasters"),
-            F.count_if(F.col("score") == ALERT_SCORES["RED"]).alias("red_alerts"),
+            F.count_if(identified).alias("open_disasters"),
+            F.count_if(identified & (F.col("score") == ALERT_SCORES["RED"])).alias("red_alerts"),
+            F.count_if(~identified).alias("unidentified_alerts"),
             F.sum(F.greatest("score", F.lit(1))).alias("alert_points"),
         )
     )

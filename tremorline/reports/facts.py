@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorline.functions.dates import period_date
@@ -19,6 +19,9 @@ from tremorline.operators.pick import last_per_key
 from tremorline.operators.timeline import days_since_previous, in_date_order
 from tremorline.sources.disasters import PLACEHOLDER_IDS
 
+# A price move is large from this many times its series' root mean square return.
+LARGE_MOVE = 2.0
+
 
 def conflict_rows(raw: DataFrame) -> DataFrame:
     """Dated, typed conflict rows, repeats included, with ``country_code`` (null if blank) and ``location_name``."""
@@ -96,3 +99,17 @@ def daily_readings(raw: DataFrame, measures: Sequence[str], optional: Sequence[s
 def identified_disasters(raw: DataFrame) -> DataFrame:
     """The disaster rows whose id stands for one event."""
     return raw.where(~F.col("event_id").isin(*PLACEHOLDER_IDS))
+
+
+def disaster_identity() -> Column:
+    """What tells one day's disasters apart: source and id, and under a placeholder id also what was reported."""
+    report = F.struct("event_name", "pub_date", "latitude", "longitude")
+    unidentified = F.when(F.col("event_id").isin(*PLACEHOLDER_IDS), report).alias("unidentified")
+    return F.struct("source", "event_id", unidentified).alias("disaster")
+
+
+def large_moves(returns: DataFrame) -> DataFrame:
+    """The large ones of the returns, with ``move_size``: how many times its series' root mean square each is."""
+    usual_size = F.sqrt(F.avg(F.pow("price_return", 2)).over(Window.partitionBy("series_id")))
+    sized = returns.withColumn("move_size", F.try_divide(F.abs("price_return"), usual_size))
+    return sized.where(F.col("move_size") >= LARGE_MOVE)

@@ -8,12 +8,9 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tremorline.functions.geo import on_globe
 from tremorline.functions.grades import ALERT_SCORES
 from tremorline.functions.text import or_default
-from tremorline.operators.nearest import nearest_site
-from tremorline.operators.pick import last_per_key
-from tremorline.operators.timeline import days_around
+from tremorline.operators.timeline import days_around, in_date_order
 from tremorline.plans.staging import stage_conflicts, stage_disasters, stage_energy, stage_prices, stage_weather
 from tremorline.reports import facts
 from tremorline.reports.disasters import country_days as disaster_country_days
@@ -23,12 +20,9 @@ from tremorline.sources import services
 from tremorline.storage.workspace import materialize
 
 # The most points that each part can add to the disruption score.
-INDEX_WEIGHTS = {"conflict": 40, "disaster": 20, "weather": 10, "energy": 10, "price": 20}
+INDEX_WEIGHTS = {"conflict": 40, "disaster": 20, "weather": 6, "world_weather": 4, "energy": 10, "price": 20}
 INDEX_BASELINE_DAYS = 28
 
-# A producing region belongs to the country whose centre is nearest, if it is no farther than this.
-REGION_TO_COUNTRY_KM = 1_500.0
-
 # Trade and imports, in percent of output, at which a country feels half of a worldwide shock. A country
 # without the figure is taken to be at this level.
 TYPICAL_TRADE_PCT = 60.0
@@ -83,50 +77,69 @@ def disruption_index(
     weather: DataFrame,
     energy: DataFrame,
     countries: DataFrame,
+    region_countries: DataFrame,
 ) -> DataFrame:
-    """Per day and country, a score from 0 to 100, the points of its five parts, and the country's rank.
+    """Per day and country: its rank, a score from 0 to 100, the points of each part, and which parts were ``observed``.
 
     Three parts measure pressure at home: conflict events weighted by their impact, the alert scores of open
-    disasters, and the share of producing regions with heavy rain or high wind. Two measure worldwide pressure,
-    the mean size of the moves in energy figures and in commodity prices, and reach a country in proportion to
-    its dependence on imports and on trade.
+    disasters, and the share of producing regions with heavy rain or high wind. Three measure worldwide pressure: that
+    share among all regions outside the ranked countries, and the mean size of the moves in energy figures and in
+    commodity prices. These reach a country in proportion to its dependence on imports, or for prices on trade.
 
-    A pressure p earns ``p / (p + usual)`` of its weight, where usual is its mean over all countries and the last
-    four weeks. Usual pressure thus earns half, whatever the size of the feeds, and no part can swamp the others.
+    A pressure p earns ``p / (p + usual)`` of its weight, where usual is its mean over all countries and the observed
+    days of the last four weeks. Usual pressure thus earns half, and no part can swamp the others. On a day for which
+    a feed has nothing, such as a weekend or a missed run, its part keeps its last points, or half if it has none yet.
     """
     keys = ["index_date", "country_code"]
-    at_home = [
-        _conflict_pressure(conflicts),
-        _disaster_pressure(disasters, countries),
-        _weather_pressure(weather, countries),
-    ]
+    stress = materialize(_weather_pressure(weather, region_countries, countries))
+    at_home = [_conflict_pressure(conflicts), _disaster_pressure(disasters, countries), stress]
     local = materialize(_side_by_side(at_home, keys))
-    worldwide = _side_by_side([_energy_pressure(energy), _price_pressure(prices)], ["index_date"])
+    daily = [
+        stress.where(F.isnull("country_code")).select("index_date", F.col("weather").alias("world_weather")),
+        _energy_pressure(energy),
+        _price_pressure(prices),
+        _calm_days(conflicts, "pipeline_date", "conflict"),
+        _calm_days(disasters, "pipeline_date", "disaster"),
+        _calm_days(stress.dropna(), "index_date", "weather"),
+    ]
     calendar = local.agg(F.sequence(F.min("index_date"), F.max("index_date"))).scalar()
 
-    same_day = Window.partitionBy("index_date")
+    same_day, so_far = Window.partitionBy("index_date"), in_date_order(["country_code"], "index_date")
     recent = days_around(["country_code"], "index_date", 1 - INDEX_BASELINE_DAYS, 0)
-    exposure = {
-        "energy": _saturation(or_default("imports_pct_of_gdp", TYPICAL_IMPORTS_PCT), F.lit(TYPICAL_IMPORTS_PCT)),
-        "price": _saturation(or_default("trade_pct_of_gdp", TYPICAL_TRADE_PCT), F.lit(TYPICAL_TRADE_PCT)),
+    pressures = {part: F.zeroifnull(part) + F.col(f"calm_{part}") for part in ("conflict", "disaster")}
+    has_regions = F.count("weather").over(Window.partitionBy("country_code")) > 0
+    pressures["weather"] = F.when(has_regions, F.col("weather")).otherwise(F.col("calm_weather"))
+    shares = {
+        f"{part}_share": F.when(F.isnotnull(part), _saturation(F.col(part), F.avg(f"mean_{part}").over(recent)))
+        for part in INDEX_WEIGHTS
     }
+    by_imports = _saturation(or_default("imports_pct_of_gdp", TYPICAL_IMPORTS_PCT), F.lit(TYPICAL_IMPORTS_PCT))
+    by_trade = _saturation(or_default("trade_pct_of_gdp", TYPICAL_TRADE_PCT), F.lit(TYPICAL_TRADE_PCT))
+    exposure = {"world_weather": by_imports, "energy": by_imports, "price": by_trade}
     points = {
-        f"{part}_points": weight * exposure.get(part, 1) * _saturation(F.col(part), F.avg(f"mean_{part}").over(recent))
+        f"{part}_points": weight * exposure.get(part, 1) * or_default(F.last(f"{part}_share", True).over(so_far), 0.5)
         for part, weight in INDEX_WEIGHTS.items()
     }
+    observed = F.concat_ws(",", *(F.when(F.isnotnull(part), part) for part in INDEX_WEIGHTS)).alias("observed")
     return (
         countries.withColumn("calendar", calendar)
         .withColumn("index_date", F.explode("calendar"))
         .join(local, keys, "left")
-        .join(worldwide, "index_date", "left")
-        .fillna(0, list(INDEX_WEIGHTS))
+        .join(_side_by_side(daily, ["index_date"]), "index_date", "left")
+        .withColumns(pressures)
         .withColumns({f"mean_{part}": F.avg(part).over(same_day) for part in INDEX_WEIGHTS})
+        .withColumns(shares)
         .withColumns(points)
         .withColumn("score", sum(map(F.col, points)))
-        .select(*keys, F.rank().over(same_day.orderBy(F.desc("score"))).alias("rank"), "score", *points)
+        .select(*keys, F.rank().over(same_day.orderBy(F.desc("score"))).alias("rank"), "score", *points, observed)
     )
 
 
+def _calm_days(rows: DataFrame, day: str, part: str) -> DataFrame:
+    """The days that a feed has, each with the pressure of 0 that a country has if the feed does not name it."""
+    return rows.select(F.col(day).alias("index_date"), F.lit(0.0).alias(f"calm_{part}")).distinct()
+
+
 def _saturation(value: Column, halfway: Column) -> Column:
     """0 for no value, a half at ``halfway``, and towards 1 beyond."""
     return F.when(value > 0, value / (value + halfway)).otherwise(0.0)
@@ -144,14 +157,11 @@ def _disaster_pressure(raw: DataFrame, countries: DataFrame) -> DataFrame:
     return days.select("index_date", "country_code", F.col("alert_points").alias("disaster"))
 
 
-def _weather_pressure(raw: DataFrame, countries: DataFrame) -> DataFrame:
-    position = ["latitude", "longitude"]
-    regions = last_per_key(raw, ["region_id"], ["ingested_at", *position])
-    centres = countries.where(on_globe(*position)).select("country_code", *position)
-    homes = nearest_site(regions, ["region_id"], centres, REGION_TO_COUNTRY_KM)
+def _weather_pressure(raw: DataFrame, region_countries: DataFrame, countries: DataFrame) -> DataFrame:
+    """The regions that lie in none of the countries count together, under a null code."""
     return (
         region_days(raw)
-        .join(homes.select("region_id", "site.country_code").dropna(), "region_id")
+        .join(region_countries.join(countries, "country_code", "left_semi"), "region_id", "left")
         .groupBy(F.col("observation_date").alias("index_date"), "country_code")
         .agg(F.avg("stressed").alias("weather"))
     )

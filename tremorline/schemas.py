@@ -99,6 +99,9 @@ MONITORED_REGIONS = TableSpec(
     },
 )
 
+# The country in which a producing region lies. It need not be a tracked one, and a region may have none.
+REGION_COUNTRIES = TableSpec("region_countries", {"region_id": STRING, "country_code": STRING})
+
 RAW_CONFLICTS = _raw_table(
     "raw_conflict_events",
     {

@@ -174,3 +174,36 @@ def conflict_correlation(conflicts: DataFrame, prices: DataFrame) -> DataFrame:
     return pairs.groupBy("series_id", "lag_days").agg(
         F.count("x").alias("pairs"), F.when(meaningful, pearson).alias("correlation")
     )
+
+
+def shock_recovery(raw: DataFrame) -> DataFrame:
+    """Each large commodity move: when the price was back where it had been, and how far it ran until then.
+
+    Every move is followed along its own series' positive prices, which are one array as long as the calendar.
+    """
+    before = F.lag("price_value").over(in_date_order(["series_id"], "price_date"))
+    returns = facts.price_returns(raw.where(F.col("source") == services.COMMODITIES))
+    returns = materialize(returns.withColumn("price_before", before))
+    path = F.sort_array(F.collect_list(F.struct(F.col("price_date").alias("day"), F.col("price_value").alias("price"))))
+    paths = returns.where(F.col("price_value") > 0).groupBy("series_id").agg(path.alias("path"))
+
+    direction, start = F.signum("price_return"), F.col("price_date")
+    back = F.filter("path", lambda at: (at["day"] > start) & (direction * (at["price"] - F.col("price_before")) <= 0))
+    meanwhile = F.filter("path", lambda at: at["day"].between(start, F.coalesce("recovery_date", at["day"])))
+    extreme = F.array_min(F.transform(meanwhile, lambda at: F.struct(-direction * at["price"], at.alias("at"))))
+    return (
+        facts.large_moves(returns)
+        .join(paths, "series_id")
+        .withColumn("recovery_date", F.get(back, 0)["day"])
+        .withColumn("extreme", extreme["at"])
+        .select(
+            "series_id",
+            "price_date",
+            "price_return",
+            "price_before",
+            "recovery_date",
+            F.datediff("recovery_date", start).alias("days_to_recover"),
+            F.col("extreme.price").alias("extreme_price"),
+            F.col("extreme.day").alias("extreme_date"),
+        )
+    )

@@ -10,6 +10,7 @@ from tremorline import default_dates
 from tremorline.functions.dates import DateRange
 from tremorline.reports import (
     actors,
+    aftershocks,
     countries,
     disasters,
     energy,
@@ -31,6 +32,7 @@ from tremorline.schemas import (
     RAW_PRICES,
     RAW_TABLES,
     RAW_WEATHER,
+    REGION_COUNTRIES,
     TRACKED_COUNTRIES,
     WORLD_EVENTS,
 )
@@ -64,7 +66,7 @@ def daily_disruption_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def disruption_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries ranked each day by one score that blends all feeds."""
-    return overview.disruption_index(*read_tables(spark, data_dir, *RAW_TABLES))
+    return overview.disruption_index(*read_tables(spark, data_dir, *RAW_TABLES, REGION_COUNTRIES))
 
 
 def conflict_region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,6 +159,11 @@ def commodity_local_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.local_prices(*read_tables(spark, data_dir, RAW_PRICES))
 
 
+def price_shock_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each large commodity move ran, and how long the price took to come back."""
+    return prices.shock_recovery(*read_tables(spark, data_dir, RAW_PRICES))
+
+
 def price_shock_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price moves around each hotspot's worst days of conflict."""
     return prices.shock_study(*read_tables(spark, data_dir, RAW_CONFLICTS, TRACKED_COUNTRIES, RAW_PRICES))
@@ -219,6 +226,11 @@ def disaster_nearest_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return disasters.nearest_region(*read_tables(spark, data_dir, RAW_DISASTERS, MONITORED_REGIONS))
 
 
+def quake_aftershock_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each significant earthquake tied to the main quake of its sequence."""
+    return aftershocks.aftershock_sequences(*read_tables(spark, data_dir, RAW_DISASTERS))
+
+
 def quake_cross_feed_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earthquake alerts matched to the same quake in the other feed."""
     return disasters.cross_feed_quakes(*read_tables(spark, data_dir, RAW_DISASTERS))

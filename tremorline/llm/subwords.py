@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from tremorline.llm.arrays import GOLDEN, bounds_of, look_up, run_starts, scramble, spread
+from tremorline.llm.arrays import GOLDEN, bounds_of, look_up, scramble, spread, sum_by_key
 from tremorline.llm.words import Words
 
 SHORTEST, LONGEST = 3, 7
@@ -15,14 +16,16 @@ SHORTEST, LONGEST = 3, 7
 PADDING_WORDS = 50
 
 LEARNING_RATE = 0.2
-# A penalty on each vector's length draws those of subwords that explain only a stray example back to zero.
-LENGTH_PENALTY, WEIGHT_DECAY = 0.05, 0.01
+# A penalty on each vector's length draws those of subwords that explain only a stray example back to zero. Like
+# the pull of chance, it grows with the square root of the number of examples.
+LENGTH_PENALTY, WEIGHT_DECAY = 0.00075, 0.01
 
 
-def word_subwords(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def word_subwords(texts: pa.Array, wanted: Callable | None = None) -> tuple[np.ndarray, ...]:
     """The row and the distinct word of each word of the texts; then the distinct word and the hash of each subword.
 
     Subwords are the n-grams of the lower-cased word with a space on either side. Each distinct word is cut up once.
+    ``wanted`` tells of an array of hashes which to keep.
     """
     words = Words.of(texts, fold_case=True)
     distinct, which = np.unique(words.hashes(), return_inverse=True)
@@ -37,19 +40,21 @@ def word_subwords(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     for length in range(2, LONGEST + 1):
         rolling = (rolling[:-1] ^ characters[length - 1 :]) * GOLDEN
         if length >= SHORTEST:
-            whole = np.flatnonzero(word[: len(rolling)] == word[length - 1 :])
-            owners.append(word[whole])
-            subwords.append(rolling[whole].view(np.int64))
+            hashes, in_one_word = rolling.view(np.int64), word[: len(rolling)] == word[length - 1 :]
+            kept = np.flatnonzero(in_one_word & wanted(hashes) if wanted else in_one_word)
+            owners.append(word[kept])
+            subwords.append(hashes[kept])
     return spread(words.counts)[0], which, np.concatenate(owners), np.concatenate(subwords)
 
 
 def count_subwords(rows, words, owners, subwords) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, subword and count, sorted by row, from the arrays of ``word_subwords`` with the subwords numbered."""
     subwords, sizes = subwords[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(words))
-    occurrence, place = spread(sizes[words])
-    keys = np.sort(rows[occurrence] << 32 | subwords[bounds_of(sizes)[words][occurrence] + place])
-    starts = run_starts(keys)
-    return keys[starts] >> 32, keys[starts] & (1 << 32) - 1, np.diff(starts, append=len(keys))
+    row_words, repeats = np.unique(rows << 32 | words, return_counts=True)
+    rows, words = np.divmod(row_words, 1 << 32)
+    use, place = spread(sizes[words])
+    keys, counts = sum_by_key(rows[use] << 32 | subwords[bounds_of(sizes)[words][use] + place], repeats[use])
+    return *np.divmod(keys, 1 << 32), counts
 
 
 @dataclass(frozen=True)
@@ -63,13 +68,12 @@ class Bags:
 
     @classmethod
     def of(cls, texts: pa.Array, dictionary: np.ndarray) -> Bags:
-        rows, words, owners, hashes = word_subwords(texts)
         # A table of leading bits rules out nearly all subwords before the binary search.
         possible = np.zeros(1 << 20, bool)
         possible[dictionary >> 44] = True
-        near = np.flatnonzero(possible[hashes >> 44])
-        numbers = look_up(dictionary, np.arange(len(dictionary)), hashes[near], -1)
-        row, subword, count = count_subwords(rows, words, owners[near[numbers >= 0]], numbers[numbers >= 0])
+        rows, words, owners, hashes = word_subwords(texts, lambda hashes: possible[hashes >> 44])
+        numbers = look_up(dictionary, np.arange(len(dictionary)), hashes, -1)
+        row, subword, count = count_subwords(rows, words, owners[numbers >= 0], numbers[numbers >= 0])
         return cls(len(texts), row, subword, count / (np.bincount(rows)[row] + PADDING_WORDS))
 
 
@@ -110,7 +114,7 @@ class SubwordClassifier:
         pulls = _sum_rows(bags.subwords, bags.shares, errors, bags.rows, len(self.dictionary))
         lengths = np.linalg.norm(self.vectors, axis=1, keepdims=True)
         return (
-            pulls @ self.weights.T + LENGTH_PENALTY * self.vectors / (lengths + 0.1),
+            pulls @ self.weights.T + LENGTH_PENALTY * np.sqrt(bags.size) * self.vectors / (lengths + 0.1),
             self.vectors.T @ pulls + WEIGHT_DECAY * self.weights,
             errors.sum(axis=0),
         )

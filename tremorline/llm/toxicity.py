@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from tremorline.llm.arrays import as_lists
 from tremorline.llm.steps import identified_texts, map_batches, save_narrow, save_step
-from tremorline.llm.subwords import Bags, SubwordClassifier, count_subwords, word_subwords
+from tremorline.llm.subwords import PADDING_WORDS, Bags, SubwordClassifier, count_subwords, word_subwords
 from tremorline.llm.words import text_blocks
 from tremorline.storage.workspace import release
 
-# The value of the G statistic that chance reaches once in a thousand times.
-SIGNIFICANT = 10.83
+# The value of the G statistic that chance reaches once in a hundred times.
+SIGNIFICANT = 6.63
+# A subword that clean texts use now and then can still be telling if toxic ones have it at least this often per word.
+FREQUENT_SHARE = 0.006
 
 
 def train_toxicity(
@@ -71,28 +73,34 @@ def _class_sizes(rows: DataFrame) -> np.ndarray:
 
 
 def _telling_subwords(examples: DataFrame, class_sizes: np.ndarray, limit: int) -> np.ndarray:
-    """The sorted hashes of the subwords whose presence goes most clearly with the toxic label."""
+    """The sorted hashes of the subwords whose presence, or frequent presence, goes best with the toxic label."""
 
     def count(batches):
         for block in text_blocks(batches):
-            *words, hashes = word_subwords(block["text"])
+            word_rows, words, owners, hashes = word_subwords(block["text"])
             distinct, numbers = np.unique(hashes, return_inverse=True)
-            rows, subwords, _ = count_subwords(*words, numbers)
-            holders = np.bincount(2 * subwords + block["toxic"].to_numpy()[rows], minlength=2 * len(distinct))
-            yield {"subword": distinct, "clean": holders[0::2], "toxic": holders[1::2]}
+            rows, subwords, counts = count_subwords(word_rows, words, owners, numbers)
+            cells = 2 * subwords + block["toxic"].to_numpy()[rows]
+            often = counts >= FREQUENT_SHARE * (np.bincount(word_rows)[rows] + PADDING_WORDS)
+            holders = [np.bincount(each, minlength=2 * len(distinct)).reshape(-1, 2) for each in (cells, cells[often])]
+            yield {"subword": distinct, **dict(zip(tallies, np.hstack(holders).T))}
 
     def log_likelihood(first: Column, second: Column) -> Column:
         terms = (count * F.log(F.try_divide(count, first + second)) for count in (first, second))
         return sum(F.coalesce(term, F.lit(0.0)) for term in terms)
 
-    counts = map_batches(examples, count, "subword long, clean long, toxic long")
-    counts = counts.groupBy("subword").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    clean, toxic, (all_clean, all_toxic) = F.col("clean"), F.col("toxic"), map(F.lit, class_sizes.tolist())
-    apart = log_likelihood(clean, toxic) + log_likelihood(all_clean - clean, all_toxic - toxic)
-    evidence = 2 * (apart - log_likelihood(all_clean, all_toxic))
-    telling = counts.where((toxic * all_clean > clean * all_toxic) & (evidence >= SIGNIFICANT))
-    best = telling.orderBy(evidence.desc(), "subword").limit(limit).collect()
-    return np.array(sorted(row.subword for row in best), np.int64)
+    def g_statistic(clean: Column, toxic: Column) -> Column:
+        all_clean, all_toxic = map(F.lit, class_sizes.tolist())
+        apart = log_likelihood(clean, toxic) + log_likelihood(all_clean - clean, all_toxic - toxic)
+        return F.when(toxic * all_clean > clean * all_toxic, 2 * (apart - log_likelihood(all_clean, all_toxic)))
+
+    tallies = ("clean", "toxic", "clean_often", "toxic_often")
+    counts = map_batches(examples, count, ", ".join(f"{name} long" for name in ("subword", *tallies)))
+    sums = [F.sum(name) for name in tallies]
+    evidence = F.greatest(g_statistic(*sums[:2]), g_statistic(*sums[2:]))
+    weighed = counts.groupBy("subword").agg(evidence.alias("evidence"))
+    best = weighed.where(F.col("evidence") >= SIGNIFICANT).orderBy(F.desc("evidence"), "subword").limit(limit)
+    return np.array(sorted(row.subword for row in best.collect()), np.int64)
 
 
 def _gather_bags(examples: DataFrame, dictionary: np.ndarray) -> tuple[Bags, np.ndarray]:

@@ -45,7 +45,7 @@ class JaccardJoin:
 
     def links(self) -> DataFrame:
         """Every similar pair of representatives, as ``source``, ``target`` and ``similarity``."""
-        smaller = self.postings.where(_slack(self.percent) >= self.percent * F.col("size"))
+        smaller = self.postings.where(self._fits_larger())
         return self._verify(_side(smaller, "a", "signature").join(_side(self.postings, "b", "signature"), "signature"))
 
     def classes(self) -> DataFrame:
@@ -55,7 +55,7 @@ class JaccardJoin:
         Then the lists are scanned for the pairs that are still in different components.
         """
         centre = F.max_by(F.struct("id", "size", "rest"), F.struct(_slack(self.percent), F.bitwise_not("id")))
-        fit = self.postings.where(_slack(self.percent) >= self.percent * F.col("size"))
+        fit = self.postings.where(self._fits_larger())
         centres = save_narrow(fit.groupBy("signature").agg(centre.alias("a")))
         listed = save_narrow(_side(self.postings, "b", "signature").join(centres, "signature"))
         components = connected_components(self._verify(listed), save_narrow)
@@ -78,16 +78,25 @@ class JaccardJoin:
         outside = component != F.coalesce("a_component", "a.id")
         entries = listed.select("signature", "b.*", component.alias("component"), outside.alias("outside"))
 
-        smaller = entries.where(_slack(self.percent) >= self.percent * F.col("size"))
-        smaller = smaller.withColumn("meets_all", F.col("outside"))
+        smaller = entries.where(self._fits_larger()).withColumn("meets_all", F.col("outside"))
         meetings = F.when(F.col("outside"), F.lit([True, False])).otherwise(F.lit([True]))
         larger, keys = entries.withColumn("meets_all", F.explode(meetings)), ["signature", "meets_all"]
-        return _side(smaller, "a", *keys).join(_side(larger, "b", *keys), keys).where("a.component != b.component")
+        # Entries of one size and rest stand or fall together, so a long list is first scanned by its few such kinds.
+        kinds = _side(larger.select(*keys, "size", "rest").distinct(), "b", *keys)
+        hopeful = _side(smaller, "a", *keys).join(kinds, keys).where(self._may_link()).withColumnRenamed("b", "kind")
+        members = _side(larger, "b", *keys).withColumn("kind", F.struct("b.size", "b.rest"))
+        return hopeful.join(members, [*keys, "kind"]).where("a.component != b.component")
+
+    def _fits_larger(self) -> Column:
+        """Whether a posting can be the first that its set shares with one of at least its size."""
+        return _slack(self.percent) >= self.percent * F.col("size")
+
+    def _may_link(self) -> Column:
+        return F.least("a.rest", "b.rest") * (100 + self.percent) >= self.percent * (F.col("a.size") + F.col("b.size"))
 
     def _verify(self, meetings: DataFrame) -> DataFrame:
         """Of postings ``a`` and ``b`` with one signature, the pairs of sets that are similar."""
-        needed = self.percent * (F.col("a.size") + F.col("b.size"))
-        possible = meetings.where(F.least("a.rest", "b.rest") * (100 + self.percent) >= needed).where("a.id != b.id")
+        possible = meetings.where(self._may_link()).where("a.id != b.id")
         pairs = possible.select(F.least("a.id", "b.id").alias("source"), F.greatest("a.id", "b.id").alias("target"))
         loaded = pairs.distinct()
         for end in ("source", "target"):

@@ -193,6 +193,7 @@ def _search_shard(tile: dict, sphere: _Sphere, k: int) -> dict:
     centres = sphere.pivot_distances(queries, of_queries=True)[:, pivots[starts]]
     gaps = np.maximum(distances[starts] - centres, centres - distances[ends - 1])
     lengths, best = np.linalg.norm(queries, axis=1), np.empty((3, 0), np.int64)
+    last_ids, last_scores = np.full(len(queries), _LONG.max), np.full(len(queries), _LONG.min)
 
     for annulus in np.argsort(gaps.min(axis=0)):
         radii = sphere.radii(lengths, floors)
@@ -200,12 +201,14 @@ def _search_shard(tile: dict, sphere: _Sphere, k: int) -> dict:
             break
         asking, members = np.flatnonzero(gaps[:, annulus] <= radii), slice(starts[annulus], ends[annulus])
         scores = _inner_products(queries[asking], vectors[members], lengths.max() * sphere.longest)
-        row, column = np.nonzero((scores >= floors[asking, None]) & (query_ids[asking, None] != ids[members]))
+        loses_tie = (scores == last_scores[asking, None]) & (ids[members] > last_ids[asking, None])
+        ruled_out = (scores < floors[asking, None]) | loses_tie | (query_ids[asking, None] == ids[members])
+        row, column = np.nonzero(~ruled_out)
         best = np.hstack([best, [asking[row], ids[members][column], scores[row, column]]])
         best = best[:, np.lexsort((best[1], ~best[2], best[0]))]
         ranks = spread(np.bincount(best[0]))[1]
-        query, _, score = best[:, (ranks == k - 1) & (best[2] > _LONG.min)]
-        floors[query] = score
+        query, vec_id, score = best[:, (ranks == k - 1) & (best[2] > _LONG.min)]
+        floors[query], last_scores[query], last_ids[query] = score, score, vec_id
         best = best[:, ranks < k]
     block = np.full(best.shape[1], tile["block"])
     return {"block": block, "query_id": query_ids[best[0]], "vec_id": best[1], "score": best[2]}

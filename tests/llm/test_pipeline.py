@@ -9,21 +9,10 @@ import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, digest, documents, shingles_of, with_clashes, with_odd_rows, words_of
 from tests.llm.test_jaccard_join import all_classes
 from tremorline.llm import queries
+from tremorline.llm.__main__ import main
 from tremorline.llm.steps import save_step
 
-QUERIES = [
-    corpus_pipeline.run,
-    queries.token_round_trip,
-    queries.source_mix,
-    queries.secret_spans,
-    queries.near_duplicate_classes,
-    queries.top_inner_products,
-    queries.toxicity_scores,
-    queries.pages_without_boilerplate,
-    queries.exact_duplicates,
-    queries.texts_without_repeats,
-    queries.perplexity_verdicts,
-]
+QUERIES = [corpus_pipeline.run, *queries.QUERIES]
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, data_dir):
@@ -55,3 +44,8 @@ def test_empty_tables_give_empty_results(spark, data_dir, tmp_path):
     with ThreadPoolExecutor(6) as pool:
         results = list(pool.map(lambda query: query(spark.newSession(), str(tmp_path)).collect(), QUERIES))
     assert results == [[]] * len(QUERIES)
+
+
+def test_the_command_line_writes_a_whole_result(spark, data_dir, sample, tmp_path):
+    main(["exact_duplicates", "--tables", data_dir, "--output", str(tmp_path / "result")])
+    assert sorted(pq.read_table(tmp_path / "result")["doc_id"].to_pylist()) == sorted(sample)

@@ -118,3 +118,17 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def perplexity_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its perplexity under a model of the trusted texts, and whether that passes in its language."""
     return quality.judge_quality(read_table(spark, folder, "documents"), trusted_ids(spark, folder))
+
+
+QUERIES = (
+    token_round_trip,
+    source_mix,
+    secret_spans,
+    near_duplicate_classes,
+    top_inner_products,
+    toxicity_scores,
+    pages_without_boilerplate,
+    exact_duplicates,
+    texts_without_repeats,
+    perplexity_verdicts,
+)

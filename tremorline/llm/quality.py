@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorline.llm.kneser_ney import train_trigram_model
@@ -12,7 +12,7 @@ from tremorline.storage.workspace import release
 # The mean surprise of n words varies by chance, so a text may exceed its limit by this many nats divided by √n.
 CHANCE_ALLOWANCE = 6.0
 # Quantiles are read from a histogram of log perplexities with this many bins per unit.
-_BINS_PER_NAT = 1000
+_BINS_PER_NAT = 50
 
 
 def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.5, tolerance: float = 4.0) -> DataFrame:
@@ -46,10 +46,7 @@ def drop_poor_documents(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
 
 
 def _quantiles(scored: DataFrame, quantile: float) -> DataFrame:
-    """``language`` and its ``typical`` perplexity. A language's window holds some thousand bins, whatever its size."""
-    values = scored.select(F.col("lang").alias("language"), "perplexity").dropna(subset=["perplexity"]).distinct()
-    histogram = values.groupBy("language", F.ceil(F.log("perplexity") * _BINS_PER_NAT).alias("bin")).count()
-    language = Window.partitionBy("language")
-    share = F.sum("count").over(language.orderBy("bin")) / F.sum("count").over(language)
-    reached = histogram.withColumn("share", share).where(F.col("share") >= quantile)
-    return reached.groupBy("language").agg(F.exp(F.min("bin") / _BINS_PER_NAT).alias("typical"))
+    """``language`` and its ``typical`` perplexity. Each task passes on only its counts per bin."""
+    values = scored.select(F.col("lang").alias("language"), "perplexity").distinct()
+    chosen_bin = F.percentile(F.ceil(F.log("perplexity") * _BINS_PER_NAT), quantile)
+    return values.groupBy("language").agg(F.exp(chosen_bin / _BINS_PER_NAT).alias("typical"))

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorline.llm.steps import save_narrow, save_step, ship_library
+from tremorline.llm.steps import prepare_workers, save_narrow, save_step
 from tremorline.llm.words import WHITE_SPACE
 
 # The HTML elements that start a line of their own.
@@ -35,7 +35,7 @@ def visible_text(page: str) -> str:
 
 def page_texts(pages: DataFrame) -> DataFrame:
     """``page_id``, the lower-cased ``host`` of ``url``, null if it has none, and the visible ``text`` of ``html``."""
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
 
     @F.arrow_udf("string")
     def extract(sources: pa.Array) -> pa.Array:

@@ -18,11 +18,13 @@ from tremorline.llm.arrays import as_lists, bounds_of
 from tremorline.llm.steps import map_batches
 from tremorline.llm.transducer import MergeTransducer
 from tremorline.llm.utf8 import Utf8Stream
-from tremorline.llm.words import text_blocks
+from tremorline.llm.words import BLOCK_BYTES, text_blocks
 
 # Cuts a text into the pieces that are encoded separately: contractions, words, numbers, symbols and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_PIECES_AT_ONCE = 65_536
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """The tokens of a rank file, whose lines hold a token in base64 and its rank, which is also its id."""
@@ -45,8 +47,13 @@ class Vocabulary:
         data = np.frombuffer("".join(map("".join, split)).encode(), np.uint8)
         character_starts = np.append(np.flatnonzero(data >> 6 != 2), len(data))
         piece_bounds = character_starts[bounds_of(np.fromiter(map(len, chain.from_iterable(split)), np.int64))]
-        ids, bounds = self._transducer.encode(data, piece_bounds)
-        return ids, bounds[bounds_of([len(pieces) for pieces in split])]
+        ids, counts = [], []
+        for first in range(0, len(piece_bounds), _PIECES_AT_ONCE):
+            part = piece_bounds[first : first + _PIECES_AT_ONCE + 1]
+            part_ids, bounds = self._transducer.encode(data[part[0] : part[-1]], part - part[0])
+            ids.append(part_ids)
+            counts.append(np.diff(bounds))
+        return np.concatenate(ids), bounds_of(np.concatenate(counts))[bounds_of([len(pieces) for pieces in split])]
 
     def decode(self, ids: Sequence[int]) -> str:
         return "".join(self.decode_stream([ids]))
@@ -84,7 +91,7 @@ class Tokenizer:
 
         def encode(batches):
             vocabulary = shared.value
-            for block in text_blocks(batches):
+            for block in text_blocks(batches, BLOCK_BYTES // 4):
                 ids, bounds = vocabulary.encode(block["text"].to_pylist())
                 decoded = {"decoded": list(map(vocabulary.decode, np.split(ids, bounds[1:-1])))} if round_trip else {}
                 yield {"doc_id": block["doc_id"], "ids": as_lists(ids, bounds), **decoded}

@@ -62,8 +62,7 @@ class TrigramModel:
 
         def answer(batches):
             for _, rows in _by_group(batches):
-                shard = _Shard(*_unpack_counts(next(rows)), discounts, bigrams.value)
-                yield from map(shard.score, rows)
+                yield from map(_Shard(*_unpack_counts(next(rows)), discounts, bigrams.value).score, rows)
 
         schema = "shard int, trigrams binary, counts binary, rows binary, doc_ids binary"
         requests = _sliced(map_batches(texts, lambda batches: _requests(batches, lexicon, shards), schema), slices)
@@ -111,8 +110,9 @@ class _Shard:
         starts, taken = run_starts(trigrams >> TOKEN_BITS), discounts[np.minimum(counts, 3)]
         totals = np.add.reduceat(counts, starts)
         self._trigrams, self._contexts, self._bigrams = trigrams, trigrams[starts] >> TOKEN_BITS, bigrams
-        self._kept = (counts - taken) / np.repeat(totals, np.diff(starts, append=len(counts)))
         self._passed_down = np.add.reduceat(taken, starts) / totals
+        self._kept = np.subtract(counts, taken, out=taken)
+        self._kept /= np.repeat(totals, np.diff(starts, append=len(counts)))
 
     def score(self, request: dict) -> dict:
         """Per document of a request, its words in this shard and their summed negative log probability."""

@@ -41,8 +41,9 @@ class Lexicon:
         """Count all words of the column ``text``, and keep the most frequent."""
 
         def count(batches):
-            for block in text_blocks(batches, 8 * BLOCK_BYTES):
-                words, counts = np.unique(Words.of(block["text"]).hashes().view(np.int64), return_counts=True)
+            for block in text_blocks(batches, 4 * BLOCK_BYTES):
+                hashes = np.concatenate([Words.of(part["text"]).hashes() for part in text_blocks([block])])
+                words, counts = np.unique(hashes.view(np.int64), return_counts=True)
                 yield {"word": words, "count": counts}
 
         counts = map_batches(texts.select("text"), count, "word long, count long")
@@ -61,7 +62,11 @@ class Lexicon:
 
     def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each word, its text's row, and the two tokens before it and its own as the digits of one number."""
-        words = Words.of(texts)
-        tokens, (rows, places) = self.tokens(words), spread(words.counts)
-        first, second = (np.where(places >= back, np.roll(tokens, back), START) for back in (2, 1))
-        return rows, (first << TOKEN_BITS | second) << TOKEN_BITS | tokens
+        counts, trigrams = [], []
+        for block in text_blocks([pa.record_batch({"text": texts})], BLOCK_BYTES // 2):
+            words = Words.of(block["text"])
+            tokens, places = self.tokens(words), spread(words.counts)[1]
+            first, second = (np.where(places >= back, np.roll(tokens, back), START) for back in (2, 1))
+            counts.append(words.counts)
+            trigrams.append((first << TOKEN_BITS | second) << TOKEN_BITS | tokens)
+        return np.repeat(np.arange(len(texts)), np.concatenate(counts)), np.concatenate(trigrams)

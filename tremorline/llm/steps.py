@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import platform
 import threading
 import weakref
 import zipfile
@@ -20,14 +22,17 @@ from tremorline.storage.workspace import materialize, work_folder
 
 # Rows of a few numbers each, so that a broadcast stays near 100 MB.
 BROADCAST_ROWS = 2_000_000
+# A batch is held several times over, on and off the heap and in Python.
+ARROW_BATCH_BYTES = 4_000_000
 
 _PARTITIONS_PER_NARROW_FILE = 16
 _shipped_to = weakref.WeakSet()
 _shipping = threading.Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Hand this package to the executors' Python workers, once per application."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches, and hand this package to the Python workers once per application."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
     package = Path(__file__).parent.parent
     with _shipping:
         if spark.sparkContext in _shipped_to or not package.is_dir():
@@ -48,17 +53,26 @@ def arrow_schema(ddl: str) -> pa.Schema:
 
 def map_batches(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable], schema: str) -> DataFrame:
     """Run ``work`` on each partition's Arrow batches. It yields dicts of columns, or lists of dicts as rows."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     declared = arrow_schema(schema)
 
     def run(batches):
+        _return_free_memory()
         for part in work(batches):
             build = pa.RecordBatch.from_pydict if isinstance(part, dict) else pa.RecordBatch.from_pylist
             yield build(part, schema=declared)
+        _return_free_memory()
 
     return rows.mapInArrow(run, schema)
 
 
+def _return_free_memory() -> None:
+    """Workers are reused, and each of their allocators would keep the most that any task ever needed of it."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def save_step(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder, and release the shuffle files behind them, which no retry needs now."""
     with session_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):

@@ -8,6 +8,7 @@ emitted once all guesses agree on them, after a lookahead that depends on the vo
 
 from __future__ import annotations
 
+import marshal
 import math
 from array import array
 from collections.abc import Mapping
@@ -21,9 +22,13 @@ from tremorline.llm.arrays import bounds_of, spread
 Guess = tuple[tuple[bytes, ...], bytes]
 
 _BYTES = [bytes([value]) for value in range(256)]
-_TABLE_SLOTS = 2_097_143
 _FEWEST_IN_LOCKSTEP = 32
 
+# Transitions are found through a hash table of fixed size, whose entries hold a key above a transition's number.
+_TABLE_SLOTS, _PROBES = 1_000_003, 16
+_NUMBER_BITS = 28
+_NUMBER_MASK = (1 << _NUMBER_BITS) - 1
+
 
 class MergeTransducer:
     """Encodes bytes by ``ranks``: of adjacent parts, those whose union ranks lowest merge first, leftmost on a tie.
@@ -35,7 +40,7 @@ class MergeTransducer:
         if not all(byte in ranks for byte in _BYTES):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         self._ranks, self._max_transitions = ranks, max_transitions
-        self._unfinished = {prefix: prefix for prefix in {t[:end] for t in ranks for end in range(1, len(t))}}
+        self._unfinished = {token[:end] for token in ranks for end in range(1, len(token))}
         self._histories = {}
         self._reset()
 
@@ -69,39 +74,47 @@ class MergeTransducer:
         return taken
 
     def _look_up(self, keys: np.ndarray) -> np.ndarray:
-        """Many transitions at once, through a table of fixed size in which the latest key of a slot wins."""
-        entries = self._table[keys % _TABLE_SLOTS]
-        missed = np.flatnonzero(entries >> 28 != keys)
-        new_keys, which = np.unique(keys[missed], return_inverse=True)
-        new_entries = new_keys << 28 | np.fromiter(map(self._transition, new_keys.tolist()), np.int64)
-        self._table[new_keys % _TABLE_SLOTS], entries[missed] = new_entries, new_entries[which]
-        return entries & (1 << 28) - 1
+        """Many transitions at once. The frequent ones were built early, and so lie in the first slot tried."""
+        entries = np.frombuffer(self._table, np.int64)[keys % _TABLE_SLOTS]
+        missed = np.flatnonzero(entries >> _NUMBER_BITS != keys)
+        other_keys, which = np.unique(keys[missed], return_inverse=True)
+        entries[missed] = np.fromiter(map(self._transition, other_keys.tolist()), np.int64)[which]
+        return entries & _NUMBER_MASK
 
     def _transition(self, key: int) -> int:
-        """The number of the transition for ``state << 8 | byte``."""
-        number = self._transitions.setdefault(key, len(self._targets))
-        if number == len(self._targets):
-            nothing_emitted, guesses = self._states[key >> 8]
-            guesses = self._advance(guesses, _BYTES[key & 255])
-            at_end, agreed = guesses[-1][0], len(commonprefix([tokens for tokens, _ in guesses]))
-            if nothing_emitted and b"".join(at_end) in self._ranks:
-                at_end, agreed = [b"".join(at_end)], 0
-            guesses = tuple((tokens[agreed:], begun) for tokens, begun in guesses)
-            self._targets.append(self._state(nothing_emitted and not agreed, guesses))
-            self._outputs.extend((len(self._ids), agreed, len(at_end) - agreed))
-            self._ids.extend(map(self._ranks.__getitem__, at_end))
+        """The number of the transition for ``state << 8 | byte``. If all its slots are taken, it replaces the last."""
+        for slot in range(key % _TABLE_SLOTS, key % _TABLE_SLOTS + _PROBES):
+            entry = self._table[slot]
+            if entry >> _NUMBER_BITS == key:
+                return entry & _NUMBER_MASK
+            if entry < 0:
+                break
+        number = len(self._targets)
+        self._table[slot] = key << _NUMBER_BITS | number
+        self._build_transition(key >> 8, _BYTES[key & 255])
         return number
 
+    def _build_transition(self, state: int, byte: bytes) -> None:
+        nothing_emitted, guesses = marshal.loads(self._states[state])
+        guesses = self._advance(guesses, byte)
+        at_end, agreed = guesses[-1][0], len(commonprefix([tokens for tokens, _ in guesses]))
+        if nothing_emitted and b"".join(at_end) in self._ranks:
+            at_end, agreed = [b"".join(at_end)], 0
+        guesses = tuple((tokens[agreed:], begun) for tokens, begun in guesses)
+        self._targets.append(self._state(nothing_emitted and not agreed, guesses))
+        self._outputs.extend((len(self._ids), agreed, len(at_end) - agreed))
+        self._ids.extend(map(self._ranks.__getitem__, at_end))
+
     def _advance(self, guesses: tuple[Guess, ...], byte: bytes) -> list[Guess]:
         """The guesses after one more byte. Exactly one closes a token here, and it comes last."""
         alive, closed = [], None
         for tokens, begun in guesses:
             begun += byte
             if begun in self._unfinished:
-                alive.append((tokens, self._unfinished[begun]))
+                alive.append((tokens, begun))
             if closed is None and begun in self._ranks and (history := self._history(begun)):
                 if not tokens or self._stay_apart(self._histories[tokens[-1]], history):
-                    closed = (*tokens, history[-1][0])
+                    closed = (*tokens, begun)
         return [*alive, (closed, b"")]
 
     def _history(self, token: bytes) -> list[tuple[bytes, bytes, float]]:
@@ -137,15 +150,16 @@ class MergeTransducer:
                 return True
 
     def _state(self, nothing_emitted: bool, guesses: tuple[Guess, ...]) -> int:
-        state = nothing_emitted, guesses
+        # As bytes a state takes a fifth of the memory. Format 2 writes equal values alike.
+        state = marshal.dumps((nothing_emitted, guesses), 2)
         number = self._state_numbers.setdefault(state, len(self._states))
         if number == len(self._states):
             self._states.append(state)
         return number
 
     def _reset(self) -> None:
-        self._states, self._state_numbers, self._transitions = [], {}, {}
-        self._table = np.full(_TABLE_SLOTS, -1, np.int64)
+        self._states, self._state_numbers = [], {}
+        self._table = array("q", [-1]) * (_TABLE_SLOTS + _PROBES)
         # Per transition: its target state, and as its output a place in the ids, how many of them are certain, and
         # how many more follow if the piece ends here.
         self._targets, self._outputs, self._ids = array("q"), array("i"), array("i")

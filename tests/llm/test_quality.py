@@ -9,10 +9,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, with_odd_rows, words_of
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, random_words, with_odd_rows, words_of
 from tremorline.llm import queries
-from tremorline.llm.kneser_ney import discounts_from, train_trigram_model
-from tremorline.llm.lexicon import START, TOKENS
+from tremorline.llm.kneser_ney import SPELLINGS, discounts_from, train_trigram_model
+from tremorline.llm.lexicon import FIRST_SHAPE, FIRST_WORD, START, TOKENS
 from tremorline.llm.quality import judge_quality
 from tremorline.llm.words import Words
 
@@ -20,15 +20,16 @@ from tremorline.llm.words import Words
 class PlainModel:
     """Interpolated modified Kneser-Ney by its recursive definition."""
 
-    def __init__(self, counts: Counter):
-        self.followers = defaultdict(Counter)
+    def __init__(self, counts: Counter, outcomes: int = TOKENS, lower_orders: int = 2):
+        self.followers, self.outcomes = defaultdict(Counter), outcomes
         for gram, count in counts.items():
             self.followers[gram[:-1]][gram[-1]] = count
         self.discounts = discounts_from(np.bincount(list(counts.values()), minlength=5))
-        self.lower = PlainModel(Counter(gram[1:] for gram in counts)) if () not in self.followers else None
+        continuations = Counter(gram[1:] for gram in counts)
+        self.lower = PlainModel(continuations, outcomes, lower_orders - 1) if lower_orders else None
 
     def chance(self, gram: tuple) -> float:
-        lower = self.lower.chance(gram[1:]) if self.lower else 1 / TOKENS
+        lower = self.lower.chance(gram[1:]) if self.lower else 1 / self.outcomes
         followers = self.followers.get(gram[:-1])
         if not followers:
             return lower
@@ -50,13 +51,43 @@ def test_sharded_and_sliced_perplexities_match_the_definition(spark, sample):
         tokens = [START, START, *model.lexicon.tokens(Words.of(pa.array([text]))).tolist()]
         return list(zip(tokens, tokens[1:], tokens[2:]))
 
+    def rare_words(text):
+        words = zip(trigrams(text), words_of(text))
+        return [(token, word) for (_, _, token), word in words if FIRST_SHAPE <= token < FIRST_WORD]
+
     plain = PlainModel(Counter(gram for text in trusted for gram in trigrams(text)))
+    spelling = PlainModel(Counter(pair for text in trusted for pair in rare_words(text)), SPELLINGS, lower_orders=0)
     assert model.bigrams.sum(axis=1) == pytest.approx(1, abs=1e-4)
     found = by_id(model.perplexities(with_odd_rows(documents(spark, scored * 3), 0)))
     assert set(found) == {doc_id for doc_id, text in enumerate(scored * 3) if words_of(text)}
     for doc_id in found.keys() & range(len(scored)):
         surprises = [-math.log(plain.chance(gram)) for gram in trigrams(scored[doc_id])]
-        assert found[doc_id][1:] == pytest.approx((len(surprises), math.exp(np.mean(surprises))), rel=1e-3)
+        spelled = sum(-math.log(spelling.chance(pair)) for pair in rare_words(scored[doc_id])) / len(surprises)
+        expected = (len(surprises), math.exp(np.mean(surprises) + spelled), math.exp(np.mean(surprises)))
+        assert found[doc_id][1:] == pytest.approx(expected, rel=1e-3)
+
+
+def test_every_trusted_word_is_counted_however_many_there_are(spark):
+    words = sorted(set(random_words(random.Random(0), 20 * TOKENS)))
+    model = train_trigram_model(documents(spark, [" ".join(words), *[" ".join(words[:TOKENS])] * 2]))
+    assert len(model.lexicon.words) + model.shapes[:, 1:].sum() == len(words) > 10 * TOKENS
+
+
+def test_gibberish_in_the_form_of_prose_is_rejected(spark):
+    generator = random.Random(0)
+
+    def spelled(letters: str) -> list[str]:
+        return ["".join(generator.choices(letters, k=8)) for _ in range(4 * TOKENS)]
+
+    def prose(nouns: list[str]) -> str:
+        return " ".join(f"the {noun}" for noun in generator.sample(nouns, 300))
+
+    # Both vocabularies are made up for the test; the second one never occurs in trusted text.
+    known, unknown = spelled("abcdefgh"), spelled("stuvwxyz")
+    docs = documents(spark, [*(prose(known) for _ in range(220)), prose(unknown)])
+    found = by_id(judge_quality(docs, docs.where("doc_id < 200")))
+    assert [doc_id for doc_id, row in found.items() if not row.kept] == [220]
+    assert found[220].form_perplexity < found[220].form_threshold
 
 
 def test_each_language_has_its_own_limit(spark):
@@ -73,7 +104,7 @@ def test_each_language_has_its_own_limit(spark):
     found = by_id(judge_quality(docs, docs.where("doc_id < 20 OR lang = 'xx'")))
     assert len(found) == len(texts)
     assert sorted(doc_id for doc_id, row in found.items() if row.kept) == [*range(40), 101, 102, 103, 106]
-    assert found[104][2:] == (0, None, None, False)
+    assert found[104][2:] == (0, None, None, False, None, None)
 
 
 def test_held_out_labels_are_met(spark, large_data_dir):

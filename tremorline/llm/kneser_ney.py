@@ -1,32 +1,30 @@
-"""An interpolated, modified Kneser-Ney trigram model whose counts stay on the cluster.
+"""An interpolated, modified Kneser-Ney trigram model with an open vocabulary.
 
-Trigram counts are sharded by their context, so a shard has all that its probabilities need but the lower orders.
-Those fit a table of ``TOKENS`` squared entries, which is broadcast. To score a corpus, its trigrams are counted per
-document, packed, and joined with the shards. The corpus is also cut into slices that each meet their own copy of a
-shard, so a frequent context is spread over more tasks as the corpus grows.
+The probability of a word is that of its token after the two tokens before, and for a rare word that times its share of
+all words of its shape. The counts of all trigrams and of all rare words stay on the cluster and grow with the trusted
+text. Trigrams are sharded by their context, so a shard has all that its probabilities need but the lower orders.
+Those fit a table of ``TOKENS`` squared entries, which is broadcast.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
-import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorline.llm.arrays import by_shard, look_up, pack, run_starts, scramble, sum_by_key, unpack
+from tremorline.llm.arrays import look_up, run_starts
+from tremorline.llm.count_join import LOG_UNIT, Estimator, ShardedCounts
 from tremorline.llm.lexicon import TOKEN_BITS, TOKENS, Lexicon
-from tremorline.llm.steps import identified_texts, map_batches, save_step
-from tremorline.llm.words import BLOCK_BYTES, text_blocks
+from tremorline.llm.steps import identified_texts, save_narrow
+from tremorline.storage.workspace import release
 
 # With this many shards, one holds about 8 million counts even if every possible trigram occurs.
-MAX_SHARDS = 1024
-# Log probabilities are summed as whole multiples of this, so that a score does not depend on the order of the sum.
-_LOG_UNIT = 2.0**-12
+ENOUGH_TRIGRAM_SHARDS = 1024
+# What is discounted from the known words of a shape is spread evenly over this many spellings.
+SPELLINGS = 1 << 24
 
 
 def discounts_from(tally: np.ndarray) -> np.ndarray:
@@ -44,141 +42,100 @@ def discounts_from(tally: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """``counts`` has a row per shard. ``bigrams[v, w]`` is the lower-order probability of token w after token v."""
+    """``bigrams[v, w]`` is the lower-order probability of token w after token v.
+
+    ``shapes[s, c]`` is the number of words of shape s that were seen c times, up to 5, and ``shapes[s, 0]`` the number
+    of all their occurrences.
+    """
 
     lexicon: Lexicon
-    shards: int
-    counts: DataFrame
+    trigrams: ShardedCounts
+    rare_words: ShardedCounts
     discounts: np.ndarray
     bigrams: np.ndarray
-    task_bytes: int
+    shapes: np.ndarray
 
     def perplexities(self, docs: DataFrame) -> DataFrame:
-        """``doc_id``, ``n_words`` and ``perplexity`` of each document that has an id and at least one word."""
-        lexicon, shards, discounts = self.lexicon, self.shards, self.discounts
-        bigrams = docs.sparkSession.sparkContext.broadcast(self.bigrams.ravel())
+        """``doc_id``, ``n_words``, the ``perplexity`` of the words, and ``form_perplexity``, that of their tokens.
+
+        Documents without an id or without words are left out.
+        """
         texts = identified_texts(docs)
-        slices = _text_bytes(texts) // (shards * self.task_bytes) + 1
-
-        def answer(batches):
-            for _, rows in _by_group(batches):
-                yield from map(_Shard(*_unpack_counts(next(rows)), discounts, bigrams.value).score, rows)
-
-        schema = "shard int, trigrams binary, counts binary, rows binary, doc_ids binary"
-        requests = _sliced(map_batches(texts, lambda batches: _requests(batches, lexicon, shards), schema), slices)
-        copies = self.counts.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
-        both = requests.unionByName(copies, allowMissingColumns=True).repartition("shard", "slice")
-        counts_first = both.sortWithinPartitions("shard", "slice", F.col("rows").isNotNull())
-        parts = map_batches(counts_first, answer, "doc_id long, words long, surprise long")
-        # Rows with one id add up, which leaves their mean as it is. The rows without words count them.
-        parts = parts.unionByName(texts.select("doc_id"), allowMissingColumns=True).groupBy("doc_id")
-        return parts.agg(
-            F.expr("sum(words) DIV count_if(words IS NULL)").alias("n_words"),
-            F.exp(F.sum("surprise") / F.sum("words") * _LOG_UNIT).alias("perplexity"),
-        ).dropna()
+        size, bigrams = _text_bytes(texts), docs.sparkSession.sparkContext.broadcast(self.bigrams.ravel())
+        # One join is saved before the other starts, so that their shuffle files never lie on disk together.
+        spelled = self.rare_words.surprises(texts, size, _within_shape(self.shapes))
+        spelled = save_narrow(spelled.groupBy("doc_id").agg(F.sum("surprise").alias("spelling")))
+        parts = self.trigrams.surprises(texts, size, _highest_order(self.discounts, bigrams))
+        # Rows with one id add up, which leaves their mean as it is. One more row for each counts them.
+        for more in (spelled, texts.select("doc_id", F.lit(1).alias("copies"))):
+            parts = parts.unionByName(more, allowMissingColumns=True)
+        form, spelling, per_word = F.sum("surprise"), F.zeroifnull(F.sum("spelling")), LOG_UNIT / F.sum("keys")
+        scored = parts.groupBy("doc_id").agg(
+            F.expr("sum(keys) DIV sum(copies)").alias("n_words"),
+            F.exp((form + spelling) * per_word).alias("perplexity"),
+            F.exp(form * per_word).alias("form_perplexity"),
+        )
+        return scored.dropna()
+
+    def release(self) -> None:
+        """Remove the stored counts, once no result that is still to be computed needs them."""
+        release(self.trigrams.table, self.rare_words.table)
 
 
 def train_trigram_model(trusted: DataFrame, task_bytes: int = 32 << 20) -> TrigramModel:
-    """Train on every word of the column ``text``; a task gets the trigrams of about ``task_bytes`` of it.
+    """Train on every word of the column ``text``; a task gets the n-grams of about ``task_bytes`` of it.
 
-    Without any words, all tokens are equally likely.
+    Without any words, all tokens are equally likely, and so are all words of a shape.
     """
-    spark, size, lexicon = trusted.sparkSession, _text_bytes(trusted), Lexicon.fit(trusted)
-    shards = min(max(size // task_bytes, 4 * spark.sparkContext.defaultParallelism), MAX_SHARDS)
-
-    def count(batches):
-        for block in text_blocks(batches, 4 * BLOCK_BYTES):
-            trigrams, counts = np.unique(lexicon.trigrams(block["text"])[1], return_counts=True)
-            parts = by_shard(_shard_of(trigrams, shards))
-            yield [{"shard": shard, **_pack_counts(trigrams[own], counts[own])} for shard, own in parts]
-
-    partial = map_batches(trusted.select("text"), count, "shard int, trigrams binary, counts binary")
-    partial = _merge_counts(_sliced(partial, size // (shards * task_bytes) + 1))
-    nothing = F.lit(pack(np.empty(0, np.int64)))
-    every_shard = spark.range(shards, numPartitions=1).select(F.col("id").cast("int"), nothing, nothing)
-    counts = save_step(_merge_counts(partial.union(every_shard).withColumn("slice", F.lit(0))))
-    tally, continuations = _continuations(counts)
+    size, lexicon, pairs = _text_bytes(trusted), Lexicon.fit(trusted), TOKENS**2
+    shards = max(size // task_bytes, 4 * trusted.sparkSession.sparkContext.defaultParallelism)
+    trigrams = ShardedCounts.of(trusted, size, lexicon.trigrams, min(shards, ENOUGH_TRIGRAM_SHARDS), task_bytes)
+    rare_words = ShardedCounts.of(trusted, size, lexicon.rare_words, shards, task_bytes)
+
+    def by_last_pair_then_count(keys, seen):
+        return np.append(keys % pairs, pairs + np.minimum(seen, 5)), 1
+
+    def by_shape_and_count(keys, seen):
+        first = keys % TOKENS * 6
+        return np.append(first, first + np.minimum(seen, 5)), np.append(seen, np.ones_like(seen))
+
+    continuations, tally = np.split(trigrams.totals(pairs + 6, by_last_pair_then_count), [pairs])
+    continuations = continuations.reshape(TOKENS, TOKENS)
     unigrams = _interpolate((continuations > 0).sum(axis=0, keepdims=True), np.float32(1 / TOKENS))
-    bigrams = _interpolate(continuations, unigrams)
-    return TrigramModel(lexicon, shards, counts, discounts_from(tally), bigrams, task_bytes)
+    shapes = rare_words.totals(TOKENS * 6, by_shape_and_count).reshape(TOKENS, 6).astype(float)
+    discounts, bigrams = discounts_from(tally.astype(float)), _interpolate(continuations, unigrams)
+    return TrigramModel(lexicon, trigrams, rare_words, discounts, bigrams, shapes)
 
 
-class _Shard:
-    """The highest order of the model, for the contexts of one shard."""
+def _highest_order(discounts: np.ndarray, bigrams: Broadcast) -> Estimator:
+    """The probability of a trigram's last token after its first two."""
 
-    def __init__(self, trigrams: np.ndarray, counts: np.ndarray, discounts: np.ndarray, bigrams: np.ndarray):
+    def estimator(trigrams, counts):
         starts, taken = run_starts(trigrams >> TOKEN_BITS), discounts[np.minimum(counts, 3)]
-        totals = np.add.reduceat(counts, starts)
-        self._trigrams, self._contexts, self._bigrams = trigrams, trigrams[starts] >> TOKEN_BITS, bigrams
-        self._passed_down = np.add.reduceat(taken, starts) / totals
-        self._kept = np.subtract(counts, taken, out=taken)
-        self._kept /= np.repeat(totals, np.diff(starts, append=len(counts)))
-
-    def score(self, request: dict) -> dict:
-        """Per document of a request, its words in this shard and their summed negative log probability."""
-        (trigrams, counts), rows = _unpack_counts(request), unpack(request["rows"])
-        lower = look_up(self._contexts, self._passed_down, trigrams >> TOKEN_BITS, 1.0)
-        chances = look_up(self._trigrams, self._kept, trigrams, 0.0) + lower * self._bigrams[trigrams % TOKENS**2]
-        surprise = np.rint(-np.log(chances) / _LOG_UNIT) * counts
-        return {
-            "doc_id": unpack(request["doc_ids"]),
-            "words": np.bincount(rows, counts).astype(np.int64),
-            "surprise": np.bincount(rows, surprise).astype(np.int64),
-        }
-
-
-def _requests(batches: Iterator[pa.RecordBatch], lexicon: Lexicon, shards: int) -> Iterator[list[dict]]:
-    """Per block of text and shard: sorted trigrams, each with a row of ``doc_ids`` and its count in that document."""
-    for block in text_blocks(batches, 4 * BLOCK_BYTES):
-        rows, trigrams = lexicon.trigrams(block["text"])
-        keys, counts = np.unique(trigrams * len(block) + rows, return_counts=True)
-        (trigrams, rows), doc_ids, requests = np.divmod(keys, len(block)), block["doc_id"].to_numpy(), []
-        for shard, own in by_shard(_shard_of(trigrams, shards)):
-            present = np.bincount(rows[own], minlength=len(block)) > 0
-            documents = {"rows": pack(np.cumsum(present)[rows[own]] - 1), "doc_ids": pack(doc_ids[present])}
-            requests.append({"shard": shard, **_pack_counts(trigrams[own], counts[own]), **documents})
-        yield requests
-
-
-def _merge_counts(counts: DataFrame) -> DataFrame:
-    """One row of summed counts per shard and slice. Parts are merged whenever they outweigh the sum so far."""
-
-    def added(parts):
-        return sum_by_key(*map(np.concatenate, zip(*parts)))
-
-    def merge(batches):
-        for (shard, _), rows in _by_group(batches):
-            parts, waiting = [], 0
-            for row in rows:
-                parts.append(_unpack_counts(row))
-                waiting += len(parts[-1][0])
-                if waiting > 2 * len(parts[0][0]):
-                    parts, waiting = [added(parts)], 0
-            yield [{"shard": shard, **_pack_counts(*added(parts))}]
-
-    grouped = counts.repartition("shard", "slice").sortWithinPartitions("shard", "slice")
-    return map_batches(grouped, merge, "shard int, trigrams binary, counts binary")
-
-
-def _continuations(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """How many trigrams were seen 0 to 5 or more times, and how many different tokens precede each pair of tokens.
-
-    Both are counted in one array, the tally behind the pairs, which reaches this process in a few packed ranges.
-    """
+        contexts, totals = trigrams[starts] >> TOKEN_BITS, np.add.reduceat(counts, starts)
+        passed_down = np.add.reduceat(taken, starts) / totals
+        kept = np.subtract(counts, taken, out=taken)
+        kept /= np.repeat(totals, np.diff(starts, append=len(counts)))
+
+        def chances(keys):
+            lower = look_up(contexts, passed_down, keys >> TOKEN_BITS, 1.0) * bigrams.value[keys % TOKENS**2]
+            return look_up(trigrams, kept, keys, 0.0) + lower
+
+        return chances
+
+    return estimator
+
 
-    def summarize(batches):
-        for batch in batches:
-            sums = np.zeros(TOKENS**2 + 6, np.int64)
-            for trigrams, seen in map(_unpack_counts, batch.to_pylist()):
-                np.add.at(sums, np.append(trigrams % TOKENS**2, TOKENS**2 + np.minimum(seen, 5)), 1)
-            cells = np.flatnonzero(sums)
-            yield [{"shard": part, **_pack_counts(cells[own], sums[cells[own]])} for part, own in by_shard(cells % 16)]
+def _within_shape(shapes: np.ndarray) -> Estimator:
+    """The probability of a rare word among all of its shape, discounted like the trigrams."""
+    discounts, totals = discounts_from(shapes.sum(axis=0)), np.maximum(shapes[:, 0], 1)
+    unseen = np.where(shapes[:, 0] > 0, shapes[:, 1:] @ discounts[[1, 2, 3, 3, 3]] / totals, 1) / SPELLINGS
 
-    sums = np.zeros(TOKENS**2 + 6, np.float32)
-    parts = map_batches(counts, summarize, "shard int, trigrams binary, counts binary")
-    for cells, values in map(_unpack_counts, _merge_counts(parts.withColumn("slice", F.lit(0))).collect()):
-        sums[cells] = values
-    return sums[TOKENS**2 :].astype(float), sums[: TOKENS**2].reshape(TOKENS, TOKENS)
+    def estimator(words, counts):
+        kept = (counts - discounts[np.minimum(counts, 3)]) / totals[words % TOKENS]
+        return lambda keys: look_up(words, kept, keys, 0.0) + unseen[keys % TOKENS]
+
+    return estimator
 
 
 def _interpolate(counts: np.ndarray, lower_order: np.ndarray) -> np.ndarray:
@@ -192,23 +149,3 @@ def _interpolate(counts: np.ndarray, lower_order: np.ndarray) -> np.ndarray:
 
 def _text_bytes(texts: DataFrame) -> int:
     return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-
-
-def _sliced(rows: DataFrame, slices: int) -> DataFrame:
-    return rows.withColumn("slice", F.spark_partition_id() % slices)
-
-
-def _shard_of(trigrams: np.ndarray, shards: int) -> np.ndarray:
-    return scramble(trigrams >> TOKEN_BITS) % np.uint64(shards)
-
-
-def _by_group(batches: Iterator[pa.RecordBatch]):
-    return groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("shard", "slice"))
-
-
-def _pack_counts(sorted_trigrams: np.ndarray, counts: np.ndarray) -> dict:
-    return {"trigrams": pack(np.diff(sorted_trigrams, prepend=0)), "counts": pack(counts)}
-
-
-def _unpack_counts(row) -> tuple[np.ndarray, np.ndarray]:
-    return np.cumsum(unpack(row["trigrams"])), unpack(row["counts"])

@@ -1,11 +1,12 @@
 """The tokens of the language model: frequent words as they are written, and the shapes of all others.
 
-Such a model judges how a text is written and not what it is about, and its vocabulary has a fixed size.
+Tokens tell how a text is written and not what it is about. Which rare word stands behind a shape is counted apart.
 """
 
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,7 +39,7 @@ class Lexicon:
 
     @classmethod
     def fit(cls, texts: DataFrame, min_count: int = 3) -> Lexicon:
-        """Count all words of the column ``text``, and keep the most frequent."""
+        """Count all words of the column ``text``, and give the most frequent a token each."""
 
         def count(batches):
             for block in text_blocks(batches, 4 * BLOCK_BYTES):
@@ -52,21 +53,42 @@ class Lexicon:
         return cls(np.array(sorted(row.word for row in frequent.collect()), np.int64))
 
     def tokens(self, words: Words) -> np.ndarray:
-        hashes = words.hashes().view(np.int64)
-        first, last = _KIND_OF_BYTE[words.data[words.starts]], _KIND_OF_BYTE[words.data[words.ends - 1]]
-        shapes = FIRST_SHAPE + (first * 8 + last) * 4 + np.minimum((words.ends - words.starts + 1) // 4, 3)
-        repeats = np.concatenate(([False], hashes[1:] == hashes[:-1], [False]))
-        repeats[words.bounds] = False
-        if_rare = np.where(repeats[: len(hashes)], REPEAT, shapes)
-        return look_up(self.words, FIRST_WORD + np.arange(len(self.words)), hashes, if_rare)
+        return self._tokens(words, words.hashes().view(np.int64))
 
     def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each word, its text's row, and the two tokens before it and its own as the digits of one number."""
         counts, trigrams = [], []
-        for block in text_blocks([pa.record_batch({"text": texts})], BLOCK_BYTES // 2):
-            words = Words.of(block["text"])
+        for words in _in_parts(texts):
             tokens, places = self.tokens(words), spread(words.counts)[1]
             first, second = (np.where(places >= back, np.roll(tokens, back), START) for back in (2, 1))
             counts.append(words.counts)
             trigrams.append((first << TOKEN_BITS | second) << TOKEN_BITS | tokens)
-        return np.repeat(np.arange(len(texts)), np.concatenate(counts)), np.concatenate(trigrams)
+        return _rows(counts), np.concatenate(trigrams)
+
+    def rare_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """For each word whose token is a shape, its text's row, and its hash followed by that token as one number."""
+        counts, keys = [], []
+        for words in _in_parts(texts):
+            hashes = words.hashes().view(np.int64)
+            tokens = self._tokens(words, hashes)
+            rare = np.flatnonzero((tokens >= FIRST_SHAPE) & (tokens < FIRST_WORD))
+            counts.append(np.diff(np.searchsorted(rare, words.bounds)))
+            keys.append(hashes[rare] & (2**63 - TOKENS) | tokens[rare])
+        return _rows(counts), np.concatenate(keys)
+
+    def _tokens(self, words: Words, hashes: np.ndarray) -> np.ndarray:
+        first, last = _KIND_OF_BYTE[words.data[words.starts]], _KIND_OF_BYTE[words.data[words.ends - 1]]
+        shapes = FIRST_SHAPE + (first * 8 + last) * 4 + np.minimum((words.ends - words.starts + 1) // 4, 3)
+        repeats = np.concatenate(([False], hashes[1:] == hashes[:-1], [False]))
+        repeats[words.bounds] = False
+        if_rare = np.where(repeats[: len(hashes)], REPEAT, shapes)
+        return look_up(self.words, FIRST_WORD + np.arange(len(self.words)), hashes, if_rare)
+
+
+def _in_parts(texts: pa.Array) -> Iterator[Words]:
+    return (Words.of(block["text"]) for block in text_blocks([pa.record_batch({"text": texts})], BLOCK_BYTES // 2))
+
+
+def _rows(counts: list[np.ndarray]) -> np.ndarray:
+    per_text = np.concatenate(counts)
+    return np.repeat(np.arange(len(per_text), dtype=np.int32), per_text)

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorline.llm.kneser_ney import train_trigram_model
 from tremorline.llm.steps import identified_texts, join_by_id, save_narrow
 from tremorline.storage.workspace import release
 
-# The mean surprise of n words varies by chance, so a text may exceed its limit by this many nats divided by √n.
-CHANCE_ALLOWANCE = 6.0
+# The mean surprise of n words varies by chance, so a text may exceed a limit by this many nats divided by √n.
+CHANCE_ALLOWANCES = {"perplexity": 24.0, "form_perplexity": 6.0}
 # Quantiles are read from a histogram of log perplexities with this many bins per unit.
 _BINS_PER_NAT = 50
 
@@ -21,7 +21,10 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.5
     The model learns from all documents whose ``doc_id`` is in ``trusted_ids``. A language's limit is ``tolerance``
     times the ``quantile`` of the distinct perplexities of all its other documents, since the model flatters what it
     has seen. So a clean corpus loses nothing, and many copies of one text do not move the limit. A document's
-    ``threshold`` is that limit with the allowance for its length, and it is kept unless it lies above.
+    ``threshold`` is that limit with the allowance for its length.
+
+    ``form_perplexity`` and ``form_threshold`` follow, for which rare words count only by their shape. They expose junk
+    that is made of common words, and the first two expose gibberish. A document is kept unless it lies above either.
 
     Null and blank texts have no perplexity and are not kept. A null language is one of its own, and a language with
     only trusted documents has no threshold. A repeated row is reported once, and rows without an id are left out.
@@ -31,12 +34,26 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.5
     languages = docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("lang").alias("lang"))
     scored = save_narrow(languages.join(model.perplexities(docs), "doc_id", "left").fillna(0, ["n_words"]))
     typical = save_narrow(_quantiles(scored.join(trusted_ids, "doc_id", "left_anti"), quantile))
-    release(trusted_ids, model.counts)
+    release(trusted_ids)
+    model.release()
+
+    def threshold(measure: str) -> Column:
+        allowance = F.try_divide(F.lit(CHANCE_ALLOWANCES[measure]), F.sqrt("n_words"))
+        return tolerance * F.col(f"typical_{measure}") * F.exp(allowance)
+
+    def passes(measure: str) -> Column:
+        return F.coalesce(F.col(measure) <= threshold(measure), F.col(measure).isNotNull())
 
-    threshold = tolerance * F.col("typical") * F.exp(F.try_divide(F.lit(CHANCE_ALLOWANCE), F.sqrt("n_words")))
-    kept = F.coalesce(F.col("perplexity") <= threshold, F.col("perplexity").isNotNull())
-    judged = scored.join(typical, F.col("lang").eqNullSafe(F.col("language")), "left")
-    return judged.select("doc_id", "lang", "n_words", "perplexity", threshold.alias("threshold"), kept.alias("kept"))
+    return scored.join(typical, F.col("lang").eqNullSafe(F.col("language")), "left").select(
+        "doc_id",
+        "lang",
+        "n_words",
+        "perplexity",
+        threshold("perplexity").alias("threshold"),
+        (passes("perplexity") & passes("form_perplexity")).alias("kept"),
+        "form_perplexity",
+        threshold("form_perplexity").alias("form_threshold"),
+    )
 
 
 def drop_poor_documents(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
@@ -46,7 +63,11 @@ def drop_poor_documents(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
 
 
 def _quantiles(scored: DataFrame, quantile: float) -> DataFrame:
-    """``language`` and its ``typical`` perplexity. Each task passes on only its counts per bin."""
-    values = scored.select(F.col("lang").alias("language"), "perplexity").distinct()
-    chosen_bin = F.percentile(F.ceil(F.log("perplexity") * _BINS_PER_NAT), quantile)
-    return values.groupBy("language").agg(F.exp(chosen_bin / _BINS_PER_NAT).alias("typical"))
+    """``language`` and the typical value of both its perplexities. Each task passes on only its counts per bin."""
+
+    def typical(measure: str) -> Column:
+        chosen_bin = F.percentile(F.ceil(F.log(measure) * _BINS_PER_NAT), quantile)
+        return F.exp(chosen_bin / _BINS_PER_NAT).alias(f"typical_{measure}")
+
+    values = scored.select(F.col("lang").alias("language"), *CHANCE_ALLOWANCES).distinct()
+    return values.groupBy("language").agg(*map(typical, CHANCE_ALLOWANCES))

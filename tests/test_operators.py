@@ -122,6 +122,21 @@ def test_nearest_site_by_distance(spark, sites_per_cell):
     assert (None, None) in expected
 
 
+def test_nearest_site_in_a_knot_of_a_few_metres_beside_lone_sites(spark):
+    rng = random.Random(5)
+
+    def numbered(spread: float, count: int) -> list[tuple]:
+        knot = [(rng.gauss(40, spread), rng.gauss(10, spread)) for _ in range(count)]
+        lone = [(rng.uniform(39, 41), rng.uniform(9, 11)) for _ in range(10)]
+        return [(number, *position) for number, position in enumerate(knot + lone)]
+
+    points, sites, columns = numbered(3e-5, 40), numbered(1e-5, 200), "name int, latitude double, longitude double"
+    found = nearest_site(tuples(spark, columns, points), ["name"], tuples(spark, columns, sites), 300, sites_per_cell=8)
+    nearest = [min((brute_force.distance_km(*point[1:], *site[1:]), site[0]) for site in sites) for point in points]
+    matches = found.select("name", F.col("site.name").alias("match"))
+    assert values(matches) == [(number, name) for number, (_, name) in enumerate(nearest)]
+
+
 @pytest.mark.parametrize("sites_per_cell", [1_000, 8])
 def test_nearest_site_by_time(spark, sites_per_cell):
     rng = random.Random(4)

@@ -1,7 +1,7 @@
 """An exact nearest-neighbour join on the globe.
 
 Positions become x, y, z (and time) in units of the search limits and are put on a grid, so a point meets only
-the sites of the few cells around it. Where cells are crowded they are split level by level. At each level a
+the sites of the few cells around it. Crowded cells, and only those, are split level by level. At each level a
 point keeps only the cells that could still beat a site it already knows of, so the pairs compared in the end
 stay few however dense the sites are, and no candidate is dropped on a guess.
 """
@@ -12,22 +12,21 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorline.functions.geo import EARTH_RADIUS_KM, cartesian_km, great_circle_km
 from tremorline.operators.pick import first_per_key
-from tremorline.storage.workspace import materialize
+from tremorline.storage.workspace import materialize, release
 
 SITES_PER_CELL = 64
 
 _SPACE = ("x", "y", "z")
 _TOP_CELL_EDGE = 4.0
 
-# After this many splits a cell is metres wide or a microsecond long, and its sites are compared directly.
-_MAX_SPLITS = 8
-
 # A search by time first splits time alone. Sites that this does not separate happened at almost the same
 # moment, so from then on space is split as well.
 _TIME_ONLY_LEVELS = 4
@@ -51,21 +50,35 @@ class _Grid:
     def window_micros(self) -> int:
         return self.window // timedelta(microseconds=1)
 
+    @property
+    def time_unit(self) -> float:
+        """Microseconds per unit. Dividing by a power of two is exact, so equal gaps in time stay equal."""
+        return float(2 ** self.window_micros.bit_length())
+
     def space_splits(self, level: int) -> int:
         return max(0, level - _TIME_ONLY_LEVELS) if self.window else level
 
+    def time_splits(self, level: int) -> int:
+        """Time is split until a cell holds a single microsecond."""
+        return min(level, math.ceil(math.log(_TOP_CELL_EDGE * self.time_unit, 16)))
+
+    def can_split(self, level: int) -> bool:
+        """Whether a cell is wider than the slack of a distance, so that some of its parts could still be pruned."""
+        return _TOP_CELL_EDGE / 4 ** self.space_splits(level) > _SLACK
+
     def coordinates(self) -> dict[str, Column]:
         """The position of a row on each axis, scaled so that the search ends within a distance of 1."""
         chord_km = 2 * EARTH_RADIUS_KM * math.sin(min(self.reach_km / EARTH_RADIUS_KM, math.pi) / 2)
         scaled = {axis: km / chord_km for axis, km in zip(_SPACE, cartesian_km("latitude", "longitude"))}
         if self.window:
-            # Dividing by a power of two is exact, so equal gaps in time stay equal.
-            scaled["t"] = F.unix_micros("at") / float(2 ** self.window_micros.bit_length())
+            scaled["t"] = F.unix_micros("at") / self.time_unit
         return scaled
 
     def cell(self, level: int) -> Column:
         """The cell of a row. A split cuts a cell into about 16: in time, or 4 by 4 on the surface."""
-        parts = dict.fromkeys(_SPACE, 4 ** self.space_splits(level)) | {"t": 16 ** min(level, _MAX_SPLITS)}
+        parts = dict.fromkeys(_SPACE, 4 ** self.space_splits(level))
+        if self.window:
+            parts["t"] = 16 ** self.time_splits(level)
         return F.struct(*(F.floor(F.col(a) * (parts[a] / _TOP_CELL_EDGE)).alias(f"cell_{a}") for a in self.axes))
 
     def may_win(self, low: str, high: str, first_name: str) -> Column:
@@ -104,14 +117,22 @@ def nearest_site(
     placed = placed.withColumn("member", F.struct(F.col("site")[sites.columns[0]].alias("name"), *grid.axes))
     points = materialize(points)
 
-    level = 0
+    pairs = []
     candidates = _cells_in_reach(points.select(*keys, *position).withColumns(grid.coordinates()), grid)
-    while grid.space_splits(level) < _MAX_SPLITS and _is_crowded(placed, grid.cell(level), sites_per_cell):
-        level += 1
-        candidates = _narrow(candidates, keys, materialize(_cell_outlines(placed, grid, level)), grid)
-
-    pairs = candidates.join(placed.select("site", "member", grid.cell(level).alias("cell")), "cell")
-    contenders = pairs.where(grid.may_win("member", "member", "member.name"))
+    for level in count():
+        placed = placed.withColumn("cell", grid.cell(level))
+        members = placed.select("site", "member", "cell")
+        crowded = placed.groupBy("cell").count().where(F.col("count") > sites_per_cell)
+        if not grid.can_split(level) or crowded.isEmpty():
+            pairs.append(candidates.join(members, "cell"))
+            break
+        pairs.append(candidates.join(members.join(crowded, "cell", "left_anti"), "cell"))
+        placed = materialize(placed.join(crowded, "cell", "left_semi").drop("cell"))
+        outlines = materialize(_cell_outlines(placed, grid, level + 1))
+        candidates = materialize(_narrow(candidates, keys, outlines, grid))
+        release(outlines)
+
+    contenders = reduce(DataFrame.unionByName, pairs).where(grid.may_win("member", "member", "member.name"))
     return points.join(_best_pairs(contenders, keys, grid), list(keys), "left")
 
 
@@ -125,10 +146,6 @@ def _cells_in_reach(points: DataFrame, grid: _Grid) -> DataFrame:
     return points.withColumns({"cell": F.struct(*indexes), "to_beat": limit}).drop(*indexes)
 
 
-def _is_crowded(sites: DataFrame, cell: Column, limit: int) -> bool:
-    return not sites.groupBy(cell).count().where(F.col("count") > limit).isEmpty()
-
-
 def _cell_outlines(sites: DataFrame, grid: _Grid, level: int) -> DataFrame:
     """Per ``child`` cell of a level: its parent ``cell``, the box that holds its sites, and two of them."""
     return sites.groupBy(grid.cell(level - 1).alias("cell"), grid.cell(level).alias("child")).agg(

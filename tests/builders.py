@@ -125,6 +125,10 @@ WATCH_LISTS = {
         {"series_id": "STOCKS", "source": "EIA", "series_name": "depot_stocks", "frequency": "weekly"},
     ],
     schemas.MONITORED_REGIONS: [region()],
+    schemas.SERIES_COMMODITIES: [
+        {"series_id": series_id, "commodity": commodity}
+        for series_id, commodity in {"OIL": "oil", "STOCKS": "oil", "FLAT": "wheat", "FX_USD_EUR": None}.items()
+    ],
 }
 
 

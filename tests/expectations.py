@@ -19,6 +19,7 @@ INPUT_TABLES = (
     schemas.TRACKED_COUNTRIES,
     schemas.TRACKED_SERIES,
     schemas.MONITORED_REGIONS,
+    schemas.SERIES_COMMODITIES,
     *schemas.RAW_TABLES,
 )
 

@@ -51,7 +51,7 @@ COMPARED = """
     disaster_latest_state disaster_alert_history disaster_nearest_region quake_cross_feed_match
     conflict_around_disasters country_daily_conflict country_daily_disasters commodity_conflict_exposure
     late_event_profile price_revisions missed_run_dates category_price_index news_outlet_profile
-    hotspot_list_coverage price_shock_recovery
+    hotspot_list_coverage price_shock_recovery commodity_supply_stress
 """.split()
 
 

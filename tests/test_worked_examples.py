@@ -5,17 +5,33 @@ from __future__ import annotations
 import math
 import random
 
-from tests.builders import conflict, country, day, disaster, feed_event, frame, moment, price, values, write_tables
+from tests.builders import (
+    conflict,
+    country,
+    day,
+    disaster,
+    energy,
+    feed_event,
+    frame,
+    moment,
+    price,
+    reading,
+    values,
+    write_tables,
+)
 from tests.expectations import INPUT_TABLES, assert_same_rows, assert_same_table, expected_table
 from tremorline.functions.dates import DateRange
 from tremorline.monitoring import feeds, raw_layer
-from tremorline.reports import aftershocks, disasters, outlets, prices, regions
+from tremorline.reports import aftershocks, disasters, outlets, prices, regions, supply
 from tremorline.schemas import (
     MONITORED_REGIONS,
     RAW_CONFLICTS,
     RAW_COUNTRIES,
     RAW_DISASTERS,
+    RAW_ENERGY,
     RAW_PRICES,
+    RAW_WEATHER,
+    SERIES_COMMODITIES,
     TRACKED_COUNTRIES,
     WORLD_EVENTS,
 )
@@ -139,3 +155,26 @@ def test_a_swarm_around_the_pole_matches_comparing_all_pairs(spark, tmp_path):
     write_tables(tmp_path, dict.fromkeys(INPUT_TABLES, ()) | {RAW_DISASTERS: swarm})
     sequences = aftershocks.aftershock_sequences(frame(spark, RAW_DISASTERS, swarm))
     assert_same_table(sequences.toArrow(), expected_table(str(tmp_path), "quake_aftershock_sequences"))
+
+
+def test_supply_stress(spark):
+    weather = [
+        reading(day(7), region_id="coast", commodities_affected=" Oil,tea", wind_max_kmh=90.0),
+        reading(day(8), region_id="plain", commodities_affected="oil"),
+    ]
+    stocks = [energy(str(day(3)), 200.0), *[energy(str(day(10)), 150.0)] * 2]
+    # In the second week one oil price grows ninefold in two steps and the other stands still: threefold on average.
+    courses = {"LIGHT": (1.0, 2.0, 9.0), "HEAVY": (5.0, 5.0, 5.0), "FREIGHT": (1.0, 7.0, 8.0), "NEW": (1.0, 2.0, 3.0)}
+    quotes = [price(name, day(n), value) for name, course in courses.items() for n, value in zip((3, 6, 7), course)]
+    quotes += [price("GOLD", day(), 4.0), price("GOLD", day(1), 2.0)]
+    named = {"LIGHT": "oil", "HEAVY": "oil", "STOCKS": "oil", "GOLD": "gold", "FREIGHT": None}
+    subjects = [{"series_id": series_id, "commodity": commodity} for series_id, commodity in named.items()]
+    tables = {RAW_WEATHER: weather, RAW_ENERGY: stocks, RAW_PRICES: quotes, SERIES_COMMODITIES: subjects}
+    assert_same_rows(
+        values(supply.supply_stress(*(frame(spark, spec, rows) for spec, rows in tables.items()))),
+        [
+            ("gold", day(-1), 0, None, 0, None, 1, -0.5),
+            ("oil", day(6), 2, 0.5, 1, -0.25, 2, 2.0),
+            ("tea", day(6), 1, 1.0, 0, None, 0, None),
+        ],
+    )

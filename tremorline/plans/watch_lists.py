@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
-from tremorline.schemas import MONITORED_REGIONS, REGION_COUNTRIES, TRACKED_COUNTRIES, TRACKED_SERIES
+from tremorline.schemas import (
+    MONITORED_REGIONS,
+    REGION_COUNTRIES,
+    SERIES_COMMODITIES,
+    TRACKED_COUNTRIES,
+    TRACKED_SERIES,
+)
 from tremorline.sources.services import COMMODITIES, ENERGY
 from tremorline.storage.warehouse import Warehouse
 
@@ -46,6 +52,18 @@ REGION_HOMES = [
     ("europe_west", "DEU"),
 ]
 
+# The commodity of each series, as the regions above spell it.
+SERIES_SUBJECTS = [
+    ("DCOILBRENTEU", "oil"),
+    ("DCOILWTICO", "oil"),
+    ("DHHNGSP", "natural gas"),
+    ("GASREGW", "oil refining"),
+    ("PET.WCESTUS1.W", "oil"),
+    ("PET.WCRFPUS2.W", "oil"),
+    ("PET.WPULEUS3.W", "oil refining"),
+    ("PET.WCEIMUS2.W", "oil"),
+]
+
 
 def create_watch_lists(inputs: Warehouse) -> list[str]:
     """Write those of the watch lists that are absent, and return their names."""
@@ -55,6 +73,7 @@ def create_watch_lists(inputs: Warehouse) -> list[str]:
         TRACKED_SERIES: SERIES,
         MONITORED_REGIONS: REGIONS,
         REGION_COUNTRIES: REGION_HOMES,
+        SERIES_COMMODITIES: SERIES_SUBJECTS,
     }
     created = []
     for spec, rows in lists.items():

@@ -20,6 +20,7 @@ from tremorline.reports import (
     publishing,
     regions,
     sketches,
+    supply,
     unrest,
     weather,
 )
@@ -33,6 +34,7 @@ from tremorline.schemas import (
     RAW_TABLES,
     RAW_WEATHER,
     REGION_COUNTRIES,
+    SERIES_COMMODITIES,
     TRACKED_COUNTRIES,
     WORLD_EVENTS,
 )
@@ -201,6 +203,11 @@ def commodity_weather_stress(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.commodity_stress(*read_tables(spark, data_dir, RAW_WEATHER))
 
 
+def commodity_supply_stress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each commodity's weekly weather stress beside the change of its supply figures and prices."""
+    return supply.supply_stress(*read_tables(spark, data_dir, RAW_WEATHER, RAW_ENERGY, RAW_PRICES, SERIES_COMMODITIES))
+
+
 def commodity_conflict_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly conflict near the regions that produce each commodity."""
     return regions.conflict_exposure(*read_tables(spark, data_dir, RAW_CONFLICTS, MONITORED_REGIONS))

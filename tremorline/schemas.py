@@ -102,6 +102,9 @@ MONITORED_REGIONS = TableSpec(
 # The country in which a producing region lies. It need not be a tracked one, and a region may have none.
 REGION_COUNTRIES = TableSpec("region_countries", {"region_id": STRING, "country_code": STRING})
 
+# The commodity that a price or energy series is about, spelled like a lower-cased entry of a region's list.
+SERIES_COMMODITIES = TableSpec("series_commodities", {"series_id": STRING, "commodity": STRING})
+
 RAW_CONFLICTS = _raw_table(
     "raw_conflict_events",
     {

@@ -31,6 +31,7 @@ Estimator = Callable[[np.ndarray, np.ndarray], Callable[[np.ndarray], np.ndarray
 LOG_UNIT = 2.0**-12
 
 _COUNTS = "shard int, keys binary, counts binary"
+_REQUESTS = f"{_COUNTS}, holders binary, rows binary, doc_ids binary"
 
 
 @dataclass(frozen=True)
@@ -85,15 +86,16 @@ class ShardedCounts:
                 chances_of = estimator(*_unpack_counts(next(group)))
                 for request in group:
                     (keys, counts), rows = _unpack_counts(request), unpack(request["rows"])
-                    surprise = np.rint(-np.log(chances_of(keys)) / LOG_UNIT) * counts
+                    per_key = np.rint(-np.log(chances_of(keys)) / LOG_UNIT)
+                    surprise = np.repeat(per_key, unpack(request["holders"])) * counts
                     yield {
                         "doc_id": unpack(request["doc_ids"]),
                         "keys": np.bincount(rows, counts).astype(np.int64),
                         "surprise": np.bincount(rows, surprise).astype(np.int64),
                     }
 
-        slices, schema = text_bytes // (shards * self.task_bytes) + 1, f"{_COUNTS}, rows binary, doc_ids binary"
-        requests = _sliced(map_batches(texts, lambda batches: _requests(batches, keys_of, shards), schema), slices)
+        slices = text_bytes // (shards * self.task_bytes) + 1
+        requests = _sliced(map_batches(texts, lambda batches: _requests(batches, keys_of, shards), _REQUESTS), slices)
         copies = self.table.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
         both = requests.unionByName(copies, allowMissingColumns=True).repartition("shard", "slice")
         counts_first = both.sortWithinPartitions("shard", "slice", F.col("rows").isNotNull())
@@ -101,13 +103,17 @@ class ShardedCounts:
 
 
 def _requests(batches: Iterator[pa.RecordBatch], keys_of: KeysOf, shards: int) -> Iterator[list[dict]]:
-    """Per block of text and shard: sorted keys, each with a row of ``doc_ids`` and its count in that document."""
+    """Per block of text and shard: its keys, and for each of their ``holders`` a count and a row of ``doc_ids``."""
     for block in text_blocks(batches, 4 * BLOCK_BYTES):
         (rows, keys, counts), doc_ids, requests = _per_row(*keys_of(block["text"])), block["doc_id"].to_numpy(), []
         for shard, own in by_shard(_shard_of(keys, shards)):
-            present = np.bincount(rows[own], minlength=len(block)) > 0
-            documents = {"rows": pack(np.cumsum(present)[rows[own]] - 1), "doc_ids": pack(doc_ids[present])}
-            requests.append({"shard": shard, **_pack_counts(keys[own], counts[own]), **documents})
+            starts, present = run_starts(keys[own]), np.bincount(rows[own], minlength=len(block)) > 0
+            documents = {
+                "holders": pack(np.diff(starts, append=len(own))),
+                "rows": pack(np.cumsum(present)[rows[own]] - 1),
+                "doc_ids": pack(doc_ids[present]),
+            }
+            requests.append({"shard": shard, **_pack_counts(keys[own[starts]], counts[own]), **documents})
         yield requests
 
 

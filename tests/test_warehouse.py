@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.builders import data_files, day, tuples, values, write_tables
 from tremorline.schemas import DATE, DOUBLE, LONG, TableSpec
 from tremorline.storage.warehouse import Table, TableError, conform
-from tremorline.storage.workspace import materialize, shared_folder
+from tremorline.storage.workspace import materialize, recorded_steps, release, shared_folder
 
 SPEC = TableSpec("figures", {"day": DATE, "number": LONG}, ("day",))
 
@@ -116,6 +116,19 @@ def test_intermediate_results_go_to_the_shared_folder(spark, rows):
     assert files and all(shared_folder(spark).removeprefix("file:") in name for name in files)
 
 
+def test_a_block_records_only_its_own_unreleased_steps(rows):
+    earlier = materialize(rows((0, 1)))
+    with recorded_steps() as outer:
+        first = materialize(earlier)
+        with recorded_steps() as inner:
+            release(materialize(first))
+            second = materialize(first)
+    result = materialize(second)
+    assert (outer, inner) == ([first, second], [second])
+    release(*outer)
+    assert result.collect() == earlier.collect()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings: dict) -> SimpleNamespace:
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

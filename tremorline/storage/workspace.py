@@ -7,6 +7,7 @@ import tempfile
 import weakref
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from tremorline.storage.folders import Location, ScratchFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _step_folders: weakref.WeakKeyDictionary[DataFrame, ScratchFolder] = weakref.WeakKeyDictionary()
+_open_records: ContextVar[tuple[list[DataFrame], ...]] = ContextVar("open_records", default=())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,6 +47,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet((folder / "rows").path)
     stored = spark.read.schema(rows.schema).parquet((folder / "rows").path)
     _step_folders[stored] = folder
+    for record in _open_records.get():
+        record.append(stored)
     return stored
 
 
@@ -54,6 +58,21 @@ def release(*steps: DataFrame) -> None:
         _step_folders.pop(step).remove()
 
 
+@contextmanager
+def recorded_steps() -> Iterator[list[DataFrame]]:
+    """A list that, after the block, holds the steps which this thread wrote in it and has not released.
+
+    A job cannot release the steps that its lazy result reads. Its caller can, once it has written that result.
+    """
+    steps = []
+    token = _open_records.set((*_open_records.get(), steps))
+    try:
+        yield steps
+    finally:
+        _open_records.reset(token)
+        steps[:] = [step for step in steps if step in _step_folders]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors while several actions use them; lost blocks are computed again."""

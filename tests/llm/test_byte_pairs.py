@@ -39,13 +39,26 @@ def encode_all(vocabulary: Vocabulary, texts: list[str]) -> list[list[int]]:
 
 
 @FUZZ
-@given(st.lists(st.text(st.characters(exclude_categories=["Cn", "Cs"])) | st.text(" \n\x1c\x85'stl1é!"), min_size=1))
+@given(st.lists(st.text(st.characters(exclude_categories=["Cs"])) | st.text(" \n\x1c\x85'stl1é!"), min_size=1))
 def test_any_text_is_encoded_as_by_the_merge_loop(vocabulary, expected_ids, texts):
     encoded = encode_all(vocabulary, texts)
     assert encoded == list(map(expected_ids, texts))
     assert list(map(vocabulary.decode, encoded)) == texts
 
 
+@pytest.mark.parametrize("character_class", [r"\p{L}+", r"\p{N}+", r"\s+"])
+def test_every_code_point_is_in_the_same_class_as_for_the_merge_loop(character_class):
+    ranks = {token: rank for rank, token in enumerate(SINGLE_BYTES)}
+    expected = tiktoken.Encoding("test", pat_str=character_class, mergeable_ranks=ranks, special_tokens={})
+    text = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    assert np.array_equal(Vocabulary(ranks, character_class).encode([text])[0], expected.encode_ordinary(text))
+
+
+def test_recent_letters_and_numbers_are_split_like_symbols(vocabulary, expected_ids):
+    texts = ["a\u0558's 1\U00011de0't", " \U000323b0'll 中\U000323b0文"]
+    assert encode_all(vocabulary, texts) == list(map(expected_ids, texts))
+
+
 @FUZZ
 @given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.lists(st.text("ab", max_size=30), min_size=1))
 def test_any_ranks_work_even_with_ties_and_unreachable_tokens(tokens, texts):

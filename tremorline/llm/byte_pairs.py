@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import cached_property
 from itertools import chain
@@ -23,6 +24,19 @@ from tremorline.llm.words import BLOCK_BYTES, text_blocks
 # Cuts a text into the pieces that are encoded separately: contractions, words, numbers, symbols and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers that Unicode gained after version 16. Rank files are applied with the tables of that
+# version, so these code points are split like symbols.
+LATE_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+
+_LATE_CLASS = "".join(re.sub(r"\w+", lambda code: chr(int(code[0], 16)), span) for span in LATE_CODE_POINTS.split())
+# One wide range passes over most text far faster than the many narrow ones.
+_LATE_CHARACTER = re.compile(f"[{_LATE_CLASS[0]}-{_LATE_CLASS[-1]}](?<=[{_LATE_CLASS}])")
 _PIECES_AT_ONCE = 65_536
 
 
@@ -43,7 +57,7 @@ class Vocabulary:
 
     def encode(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all texts end to end, and each text's bounds in them."""
-        split = [self._pattern.findall(text or "", concurrent=False) for text in texts]
+        split = [self._split(text or "") for text in texts]
         data = np.frombuffer("".join(map("".join, split)).encode(), np.uint8)
         character_starts = np.append(np.flatnonzero(data >> 6 != 2), len(data))
         piece_bounds = character_starts[bounds_of(np.fromiter(map(len, chain.from_iterable(split)), np.int64))]
@@ -66,6 +80,12 @@ class Vocabulary:
             yield stream.feed(self._tokens.take(known).buffers()[2].to_pybytes())
         yield stream.close()
 
+    def _split(self, text: str) -> list[str]:
+        if text.isascii() or not _LATE_CHARACTER.search(text):
+            return self._pattern.findall(text, concurrent=False)
+        pieces = self._pattern.finditer(_LATE_CHARACTER.sub("\ufffd", text))
+        return [text[piece.start() : piece.end()] for piece in pieces]
+
     @cached_property
     def _transducer(self) -> MergeTransducer:
         return MergeTransducer(self._ranks)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tremorline.llm import exact_dedup, jaccard_join, mixing, quality
 from tremorline.llm.queries import multilingual_tokenizer, read_table, trusted_ids, widening_weights
 from tremorline.llm.steps import save_step
-from tremorline.storage.workspace import release
+from tremorline.storage.workspace import recorded_steps, release
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -56,10 +56,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each but the last is written to the shared folder and read again."""
+    """Apply the stages to the folder's documents.
+
+    Each but the last is written to the shared folder and read again. Its input and its own steps are then removed
+    from there, so the folder holds no more than one stage needs.
+    """
     docs, stored = read_table(spark, sf_dir, "documents"), []
     for _, stage in STAGES[:-1]:
-        docs = save_step(stage(spark, docs, sf_dir))
-        release(*stored)
+        with recorded_steps() as steps:
+            kept = stage(spark, docs, sf_dir)
+        docs = save_step(kept)
+        release(*stored, *steps)
         stored = [docs]
     return STAGES[-1][1](spark, docs, sf_dir)

@@ -11,6 +11,7 @@ from tests.llm.test_jaccard_join import all_classes
 from tremorline.llm import queries
 from tremorline.llm.__main__ import main
 from tremorline.llm.steps import save_step
+from tremorline.storage import workspace
 
 QUERIES = [corpus_pipeline.run, *queries.QUERIES]
 
@@ -38,6 +39,13 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, data_dir):
     assert decoded == sorted((row.doc_id, digest(row.text)) for row in mixed)
 
 
+def test_a_run_leaves_only_the_table_that_its_result_reads(spark, data_dir, sample, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path))
+    tokens = corpus_pipeline.run(spark, data_dir).collect()
+    assert len(list(tmp_path.glob("*-step-*"))) == 1
+    assert tokens and all(row.decoded_sha256 == digest(sample[row.doc_id]["text"]) for row in tokens)
+
+
 def test_empty_tables_give_empty_results(spark, data_dir, tmp_path):
     for name in ("documents", "labels", "pages", "embeddings"):
         pq.write_table(pq.read_schema(f"{data_dir}/{name}.parquet").empty_table(), tmp_path / f"{name}.parquet")

@@ -1,7 +1,8 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations
+from collections import Counter
+from itertools import chain, combinations
 
 import pytest
 
@@ -50,6 +51,14 @@ def test_links_and_classes_match_all_pairs_for_any_boundary(spark, width, percen
     assert sorted(row[:2] for row in join.links().collect()) == sorted(all_links(representatives, percent))
 
 
+def test_links_are_counted_per_document_with_all_copies(spark):
+    texts = drifting_texts(random.Random(1))
+    texts += [*texts[:40], *ODD_TEXTS, *ODD_TEXTS]
+    ends = Counter(chain(*all_links({doc_id: shingles_of(text, 3) for doc_id, text in enumerate(texts)}, 70)))
+    counts = jaccard_join(with_odd_rows(documents(spark, texts), 5), 3, 70).link_counts()
+    assert sorted(counts.collect()) == [(doc_id, ends[doc_id]) for doc_id in range(len(texts))]
+
+
 def test_a_large_group_of_near_copies_is_not_paired_off(spark, monkeypatch):
     base, met, verify = random_words(random.Random(3), 150), [], JaccardJoin._verify
     texts = [" ".join([*base[: number % 150], f"edit{number}", *base[number % 150 + 1 :]]) for number in range(1500)]

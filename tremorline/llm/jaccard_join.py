@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tremorline.llm.arrays import as_lists, run_starts, spread
 from tremorline.llm.steps import identified_texts, join_by_id, map_batches, save_narrow, save_step
 from tremorline.llm.words import Words, text_blocks, window_hashes
-from tremorline.operators.graphs import connected_components
+from tremorline.operators.graphs import both_directions, connected_components
 from tremorline.storage.workspace import release
 
 # A subset is a row that is shuffled and stored. It costs about as much as comparing this many entries of a list.
@@ -48,6 +48,19 @@ class JaccardJoin:
         smaller = self.postings.where(self._fits_larger())
         return self._verify(_side(smaller, "a", "signature").join(_side(self.postings, "b", "signature"), "signature"))
 
+    def link_counts(self) -> DataFrame:
+        """``doc_id`` and ``n_links``, the number of other documents that are similar, for every document.
+
+        Documents with the same set are counted, not paired. Unlike ``classes``, this verifies every other link.
+        """
+        copies = save_narrow(self.members.groupBy("id").agg(F.count("*").alias("copies")))
+        partners = both_directions(self.links()).join(copies.withColumnRenamed("id", "target"), "target")
+        similar = copies.union(partners.select("source", "copies"))
+        totals = save_narrow(similar.groupBy("id").agg((F.sum("copies") - 1).alias("n_links")))
+        release(copies)
+        counted = self.sizes.join(self.members.join(totals, "id"), "doc_id", "left")
+        return counted.select("doc_id", F.zeroifnull("n_links").alias("n_links"))
+
     def classes(self) -> DataFrame:
         """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to, for every document.
 

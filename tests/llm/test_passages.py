@@ -7,7 +7,7 @@ import numpy as np
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, random_words, with_odd_rows, words_of
 from tremorline.llm import queries
-from tremorline.llm.chaining import PrefixMaximum, collinear_chains, edit_distance
+from tremorline.llm.chaining import PrefixMaximum, align_chain, collinear_chains, edit_distance
 from tremorline.llm.passages import drop_repeated_passages
 
 
@@ -55,6 +55,25 @@ def test_exact_and_edited_passages_go_and_all_else_stays(spark):
     assert {doc_id for doc_id, row in found.items() if row.shares_passage} == {*removed, 0, 5, len(texts) - 2}
 
 
+def test_short_passages_are_found_wherever_their_edits_lie(spark):
+    generator, texts, sizes = random.Random(3), [], {}
+    for size in (50, 55, 60, 80):
+        for percent in (5, 10, 15):
+            for _ in range(10):
+                passage, edits = random_words(generator, size), size * percent // 100
+                evenly = [size * (number + 1) // (edits + 1) for number in range(edits)]
+                places = generator.choice([evenly, generator.sample(range(5, size - 5), edits)])
+                texts += [passage, ["changed" if place in places else word for place, word in enumerate(passage)]]
+                sizes[len(texts) - 1] = size
+    found = by_id(drop_repeated_passages(documents(spark, [" ".join(words) for words in texts])))
+    assert {doc_id: row.removed_words for doc_id, row in found.items() if row.passages} == sizes
+
+
+def test_a_stray_seed_does_not_spoil_the_passage_before_it():
+    text, source = ([*range(50), *range(other, other + 16), *range(50, 55)] for other in (100, 200))
+    assert list(align_chain(text, source, [(0, 0), (45, 45), (66, 66)], 50, 0.2)) == [((0, 0), (50, 50), 0)]
+
+
 def test_a_passage_is_found_even_if_all_its_parts_came_earlier(spark):
     passage = random_words(random.Random(4), 60)
     texts = [" ".join(words) for words in (passage[:40], passage[20:], passage, passage)]

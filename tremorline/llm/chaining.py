@@ -73,19 +73,32 @@ def collinear_chains(places: np.ndarray, source_places: np.ndarray, seed_words:
             yield np.concatenate(members[::-1])
 
 
-def align_chain(text: list[int], source: list[int], chain: Sequence[Match]) -> Iterator[tuple[Match, Match, int]]:
-    """The start, exclusive end and word edits of each alignment through the chain, extended at both ends."""
-    pieces = [[chain[0], chain[0], 0]]
-    for (x, y), match in pairwise(chain):
-        edits = edit_distance(text[x : match[0]], source[y : match[1]], MAX_GAP_EDITS)
-        if edits is None:
-            pieces.append([match, match, 0])
-        else:
-            pieces[-1][1:] = match, pieces[-1][2] + edits
-    for (x, y), (last_x, last_y), edits in pieces:
+def run_ends(places: np.ndarray, source_places: np.ndarray) -> np.ndarray:
+    """Which matches of a chain begin or end a run of adjacent ones. The others add nothing to its alignment."""
+    apart = np.concatenate(([True], (np.diff(places) != 1) | (np.diff(source_places) != 1), [True]))
+    return apart[:-1] | apart[1:]
+
+
+def align_chain(
+    text: list[int], source: list[int], chain: Sequence[Match], min_words: int, max_edit_share: float
+) -> Iterator[tuple[Match, Match, int]]:
+    """The start, exclusive end and word edits of each long and close enough alignment through the chain.
+
+    Alignments are extended at both ends. One with too many edits is cut at its costliest gap, as a part may still do.
+    """
+    gaps = [edit_distance(text[x:to_x], source[y:to_y], MAX_GAP_EDITS) for (x, y), (to_x, to_y) in pairwise(chain)]
+    pieces = list(pairwise([0, *(gap + 1 for gap, edits in enumerate(gaps) if edits is None), len(chain)]))
+    while pieces:
+        first, stop = pieces.pop()
+        (x, y), (last_x, last_y) = chain[first], chain[stop - 1]
         back_x, back_y, edits_before = _extend(text[:x][::-1], source[:y][::-1])
         on_x, on_y, edits_after = _extend(text[last_x:], source[last_y:])
-        yield (x - back_x, y - back_y), (last_x + on_x, last_y + on_y), edits_before + edits + edits_after
+        words, edits = back_x + last_x - x + on_x, edits_before + sum(gaps[first : stop - 1]) + edits_after
+        if words >= min_words and edits <= max_edit_share * words:
+            yield (x - back_x, y - back_y), (last_x + on_x, last_y + on_y), edits
+        elif words >= min_words and stop - first > 1:
+            cut = max(range(first, stop - 1), key=gaps.__getitem__) + 1
+            pieces += [(first, cut), (cut, stop)]
 
 
 def edit_distance(a: list[int], b: list[int], limit: int) -> int | None:

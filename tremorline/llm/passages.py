@@ -1,6 +1,6 @@
 """Finding and removing passages that repeat across documents, word for word or lightly edited.
 
-Short runs of words are seeds. Each occurrence of a seed is matched with its first, so a passage that millions of
+All short runs of words are seeds. Each occurrence of a seed is matched with its first, so a passage that millions of
 documents share costs as many matches and not their square. The matches between two documents are chained, and the
 chains aligned on excerpts. Where the seeds of a passage lead to different first documents no chain may form, so what
 is left of the shared stretches is compared once more, with every run of the minimum length as a seed.
@@ -8,6 +8,8 @@ is left of the shared stretches is compared once more, with every run of the min
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorline.llm.arrays import as_lists, run_starts, spread
-from tremorline.llm.chaining import MAX_GAP_WORDS, align_chain, collinear_chains
+from tremorline.llm.chaining import MAX_GAP_WORDS, align_chain, collinear_chains, run_ends
+from tremorline.llm.seeds import Matches, map_matches
 from tremorline.llm.steps import identified_texts, join_by_id, map_batches, save_narrow, save_step
 from tremorline.llm.words import Words, text_blocks, window_hashes
 from tremorline.storage.workspace import release
@@ -24,28 +27,31 @@ PASSAGE_FIELDS = ("start", "end", "source_id", "source_start", "source_end", "ed
 
 _PASSAGES = "doc_id long, start int, end int, source_id long, source_start int, source_end int, edits int"
 _SEEDS = "doc_id long, seed array<long>, place array<int>, is_first array<boolean>"
+_LEADS = (
+    "doc_id long, chains array<struct<source_id: long, doc_places: array<int>, source_places: array<int>>>, "
+    "stretches array<struct<start: int, end: int>>"
+)
 
 
 @dataclass(frozen=True)
 class PassageRules:
     """A passage has at least ``min_words`` words and at most ``max_edit_share`` edits per word.
 
-    Of every ``window`` consecutive runs of ``seed_words`` words, the one with the lowest hash is a seed.
+    Every run of ``seed_words`` words is a seed.
     """
 
     min_words: int = 50
     max_edit_share: float = 0.2
     seed_words: int = 5
-    window: int = 12
 
     def __post_init__(self):
-        if self.seed_words < 2 or not 1 <= self.window <= self.min_words - self.seed_words + 1:
-            raise ValueError("a window of seeds of two words or more must fit into the shortest passage")
+        if not 2 <= self.seed_words <= self.min_words:
+            raise ValueError("a seed of two words or more must fit into the shortest passage")
 
     @property
     def least_spread(self) -> int:
-        """How far apart the first and last seed of an exact passage start, at least."""
-        return self.min_words - self.seed_words - 2 * (self.window - 1)
+        """How far apart the first and last seed of a chain must start. Closer ones are a common phrase."""
+        return self.min_words // 3 - self.seed_words
 
 
 def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -58,16 +64,16 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
     id are left out.
     """
     texts = identified_texts(docs)
-    matches = _match_with_first(_minimizers(texts, rules))
-    chains, stretches = save_narrow(_chains(matches, rules)), save_narrow(_shared_stretches(matches, rules))
-    ends = chains.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id"))
-    involved = save_narrow(ends.union(stretches.select("doc_id")).distinct())
+    leads = save_narrow(map_matches(texts, rules.seed_words, lambda matches: [_leads(matches, rules)], _LEADS))
+    chains = leads.select("doc_id", F.inline("chains"))
+    stretches = leads.select("doc_id", "stretches").dropna()
+    involved = save_narrow(leads.select("doc_id").union(chains.select("source_id")).distinct())
     words = save_step(_word_hashes(join_by_id(texts, involved, "left_semi")))
 
     aligned = save_narrow(_align(chains, words, rules))
     overlooked = _match_with_first(_remaining_runs(stretches, aligned, words, rules.min_words))
     passages = save_narrow(aligned.unionByName(_join_runs(overlooked, rules.min_words)).distinct())
-    release(matches, chains, stretches, involved, words, aligned, overlooked)
+    release(leads, involved, words, aligned, overlooked)
     return passages
 
 
@@ -137,21 +143,6 @@ def _seed_lists(doc_ids, rows: np.ndarray, seeds: np.ndarray, places: np.ndarray
     return {"doc_id": doc_ids, **{name: as_lists(values, bounds) for name, values in columns.items()}}
 
 
-def _minimizers(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    def choose(batches):
-        for block in text_blocks(batches):
-            words = Words.of(block["text"], fold_case=True)
-            seeds = window_hashes(words.hashes(), rules.seed_words)
-            rows, places = (values[: len(seeds)] for values in spread(words.counts))
-            # A zero wins every window that reaches over the end of a text, so that none chooses a seed.
-            seeds[places + rules.seed_words > words.counts[rows]] = 0
-            lowest = _slide(np.minimum, np.pad(seeds, rules.window - 1), rules.window)
-            chosen = np.flatnonzero((seeds == _slide(np.maximum, lowest, rules.window)) & (seeds > 0))
-            yield _seed_lists(block["doc_id"], rows[chosen], seeds[chosen], places[chosen])
-
-    return map_batches(texts, choose, _SEEDS)
-
-
 def _match_with_first(seed_lists: DataFrame) -> DataFrame:
     """``doc_id`` and ``place`` of each seed that several documents hold, with ``source_id`` and ``source_place``.
 
@@ -170,24 +161,35 @@ def _match_with_first(seed_lists: DataFrame) -> DataFrame:
     return matches
 
 
-def _chains(matches: DataFrame, rules: PassageRules) -> DataFrame:
-    """The chains that are long enough for a passage. A pair has at most as many matches as its document has words."""
+def _leads(matches: Matches, rules: PassageRules) -> list[dict]:
+    """The ``_LEADS`` of the documents that have any."""
+    leads = defaultdict(lambda: defaultdict(list))
+    for name, find in (("chains", _chains), ("stretches", _shared_stretches)):
+        for doc_id, lead in find(matches, rules):
+            leads[doc_id][name].append(lead)
+    return [{"doc_id": doc_id, **found} for doc_id, found in leads.items()]
 
-    def chain(batches):
-        for batch in batches:
-            rows = []
-            for pair, both in zip(batch.select(["doc_id", "source_id"]).to_pylist(), batch["both"]):
-                places, source_places = np.divmod(np.unique(both.values.to_numpy()), 1 << 32)
-                for members in collinear_chains(places, source_places, rules.seed_words):
-                    if places[members[-1]] - places[members[0]] >= rules.least_spread:
-                        rows.append({**pair, "doc_places": places[members], "source_places": source_places[members]})
-            yield rows
 
-    both = F.shiftleft(F.col("place").cast("long"), 32) + F.col("source_place")
-    pairs = matches.where("source_id < doc_id").repartition("doc_id", "source_id").groupBy("doc_id", "source_id")
-    pairs = pairs.agg(F.collect_list(both).alias("both"), (F.max("place") - F.min("place")).alias("spread"))
-    schema = "doc_id long, source_id long, doc_places array<int>, source_places array<int>"
-    return map_batches(pairs.where(F.col("spread") >= rules.least_spread), chain, schema)
+def _series(places: np.ndarray, max_step: int, least_spread: int, *keys: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The first and last index of each series of places with equal keys that is dense and spread out enough."""
+    firsts = run_starts(np.cumsum(np.diff(places, prepend=0) > max_step), *keys)
+    lasts = firsts + np.diff(firsts, append=len(places)) - 1
+    wide = places[lasts] - places[firsts] >= least_spread
+    return zip(firsts[wide], lasts[wide])
+
+
+def _chains(matches: Matches, rules: PassageRules) -> Iterator[tuple[int, dict]]:
+    """The chains that are long enough for a passage. A pair has at most as many matches as its document has words."""
+    later = np.flatnonzero(matches.source_id < matches.doc_id)
+    later = later[np.argsort(matches.source_id[later], kind="stable")]
+    doc_ids, places, source_ids, source_places = (column[later] for column in matches[:4])
+    for first, last in _series(places, MAX_GAP_WORDS, rules.least_spread, doc_ids, source_ids):
+        xs, ys = places[first : last + 1], source_places[first : last + 1]
+        for members in collinear_chains(xs, ys, rules.seed_words):
+            if xs[members[-1]] - xs[members[0]] >= rules.least_spread:
+                ends = members[run_ends(xs[members], ys[members])]
+                chain = {"source_id": source_ids[first], "doc_places": xs[ends], "source_places": ys[ends]}
+                yield doc_ids[first], chain
 
 
 def _islands(matches: DataFrame, keys: list[str], max_step: int) -> DataFrame:
@@ -198,13 +200,10 @@ def _islands(matches: DataFrame, keys: list[str], max_step: int) -> DataFrame:
     return islands.agg(F.min("place").alias("first"), F.max("place").alias("last"))
 
 
-def _shared_stretches(matches: DataFrame, rules: PassageRules) -> DataFrame:
-    """Per document, the ``stretches`` in which every window has a shared seed. Any exact passage lies within one."""
-    islands = _islands(matches, ["doc_id"], rules.window).where(F.col("last") - F.col("first") >= rules.least_spread)
-    start = F.greatest(F.col("first") - rules.window + 1, F.lit(0))
-    end = F.col("last") + rules.window - 1 + rules.seed_words
-    stretches = F.collect_list(F.struct(start.alias("start"), end.alias("end")))
-    return islands.groupBy("doc_id").agg(stretches.alias("stretches"))
+def _shared_stretches(matches: Matches, rules: PassageRules) -> Iterator[tuple[int, dict]]:
+    """The stretches in which every seed is shared. Any exact passage lies within one."""
+    for first, last in _series(matches.place, 1, rules.min_words - rules.seed_words, matches.doc_id):
+        yield matches.doc_id[first], {"start": matches.place[first], "end": matches.place[last] + rules.seed_words}
 
 
 def _word_hashes(texts: DataFrame) -> DataFrame:
@@ -231,10 +230,9 @@ def _align(chains: DataFrame, words: DataFrame, rules: PassageRules) -> DataFram
         text, source = (np.frombuffer(row[name], np.uint32).tolist() for name in ("doc_words", "source_words"))
         dx, dy = row["doc_offset"], row["source_offset"]
         chain = [(x - dx, y - dy) for x, y in zip(row["doc_places"], row["source_places"])]
-        for (x, y), (end_x, end_y), edits in align_chain(text, source, chain):
-            if end_x - x >= rules.min_words and edits <= rules.max_edit_share * (end_x - x):
-                values = (x + dx, end_x + dx, row["source_id"], y + dy, end_y + dy, edits)
-                yield {"doc_id": row["doc_id"], **dict(zip(PASSAGE_FIELDS, values))}
+        for (x, y), (end_x, end_y), edits in align_chain(text, source, chain, rules.min_words, rules.max_edit_share):
+            values = (x + dx, end_x + dx, row["source_id"], y + dy, end_y + dy, edits)
+            yield {"doc_id": row["doc_id"], **dict(zip(PASSAGE_FIELDS, values))}
 
     def align(batches):
         for block in text_blocks(batches, column="doc_words"):

@@ -9,6 +9,8 @@ import threading
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
 
 import pyarrow as pa
@@ -66,6 +68,16 @@ def map_batches(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iter
     return rows.mapInArrow(run, schema)
 
 
+def map_shards(rows: DataFrame, work: Callable[[int, Iterator[dict]], Iterable], schema: str, *order) -> DataFrame:
+    """Run ``work`` on each value of the column ``shard`` and its rows, which are sorted by the columns ``order``."""
+
+    def run(batches):
+        for shard, group in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("shard")):
+            yield from work(shard, group)
+
+    return map_batches(rows.repartition("shard").sortWithinPartitions("shard", *order), run, schema)
+
+
 def _return_free_memory() -> None:
     """Workers are reused, and each of their allocators would keep the most that any task ever needed of it."""
     pa.default_memory_pool().release_unused()

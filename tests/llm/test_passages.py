@@ -81,6 +81,19 @@ def test_a_passage_is_found_even_if_all_its_parts_came_earlier(spark):
     assert [found[doc_id].passages for doc_id in range(4)] == [[], [], [], [(0, 60, 2, 0, 60, 0)]]
 
 
+def test_an_edited_passage_is_found_behind_any_number_of_partial_holders(spark):
+    generator = random.Random(4)
+    passage, other = random_words(generator, 60), random_words(generator, 60)
+    texts = [passage[:40], passage[20:], passage, [*passage[:30], "changed", *passage[31:]]]
+    for size in [*range(30, 48)] * 3:
+        texts += [other[:size] + random_words(generator, 30), random_words(generator, 30) + other[-size:]]
+    texts += [other, [*other[:15], "more", *other[15:30], "changed", *other[31:44], *other[45:]]]
+    found = by_id(drop_repeated_passages(documents(spark, [" ".join(words) for words in texts])))
+    expected = {3: [(0, 60, 2, 0, 60, 1)], len(texts) - 1: [(0, 60, len(texts) - 2, 0, 60, 3)]}
+    assert {doc_id: row.passages for doc_id, row in found.items() if row.passages} == expected
+    assert found[2].shares_passage and found[3].shares_passage
+
+
 def test_the_sample_keeps_no_shared_run_and_loses_only_real_repeats(spark, data_dir, sample):
     found, holders = by_id(queries.texts_without_repeats(spark, data_dir)), {}
     folded = {doc_id: [word.encode().lower() for word in words_of(row["text"])] for doc_id, row in sample.items()}

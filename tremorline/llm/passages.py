@@ -3,7 +3,8 @@
 All short runs of words are seeds. Each occurrence of a seed is matched with its first, so a passage that millions of
 documents share costs as many matches and not their square. The matches between two documents are chained, and the
 chains aligned on excerpts. Where the seeds of a passage lead to different first documents no chain may form, so what
-is left of the shared stretches is compared once more, with every run of the minimum length as a seed.
+is left of the shared stretches is compared once more, with every run of the minimum length as a seed. Shared words
+that are still outside any passage are then aligned with the later holders of their seeds.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorline.llm.arrays import as_lists, run_starts, spread
-from tremorline.llm.chaining import MAX_GAP_WORDS, align_chain, collinear_chains, run_ends
+from tremorline.llm.chaining import MAX_GAP_EDITS, MAX_GAP_WORDS, align_chain, collinear_chains, run_ends
+from tremorline.llm.later_sources import align_with_holders, anchor_excerpts, anchors
 from tremorline.llm.seeds import Matches, map_matches
 from tremorline.llm.steps import identified_texts, join_by_id, map_batches, save_narrow, save_step
 from tremorline.llm.words import Words, text_blocks, window_hashes
@@ -29,7 +31,7 @@ _PASSAGES = "doc_id long, start int, end int, source_id long, source_start int,
 _SEEDS = "doc_id long, seed array<long>, place array<int>, is_first array<boolean>"
 _LEADS = (
     "doc_id long, chains array<struct<source_id: long, doc_places: array<int>, source_places: array<int>>>, "
-    "stretches array<struct<start: int, end: int>>"
+    "stretches array<struct<start: int, end: int>>, anchors array<struct<place: int, earlier: binary>>"
 )
 
 
@@ -53,6 +55,16 @@ class PassageRules:
         """How far apart the first and last seed of a chain must start. Closer ones are a common phrase."""
         return self.min_words // 3 - self.seed_words
 
+    @property
+    def least_anchor_spread(self) -> int:
+        """The same for a source that is not the first holder of the seeds. Closer ones are a common line."""
+        return round(self.min_words * (1 - self.max_edit_share)) - self.seed_words
+
+    @property
+    def reach(self) -> int:
+        """How many seeds, from an anchor on, are looked up in the other holders of its seed."""
+        return self.min_words + MAX_GAP_EDITS
+
 
 def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """One row per passage that a document with a smaller id also has: ``doc_id`` and the ``PASSAGE_FIELDS``.
@@ -72,8 +84,11 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
 
     aligned = save_narrow(_align(chains, words, rules))
     overlooked = _match_with_first(_remaining_runs(stretches, aligned, words, rules.min_words))
-    passages = save_narrow(aligned.unionByName(_join_runs(overlooked, rules.min_words)).distinct())
-    release(leads, involved, words, aligned, overlooked)
+    known = aligned.unionByName(_join_runs(overlooked, rules.min_words))
+    anchored = leads.select("doc_id", "anchors").dropna().join(words, "doc_id")
+    excerpts = save_narrow(anchor_excerpts(anchored.join(_spans(known), "doc_id", "left"), rules))
+    passages = save_narrow(known.unionByName(align_with_holders(excerpts, rules, _PASSAGES)).distinct())
+    release(leads, involved, words, aligned, overlooked, excerpts)
     return passages
 
 
@@ -164,7 +179,7 @@ def _match_with_first(seed_lists: DataFrame) -> DataFrame:
 def _leads(matches: Matches, rules: PassageRules) -> list[dict]:
     """The ``_LEADS`` of the documents that have any."""
     leads = defaultdict(lambda: defaultdict(list))
-    for name, find in (("chains", _chains), ("stretches", _shared_stretches)):
+    for name, find in (("chains", _chains), ("stretches", _shared_stretches), ("anchors", anchors)):
         for doc_id, lead in find(matches, rules):
             leads[doc_id][name].append(lead)
     return [{"doc_id": doc_id, **found} for doc_id, found in leads.items()]
@@ -258,8 +273,11 @@ def _remaining_runs(stretches: DataFrame, passages: DataFrame, words: DataFrame,
             seeds = window_hashes(np.concatenate(hashes).astype(np.uint64), width)
             yield _seed_lists(block["doc_id"], rows[chosen], seeds[chosen], places[chosen])
 
-    taken = passages.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("passages"))
-    return map_batches(stretches.join(words, "doc_id").join(taken, "doc_id", "left"), runs, _SEEDS)
+    return map_batches(stretches.join(words, "doc_id").join(_spans(passages), "doc_id", "left"), runs, _SEEDS)
+
+
+def _spans(passages: DataFrame) -> DataFrame:
+    return passages.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("passages"))
 
 
 def _join_runs(matches: DataFrame, width: int) -> DataFrame:

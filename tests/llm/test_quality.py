@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, random_words, with_odd_rows, words_of
 from tremorline.llm import queries
-from tremorline.llm.kneser_ney import SPELLINGS, discounts_from, train_trigram_model
-from tremorline.llm.lexicon import FIRST_SHAPE, FIRST_WORD, START, TOKENS
+from tremorline.llm.kneser_ney import train_trigram_model
+from tremorline.llm.lexicon import START, TOKENS
 from tremorline.llm.quality import judge_quality
+from tremorline.llm.word_model import SPELLINGS, discounts_from
 from tremorline.llm.words import Words
 
 
@@ -51,26 +52,42 @@ def test_sharded_and_sliced_perplexities_match_the_definition(spark, sample):
         tokens = [START, START, *model.lexicon.tokens(Words.of(pa.array([text]))).tolist()]
         return list(zip(tokens, tokens[1:], tokens[2:]))
 
-    def rare_words(text):
-        words = zip(trigrams(text), words_of(text))
-        return [(token, word) for (_, _, token), word in words if FIRST_SHAPE <= token < FIRST_WORD]
+    def word_trigrams(text):
+        words = [START, START, *words_of(text)]
+        return list(zip(words, words[1:], words[2:]))
 
     plain = PlainModel(Counter(gram for text in trusted for gram in trigrams(text)))
-    spelling = PlainModel(Counter(pair for text in trusted for pair in rare_words(text)), SPELLINGS, lower_orders=0)
+    of_words = PlainModel(Counter(gram for text in trusted for gram in word_trigrams(text)), SPELLINGS)
     assert model.bigrams.sum(axis=1) == pytest.approx(1, abs=1e-4)
     found = by_id(model.perplexities(with_odd_rows(documents(spark, scored * 3), 0)))
     assert set(found) == {doc_id for doc_id, text in enumerate(scored * 3) if words_of(text)}
     for doc_id in found.keys() & range(len(scored)):
         surprises = [-math.log(plain.chance(gram)) for gram in trigrams(scored[doc_id])]
-        spelled = sum(-math.log(spelling.chance(pair)) for pair in rare_words(scored[doc_id])) / len(surprises)
-        expected = (len(surprises), math.exp(np.mean(surprises) + spelled), math.exp(np.mean(surprises)))
+        by_word = [-math.log(of_words.chance(gram)) for gram in word_trigrams(scored[doc_id])]
+        expected = (len(surprises), math.exp(np.mean(by_word)), math.exp(np.mean(surprises)))
         assert found[doc_id][1:] == pytest.approx(expected, rel=1e-3)
 
 
 def test_every_trusted_word_is_counted_however_many_there_are(spark):
     words = sorted(set(random_words(random.Random(0), 20 * TOKENS)))
     model = train_trigram_model(documents(spark, [" ".join(words), *[" ".join(words[:TOKENS])] * 2]))
-    assert len(model.lexicon.words) + model.shapes[:, 1:].sum() == len(words) > 10 * TOKENS
+    assert model.words.tallies[:, 1:].sum(axis=1).tolist() == [len(words)] * 3 and len(words) > 10 * TOKENS
+
+
+def test_the_order_of_rare_words_counts(spark):
+    # The words are made up for the test. The rare ones have one shape and are too rare for tokens of their own.
+    frequent, rare = [f"w{number}" for number in range(TOKENS)], [f"r{number:04}r" for number in range(300)]
+    model = train_trigram_model(documents(spark, [" ".join(frequent)] * 5 + [" ".join(rare)] * 2))
+    texts = [" ".join(rare), " ".join(random.Random(0).sample(rare, len(rare)))]
+    found = by_id(model.perplexities(documents(spark, texts)))
+    assert found[1].form_perplexity == found[0].form_perplexity
+    assert found[1].perplexity > 100 * found[0].perplexity
+
+
+def test_without_trusted_text_all_words_are_equally_likely(spark):
+    model = train_trigram_model(documents(spark, []))
+    found = by_id(model.perplexities(documents(spark, ["any three words"])))
+    assert found[0][1:] == pytest.approx((3, SPELLINGS, TOKENS), rel=1e-3)
 
 
 def test_gibberish_in_the_form_of_prose_is_rejected(spark):

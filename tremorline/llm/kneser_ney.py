@@ -1,9 +1,8 @@
-"""An interpolated, modified Kneser-Ney trigram model with an open vocabulary.
+"""Two interpolated, modified Kneser-Ney trigram models: one of a text's words, and one of its form.
 
-The probability of a word is that of its token after the two tokens before, and for a rare word that times its share of
-all words of its shape. The counts of all trigrams and of all rare words stay on the cluster and grow with the trusted
-text. Trigrams are sharded by their context, so a shard has all that its probabilities need but the lower orders.
-Those fit a table of ``TOKENS`` squared entries, which is broadcast.
+The words have a ``WordModel``. For the form, a rare word counts only by its shape. The trigrams of these tokens stay on
+the cluster too, sharded by their context, so a shard has all that its probabilities need but the lower orders. Those
+fit a table of ``TOKENS`` squared entries, which is broadcast.
 """
 
 from __future__ import annotations
@@ -18,42 +17,23 @@ from pyspark.sql import functions as F
 from tremorline.llm.arrays import look_up, run_starts
 from tremorline.llm.count_join import LOG_UNIT, Estimator, ShardedCounts
 from tremorline.llm.lexicon import TOKEN_BITS, TOKENS, Lexicon
-from tremorline.llm.steps import identified_texts, save_narrow
+from tremorline.llm.steps import identified_texts
+from tremorline.llm.word_model import WordModel, discounts_from
 from tremorline.storage.workspace import release
 
 # With this many shards, one holds about 8 million counts even if every possible trigram occurs.
 ENOUGH_TRIGRAM_SHARDS = 1024
-# What is discounted from the known words of a shape is spread evenly over this many spellings.
-SPELLINGS = 1 << 24
-
-
-def discounts_from(tally: np.ndarray) -> np.ndarray:
-    """What is taken off counts of 0, 1, 2, and 3 or more, from ``tally[c]``, the number of n-grams seen c times.
-
-    Text too scant or too regular for the estimate gets 0.5, 1 and 1.5.
-    """
-    if tally[1:5].all():
-        counts = np.arange(1, 4)
-        estimate = counts - (counts + 1) * tally[1] / (tally[1] + 2 * tally[2]) * tally[2:5] / tally[1:4]
-        if (estimate > 0).all():
-            return np.append(0.0, estimate)
-    return np.array([0.0, 0.5, 1.0, 1.5])
 
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """``bigrams[v, w]`` is the lower-order probability of token w after token v.
-
-    ``shapes[s, c]`` is the number of words of shape s that were seen c times, up to 5, and ``shapes[s, 0]`` the number
-    of all their occurrences.
-    """
+    """``bigrams[v, w]`` is the lower-order probability of token w after token v."""
 
+    words: WordModel
     lexicon: Lexicon
     trigrams: ShardedCounts
-    rare_words: ShardedCounts
     discounts: np.ndarray
     bigrams: np.ndarray
-    shapes: np.ndarray
 
     def perplexities(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``n_words``, the ``perplexity`` of the words, and ``form_perplexity``, that of their tokens.
@@ -63,48 +43,42 @@ class TrigramModel:
         texts = identified_texts(docs)
         size, bigrams = _text_bytes(texts), docs.sparkSession.sparkContext.broadcast(self.bigrams.ravel())
         # One join is saved before the other starts, so that their shuffle files never lie on disk together.
-        spelled = self.rare_words.surprises(texts, size, _within_shape(self.shapes))
-        spelled = save_narrow(spelled.groupBy("doc_id").agg(F.sum("surprise").alias("spelling")))
+        of_words = self.words.surprises(texts, size)
         parts = self.trigrams.surprises(texts, size, _highest_order(self.discounts, bigrams))
         # Rows with one id add up, which leaves their mean as it is. One more row for each counts them.
-        for more in (spelled, texts.select("doc_id", F.lit(1).alias("copies"))):
+        for more in (of_words, texts.select("doc_id", F.lit(1).alias("copies"))):
             parts = parts.unionByName(more, allowMissingColumns=True)
-        form, spelling, per_word = F.sum("surprise"), F.zeroifnull(F.sum("spelling")), LOG_UNIT / F.sum("keys")
+        form, words, per_word = F.sum("surprise"), F.sum("word_surprise"), LOG_UNIT / F.sum("keys")
         scored = parts.groupBy("doc_id").agg(
             F.expr("sum(keys) DIV sum(copies)").alias("n_words"),
-            F.exp((form + spelling) * per_word).alias("perplexity"),
+            F.exp(words * per_word).alias("perplexity"),
             F.exp(form * per_word).alias("form_perplexity"),
         )
         return scored.dropna()
 
     def release(self) -> None:
         """Remove the stored counts, once no result that is still to be computed needs them."""
-        release(self.trigrams.table, self.rare_words.table)
+        release(self.trigrams.table)
+        self.words.release()
 
 
 def train_trigram_model(trusted: DataFrame, task_bytes: int = 32 << 20) -> TrigramModel:
     """Train on every word of the column ``text``; a task gets the n-grams of about ``task_bytes`` of it.
 
-    Without any words, all tokens are equally likely, and so are all words of a shape.
+    Without any words, all tokens are equally likely, and so are all words.
     """
     size, lexicon, pairs = _text_bytes(trusted), Lexicon.fit(trusted), TOKENS**2
     shards = max(size // task_bytes, 4 * trusted.sparkSession.sparkContext.defaultParallelism)
     trigrams = ShardedCounts.of(trusted, size, lexicon.trigrams, min(shards, ENOUGH_TRIGRAM_SHARDS), task_bytes)
-    rare_words = ShardedCounts.of(trusted, size, lexicon.rare_words, shards, task_bytes)
 
     def by_last_pair_then_count(keys, seen):
         return np.append(keys % pairs, pairs + np.minimum(seen, 5)), 1
 
-    def by_shape_and_count(keys, seen):
-        first = keys % TOKENS * 6
-        return np.append(first, first + np.minimum(seen, 5)), np.append(seen, np.ones_like(seen))
-
     continuations, tally = np.split(trigrams.totals(pairs + 6, by_last_pair_then_count), [pairs])
     continuations = continuations.reshape(TOKENS, TOKENS)
     unigrams = _interpolate((continuations > 0).sum(axis=0, keepdims=True), np.float32(1 / TOKENS))
-    shapes = rare_words.totals(TOKENS * 6, by_shape_and_count).reshape(TOKENS, 6).astype(float)
     discounts, bigrams = discounts_from(tally.astype(float)), _interpolate(continuations, unigrams)
-    return TrigramModel(lexicon, trigrams, rare_words, discounts, bigrams, shapes)
+    return TrigramModel(WordModel.fit(trusted, size, task_bytes), lexicon, trigrams, discounts, bigrams)
 
 
 def _highest_order(discounts: np.ndarray, bigrams: Broadcast) -> Estimator:
@@ -126,18 +100,6 @@ def _highest_order(discounts: np.ndarray, bigrams: Broadcast) -> Estimator:
     return estimator
 
 
-def _within_shape(shapes: np.ndarray) -> Estimator:
-    """The probability of a rare word among all of its shape, discounted like the trigrams."""
-    discounts, totals = discounts_from(shapes.sum(axis=0)), np.maximum(shapes[:, 0], 1)
-    unseen = np.where(shapes[:, 0] > 0, shapes[:, 1:] @ discounts[[1, 2, 3, 3, 3]] / totals, 1) / SPELLINGS
-
-    def estimator(words, counts):
-        kept = (counts - discounts[np.minimum(counts, 3)]) / totals[words % TOKENS]
-        return lambda keys: look_up(words, kept, keys, 0.0) + unseen[keys % TOKENS]
-
-    return estimator
-
-
 def _interpolate(counts: np.ndarray, lower_order: np.ndarray) -> np.ndarray:
     """Each row's discounted counts as probabilities, with the discounted mass spread by the lower order."""
     discounts = discounts_from(np.array([np.count_nonzero(counts == count) for count in range(5)]))

@@ -1,6 +1,6 @@
-"""The tokens of the language model: frequent words as they are written, and the shapes of all others.
+"""The tokens of the model of form: frequent words as they are written, and the shapes of all others.
 
-Tokens tell how a text is written and not what it is about. Which rare word stands behind a shape is counted apart.
+Tokens tell how a text is written and not what it is about. The words themselves have a model of their own.
 """
 
 from __future__ import annotations
@@ -65,17 +65,6 @@ class Lexicon:
             trigrams.append((first << TOKEN_BITS | second) << TOKEN_BITS | tokens)
         return _rows(counts), np.concatenate(trigrams)
 
-    def rare_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """For each word whose token is a shape, its text's row, and its hash followed by that token as one number."""
-        counts, keys = [], []
-        for words in _in_parts(texts):
-            hashes = words.hashes().view(np.int64)
-            tokens = self._tokens(words, hashes)
-            rare = np.flatnonzero((tokens >= FIRST_SHAPE) & (tokens < FIRST_WORD))
-            counts.append(np.diff(np.searchsorted(rare, words.bounds)))
-            keys.append(hashes[rare] & (2**63 - TOKENS) | tokens[rare])
-        return _rows(counts), np.concatenate(keys)
-
     def _tokens(self, words: Words, hashes: np.ndarray) -> np.ndarray:
         first, last = _KIND_OF_BYTE[words.data[words.starts]], _KIND_OF_BYTE[words.data[words.ends - 1]]
         shapes = FIRST_SHAPE + (first * 8 + last) * 4 + np.minimum((words.ends - words.starts + 1) // 4, 3)

@@ -40,6 +40,19 @@ def test_unseen_misspellings_are_caught_and_odd_rows_are_harmless(spark):
     assert score_toxicity(with_odd_rows(docs, 0), model).count() == len(scores) + 2
 
 
+def test_rarer_insults_count_however_many_others_there_are(spark):
+    generator = random.Random(0)
+    # The insults are made up for the test. The common ones alone have thousands of subwords.
+    common, rare = ["".join(generator.choices("ijklmnopqrstu", k=8)) for _ in range(300)], "vwxyzzyx"
+    insults = [generator.sample(common, 100) for _ in range(80)] + [[rare] * 3] * 10 + [[]] * 200
+    docs = documents(spark, [" ".join(random_words(generator, 60) + extra) for extra in [*insults, [rare + "x"] * 3]])
+    labels = spark.createDataFrame([(number, int(bool(extra))) for number, extra in enumerate(insults)], LABELS)
+    model = train_toxicity(docs, labels)
+    assert np.isin(word_subwords(pa.array([rare]))[3], model.dictionary).all()
+    flagged = [doc_id for doc_id, row in sorted(by_id(score_toxicity(docs, model)).items()) if row.score >= 0.3]
+    assert flagged == [*range(90), len(insults)]
+
+
 def test_one_class_gives_one_score(spark):
     docs = documents(spark, ["calm words", "other words", None])
     model = train_toxicity(docs, spark.createDataFrame([(0, 0), (2, 0)], LABELS))

@@ -24,13 +24,11 @@ SIGNIFICANT = 6.63
 FREQUENT_SHARE = 0.006
 
 
-def train_toxicity(
-    docs: DataFrame, labels: DataFrame, examples_per_class: int = 4000, max_subwords: int = 4096
-) -> SubwordClassifier:
+def train_toxicity(docs: DataFrame, labels: DataFrame, examples_per_class: int = 4000) -> SubwordClassifier:
     """Fit on the ``text`` of at most ``examples_per_class`` documents per value, 0 or 1, of ``labels.toxic``.
 
     The sample is chosen by a hash of ``doc_id``, and the model is then shifted to the classes' shares among all labels.
-    Vectors are learnt for up to ``max_subwords`` n-grams that are significantly more common in toxic texts.
+    Vectors are learnt for all n-grams that are significantly more common in toxic texts.
 
     Null labels and rows without an id are ignored, and equal examples count once. Without examples of both classes,
     every text gets the same score.
@@ -45,7 +43,7 @@ def train_toxicity(
     examples = save_step(examples.groupBy("text", "toxic").agg(F.min("doc_id").alias("doc_id")))
 
     labelled, sampled = _class_sizes(labels), _class_sizes(examples)
-    dictionary = _telling_subwords(examples, sampled, max_subwords)
+    dictionary = _telling_subwords(examples, sampled)
     model = SubwordClassifier.fit(dictionary, *_gather_bags(examples, dictionary))
     model.biases[:] += np.log((labelled + 1) / (sampled + 1))
     release(labels, examples)
@@ -72,8 +70,8 @@ def _class_sizes(rows: DataFrame) -> np.ndarray:
     return np.array([sizes[0], sizes[1]])
 
 
-def _telling_subwords(examples: DataFrame, class_sizes: np.ndarray, limit: int) -> np.ndarray:
-    """The sorted hashes of the subwords whose presence, or frequent presence, goes best with the toxic label."""
+def _telling_subwords(examples: DataFrame, class_sizes: np.ndarray) -> np.ndarray:
+    """The sorted hashes of all subwords whose presence, or frequent presence, goes significantly with toxicity."""
 
     def count(batches):
         for block in text_blocks(batches):
@@ -99,8 +97,7 @@ def _telling_subwords(examples: DataFrame, class_sizes: np.ndarray, limit: int)
     sums = [F.sum(name) for name in tallies]
     evidence = F.greatest(g_statistic(*sums[:2]), g_statistic(*sums[2:]))
     weighed = counts.groupBy("subword").agg(evidence.alias("evidence"))
-    best = weighed.where(F.col("evidence") >= SIGNIFICANT).orderBy(F.desc("evidence"), "subword").limit(limit)
-    return np.array(sorted(row.subword for row in best.collect()), np.int64)
+    return np.sort(weighed.where(F.col("evidence") >= SIGNIFICANT).select("subword").toArrow()["subword"].to_numpy())
 
 
 def _gather_bags(examples: DataFrame, dictionary: np.ndarray) -> tuple[Bags, np.ndarray]:

@@ -20,22 +20,25 @@ from tremorline.llm.trigrams import ANY_TEXT, matching_documents, trigram_postin
 class Rule:
     """The secret is the ``group`` of each leftmost, non-overlapping match, and must end where the match ends.
 
-    A secret shorter than ``min_length`` is dropped; the search still goes on behind its match.
+    A secret shorter than ``min_length`` is dropped; the search still goes on behind its match. The span that is
+    reported is the secret's, or with ``whole_match`` that of the match.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
-# Values assigned to a telling name, cloud access key ids, and long hexadecimal strings.
+# Assignments to a telling name, cloud access key ids, and long hexadecimal strings.
 BASE_RULES = (
     Rule(
         "assign",
         r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=6,
+        whole_match=True,
     ),
     Rule("access", r"AKIA[A-Z0-9]+", min_length=20),
     Rule("hex", r"[0-9a-f]{24,}"),
@@ -77,7 +80,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, index:
 
 
 def _match_lengths(rule: Rule) -> Column:
-    """For each match, how far its end lies behind the previous one's, and the length of its secret; null if none."""
+    """Per match, how far its end lies behind the previous one's, and its secret's and span's length; null if none."""
     pattern = F.lit(rule.pattern)
     parts = F.arrays_zip(
         F.split("text", pattern).alias("before"),
@@ -87,7 +90,8 @@ def _match_lengths(rule: Rule) -> Column:
 
     def lengths(part: Column) -> Column:
         advance = F.length(part["before"]) + F.length(part["whole"])
-        return F.struct(advance.alias("advance"), F.length(part["secret"]).alias("length"))
+        secret, span = F.length(part["secret"]), F.length(part["whole" if rule.whole_match else "secret"])
+        return F.struct(advance.alias("advance"), secret.alias("length"), span.alias("span"))
 
     return F.when(F.regexp_like("text", pattern), F.transform(parts, lengths))
 
@@ -96,8 +100,8 @@ def _spans(hits: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add the lengths up to offsets, in time linear in the number of matches."""
     matches = hits.select("doc_id", F.inline_outer("hits")).select("doc_id", "rule", F.posexplode_outer("of"))
     so_far = Window.partitionBy("doc_id", "rule").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
-    matches = matches.select("doc_id", "rule", "col.length", F.sum("col.advance").over(so_far).alias("end"))
+    matches = matches.select("doc_id", "rule", "col.length", "col.span", F.sum("col.advance").over(so_far).alias("end"))
     kind = F.get(F.lit([rule.kind for rule in rules]), F.col("rule"))
     long_enough = F.col("length") >= F.get(F.lit([rule.min_length for rule in rules]), F.col("rule"))
-    span = F.struct((F.col("end") - F.col("length")).alias("start"), "rule", kind.alias("kind"), "end")
+    span = F.struct((F.col("end") - F.col("span")).alias("start"), "rule", kind.alias("kind"), "end")
     return matches.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.when(long_enough, span))).alias("spans"))

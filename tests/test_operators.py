@@ -122,6 +122,17 @@ def test_nearest_site_by_distance(spark, sites_per_cell):
     assert (None, None) in expected
 
 
+def test_nearest_site_in_crowded_cells_for_points_keyed_by_their_position(spark):
+    rng, position = random.Random(6), "latitude double, longitude double"
+    points = sorted((rng.gauss(40, 0.5), rng.gauss(10, 0.5)) for _ in range(30))
+    sites = [(number, rng.gauss(40, 0.5), rng.gauss(10, 0.5)) for number in range(300)]
+    point_rows, site_rows = tuples(spark, position, points), tuples(spark, f"name int, {position}", sites)
+    found = nearest_site(point_rows, ["latitude", "longitude"], site_rows, 300)
+    nearest = [min((brute_force.distance_km(*point, *site[1:]), site[0]) for site in sites) for point in points]
+    matches = found.select("latitude", "longitude", F.col("site.name").alias("match"))
+    assert values(matches) == [(*point, name) for point, (_, name) in zip(points, nearest)]
+
+
 def test_nearest_site_in_a_knot_of_a_few_metres_beside_lone_sites(spark):
     rng = random.Random(5)
 

@@ -109,6 +109,7 @@ def nearest_site(
     Both sides have ``latitude`` and ``longitude``; points are unique by ``keys``, and a site's first column is
     its unique name. Only sites within ``reach_km`` count. With a ``window``, both sides also have the timestamp
     ``at``, only sites within that time count, and nearest means closest in time. Ties go to the smallest name.
+    The position may itself be among the ``keys``.
     """
     grid = _Grid(reach_km, window)
     position = ["latitude", "longitude", "at"] if window else ["latitude", "longitude"]
@@ -118,7 +119,8 @@ def nearest_site(
     points = materialize(points)
 
     pairs = []
-    candidates = _cells_in_reach(points.select(*keys, *position).withColumns(grid.coordinates()), grid)
+    located = points.select(*dict.fromkeys([*keys, *position]))
+    candidates = _cells_in_reach(located.withColumns(grid.coordinates()), grid)
     for level in count():
         placed = placed.withColumn("cell", grid.cell(level))
         members = placed.select("site", "member", "cell")

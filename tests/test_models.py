@@ -7,6 +7,7 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.builders import (
@@ -63,6 +64,16 @@ def test_coverage_model_ignores_the_coverage_of_the_events_it_scores(spark):
     assert first == second
 
 
+def test_coverage_model_runs_in_a_session_that_has_observed_a_job(spark):
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    earlier = [feed_event(n, nummentions=n, goldsteinscale=9.5 - n, dateadded=moment(-1)) for n in range(20)]
+    later = [feed_event(100, goldsteinscale=8.0), feed_event(101, goldsteinscale=-8.0)]
+    scored = coverage.score_coverage(frame(session, WORLD_EVENTS, earlier + later), moment())
+    chances = dict(values(scored, "globaleventid", "probability"))
+    assert chances[100] < 0.1 and chances[101] == pytest.approx(1 - chances[100], abs=1e-4)
+
+
 def test_coverage_model_without_both_outcomes_gives_a_smoothed_share(spark):
     events = frame(spark, WORLD_EVENTS, [feed_event(1, nummentions=1, dateadded=moment(-1)), *[feed_event(2)] * 2])
     assert values(coverage.score_coverage(events, moment())) == [(2, None, pytest.approx(1 / 3))]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,12 +32,11 @@ def _traits() -> dict[str, Column]:
     }
 
 
-def _features() -> Column:
+def _features() -> list[Column]:
     measured = [F.col("impact"), F.abs("impact"), F.col("tone"), F.isnull("impact"), F.isnull("tone")]
     parties = [F.col("has_actor"), F.col("has_counterpart"), F.col("across_borders"), ~F.col("across_borders")]
-    values = F.array(*(F.zeroifnull(value.cast("double")) for value in measured + parties))
-    roots = F.sequence(F.lit(1), F.lit(len(ROOT_CODES)))
-    return array_to_vector(F.concat(values, F.transform(roots, lambda root: (root == F.col("root")).cast("double"))))
+    roots = [F.col("root") == root for root in range(1, len(ROOT_CODES) + 1)]
+    return [F.zeroifnull(value.cast("double")) for value in measured + parties + roots]
 
 
 def score_coverage(events: DataFrame, cutoff: datetime) -> DataFrame:
@@ -60,8 +59,11 @@ def score_coverage(events: DataFrame, cutoff: datetime) -> DataFrame:
         return later.select("globaleventid", "widely_covered", F.lit(smoothed_share).alias("probability"))
 
     features = _features()
-    training = examples.withColumns({"features": features, "label": F.col("widely_covered").cast("double")})
+    vector, label = array_to_vector(F.array(*features)), F.col("widely_covered").cast("double")
+    training = examples.withColumns({"features": vector, "label": label})
     model = LogisticRegression(weightCol="count", regParam=REGULARIZATION, tol=1e-5).fit(training)
-    probability = vector_to_array(F.col("probability"))[1]
-    scored = model.transform(later.withColumn("features", features))
-    return scored.select("globaleventid", "widely_covered", probability.alias("probability"))
+    # Only the weights go to the executors. The fitted model holds its session, which cannot be serialized once it
+    # has observed a write.
+    margin = sum(feature * float(weight) for feature, weight in zip(features, model.coefficients.toArray()))
+    probability = 1 / (1 + F.exp(-(margin + model.intercept)))
+    return later.select("globaleventid", "widely_covered", probability.alias("probability"))

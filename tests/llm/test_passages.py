@@ -6,9 +6,10 @@ from functools import cache
 import numpy as np
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, random_words, with_odd_rows, words_of
-from tremorline.llm import queries
+from tremorline.llm import later_sources, queries, seeds, steps
 from tremorline.llm.chaining import PrefixMaximum, align_chain, collinear_chains, edit_distance
-from tremorline.llm.passages import drop_repeated_passages
+from tremorline.llm.passages import PassageRules, drop_repeated_passages, repeated_passages
+from tremorline.storage.workspace import materialize
 
 
 def test_the_tree_gives_prefix_maxima():
@@ -94,6 +95,41 @@ def test_an_edited_passage_is_found_behind_any_number_of_partial_holders(spark):
     assert found[2].shares_passage and found[3].shares_passage
 
 
+def test_the_stored_steps_stay_small_for_a_group_of_near_copies(spark, monkeypatch):
+    generator, sizes = random.Random(5), []
+    original = random_words(generator, 400)
+    texts = [" ".join(f"edit{n}" if n and generator.random() < 0.01 else word for word in original) for n in range(100)]
+
+    def measured(rows):
+        stored = materialize(rows)
+        sizes.append(stored.toArrow().nbytes)
+        return stored
+
+    monkeypatch.setattr(steps, "materialize", measured)
+    assert {row.doc_id for row in repeated_passages(documents(spark, texts)).collect()} == set(range(1, 100))
+    assert max(sizes) < 4 * sum(map(len, texts))
+
+
+def test_holders_of_a_common_line_are_compared_once_unless_they_share_more():
+    tails = [range(100 * number, 100 * number + 20) for number in [*range(1, 301), 200]]
+    excerpts = [np.array([*range(42), *tail], np.uint32).tobytes() for tail in tails]
+    *holders, target = [{"doc_id": n, "place": 0, "offset": 0, "words": words} for n, words in enumerate(excerpts)]
+    sources = later_sources._Sources(holders, PassageRules())
+    assert sources._representatives(np.flatnonzero(~sources.rare), 300).tolist() == [0]
+    found = sources.passages(target | {"open": np.packbits(np.arange(66) < 58).tobytes()})
+    assert [tuple(passage.values()) for passage in found] == [(300, 0, 62, 199, 0, 62, 0)]
+
+
+def test_passes_do_not_change_the_passages(spark, monkeypatch):
+    generator, texts = random.Random(6), []
+    for passage in (random_words(generator, 60) for _ in range(12)):
+        texts += [passage[:40], passage[20:], passage, [*passage[:30], "changed", *passage[31:]]]
+    monkeypatch.setattr(seeds, "_SHARDS_FOR_TWO_PASSES", 0)
+    monkeypatch.setattr(later_sources, "LEAST_PASS_BYTES", 1)
+    found = repeated_passages(documents(spark, [" ".join(words) for words in texts]))
+    assert sorted(found.collect()) == [(doc_id, 0, 60, doc_id - 1, 0, 60, 1) for doc_id in range(3, len(texts), 4)]
+
+
 def test_the_sample_keeps_no_shared_run_and_loses_only_real_repeats(spark, data_dir, sample):
     found, holders = by_id(queries.texts_without_repeats(spark, data_dir)), {}
     folded = {doc_id: [word.encode().lower() for word in words_of(row["text"])] for doc_id, row in sample.items()}

@@ -14,7 +14,7 @@ from tremorline.llm import queries
 from tremorline.llm.kneser_ney import train_trigram_model
 from tremorline.llm.lexicon import START, TOKENS
 from tremorline.llm.quality import judge_quality
-from tremorline.llm.word_model import SPELLINGS, discounts_from
+from tremorline.llm.word_model import SPELLINGS, WordModel, discounts_from
 from tremorline.llm.words import Words
 
 
@@ -68,6 +68,24 @@ def test_sharded_and_sliced_perplexities_match_the_definition(spark, sample):
         assert found[doc_id][1:] == pytest.approx(expected, rel=1e-3)
 
 
+def test_a_document_gets_one_row_of_surprise_however_many_shards_it_meets(spark):
+    generator = random.Random(0)
+    texts = [" ".join(random_words(generator, 200)) for _ in range(20)]
+    docs, size = documents(spark, texts).select("doc_id", "text"), sum(map(len, texts))
+    model = train_trigram_model(docs, task_bytes=size // 6)
+    assert sorted(row.doc_id for row in model.words.surprises(docs, size).collect()) == [*range(20)]
+    of_forms = model.trigrams.surprises(docs, size, lambda *_: lambda keys: np.ones(len(keys)))
+    assert sorted(of_forms.collect()) == [(doc_id, 200, 0) for doc_id in range(20)]
+
+
+def test_a_stored_trigram_takes_less_room_than_its_hashes(spark):
+    generator = random.Random(0)
+    text = " ".join(generator.choices(random_words(generator, 1000), k=300_000))
+    model = WordModel.fit(documents(spark, [text]), len(text), 32 << 20)
+    stored = sum(len(column) for part in model.trigrams for row in part.collect() for column in row.columns)
+    assert stored < 4 * model.tallies[2, 1:].sum()
+
+
 def test_every_trusted_word_is_counted_however_many_there_are(spark):
     words = sorted(set(random_words(random.Random(0), 20 * TOKENS)))
     model = train_trigram_model(documents(spark, [" ".join(words), *[" ".join(words[:TOKENS])] * 2]))

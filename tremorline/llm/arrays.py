@@ -58,6 +58,14 @@ def look_up(sorted_keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, def
     return np.where(sorted_keys[found] == wanted, values[found], default)
 
 
+def by_frequency(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, the most frequent first, and the index of each value among them."""
+    distinct, numbers, counts = np.unique(values, return_inverse=True, return_counts=True)
+    order, ranks = np.argsort(-counts, kind="stable"), np.empty_like(counts)
+    ranks[order] = np.arange(len(order))
+    return distinct[order], ranks[numbers]
+
+
 def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each shard number that occurs, with the ascending indexes of its elements."""
     shards = shards.astype(np.min_scalar_type(shards.max(initial=0)))

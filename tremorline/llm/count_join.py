@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorline.llm.arrays import by_shard, pack, run_starts, scramble, sum_by_key, unpack
+from tremorline.llm.document_sums import PACKED_SUMS, packed_sums, sums_as_rows
 from tremorline.llm.lexicon import TOKEN_BITS
 from tremorline.llm.steps import map_batches, save_step
 from tremorline.llm.words import BLOCK_BYTES, text_blocks
@@ -31,7 +32,7 @@ Estimator = Callable[[np.ndarray, np.ndarray], Callable[[np.ndarray], np.ndarray
 LOG_UNIT = 2.0**-12
 
 _COUNTS = "shard int, keys binary, counts binary"
-_REQUESTS = f"{_COUNTS}, holders binary, rows binary, doc_ids binary"
+_REQUESTS = f"{_COUNTS}, holders binary, rows binary, doc_ids binary, block long"
 
 
 @dataclass(frozen=True)
@@ -78,7 +79,7 @@ class ShardedCounts:
         return sums
 
     def surprises(self, texts: DataFrame, text_bytes: int, estimator: Estimator) -> DataFrame:
-        """Per ``doc_id`` and shard, the number of ``keys`` and their summed ``surprise`` in units of ``LOG_UNIT``."""
+        """Per ``doc_id`` and block, the number of ``keys`` and their summed ``surprise`` in units of ``LOG_UNIT``."""
         keys_of, shards = self.keys_of, self.shards
 
         def answer(batches):
@@ -88,18 +89,15 @@ class ShardedCounts:
                     (keys, counts), rows = _unpack_counts(request), unpack(request["rows"])
                     per_key = np.rint(-np.log(chances_of(keys)) / LOG_UNIT)
                     surprise = np.repeat(per_key, unpack(request["holders"])) * counts
-                    yield {
-                        "doc_id": unpack(request["doc_ids"]),
-                        "keys": np.bincount(rows, counts).astype(np.int64),
-                        "surprise": np.bincount(rows, surprise).astype(np.int64),
-                    }
+                    sums = np.bincount(rows, counts), np.bincount(rows, surprise)
+                    yield [packed_sums(request["block"], unpack(request["doc_ids"]), *sums)]
 
         slices = text_bytes // (shards * self.task_bytes) + 1
         requests = _sliced(map_batches(texts, lambda batches: _requests(batches, keys_of, shards), _REQUESTS), slices)
         copies = self.table.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
         both = requests.unionByName(copies, allowMissingColumns=True).repartition("shard", "slice")
         counts_first = both.sortWithinPartitions("shard", "slice", F.col("rows").isNotNull())
-        return map_batches(counts_first, answer, "doc_id long, keys long, surprise long")
+        return sums_as_rows(map_batches(counts_first, answer, PACKED_SUMS), "keys", "surprise")
 
 
 def _requests(batches: Iterator[pa.RecordBatch], keys_of: KeysOf, shards: int) -> Iterator[list[dict]]:
@@ -112,6 +110,7 @@ def _requests(batches: Iterator[pa.RecordBatch], keys_of: KeysOf, shards: int) -
                 "holders": pack(np.diff(starts, append=len(own))),
                 "rows": pack(np.cumsum(present)[rows[own]] - 1),
                 "doc_ids": pack(doc_ids[present]),
+                "block": doc_ids[0],
             }
             requests.append({"shard": shard, **_pack_counts(keys[own[starts]], counts[own]), **documents})
         yield requests

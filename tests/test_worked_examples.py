@@ -157,6 +157,31 @@ def test_a_swarm_around_the_pole_matches_comparing_all_pairs(spark, tmp_path):
     assert_same_table(sequences.toArrow(), expected_table(str(tmp_path), "quake_aftershock_sequences"))
 
 
+def test_a_dense_swarm_is_settled_without_splitting_cells(spark, monkeypatch):
+    rng = random.Random(4)
+    swarm = [
+        quake(f"q{n}", rng.randrange(100), rng.randrange(50, 70) / 10, rng.uniform(9, 10), rng.uniform(9, 10))
+        for n in range(500)
+    ]
+    swarm += [quake("first", -1, 7.0, 9.5, 9.5), quake("mid", 5, 7.5, 9.5, 9.5), quake("last", 100, 8.0, 9.5, 9.5)]
+    levels, outlines = [], aftershocks._outlines
+    monkeypatch.setattr(aftershocks, "_outlines", lambda placed, level: levels.append(level) or outlines(placed, level))
+    sequences = aftershocks.aftershock_sequences(frame(spark, RAW_DISASTERS, swarm))
+    assert {row.parent_id for row in sequences.collect()} == {None, "first", "mid"}
+    assert not any(levels)
+
+
+def test_parents_beyond_the_leaders_match_comparing_all_pairs(spark, tmp_path):
+    rng = random.Random(5)
+    swarm = [
+        quake(f"q{n}", rng.randrange(400), rng.randrange(50, 54) / 10, rng.gauss(0, spread), rng.gauss(170, spread))
+        for n, spread in enumerate([0.0, 0.01, 1.5] * 300)
+    ]
+    write_tables(tmp_path, dict.fromkeys(INPUT_TABLES, ()) | {RAW_DISASTERS: swarm})
+    sequences = aftershocks.aftershock_sequences(frame(spark, RAW_DISASTERS, swarm), leaders_per_cell=2)
+    assert_same_table(sequences.toArrow(), expected_table(str(tmp_path), "quake_aftershock_sequences"))
+
+
 def test_supply_stress(spark):
     weather = [
         reading(day(7), region_id="coast", commodities_affected=" Oil,tea", wind_max_kmh=90.0),

@@ -13,10 +13,11 @@ def on_globe(latitude: str, longitude: str) -> Column:
     return F.col(latitude).between(-90, 90) & F.col(longitude).between(-180, 180)
 
 
-def great_circle_km(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
+def great_circle_km(lat_a: str, lon_a: str, lat_b: Column | str, lon_b: Column | str) -> Column:
     """The haversine distance between two positions given in degrees."""
-    north = F.sin(F.radians(F.col(lat_b) - F.col(lat_a)) / 2)
-    east = F.sin(F.radians(F.col(lon_b) - F.col(lon_a)) / 2)
+    lat_b, lon_b = (F.col(degrees) if isinstance(degrees, str) else degrees for degrees in (lat_b, lon_b))
+    north = F.sin(F.radians(lat_b - F.col(lat_a)) / 2)
+    east = F.sin(F.radians(lon_b - F.col(lon_a)) / 2)
     haversine = north * north + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * (east * east)
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine)))
 

@@ -1,14 +1,15 @@
 """Tying aftershocks to their main earthquakes, without comparing the quakes of a swarm in pairs.
 
-Quakes are put on a grid in space and time. A quake looks only at the strongest of each cell around it. If that one
-qualifies as its parent, no other of the cell can do better. Otherwise the cell is split and looked at again, unless
-it is out of reach or cannot beat the parent already found.
+Quakes are put on a grid in space and time. A quake looks only at the few strongest of each cell around it. If one of
+them qualifies as its parent, no other of the cell can do better. Otherwise the cell is split and the strongest of
+each part is looked at, and so on, unless it is out of reach or cannot beat the parent already found.
 """
 
 from __future__ import annotations
 
 import itertools
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from tremorline.functions.dates import iso_time
 from tremorline.functions.geo import cartesian_km, great_circle_km, on_globe
 from tremorline.functions.numbers import decimal_number
 from tremorline.operators.graphs import tree_roots
-from tremorline.operators.pick import last_per_key
+from tremorline.operators.pick import last_per_key, top_per_key
 from tremorline.reports import facts
 from tremorline.sources import services
 from tremorline.sources.disasters import SIGNIFICANT_MAGNITUDE
@@ -26,20 +27,23 @@ from tremorline.storage.workspace import materialize
 AFTERSHOCK_KM = 100.0
 AFTERSHOCK_MICROS = timedelta(hours=168) // timedelta(microseconds=1)
 
+# So many of a top cell's strongest quakes nearly always hold the parent, however crowded the cell is.
+LEADERS_PER_CELL = 64
+
 _SPACE = ("x", "y", "z")
 _AXES = (*_SPACE, "t")
 # At this level a cell is millimetres wide and shorter than a microsecond. From there on, ids split it.
 _FINEST_LEVEL = 14
 
 
-def aftershock_sequences(raw: DataFrame) -> DataFrame:
+def aftershock_sequences(raw: DataFrame, leaders_per_cell: int = LEADERS_PER_CELL) -> DataFrame:
     """Each significant quake with its parent, the main quake at the end of its parents, and that sequence's size.
 
     The parent is the strongest earlier quake within a week and 100 km that is at least as strong; ties go to the
     earliest, then to the smallest id.
     """
     quakes = materialize(_significant_quakes(raw))
-    linked = materialize(quakes.join(_parents(quakes), "event_id", "left"))
+    linked = materialize(quakes.join(_parents(quakes, leaders_per_cell), "event_id", "left"))
     mains = tree_roots(linked.selectExpr("event_id AS node", "parent_id AS parent")).toDF("event_id", "main_id")
     sizes = materialize(mains.groupBy("main_id").agg(F.count("*").alias("sequence_size")))
     sequences = linked.join(mains, "event_id").join(sizes, "main_id")
@@ -57,35 +61,67 @@ def _significant_quakes(raw: DataFrame) -> DataFrame:
     return latest.withColumns(dict(zip(_AXES, (*cartesian_km("latitude", "longitude"), F.unix_micros("occurred_at")))))
 
 
-def _parents(quakes: DataFrame) -> DataFrame:
+def _parents(quakes: DataFrame, leaders_per_cell: int) -> DataFrame:
     """``event_id`` and ``parent_id``. A quake is held as a struct whose order is that of preference."""
     weakness = (-F.col("magnitude")).alias("weakness")
     placed = quakes.select(F.struct(weakness, "t", "event_id", "latitude", "longitude", *_SPACE).alias("quake"))
-    searches = placed.withColumn("best", F.lit(None).cast(placed.schema["quake"].dataType))
+    rank = F.struct("strongest.weakness", "strongest.t", "strongest.event_id")
+    offer = F.when(_is_near(F.col("strongest")), rank)
+    undecided = F.expr("best IS NULL OR rank < best")
+
+    found = []
+    met = _meet_leaders(placed, leaders_per_cell).withColumn("best", offer)
+    for level in itertools.count(1):
+        met = met.select("quake", "cell", "best", rank.alias("rank"))
+        met = met.withColumn("best", F.min("best").over(Window.partitionBy("quake.event_id")))
+        met = met.where(undecided | (F.col("rank") == F.col("best")))
+        search = F.when(undecided, F.struct("quake", "cell"))
+        met = materialize(met.select("quake.event_id", "best", search.alias("search")))
+        found.append(met.where(F.isnull("search")))
+        searches = met.where(F.isnotnull("search")).select("search.*", "best")
+        if searches.isEmpty():
+            by_quake = reduce(DataFrame.union, found).groupBy("event_id")
+            return by_quake.agg(F.min("best")["event_id"].alias("parent_id"))
+        to_split = materialize(searches.select("cell").distinct())
+        placed = materialize(placed.join(to_split, _cell(level - 1) == F.col("cell"), "left_semi"))
+        met = _meet_parts(searches, materialize(_outlines(placed, level))).withColumn("best", F.least(offer, "best"))
+
+
+def _is_near(other: Column) -> Column:
+    """Whether the other quake came before the row's ``quake``, within reach in time and space."""
+    earlier = (F.col("quake.t") - other["t"]).between(1, AFTERSHOCK_MICROS)
+    away = great_circle_km("quake.latitude", "quake.longitude", other["latitude"], other["longitude"])
+    return earlier & (away <= AFTERSHOCK_KM)
+
+
+def _meet_leaders(placed: DataFrame, size: int) -> DataFrame:
+    """Each ``quake`` with each top ``cell`` that may hold its parent, and the ``strongest`` that this could be.
+
+    That is the first candidate among the cell's ``size`` leaders, or else the last leader, which outranks the rest.
+    """
+    leaders = top_per_key(placed.withColumn("cell", _cell(0)), ["cell"], ["quake"], size)
+    leaders = materialize(leaders.groupBy("cell").agg(F.sort_array(F.collect_list("quake")).alias("leaders")))
+    searches = placed
     for axis in _AXES:
         ends = (-AFTERSHOCK_MICROS, 0) if axis == "t" else (-AFTERSHOCK_KM, AFTERSHOCK_KM)
         searches = searches.withColumn(axis, F.explode(F.sequence(*(_index(axis, 0, shift) for shift in ends))))
-    searches = searches.select("quake", "best", F.array(*_AXES, F.lit(0)).alias("cell"))
+    searches = searches.select("quake", F.array(*_AXES, F.lit(0)).alias("cell"))
+
+    def matters(leader: Column, place: Column) -> Column:
+        return (leader["weakness"] <= F.col("quake.weakness")) & (_is_near(leader) | (place == size - 1))
+
+    strongest = F.explode(F.slice(F.filter("leaders", matters), 1, 1))
+    return searches.join(leaders, "cell").select("quake", "cell", strongest.alias("strongest"))
 
-    earlier = (F.col("quake.t") - F.col("strongest.t")).between(1, AFTERSHOCK_MICROS)
-    away = great_circle_km("quake.latitude", "quake.longitude", "strongest.latitude", "strongest.longitude")
-    offer = F.when(earlier & (away <= AFTERSHOCK_KM), F.col("strongest"))
+
+def _meet_parts(searches: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Replace each ``cell`` by those of its children that may hold a better parent, each with its ``strongest``."""
     # A straight line is shorter than the way over the surface, so this never rules out a quake within reach.
     box_km = F.sqrt(sum(F.expr(f"pow(greatest(low.{a} - quake.{a}, quake.{a} - high.{a}, 0), 2)") for a in _SPACE))
     in_reach = (box_km <= AFTERSHOCK_KM) & F.expr(f"low.t < quake.t AND high.t >= quake.t - {AFTERSHOCK_MICROS}")
-    undecided = in_reach & F.expr("members > 1 AND (best IS NULL OR strongest < best)")
-
-    found = searches.select("quake", "best").limit(0)
-    for level in itertools.count():
-        met = searches.join(materialize(_outlines(placed, level)), "cell").where("strongest.weakness <= quake.weakness")
-        met = met.withColumn("best", F.min(F.least(offer, "best")).over(Window.partitionBy("quake.event_id")))
-        met = met.where(undecided | (F.col("strongest") == F.col("best")))
-        met = materialize(met.select("quake", "best", F.when(undecided, F.col("child")).alias("cell")))
-        found = found.union(met.where(F.isnull("cell")).drop("cell"))
-        searches = met.where(F.isnotnull("cell"))
-        if searches.isEmpty():
-            by_quake = found.groupBy(F.col("quake.event_id").alias("event_id"))
-            return by_quake.agg(F.min("best")["event_id"].alias("parent_id"))
+    met = searches.join(outlines, "cell").where("strongest.weakness <= least(quake.weakness, best.weakness)")
+    met = met.where(in_reach & ((F.col("members") > 1) | _is_near(F.col("strongest"))))
+    return met.select("quake", F.col("child").alias("cell"), "strongest", "best")
 
 
 def _index(axis: str, level: int, shift: float = 0) -> Column:
@@ -100,7 +136,7 @@ def _cell(level: int) -> Column:
 
 def _outlines(placed: DataFrame, level: int) -> DataFrame:
     """Per ``child`` cell of a level: the ``cell`` above it, its strongest quake, and the box that holds them all."""
-    return placed.groupBy(_cell(max(level - 1, 0)).alias("cell"), _cell(level).alias("child")).agg(
+    return placed.groupBy(_cell(level - 1).alias("cell"), _cell(level).alias("child")).agg(
         F.min("quake").alias("strongest"),
         F.count("*").alias("members"),
         F.struct(*(F.min(f"quake.{axis}").alias(axis) for axis in _AXES)).alias("low"),

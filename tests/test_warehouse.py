@@ -137,3 +137,16 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster({}))
+
+
+def test_a_table_with_all_its_columns_is_verified_without_a_scan(table, monkeypatch):
+    monkeypatch.setattr(Table, "read", lambda *arguments: pytest.fail("the rows were read"))
+    table.verify()
+
+
+def test_a_table_without_rows_is_verified_whatever_its_columns(spark, warehouse):
+    table = warehouse.open(SPEC)
+    table.create()
+    table.verify()
+    spark.range(0).write.mode("append").parquet(table.location.path)
+    table.verify()

@@ -42,6 +42,16 @@ def test_rows_take_the_declared_order_and_types(spark):
     assert values(conformed) == [(1, None), (2, 0.5)]
 
 
+def test_rows_are_counted_from_the_footers_and_emptied_partitions_left_out(table, rows, monkeypatch, capsys):
+    table.replace(rows((2, None), (2, None), (3, 4)), [day(1)])
+    frame_type = type(table.read())
+    collect = frame_type.collect
+    monkeypatch.setattr(frame_type, "collect", lambda counts: counts.explain("formatted") or collect(counts))
+    assert dict(table.row_counts([day(n) for n in (0, 1, 2, 9)])) == {day(0): 1, day(2): 2}
+    assert "PushedAggregation: [COUNT(*)]" in capsys.readouterr().out
+    assert not table.row_counts([day(1)]) and not table.row_counts([])
+
+
 def test_rows_of_another_layout_are_refused(spark, table):
     with pytest.raises(TableError, match=r"missing columns \['number'\], unknown columns \['amount'\]"):
         table.append(tuples(spark, "day date, amount long", []))

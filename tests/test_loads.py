@@ -7,8 +7,10 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import (
+    WATCH_LISTS,
     alert,
     alert_feed,
     conflict,
@@ -16,6 +18,7 @@ from tests.builders import (
     daily_weather,
     data_files,
     day,
+    fallback_figure,
     feed_event,
     frame,
     observation,
@@ -30,7 +33,15 @@ from tests.builders import (
 from tremorline.functions.dates import DateRange
 from tremorline.plans import loads, runs
 from tremorline.plans.refresh import refresh_warehouse
-from tremorline.schemas import DAILY_RAW_TABLES, MONITORED_REGIONS, RAW_CONFLICTS, RAW_COUNTRIES, RAW_PRICES
+from tremorline.schemas import (
+    API_RESPONSES,
+    DAILY_RAW_TABLES,
+    MONITORED_REGIONS,
+    RAW_CONFLICTS,
+    RAW_COUNTRIES,
+    RAW_ENERGY,
+    RAW_PRICES,
+)
 
 TODAY = DateRange.single(day())
 AT_ONCE = runs.RetryPolicy(delay=timedelta(0))
@@ -154,6 +165,56 @@ def test_catch_up_loads_only_the_gaps_in_jobs_of_limited_length(inputs, warehous
     assert values(warehouse.read(RAW_CONFLICTS), "global_event_id") == [0, 2, 3, 4]
 
 
+def test_catch_up_scans_the_feed_once_for_several_gaps(spark, inputs, warehouse, monkeypatch):
+    warehouse.open(RAW_CONFLICTS).append(frame(spark, RAW_CONFLICTS, [conflict(7, day(1)), conflict(8, day(3))]))
+    in_gaps = [feed_event(1), feed_event(1), feed_event(2, sqldate=20250631), feed_event(3, sqldate=20250705)]
+    provide(inputs, events=[*in_gaps, feed_event(4, sqldate=20250702), feed_event(5, sqldate=None)])
+
+    seen, events_around = spark.sparkContext.accumulator(0), loads.events_around
+    counted = F.udf(lambda: seen.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(loads, "events_around", lambda *arguments: events_around(*arguments).where(counted()))
+    monkeypatch.setattr(runs, "DAILY_TASKS", runs.DAILY_TASKS[:1])
+    reports = runs.catch_up(inputs, warehouse, DateRange(day(-1), day(4)), AT_ONCE)
+    assert [(report.status, report.records) for report in reports] == [("success", 2), ("success", 0), ("success", 1)]
+    assert values(warehouse.read(RAW_CONFLICTS), "global_event_id") == [1, 1, 3, 7, 8]
+    assert seen.value == 6
+
+
+def test_gaps_that_share_a_job_are_reported_apart(inputs, warehouse):
+    repeated, failed = observation(1), [observation(3, day(2), payload=None), observation(4, request_key=None)]
+    figures = [preferred_figure(5), fallback_figure(6), fallback_figure(7, ds=day(2))]
+    provide(inputs, responses=[repeated, repeated, observation(2, day(1)), observation(8, ds=None), *failed, *figures])
+    dates, log = DateRange(day(), day(2)), runs.RunLog(warehouse)
+    log.record(["conflicts", "disasters", "weather"], dates)
+    log.record(["prices", "energy"], DateRange.single(day(1)))
+
+    reports = runs.catch_up(inputs, warehouse, dates, AT_ONCE)
+    assert [(report.status, report.records, report.found, report.skipped) for report in reports] == [
+        ("success", 2, {"FRED": 2}, {("FRED", "unknown_key"): 1}),
+        ("no_data", 0, {}, {("FRED", "empty_body"): 1}),
+        ("success", 1, {"EIA": 1}, {("EIA", "superseded"): 1}),
+        ("success", 1, {"EIA": 1}, {}),
+    ]
+    assert values(warehouse.read(RAW_PRICES), "price_value") == [1.0, 1.0]
+    assert values(warehouse.read(RAW_ENERGY), "value") == [5.0, 7.0]
+    assert runs.catch_up(inputs, warehouse, dates, AT_ONCE) == []
+
+
+def test_a_gap_that_cannot_be_loaded_holds_up_no_other(spark, inputs, warehouse):
+    write_tables(inputs.root.path, WATCH_LISTS)
+    inputs.open(API_RESPONSES).append(frame(spark, API_RESPONSES, [observation(1), observation(3, day(2))]))
+    for file in data_files(inputs, API_RESPONSES, day()):
+        file.write_text("damaged on purpose, so that the first gap fails")
+    dates, log = DateRange(day(), day(2)), runs.RunLog(warehouse)
+    log.record(["conflicts", "disasters", "weather", "energy"], dates)
+    log.record(["prices"], DateRange.single(day(1)))
+
+    reports = runs.catch_up(inputs, warehouse, dates, runs.RetryPolicy(retries=0))
+    assert [report.status for report in reports] == ["failed", "success"]
+    assert values(warehouse.read(RAW_PRICES), "price_value") == [3.0]
+    assert {on for task, on in log.finished(dates) if task in ("prices", runs.RUN_COMPLETE)} == {day(1), day(2)}
+
+
 def store_days_around_a_gap(spark, warehouse) -> dict:
     """Store the day before and after ``day()`` without a run log, and return the files."""
     tables = {

@@ -6,6 +6,7 @@ from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.builders import (
     alert,
@@ -24,11 +25,11 @@ from tests.builders import (
     write_file,
 )
 from tremorline.plans import loads
-from tremorline.schemas import RAW_PRICES
+from tremorline.schemas import API_RESPONSES, RAW_PRICES
 from tremorline.storage import keyed
 from tremorline.storage.warehouse import TableError
 from tremorline.streaming import events, responses
-from tremorline.streaming.runner import StreamJob
+from tremorline.streaming.runner import Batch, StreamJob
 
 
 @pytest.fixture
@@ -90,6 +91,23 @@ def test_a_repeated_batch_does_not_double_routed_rows(deliver, warehouse):
     assert counts == {"raw_commodity_prices": 2, "raw_disaster_events": 1, "raw_weather_data": 1, "quarantine": 1}
 
 
+def test_a_batch_is_read_once_before_its_routes_run_side_by_side(spark, inputs, warehouse, monkeypatch):
+    repeated, bad = observation(1), [observation(2, payload=None), daily_weather(9, request_key=None)]
+    provide(inputs, responses=[repeated, repeated, alert_feed(alert("1", "Red")), daily_weather(9), *bad, *bad])
+    seen, map_concurrently, read_by_then = spark.sparkContext.accumulator(0), responses.map_concurrently, []
+    counted = F.udf(lambda: seen.add(1) or True, "boolean").asNondeterministic()
+
+    def side_by_side(*arguments):
+        read_by_then.append(seen.value)
+        return map_concurrently(*arguments)
+
+    monkeypatch.setattr(responses, "map_concurrently", side_by_side)
+    responses.route_responses(Batch(inputs.read(API_RESPONSES).where(counted()), 0, inputs, warehouse))
+    assert read_by_then == [seen.value] == [8]
+    responses.route_responses(Batch(inputs.read(API_RESPONSES).limit(0), 1, inputs, warehouse))
+    assert [warehouse.read(spec).count() for spec in responses.RESPONSE_LOADS.tables] == [2, 1, 1, 4]
+
+
 def test_a_late_answer_for_an_older_day_does_not_replace_a_price(deliver, warehouse):
     job = responses.PRICE_UPSERTS
     deliver(job, observation(1, day(1)))

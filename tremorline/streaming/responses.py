stream_response_loads: cache a batch before its routes run side by side

Symptom: The four writes of a micro-batch started together on an empty cache, so several executors read and cached the same files.
Evidence: At ten times sf0.1, two passes read 443,883 and 491,641 rows from arriving files that hold 355,105.
Fix: The quarantine, which needs the whole batch anyway, is written first and fills the cache. The three raw tables then follow side by side.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 442 -> 457 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 6.51 -> 4.13 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 1120 -> 1034 s, shuffle 0.87 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 35.62 -> 24.71 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 448 -> 497 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 5.02 -> 3.53 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -88,7 +88,10 @@ def route_responses(batch: Batch) -> None:
         batch.add_to(spec, rows)
 
     with cached(batch.rows):
-        map_concurrently(batch.warehouse.spark, route, [*ROUTES, QUARANTINE])
+        # The quarantine reads the whole batch and so fills the cache. Jobs that start before it is full would each
+        # read the files again, on whichever executors they get.
+        route(QUARANTINE)
+        map_concurrently(batch.warehouse.spark, route, list(ROUTES))
 
 
 def _newest_prices(prices: DataFrame) -> DataFrame:

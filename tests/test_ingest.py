@@ -71,6 +71,24 @@ def test_event_records_survive_exactly_and_faulty_ones_are_set_aside(spark, ware
     ]
 
 
+def test_arrival_days_are_listed_only_when_stored_ones_may_need_emptying(spark, warehouse, tmp_path, monkeypatch):
+    passes, distinct_values = [], ingest.distinct_values
+    monkeypatch.setattr(ingest, "distinct_values", lambda *arguments: passes.append(1) or distinct_values(*arguments))
+
+    def deliver(name: str, on, *events: dict) -> list[tuple]:
+        folder = tmp_path / name / f"arrival_date={on}"
+        frame(spark, WORLD_EVENTS, events).write.options(**EVENT_EXPORT_OPTIONS).csv(str(folder))
+        ingest.ingest_event_files(str(tmp_path / name), warehouse, DateRange.single(on))
+        return values(ingest.event_ingest_summary(warehouse), "arrival_date", "outcome", "row_count")
+
+    sound, undated, first_day = feed_event(1), feed_event(2, sqldate=None), (day(), "accepted", 2)
+    assert deliver("first", day(), sound, sound) == [first_day]
+    assert deliver("next", day(1), undated) == [first_day, (day(1), "bad_date", 1)]
+    assert not passes
+    assert deliver("mended", day(1), feed_event(2)) == [first_day, (day(1), "accepted", 1)]
+    assert deliver("spoilt", day(1), feed_event(None)) == [first_day, (day(1), "bad_record", 1)]
+
+
 def test_an_empty_folder_gives_empty_tables(warehouse, tmp_path):
     folder = tmp_path / "nothing"
     folder.mkdir()

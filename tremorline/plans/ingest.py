@@ -54,8 +54,12 @@ def ingest_event_files(folder: str, warehouse: Warehouse, dates: DateRange | Non
 
     The arrival dates found in the folder (within ``dates``) are replaced, so a rerun doubles nothing.
     """
+    stored = {day for spec in (EVENTS_BY_ARRIVAL, EVENT_QUARANTINE) for day in warehouse.table(spec).partitions()}
+    if dates:
+        stored &= set(map(str, dates.days()))
     with cached(_within(read_event_files(warehouse.spark, folder), "arrival_date", dates)) as records:
-        days = distinct_values(records, "arrival_date")
+        # This pass serves only to empty stored days that get no rows, so new days can do without it.
+        days = distinct_values(records, "arrival_date") if stored else []
         sound = F.col("outcome") == ACCEPTED
         warehouse.open(EVENT_DAYS).append(records.where(sound).select(*EVENT_DAYS.columns).distinct())
         warehouse.open(EVENTS_BY_ARRIVAL).replace(records.where(sound).select(*EVENTS_BY_ARRIVAL.columns), days)

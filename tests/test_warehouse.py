@@ -42,14 +42,14 @@ def test_rows_take_the_declared_order_and_types(spark):
     assert values(conformed) == [(1, None), (2, 0.5)]
 
 
-def test_rows_are_counted_from_the_footers_and_emptied_partitions_left_out(table, rows, monkeypatch, capsys):
+def test_rows_are_counted_from_the_footers_and_emptied_partitions_left_out(table, rows, capsys):
     table.replace(rows((2, None), (2, None), (3, 4)), [day(1)])
-    frame_type = type(table.read())
-    collect = frame_type.collect
-    monkeypatch.setattr(frame_type, "collect", lambda counts: counts.explain("formatted") or collect(counts))
-    assert dict(table.row_counts([day(n) for n in (0, 1, 2, 9)])) == {day(0): 1, day(2): 2}
+    with table.row_counts([day(n) for n in (0, 1, 2, 9)]) as counts:
+        assert values(counts) == [(day(0), 1), (day(2), 2)]
+        counts.explain("formatted")
     assert "PushedAggregation: [COUNT(*)]" in capsys.readouterr().out
-    assert not table.row_counts([day(1)]) and not table.row_counts([])
+    with table.row_counts([day(1)]) as emptied, table.row_counts([]) as none:
+        assert values(emptied) == values(none) == []
 
 
 def test_rows_of_another_layout_are_refused(spark, table):
